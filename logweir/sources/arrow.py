@@ -1,0 +1,33 @@
+"""Handing tables to Arrow readers as IPC streams, which the executors encode."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from logweir.schemas import Columns, ddl
+
+
+def to_ipc_streams(rows: DataFrame) -> DataFrame:
+    """Pack the rows into self-describing Arrow streams: one `ipc` value and `row_count` per batch."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"row_count": [len(batch)], "ipc": [bytes(sink.getvalue())]})
+
+    return rows.mapInArrow(pack, "row_count bigint, ipc binary")
+
+
+def from_ipc_streams(streams: DataFrame, columns: Columns) -> DataFrame:
+    """Unpack the Arrow streams in column `ipc` into rows with the declared columns."""
+    names = list(columns)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for stream in batch["ipc"]:
+                yield from (part.select(names) for part in pa.ipc.open_stream(stream.as_buffer()))
+
+    return streams.select("ipc").mapInArrow(unpack, ddl(columns))
