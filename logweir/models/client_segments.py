@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,10 +41,9 @@ def segment_clients(log: DataFrame, segments: int = 5) -> DataFrame:
     with cached(located.groupBy("point").agg(F.count("*").alias("weight"))) as points:
         centres = [row.point for row in points.take(segments + 1)]
         if len(centres) > segments:
-            k_means = KMeans(
-                featuresCol="point", weightCol="weight", k=segments, tol=0.01, seed=_SEED
-            )
-            centres = settle(points, k_means.fit(points).clusterCenters(), segments)
+            k_means = KMeans(weightCol="weight", k=segments, tol=0.01, seed=_SEED)
+            model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+            centres = settle(points, model.clusterCenters(), segments)
     segment = _nearest(sorted(centres))["segment"] if centres else F.lit(0)
     return located.withColumn("segment", segment).drop("point")
 
