@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.columns import ColumnOrName, holds
+from logweir.functions.columns import ColumnOrName, as_column, holds
 
 UNKNOWN_NETWORK = "0.0.0.0"
 
@@ -23,9 +23,10 @@ def has_valid_octets(address: ColumnOrName = "remote_addr") -> Column:
 
 def mask_address(address: ColumnOrName = "remote_addr") -> Column:
     """Cut an address of four pieces to its network `a.b.0.0`; all else becomes `0.0.0.0`."""
-    network = F.concat(F.substring_index(address, ".", 2), F.lit(".0.0"))
-    return F.when(_is_four_of("[^.]*+", address), network).otherwise(UNKNOWN_NETWORK)
+    two, three, four = (F.substring_index(address, ".", pieces) for pieces in (2, 3, 4))
+    has_four_pieces = (four == as_column(address)) & (three != as_column(address))
+    return F.when(has_four_pieces, F.concat(two, F.lit(".0.0"))).otherwise(UNKNOWN_NETWORK)
 
 
 def _is_four_of(piece: str, address: ColumnOrName) -> Column:
-    return holds(F.rlike(address, F.lit(rf"\A{piece}(?:\.{piece}){{3}}\z")))
+    return holds(as_column(address).rlike(rf"\A{piece}\.{piece}\.{piece}\.{piece}\z"))

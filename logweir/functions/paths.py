@@ -12,10 +12,10 @@ from logweir.functions.columns import ColumnOrName, holds
 UNKNOWN_PATH = "/unknown"
 
 # Unicode white space, and the separator controls U+001C to U+001F.
-_BLANK = r"\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_SECOND_TOKEN = rf"\A[{_BLANK}]*+[^{_BLANK}]++[{_BLANK}]++([^{_BLANK}]++)"
+_BLANK = r"\s\x1c-\x1f"
+_SECOND_TOKEN = rf"(?U)\A[{_BLANK}]*[^{_BLANK}]+[{_BLANK}]+([^{_BLANK}]+)"
 
-_VALID_PATH = r"\A/[a-zA-Z0-9/._-]*+\z"
+_VALID_PATH = r"\A/[a-zA-Z0-9/._-]*\z"
 
 
 def strict_path(request: ColumnOrName = "request") -> Column:
@@ -27,7 +27,8 @@ def strict_path(request: ColumnOrName = "request") -> Column:
 
 def lenient_path(request: ColumnOrName = "request") -> Column:
     """The second token, splitting at any run of white space; `/` if there is none."""
-    return F.coalesce(F.get(F.regexp_extract_all(request, F.lit(_SECOND_TOKEN)), 0), F.lit("/"))
+    # Two slashes appended as tokens stand in for any that the request lacks.
+    return F.regexp_extract(F.concat_ws(" ", request, F.lit("/ /")), _SECOND_TOKEN, 1)
 
 
 def is_valid_path(path: ColumnOrName) -> Column:

@@ -16,7 +16,7 @@ WEEK = 7 * DAY
 YEAR_ONE = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
 
-_RFC_3339 = r"(?i)\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_RFC_3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
 def slot_of(time: ColumnOrName, seconds: int) -> Column:
@@ -49,7 +49,10 @@ def utc_date(time: ColumnOrName) -> Column:
 
 def from_rfc3339(text: Column) -> Column:
     """Parse RFC 3339 text, cut to microseconds; any other text gives null."""
-    return F.when(text.rlike(_RFC_3339), F.upper(text).try_cast("timestamp"))
+    # The first call of `upper` in a JVM takes seconds to load its Unicode tables.
+    for letter in "tz":
+        text = F.replace(text, F.lit(letter), F.lit(letter.upper()))
+    return F.try_to_timestamp(F.regexp_extract(text, _RFC_3339, 0))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

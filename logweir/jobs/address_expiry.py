@@ -9,6 +9,8 @@ from logweir.schemas import TABLES
 from logweir.sources import folders
 from logweir.sources.tables import read_parquet, replace_partitions, save_parquet, store_parquet
 
+KEEP_HOURS = 48
+
 _DAY = "received_date"
 _COLUMNS = {**TABLES["access_log"], "expired": "boolean", _DAY: "date"}
 
@@ -30,7 +32,7 @@ class ExpiringArchive:
         """The stored rows."""
         return read_parquet(self.spark, self.path, _COLUMNS)
 
-    def expire_addresses(self, keep_hours: int = 48) -> None:
+    def expire_addresses(self, keep_hours: int = KEEP_HOURS) -> None:
         """Mask the address of each row received over `keep_hours` before the newest row.
 
         Only the days with such rows are rewritten. Parquet cannot swap a day atomically, so the

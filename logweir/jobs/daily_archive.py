@@ -23,7 +23,10 @@ class DailyArchive:
         save_parquet(_dated_records(log), self.path, "log_date")
 
     def rebuild_day(self, log: DataFrame, day: date) -> None:
-        """Replace one day from the log, reading only that day and touching no other."""
+        """Replace one day from the log, reading only that day and touching no other.
+
+        If the log has no records of that day any more, the archived ones stay.
+        """
         number = F.unix_date(F.lit(day)).cast("bigint")
         time = F.col("ts")
         rows = log.where((time >= slot_start(number, DAY)) & (time < slot_start(number + 1, DAY)))

@@ -59,7 +59,8 @@ def settle(points: DataFrame, centres: Centres, segments: int) -> list[list[floa
     mean = [F.sum(F.col("point")[axis] * weight) / F.sum(weight) for axis in range(_DIMENSIONS)]
     while True:
         assigned = points.withColumn("segment", _nearest(centres)["segment"])
-        means = [row[1] for row in sorted(assigned.groupBy("segment").agg(F.array(*mean)).collect())]
+        by_segment = assigned.groupBy("segment").agg(F.array(*mean)).collect()
+        means = [centre for _, centre in sorted(by_segment)]
         if len(means) < segments:
             farthest = points.agg(F.max_by("point", _nearest(means)["distance"])).first()[0]
             centres = [*means, farthest]

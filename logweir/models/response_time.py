@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logweir.functions.paths import lenient_path, route_of
 from logweir.operators import percentiles
 from logweir.operators.facets import split_facets
+from logweir.operators.joins import look_up
 from logweir.plans.latency import timed_requests
 from logweir.sources.tables import read_parquet, store_parquet
 
@@ -51,16 +52,12 @@ class ResponseTimeModel:
 
     def predict(self, log: DataFrame) -> DataFrame:
         """Add `predicted_rt`, which depends only on the request."""
-        paths = self.medians.selectExpr("path", "requests", "median_rt AS of_path")
-        routes = self.medians.selectExpr("route", "median_rt AS of_route")
+        paths = self.medians.selectExpr("path", "requests", "median_rt AS of_path").dropna()
+        routes = self.medians.selectExpr("route", "median_rt AS of_route").dropna()
         overall = self.medians.where("path IS NULL AND route IS NULL").select("median_rt")
         prior = F.coalesce("of_route", overall.scalar())
         trust = F.col("requests") / (F.col("requests") + _ROUTE_WEIGHT)
         predicted = prior + F.coalesce(trust * (F.col("of_path") - prior), F.lit(0.0))
-        return (
-            log.withColumn("path", lenient_path())
-            .withColumn("route", route_of("path"))
-            .join(paths, "path", "left")
-            .join(routes, "route", "left")
-            .select(*log.columns, predicted.alias("predicted_rt"))
-        )
+        keyed = log.withColumn("path", lenient_path()).withColumn("route", route_of("path"))
+        known = look_up(look_up(keyed, paths, ["path"]), routes, ["route"])
+        return known.select(*log.columns, predicted.alias("predicted_rt"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logweir.functions.paths import lenient_path, route_of
 from logweir.functions.statuses import is_server_error
 from logweir.functions.times import MINUTE, slot_of
+from logweir.operators.joins import look_up
 from logweir.operators.ordered import trailing_sums
 from logweir.sources.tables import read_parquet, save_parquet
 from logweir.sources.workspace import checkpoint
@@ -42,10 +43,9 @@ class ServerErrorModel:
         routes = checkpoint(cells.groupBy("route").sum("requests", "errors").toDF(*_ROUTES))
         # A cell's own outcomes are left out of its route's rate, as they will be when predicting.
         known = (
-            cells.join(routes, "route")
+            _with_history(cells, _recent_counts(cells), routes)
             .withColumn("route_requests", F.col("route_requests") - F.col("requests"))
             .withColumn("route_errors", F.col("route_errors") - F.col("errors"))
-            .join(_recent_counts(cells), "minute")
         )
         outcomes = known.withColumn("features", _features(_base_rate(routes))).selectExpr(
             "features", "stack(2, 1D, errors, 0D, requests - errors) AS (label, weight)"
@@ -71,12 +71,8 @@ class ServerErrorModel:
         keyed = _with_keys(requests)
         asked = keyed.selectExpr("minute", "0L AS requests", "0L AS errors")
         recent = _recent_counts(_count(_with_keys(traffic), "minute").unionByName(asked))
-        examples = (
-            keyed.join(recent, "minute")
-            .join(self.routes, "route", "left")
-            .fillna(0, ["route_requests", "route_errors"])
-            .withColumn("features", _features(_base_rate(self.routes)))
-        )
+        known = _with_history(keyed, recent, self.routes)
+        examples = known.withColumn("features", _features(_base_rate(self.routes)))
         chance = vector_to_array(F.col("probability"))[1]
         bounded = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * chance
         scored = self.regression.transform(examples)
@@ -95,16 +91,19 @@ def _count(keyed: DataFrame, *keys: str) -> DataFrame:
 
 def _recent_counts(counts: DataFrame) -> DataFrame:
     """Per minute, the requests and errors in each look back, which ends before that minute."""
-    minutes = counts.groupBy("minute").sum("requests", "errors").toDF("minute", "requests", "errors")
-    sums = {
-        f"{name}_{length}": (name, length + 1)
-        for name in ("requests", "errors")
-        for length in _LOOK_BACKS
-    }
+    names = ("requests", "errors")
+    minutes = counts.groupBy("minute").sum(*names).toDF("minute", *names)
+    sums = {f"{name}_{length}": (name, length + 1) for name in names for length in _LOOK_BACKS}
     earlier = [(F.col(total) - F.col(name)).alias(total) for total, (name, _) in sums.items()]
     return trailing_sums(minutes, "minute", **sums).select("minute", *earlier)
 
 
+def _with_history(keyed: DataFrame, recent: DataFrame, routes: DataFrame) -> DataFrame:
+    """Add the counts of each row's look backs and of its route, which are 0 if it is new."""
+    known = look_up(look_up(keyed, checkpoint(recent), ["minute"]), routes, ["route"])
+    return known.fillna(0, ["route_requests", "route_errors"])
+
+
 def _base_rate(routes: DataFrame) -> float:
     requests, errors = routes.groupBy().sum("route_requests", "route_errors").fillna(0).first()
     return (errors + 1) / (requests + 2)

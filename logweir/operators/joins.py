@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.sources.workspace import checkpoint
+
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 1_000
 
@@ -12,7 +14,7 @@ HOT_KEYS = 1_000
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equally named keys, in which null matches null."""
+    """An inner, left or anti join on equally named keys, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
@@ -20,8 +22,7 @@ def join_nulls_equal(
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Measure the rows and mark them for broadcast if they fit; else the join shuffles them."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return F.broadcast(rows) if _size_in_bytes(rows) <= max_bytes else rows
 
 
 def join_hot_keys_apart(
@@ -35,3 +36,21 @@ def join_hot_keys_apart(
     keys = list(keys)
     hot = F.broadcast(lookup.orderBy(F.desc(weight), *keys).limit(hot_keys))
     return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(lookup, keys))
+
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A left join on non-null keys to a stored table with one row per key, of any size.
+
+    The table is broadcast if it fits. Otherwise the rows' keys are counted to find the hot ones.
+    """
+    keys = list(keys)
+    if _size_in_bytes(lookup) <= max_bytes:
+        return rows.join(F.broadcast(lookup), keys, "left")
+    wanted = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).join(lookup, keys, "left")
+    return join_hot_keys_apart(rows, checkpoint(wanted), keys, "_rows").drop("_rows")
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

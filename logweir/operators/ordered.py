@@ -24,7 +24,10 @@ _BLOCK_POSITIONS = 50_000
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate whose partial results `combine` puts together."""
+    """An aggregate, and how to `combine` what is carried into a slice with the slice's own part.
+
+    For a `whole_group` aggregate the carried value already covers all slices, its own included.
+    """
 
     value: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
@@ -48,13 +51,13 @@ def max_before(value: ColumnOrName) -> Running:
 
 
 def group_sum(value: ColumnOrName) -> Running:
-    """The sum over all rows of the group."""
-    return Running(value, F.sum, _add, whole_group=True)
+    """The sum over all rows of the group, with nulls as 0."""
+    return Running(F.coalesce(value, F.lit(0)), F.sum, F.coalesce, whole_group=True)
 
 
 def group_min(value: ColumnOrName) -> Running:
     """The least value among all rows of the group."""
-    return Running(value, F.min, F.least, whole_group=True)
+    return Running(value, F.min, F.coalesce, whole_group=True)
 
 
 def running(
@@ -93,18 +96,24 @@ def running_in_slices(
         F.coalesce(F.lag(SLICE).over(across), F.lead(SLICE).over(across)).alias("_neighbour"),
         *[spec.over(across, name).alias(f"_carried_{name}") for name, spec in columns.items()],
     ).where(F.isnotnull("_neighbour"))
-    local = sliced.select(
+    local = task_per_slice(sliced).select(
         "*", *[spec.over(within, spec.value).alias(name) for name, spec in columns.items()]
     )
     return join_nulls_equal(local, F.broadcast(carried), [SLICE, *keys], "left").select(
         *sliced.columns,
         *[
-            spec.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+            spec.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name)
             for name, spec in columns.items()
         ],
     )
 
 
+def task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Give each slice a task of its own, where hashing would pile some of them up."""
+    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, SLICE)
+
+
 def trailing_sums(rows: DataFrame, position: str, **sums: tuple[str, int]) -> DataFrame:
     """Add, for each `(column, width)`, the sum over the row's position and `width - 1` before it.
 

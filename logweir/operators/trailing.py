@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import MICROS
 from logweir.operators import spans, sweep
+from logweir.operators.facets import split_facets
 from logweir.operators.ordered import SLICE, into_slices
 from logweir.schemas import ARRIVAL_ORDER, SNAPSHOT, ddl
 from logweir.sources.tables import empty_table
@@ -62,10 +63,7 @@ def trailing_snapshots(
         spark.sparkContext.defaultParallelism, math.ceil(2 * records.count() / slice_events)
     )
     events = into_slices(frame_events(fields, seconds * MICROS), EVENT_ORDER, count)
-    cohorts = checkpoint(_resident_cohorts(events))
-    residents = (
-        empty_table(spark, _RESIDENTS) if cohorts.isEmpty() else _summarize(events, cohorts)
-    )
+    residents = _summarize_residents(events)
     return (
         events.repartitionById(count, SLICE)
         .groupBy(SLICE)
@@ -74,38 +72,42 @@ def trailing_snapshots(
     )
 
 
-def _resident_cohorts(events: DataFrame) -> DataFrame:
+def _resident_cohorts(outline: DataFrame) -> DataFrame:
     """Stretches of the arrival order that enter in one slice and outlast the next.
 
     Records leave in the order in which they entered, so a stretch ends only where a slice begins
     to take entries or departures: the window holds at most two rows per slice.
     """
     by_arrival = Window.orderBy("since")
-    return (
-        events.groupBy(SLICE, "enters")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("since"))
-        .select(
-            "since",
-            F.lead("since").over(by_arrival).alias("until"),
-            F.expr(f"max(IF(enters, {SLICE} + 1, NULL))").over(by_arrival).alias("first_slot"),
-            F.expr(f"max(IF(enters, NULL, {SLICE} - 1))").over(by_arrival).alias("last_slot"),
-        )
-        .where("first_slot <= last_slot")
-    )
+    return outline.select(
+        "since",
+        F.lead("since").over(by_arrival).alias("until"),
+        F.expr(f"max(IF(enters, {SLICE} + 1, NULL))").over(by_arrival).alias("first_slot"),
+        F.expr(f"max(IF(enters, NULL, {SLICE} - 1))").over(by_arrival).alias("last_slot"),
+    ).where("first_slot <= last_slot")
 
 
-def _summarize(events: DataFrame, cohorts: DataFrame) -> DataFrame:
+def _summarize_residents(events: DataFrame) -> DataFrame:
     """What each slice must know of its residents, as rows that fill only their own columns."""
     arrival = F.struct(*ARRIVAL_ORDER)
+    outline = checkpoint(
+        events.groupBy(SLICE, "enters").agg(F.min(arrival).alias("since"), F.count("*").alias("n"))
+    )
+    cohorts = _resident_cohorts(outline)
+    if cohorts.isEmpty():
+        return empty_table(events.sparkSession, _RESIDENTS)
+
     in_cohort = [
         F.col(SLICE) + 1 == F.col("first_slot"),
         arrival >= F.col("since"),
         F.isnull("until") | (arrival < F.col("until")),
     ]
     residents = events.where("enters").join(F.broadcast(cohorts), in_cohort)
+    facets = split_facets(residents, spans.SPAN, ["status"], ["path"], ["response_time"])
+    tallies = checkpoint(facets.groupBy(*facets.columns).agg(F.count("*").alias("n")))
 
     def spans_of(field: str) -> DataFrame:
-        return residents.groupBy(*spans.SPAN, field).agg(F.count("*").alias("n"))
+        return tallies.where(F.isnotnull(field)).select(*spans.SPAN, field, "n")
 
     times = spans_of("response_time")
     totals = spans.slot_totals(times, "response_time")
@@ -113,7 +115,7 @@ def _summarize(events: DataFrame, cohorts: DataFrame) -> DataFrame:
         totals,
         spans.each_slot(spans.count_runs(spans_of("status"), "status")),
         _contending_paths(events, spans_of("path")),
-        spans.values_at_ranks(times, "response_time", _reachable_ranks(events, totals)),
+        spans.values_at_ranks(times, "response_time", _reachable_ranks(outline, totals)),
     ]
     summary = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return summary.withColumnRenamed("slot", SLICE).select(*_RESIDENTS)
@@ -121,14 +123,14 @@ def _summarize(events: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def _contending_paths(events: DataFrame, path_spans: DataFrame) -> DataFrame:
     # A span of no records gives a path a run of its own in each slice where it has an event.
-    touched = events.selectExpr(f"{SLICE} AS first_slot", f"{SLICE} AS last_slot", "path", "0L AS n")
-    runs = spans.count_runs(path_spans.unionByName(touched), "path")
+    touched = events.select(*[F.col(SLICE).alias(end) for end in spans.SPAN], "path")
+    runs = spans.count_runs(path_spans.unionByName(touched.withColumn("n", F.lit(0))), "path")
     untouched_leaders = spans.slot_leaders(runs.where("first_slot < last_slot"), "path")
     return spans.each_slot(runs.where("first_slot = last_slot")).unionByName(untouched_leaders)
 
 
-def _reachable_ranks(events: DataFrame, totals: DataFrame) -> DataFrame:
-    sizes = events.groupBy(F.col(SLICE).alias("slot")).agg(F.count("*").alias("events"))
+def _reachable_ranks(outline: DataFrame, totals: DataFrame) -> DataFrame:
+    sizes = outline.groupBy(F.col(SLICE).alias("slot")).agg(F.sum("n").alias("events"))
     rank = f"n * {sweep.PERCENT} div 100"
     return totals.join(sizes, "slot").selectExpr(
         "slot", f"{rank} - events AS low_rank", f"{rank} + events AS high_rank"

@@ -75,24 +75,17 @@ def client_peak_rate(log: DataFrame, seconds: int = MINUTE) -> DataFrame:
     A request raises its client's rate by one and lowers it again `seconds` later; the rate is
     the running sum of these changes.
     """
-    arrives = F.col("arrives")
-    moment = F.when(arrives, F.col("ts")).otherwise(plus_seconds("ts", seconds))
-    changes = (
-        timed_client_rows(log)
-        .withColumn("arrives", F.explode(F.lit([True, False])))
-        .groupBy("remote_addr", moment.alias("moment"))
-        .agg(
-            F.count_if(arrives).alias("requests"),
-            F.sum(F.when(arrives, 1).otherwise(-1)).alias("change"),
-        )
+    instants = timed_client_rows(log).groupBy("remote_addr", "ts").count()
+    changes = instants.withColumn("expiry", plus_seconds("ts", seconds)).selectExpr(
+        "remote_addr", "stack(2, ts, count, expiry, -count) AS (moment, change)"
     )
     return (
-        running(changes, ["remote_addr"], ["moment"], earlier=sum_before("change"))
-        .where("requests > 0")
+        running(changes, ["remote_addr"], ["moment", "change"], earlier=sum_before("change"))
+        .where("change > 0")
         .withColumn("rate", F.col("earlier") + F.col("change"))
         .groupBy("remote_addr")
         .agg(
-            F.sum("requests").alias("request_count"),
+            F.sum("change").alias("request_count"),
             F.max("rate").alias("peak_rate"),
             most_frequent("moment", "rate").alias("peak_at"),
         )

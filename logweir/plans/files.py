@@ -27,8 +27,7 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 def unusable_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no record: blank, torn, plain text, or JSON that is no object."""
-    parsed = with_json_object(lines, "raw_line")
-    return parsed.where(F.isnull("json_object")).drop("json_object")
+    return decode_objects(lines, "raw_line", {}).where("NOT is_object").drop("is_object")
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
@@ -47,13 +46,14 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def observed_fields(lines: DataFrame) -> DataFrame:
     """Every top-level key and JSON type that occurs, with its number of records and files."""
-    members = lines.sparkSession.tvf.variant_explode(F.col("json_object").outer())
     return (
-        with_json_object(lines, "raw_line")
-        .lateralJoin(members)
+        with_json_object(lines, "raw_line", "map<string, variant>")
+        # A plain `explode` would add a filter on the object's size, which parses the text again.
+        .select("file_name", F.explode_outer("json_object"))
         .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
-            F.count("*").alias("record_count"),
+            F.count("key").alias("record_count"),
             F.count_distinct("file_name").alias("file_count"),
         )
+        .where("record_count > 0")
     )

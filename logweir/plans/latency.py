@@ -55,7 +55,7 @@ def slowest_requests(log: DataFrame, count: int = 10) -> DataFrame:
 
 
 def latency_regressions(log: DataFrame, min_requests: int = 20) -> DataFrame:
-    """Each path's daily 95th percentile against the day before, where both days have enough rows."""
+    """Each path's daily 95th percentile against the day before, if both have enough rows."""
     requests = timed_requests(log.where(F.isnotnull("ts"))).withColumn("log_date", utc_date("ts"))
     by_date = Window.partitionBy("path").orderBy("log_date")
     follows_directly = F.date_diff("log_date", F.lag("log_date").over(by_date)) == 1

@@ -48,7 +48,7 @@ def merge(mergeable: DataFrame, keys: Sequence[Column | str], *extra: Column) ->
 
 
 def hourly_rollup(reports: DataFrame) -> DataFrame:
-    """The distinct reports added up per hour. Distinct clients do not add up, so they get bounds."""
+    """The distinct reports added up per hour. Distinct clients do not add up, and get bounds."""
     merged = merge(
         as_mergeable(reports.drop("top_path").distinct()).fillna({"unique_ips": 0}),
         [floor_time("window_start", HOUR).alias("hour_start")],

@@ -15,6 +15,7 @@ from logweir.operators.facets import split_facets
 from logweir.operators.ranking import most_frequent
 from logweir.operators.trailing import SLICE_EVENTS, trailing_snapshots
 from logweir.schemas import ARRIVAL_ORDER, SNAPSHOT, Columns
+from logweir.sources.workspace import checkpoint
 
 SNAPSHOT_SECONDS = 5 * MINUTE
 
@@ -38,10 +39,16 @@ def tally(records: DataFrame, *keys: str) -> DataFrame:
     return facets.groupBy(*facets.columns).agg(F.count("*").alias("n"))
 
 
+def traffic_overview(log: DataFrame) -> DataFrame:
+    """The `overall_snapshot` of a whole log, which is read once."""
+    return overall_snapshot(checkpoint(tally(log)))
+
+
 def overall_snapshot(tallies: DataFrame) -> DataFrame:
     """One snapshot of all the tallies, with the top status and the number of distinct paths.
 
-    Without traffic the counts and times are 0 and the top path is `/`.
+    Without traffic the counts and times are 0 and the top path is `/`. The tallies are read three
+    times, so they should be stored.
     """
 
     def counts(field: str) -> DataFrame:

@@ -47,7 +47,7 @@ def status_class_report(records: DataFrame, *also_by: str) -> DataFrame:
 
 
 def status_class_coverage(log: DataFrame) -> DataFrame:
-    """Each status with its class by range and by the collectors' lists, and its share of the class."""
+    """Each status with its class by range and by the collectors' lists, and its class share."""
     # Codes without a class each get a window of their own, so no window exceeds 100 rows.
     same_class = Window.partitionBy(F.coalesce("range_class", F.col("status").cast("string")))
     share = F.col("request_count") / F.sum("request_count").over(same_class)
@@ -69,7 +69,7 @@ def status_distribution(log: DataFrame) -> DataFrame:
 
 
 def status_distribution_by_minute(log: DataFrame) -> DataFrame:
-    """Per minute, the count of each status and the most frequent one; the first to arrive wins ties."""
+    """Per minute, the count of each status and the top one; the first to arrive wins a tie."""
     return (
         log.where(F.isnotnull("ts"))
         .fillna({"status": 0})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import HOUR
-from logweir.sources.replay import replay
+from logweir.sources.replay import Replay
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.workspace import new_folder
 from logweir.streaming.chain import Chain
@@ -23,8 +23,9 @@ def stream_collector(spark: SparkSession, tables: str) -> DataFrame:
 def stream_jsonl_sink(spark: SparkSession, tables: str) -> DataFrame:
     """The records read back from JSON-lines files that were written with a restart midway."""
     log, folder = read_table(spark, tables, "access_log"), new_folder(spark, "lines")
-    for stream in replay(log, "received_at", f"{folder}/incoming", deliveries=2):
-        FileCollector(spark, folder).drain(stream)
+    replay = Replay(log, "received_at", f"{folder}/incoming")
+    for _ in replay.deliver(parts=2):
+        FileCollector(spark, folder).drain(replay.stream())
     return FileCollector(spark, folder).records()
 
 
@@ -50,8 +51,9 @@ def collect_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
     """The windows that are published for good a minute after their end, across a restart."""
     log, folder = read_table(spark, tables, "access_log"), new_folder(spark, "closed")
-    for stream in replay(log, "received_at", f"{folder}/incoming", deliveries=2):
-        ClosedWindows(spark, folder).drain(stream)
+    replay = Replay(log, "received_at", f"{folder}/incoming")
+    for _ in replay.deliver(parts=2):
+        ClosedWindows(spark, folder).drain(replay.stream())
     closed = ClosedWindows(spark, folder).windows.read()
     return closed.select("window_start", "total_requests", "unique_ips", "top_path")
 
@@ -59,21 +61,17 @@ def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
 def stream_partial_window_updates(spark: SparkSession, tables: str) -> DataFrame:
     """The interim totals of hourly windows, as a timer publishes them while the log comes in."""
     log, folder = read_table(spark, tables, "access_log"), new_folder(spark, "updates")
-    deliveries = replay(log, "received_at", f"{folder}/incoming", deliveries=2)
-    job = WindowUpdates(spark, folder, HOUR).start(next(deliveries), "200 milliseconds")
-    try:
-        job.catch_up()
-        for _ in deliveries:
+    replay = Replay(log, "received_at", f"{folder}/incoming")
+    with WindowUpdates(spark, folder, HOUR).start(replay.stream(), "200 milliseconds") as job:
+        for _ in replay.deliver(parts=2):
             job.catch_up()
-    finally:
-        job.stop()
     return job.updates.read()
 
 
 def stream_approx_sliding_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Sliding five-minute windows with estimated distinct clients and 95th percentile."""
     job = SlidingEstimates(spark, new_folder(spark, "estimates"))
-    return job.drain(stream_table(spark, tables, "access_log")).windows.read()
+    return job.drain(stream_table(spark, tables, "access_log")).windows()
 
 
 def stream_path_counts(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,12 +6,12 @@ from logweir.jobs.file_checks import reconcile
 from logweir.plans.delivery import delivery_audit
 from logweir.sources.kafka import Kafka
 from logweir.sources.messages import encode_entries, encode_stats
-from logweir.sources.replay import replay
+from logweir.sources.replay import Replay
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.workspace import new_folder
 from logweir.streaming import consumers
 from logweir.streaming.cleaning import TopicCleaner
-from logweir.streaming.monitor import LiveTail, Monitor
+from logweir.streaming.monitor import LiveTail, Monitor, follow_from_newest
 
 
 def entry_messages(spark: SparkSession, tables: str) -> DataFrame:
@@ -83,10 +83,10 @@ def stream_monitor(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_topic_tail(spark: SparkSession, tables: str) -> DataFrame:
-    """The wall-clock reports of a tail that sees the stored messages come in two bursts."""
+    """The wall-clock reports of a tail that is attached before the messages come, in two bursts."""
     folder = new_folder(spark, "tail")
-    job = LiveTail(spark, folder)
-    messages = read_table(spark, tables, "topic_messages")
-    for stream in replay(messages, "sent_at", f"{folder}/topic", deliveries=2):
+    topic = Replay(read_table(spark, tables, "topic_messages"), "sent_at", f"{folder}/topic")
+    job, stream = LiveTail(spark, folder), follow_from_newest(spark, topic.folder)
+    for _ in topic.deliver(parts=2):
         job.drain(stream)
     return job.reports.read()

@@ -22,7 +22,7 @@ from logweir.sources.workspace import new_folder
 
 def traffic_overview(spark: SparkSession, tables: str) -> DataFrame:
     """The whole log in one row: statuses, top path, distinct paths, mean time and percentile."""
-    return snapshots.overall_snapshot(snapshots.tally(read_table(spark, tables, "access_log")))
+    return snapshots.traffic_overview(read_table(spark, tables, "access_log"))
 
 
 def status_summary(spark: SparkSession, tables: str) -> DataFrame:

@@ -45,6 +45,9 @@ SNAPSHOT: Columns = {
 # The columns that have another name as JSON keys.
 JSON_KEYS = {"ts": "timestamp", "window_start": "start", "window_end": "end"}
 
+# Times are RFC 3339 text in JSON. Under these keys they may also be a number of epoch seconds.
+EPOCH_KEYS = {"timestamp"}
+
 MESSAGE_POSITION: Columns = {"topic": "string", "partition_no": "bigint", "msg_offset": "bigint"}
 
 TABLES: Mapping[str, Columns] = {

@@ -16,6 +16,11 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On a local disk the default manager starts a process for every checkpoint file that it renames.
+_LOCAL_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; master and sizing come from spark-submit."""
@@ -34,6 +39,7 @@ def local_session(
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_FILES,
             **(overrides or {}),
         }
     )

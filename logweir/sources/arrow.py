@@ -9,7 +9,7 @@ from logweir.schemas import Columns, ddl
 
 
 def to_ipc_streams(rows: DataFrame) -> DataFrame:
-    """Pack the rows into self-describing Arrow streams: one `ipc` value and `row_count` per batch."""
+    """Pack the rows into self-describing Arrow streams: `ipc` and `row_count` per batch."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -22,6 +22,18 @@ def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(store.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a single file, rather than a folder or nothing."""
+    store, location = _locate(spark, path)
+    return store.isFile(location)
+
+
+def create(spark: SparkSession, folder: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    store, location = _locate(spark, folder)
+    store.mkdirs(location)
+
+
 class OwnFolders:
     """The folders that this run has written. Nothing else can be removed through it."""
 

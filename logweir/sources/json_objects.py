@@ -5,13 +5,14 @@ the object, and reads numbers and arrays as strings. Here the text is parsed onc
 and each declared column takes its value only if it was written with the right JSON type.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.columns import holds
 from logweir.functions.numbers import finite_or_null
 from logweir.functions.times import from_epoch_seconds, from_rfc3339
-from logweir.schemas import Columns, json_key
+from logweir.schemas import EPOCH_KEYS, Columns, ddl, json_key
 
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -28,8 +29,8 @@ _JSON_TYPES = {
 }
 
 
-def with_json_object(rows: DataFrame, text: str) -> DataFrame:
-    """Add `json_object`: the text as a variant if it is exactly one JSON object, else null.
+def with_json_object(rows: DataFrame, text: str, as_type: str) -> DataFrame:
+    """Add `json_object`: the text as a struct or map if it is exactly one JSON object, else null.
 
     Of a repeated key the last value holds. Spark offers that only as a session setting, which
     this turns on and has to leave on, since the plan is evaluated later.
@@ -39,34 +40,48 @@ def with_json_object(rows: DataFrame, text: str) -> DataFrame:
     # element only if the text is one whole value.
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    opens_object = F.startswith(F.ltrim(text, F.lit(" \t\r\n")), F.lit("{"))
     is_whole = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     return (
-        rows.withColumn("_sealed", F.when(opens_object, F.try_parse_json(sealed)))
-        .withColumn("json_object", F.when(is_whole, F.variant_get("_sealed", "$[0]", "variant")))
+        rows.withColumn("_sealed", F.try_parse_json(sealed))
+        .withColumn("json_object", F.when(is_whole, F.try_variant_get("_sealed", "$[0]", as_type)))
         .drop("_sealed")
     )
 
 
-def decode_objects(rows: DataFrame, text: str, columns: Columns, **extra: Column) -> DataFrame:
+def decode_objects(
+    rows: DataFrame, text: str, columns: Columns, probes: Sequence[str] = ()
+) -> DataFrame:
     """Add `is_object` and the declared columns, decoded from the JSON in column `text`.
 
     Keys are case-sensitive and top-level. A missing, mistyped or unreadable value is null and
-    leaves the others intact. `extra` columns may use `has_value`.
+    leaves the others intact. For each key in `probes`, `has_<key>` tells whether it holds any
+    value but null.
     """
-    fields = {
-        "is_object": F.isnotnull("json_object"),
-        **{name: _typed_value(json_key(name), kind) for name, kind in columns.items()},
-        **extra,
-    }
-    decoded = F.struct(*[value.alias(name) for name, value in fields.items()])
+    # Every JSON value can be cast to a string, but only a string can be cast to bytes.
+    members = {
+        key: "binary" if kind == "string" else "variant"
+        for key, kind in json_schema(columns).items()
+    } | dict.fromkeys(probes, "variant")
+    parsed = F.col("json_object")
+    decoded = F.struct(
+        parsed.isNotNull().alias("is_object"),
+        *[_typed(parsed, json_key(name), kind).alias(name) for name, kind in columns.items()],
+        *[_has_value(parsed[key]).alias(f"has_{key}") for key in probes],
+    )
+    objects = with_json_object(rows, text, f"struct<{ddl(members)}>")
     # A generator keeps later filters from being pushed below it, each parsing the text again.
-    return with_json_object(rows, text).select(*rows.columns, F.inline(F.array(decoded)))
+    return objects.select(*rows.columns, F.inline(F.array(decoded)))
+
 
+def decode_own_objects(rows: DataFrame, text: str, columns: Columns) -> DataFrame:
+    """The columns of texts that `encode_object` wrote. They need no checks, so this is faster."""
+    values = F.from_json(text, ddl(json_schema(columns)), {"mode": "FAILFAST"})
+    return rows.select(F.inline(F.array(values))).toDF(*columns)
 
-def has_value(key: str) -> Column:
-    """Whether the decoded object holds the key with any value but null."""
-    return holds(F.schema_of_variant(_get(key, "variant")) != "VOID")
+
+def json_schema(columns: Columns) -> Columns:
+    """The columns' types under their JSON keys."""
+    return {json_key(name): kind for name, kind in columns.items()}
 
 
 def json_type(value: Column) -> Column:
@@ -88,29 +103,26 @@ def encode_object(columns: Columns) -> Column:
     return F.to_json(F.struct(*json_fields(columns)), WRITE_OPTIONS)
 
 
-def _typed_value(key: str, kind: str) -> Column:
+def _typed(parsed: Column, key: str, kind: str) -> Column:
+    value = parsed[key]
     match kind:
         case "string":
-            return _text(key)
+            return value.cast(kind)
         case "int" | "bigint":
-            return F.when(F.schema_of_variant(_get(key, "variant")) == "BIGINT", _get(key, kind))
+            return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(kind))
         case "double":
-            return F.when(_is_number(key), _get(key, kind))
+            return F.when(_is_number(value), value.try_cast(kind))
         case "timestamp":
-            epoch = F.when(_is_number(key), from_epoch_seconds(_get(key, "decimal(37,25)")))
-            return F.coalesce(from_rfc3339(_text(key)), epoch)
+            written = from_rfc3339(value.try_cast("binary").cast("string"))
+            epoch = F.when(_is_number(value), from_epoch_seconds(value.try_cast("decimal(37,25)")))
+            return F.coalesce(written, epoch) if key in EPOCH_KEYS else written
     raise ValueError(f"JSON values cannot be decoded as {kind}")
 
 
-def _text(key: str) -> Column:
-    # Every JSON value can be cast to a string, but only a string can be cast to bytes.
-    return _get(key, "binary").cast("string")
-
-
-def _is_number(key: str) -> Column:
+def _is_number(value: Column) -> Column:
     numeric = [prefix for prefix, name in _JSON_TYPES.items() if name == "number"]
-    return F.substring(F.schema_of_variant(_get(key, "variant")), 1, 4).isin(numeric)
+    return F.substring(F.schema_of_variant(value), 1, 4).isin(numeric)
 
 
-def _get(key: str, kind: str) -> Column:
-    return F.try_variant_get("json_object", f"$.{key}", kind)
+def _has_value(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)

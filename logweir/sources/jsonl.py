@@ -1,16 +1,16 @@
 """JSON-lines log files.
 
-A log file is either an ordinary file, or a folder `file_name=<name>` whose parts were written in
-parallel. One input folder holds files of one of the two forms.
+A log file is either an ordinary file, or a folder `file_name=<URL-encoded name>` whose parts were
+written in parallel. One input folder holds files of one of the two forms.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logweir.schemas import RECORD, Columns, ddl, json_key
+from logweir.schemas import RECORD, Columns, ddl
 from logweir.sources import folders
-from logweir.sources.json_objects import WRITE_OPTIONS, decode_objects, json_fields
+from logweir.sources.json_objects import WRITE_OPTIONS, decode_objects, json_fields, json_schema
 
 # The columns of Spark's source of whole files.
 _WHOLE_FILE = {
@@ -34,7 +34,8 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Unpack a table of `file_name` and `raw_line` into log files, added to those in `path`."""
-    lines.select("file_name", "raw_line").write.mode("append").partitionBy("file_name").text(path)
+    named = lines.select(F.url_encode("file_name").alias("file_name"), "raw_line")
+    named.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(path)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -61,15 +62,15 @@ def record_sink(records: DataFrame, path: str, *partition_by: str) -> DataStream
 
 def read_written_records(spark: SparkSession, path: str, *partition_by: str) -> DataFrame:
     """Read back what `write_records` or `record_sink` wrote; a damaged line is an error."""
-    keys = {json_key(name): kind for name, kind in RECORD.items()}
-    reader = spark.read.schema(ddl(keys | dict.fromkeys(partition_by, "string")))
+    columns = {**json_schema(RECORD), **dict.fromkeys(partition_by, "string")}
+    reader = spark.read.schema(ddl(columns))
     return reader.json(path, mode="FAILFAST").toDF(*RECORD, *partition_by)
 
 
 def _read_named(spark: SparkSession, path: str, source: str, columns: Columns) -> DataFrame:
     if folders.contains(spark, path, "file_name=*"):
         columns = {**columns, "file_name": "string"}
-        name = F.coalesce("file_name", F.lit(""))
+        name = F.url_decode(F.coalesce("file_name", F.lit("")))
     else:
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return spark.read.format(source).schema(ddl(columns)).load(path).withColumn("file_name", name)

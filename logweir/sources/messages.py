@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.schemas import RECORD, WINDOW_STATS, Columns
-from logweir.sources.json_objects import decode_objects, encode_object, has_value
+from logweir.sources.json_objects import decode_objects, encode_object
 
 ENTRY_TOPIC = "logs"
 STATS_TOPIC = "aggregated"
@@ -37,12 +37,18 @@ def decode_messages(messages: DataFrame, columns: Columns) -> DataFrame:
     Producers mix up the topics, so the value alone decides: an object with a `total_requests` is
     statistics, any other object is an entry, and everything else is junk.
     """
-    kind = (
-        F.when(F.isnull("json_object"), JUNK)
-        .when(has_value("total_requests"), STATS)
-        .otherwise(ENTRY)
-    )
-    return decode_objects(messages, "msg_value", columns, kind=kind).drop("is_object")
+    decoded = decode_objects(messages, "msg_value", columns, probes=["total_requests"])
+    kind = F.when(F.col("has_total_requests"), STATS).when(F.col("is_object"), ENTRY)
+    return decoded.withColumn("kind", kind.otherwise(JUNK)).drop("is_object", "has_total_requests")
+
+
+def possible_stats(messages: DataFrame) -> DataFrame:
+    """Leave out, without parsing them, the messages that cannot be statistics.
+
+    Statistics name the key `total_requests`, either as it stands or with an escaped letter.
+    """
+    value = F.col("msg_value")
+    return messages.where(value.contains("total_requests") | value.contains("\\u"))
 
 
 def of_kind(decoded: DataFrame, kind: str) -> DataFrame:

@@ -5,16 +5,27 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.sources import folders
 
-def replay(rows: DataFrame, time: str, folder: str, deliveries: int) -> Iterator[DataFrame]:
-    """Copy the rows into a new folder in equally long ranges of their non-null `time`.
-
-    After each range, yield the stream over that folder. It takes all new files at once, so a
-    job that catches up between deliveries sees them in order.
-    """
-    micros = F.unix_micros(time)
-    first, last = rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
-    length = (last - first) // deliveries + 1
-    for start in range(first, last + 1, length):
-        rows.where(micros.between(start, start + length - 1)).write.mode("append").parquet(folder)
-        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+
+class Replay:
+    """A new folder into which rows are copied in order of their non-null `time`."""
+
+    def __init__(self, rows: DataFrame, time: str, folder: str):
+        self.folder = folder
+        self._rows = rows
+        self._micros = F.unix_micros(time)
+        folders.create(rows.sparkSession, folder)
+
+    def stream(self) -> DataFrame:
+        """Follow the folder, taking each delivery whole so that the order of time is kept."""
+        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self.folder)
+
+    def deliver(self, parts: int) -> Iterator[None]:
+        """Copy all rows in up to `parts` equally long ranges of time, pausing after each."""
+        first, last = self._rows.agg(F.min(self._micros), F.max(self._micros)).fillna(0).first()
+        length = (last - first) // parts + 1
+        for start in range(first, last + 1, length):
+            part = self._rows.where(self._micros.between(start, start + length - 1))
+            part.write.mode("append").parquet(self.folder)
+            yield

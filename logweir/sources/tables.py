@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.schemas import TABLES, Columns, ddl
 from logweir.session import settings
+from logweir.sources import folders
 
 # Spark's default, INT96, has no statistics, so filters on time could not skip any data.
 MICROSECOND_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
@@ -18,8 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A declared input table as a stream of its files, read in place."""
-    # The stream source refuses the path of a single file, but takes a pattern that matches it.
-    return stream_parquet(spark, f"{folder}/{{{name}.parquet}}", TABLES[name])
+    return stream_parquet(spark, f"{folder}/{name}.parquet", TABLES[name])
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -29,6 +29,10 @@ def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Follow a folder of Parquet files, cutting a backlog into batches that suit the cluster."""
+    if folders.is_file(spark, path):
+        # The stream source refuses the path of a single file, but takes a pattern that matches it.
+        folder, slash, name = folders.glob_escape(path).rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(path)

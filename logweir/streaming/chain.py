@@ -8,12 +8,13 @@ from logweir.functions.times import utc_date
 from logweir.operators.facets import split_facets
 from logweir.plans.quality import split_valid
 from logweir.plans.windows import WINDOW_SECONDS
-from logweir.schemas import TABLES
+from logweir.schemas import RECORD, TABLES
 from logweir.sources.batch_tables import MergeTable, add_up
+from logweir.sources.json_objects import decode_own_objects
 from logweir.sources.messages import OUTGOING, encode_entries
 from logweir.sources.tables import read_parquet, stream_parquet
 from logweir.sources.workspace import cached
-from logweir.streaming.cleaning import TopicCleaner
+from logweir.streaming.cleaning import RecordCleaner
 from logweir.streaming.ledger import Ledger
 from logweir.streaming.runtime import Sinks
 from logweir.streaming.windows import TumblingWindows
@@ -21,7 +22,7 @@ from logweir.streaming.windows import TumblingWindows
 _GROUP = {"log_date": "date", "status": "int"}
 
 
-class DailyStatusBoard(TopicCleaner):
+class DailyStatusBoard(RecordCleaner):
     """Archives the distinct records, and keeps their figures per day and status current.
 
     The figures are brought up to date from the newly stored records alone. A ledger of the
@@ -95,4 +96,5 @@ class Chain(TumblingWindows):
             # A drain covers what is there when it starts, so the messages must all be written.
             self._wait_for("messages")
         messages = stream_parquet(self.spark, f"{self.output}/messages", OUTGOING)
-        self._start_sinks(self.board.sinks(messages), **trigger)
+        records = decode_own_objects(messages, "msg_value", RECORD)
+        self._start_sinks(self.board.sinks(records), **trigger)

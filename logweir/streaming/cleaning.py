@@ -1,4 +1,4 @@
-"""Cleaning the entry topic continuously."""
+"""Storing each distinct record of a stream once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,22 +9,35 @@ from logweir.sources.messages import ENTRY_TOPIC, topic_records
 from logweir.streaming.runtime import Sinks, StreamJob, aggregate_marking_new, each_batch
 
 
-class TopicCleaner(StreamJob):
-    """Appends each usable record of the entry topic to `records` once, when it is first seen.
+class RecordCleaner(StreamJob):
+    """Appends each usable record of a stream to `records` once, when it is first seen.
 
-    Copies are recognized by content, so retries under a new offset are caught along with
-    redeliveries. They may be any time apart, so the state store keeps every record as a key.
+    Copies may be any time apart, so the state store keeps every record as a key.
     """
 
-    def __init__(self, spark: SparkSession, output: str, topic: str = ENTRY_TOPIC):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.topic = topic
         self.records = AppendTable(spark, f"{output}/records", RECORD)
 
     def sinks(self, stream: DataFrame) -> Sinks:
-        usable = usable_rows(topic_records(stream, self.topic), ESSENTIAL_FIELDS)
+        usable = usable_rows(stream, ESSENTIAL_FIELDS)
         first_copies = aggregate_marking_new(usable, list(RECORD)).where("is_new")
         return {"records": each_batch(first_copies, self._store)}
 
     def _store(self, records: DataFrame, batch_id: int) -> None:
         self.records.write(records, batch_id)
+
+
+class TopicCleaner(RecordCleaner):
+    """Keeps the cleaned log of the entry topic in `records`.
+
+    Copies are recognized by content, so retries under a new offset are caught along with
+    redeliveries.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, topic: str = ENTRY_TOPIC):
+        super().__init__(spark, output)
+        self.topic = topic
+
+    def sinks(self, stream: DataFrame) -> Sinks:
+        return super().sinks(topic_records(stream, self.topic))

@@ -88,4 +88,4 @@ class ShardedCollector(StreamJob):
 
 
 def _route() -> Column:
-    return F.coalesce(F.concat(F.lit("shard-"), "shard_id"), F.lit("unassigned"))
+    return F.coalesce(F.concat(F.lit("shard-"), F.url_encode("shard_id")), F.lit("unassigned"))

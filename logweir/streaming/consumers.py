@@ -2,7 +2,7 @@
 
 from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import MINUTE, floor_time, slot_of
@@ -11,12 +11,14 @@ from logweir.plans.quality import split_valid
 from logweir.schemas import MESSAGE_POSITION, RECORD, TABLES, WINDOW_STATS, Columns
 from logweir.sources import messages
 from logweir.sources.batch_tables import AppendTable, MergeTable, add_up
+from logweir.sources.json_objects import decode_objects
 from logweir.sources.messages import ENTRY, ENTRY_TOPIC, JUNK, STATS, STATS_TOPIC, of_kind
 from logweir.sources.workspace import cached
 from logweir.streaming.ledger import Ledger
 from logweir.streaming.runtime import Sinks, StreamJob, each_batch
 
 RAW_MESSAGE = TABLES["topic_messages"]
+_RAW_FIELDS = ("msg_key", "msg_value")
 _DECODED_ENTRY = {**MESSAGE_POSITION, "sent_at": "timestamp", **RECORD}
 _DECODED_STATS = {**MESSAGE_POSITION, **WINDOW_STATS}
 
@@ -36,13 +38,19 @@ class Consumer(StreamJob):
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         """Update the outputs with new messages, which have a `kind` and the `decoded_columns`."""
 
+    def needs_raw_value(self) -> Column:
+        """Whether `consume` gets a message's key and text as well; by default, only for junk."""
+        return F.col("kind") == JUNK
+
     def sinks(self, stream: DataFrame) -> Sinks:
         wanted = messages.on_topic(stream, self.topic) if self.topic else stream
         return {"messages": each_batch(wanted, self._deliver)}
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         unseen = self._ledger.unseen(batch, batch_id)
-        with cached(messages.decode_messages(unseen, self.decoded_columns)) as decoded:
+        raw = {name: F.when(self.needs_raw_value(), F.col(name)) for name in _RAW_FIELDS}
+        decoded = messages.decode_messages(unseen, self.decoded_columns).withColumns(raw)
+        with cached(decoded):
             self.consume(decoded, batch_id)
             self._ledger.record(decoded, batch_id)
 
@@ -69,6 +77,9 @@ class StatsExport(Consumer):
         super().__init__(spark, output)
         self.window_stats = AppendTable(spark, f"{output}/window_stats", _DECODED_STATS)
 
+    def sinks(self, stream: DataFrame) -> Sinks:
+        return super().sinks(messages.possible_stats(stream))
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         self.window_stats.write(of_kind(decoded, STATS), batch_id)
 
@@ -76,30 +87,33 @@ class StatsExport(Consumer):
 class Demultiplexer(Consumer):
     """Sorts the messages of all topics into `entries`, `window_stats` and `quarantine`."""
 
-    decoded_columns = {**RECORD, **WINDOW_STATS}
-
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.tables = {
-            ENTRY: AppendTable(spark, f"{output}/entries", _DECODED_ENTRY),
-            STATS: AppendTable(spark, f"{output}/window_stats", _DECODED_STATS),
-            JUNK: AppendTable(spark, f"{output}/quarantine", RAW_MESSAGE),
-        }
+        self.entries = AppendTable(spark, f"{output}/entries", _DECODED_ENTRY)
+        self.window_stats = AppendTable(spark, f"{output}/window_stats", _DECODED_STATS)
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", RAW_MESSAGE)
+
+    def needs_raw_value(self) -> Column:
+        return F.col("kind") != ENTRY
 
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
-        for kind, table in self.tables.items():
-            table.write(of_kind(decoded, kind), batch_id)
+        # Statistics are few, so parsing them again beats looking for their keys in every entry.
+        stats = decode_objects(of_kind(decoded, STATS), "msg_value", WINDOW_STATS)
+        self.entries.write(of_kind(decoded, ENTRY), batch_id)
+        self.window_stats.write(stats, batch_id)
+        self.quarantine.write(of_kind(decoded, JUNK), batch_id)
 
     def routing(self) -> DataFrame:
         """The `kind` under which each message is stored, and whether it came on the wrong topic."""
-        entries, stats, junk = (
-            table.read().select(*MESSAGE_POSITION, F.lit(kind).alias("kind"))
-            for kind, table in self.tables.items()
-        )
+
+        def stored_as(table: AppendTable, kind: str, misrouted: Column) -> DataFrame:
+            labels = {"kind": F.lit(kind), "misrouted": misrouted}
+            return table.read().select(*MESSAGE_POSITION).withColumns(labels)
+
         return (
-            entries.withColumn("misrouted", F.col("topic") != ENTRY_TOPIC)
-            .union(stats.withColumn("misrouted", F.col("topic") != STATS_TOPIC))
-            .union(junk.withColumn("misrouted", F.lit(False)))
+            stored_as(self.entries, ENTRY, F.col("topic") != ENTRY_TOPIC)
+            .union(stored_as(self.window_stats, STATS, F.col("topic") != STATS_TOPIC))
+            .union(stored_as(self.quarantine, JUNK, F.lit(False)))
         )
 
 
@@ -155,6 +169,9 @@ class EntryValidator(Consumer):
             spark, f"{output}/by_minute", per_minute, add_up(["minute_start"])
         )
 
+    def needs_raw_value(self) -> Column:
+        return ~is_valid_record()
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         entries = of_kind(decoded, ENTRY)
         junk = of_kind(decoded, JUNK).withColumn("errors", F.lit(["Not a JSON object"]))

@@ -13,6 +13,7 @@ from logweir.plans.snapshots import SNAPSHOT_SECONDS, TALLY
 from logweir.schemas import RECORD, SNAPSHOT
 from logweir.sources.batch_tables import AppendTable, MergeTable, SnapshotTable, keep_greatest
 from logweir.sources.messages import ENTRY, ENTRY_TOPIC, JUNK, of_kind
+from logweir.sources.tables import read_parquet, stream_parquet
 from logweir.sources.workspace import checkpoint
 from logweir.streaming.consumers import RAW_MESSAGE, Consumer
 from logweir.streaming.ledger import file_by_period, in_periods
@@ -105,15 +106,17 @@ class LiveTail(Consumer):
         self.reports.write(stamped, batch_id)
 
 
-def newer_than(stream: DataFrame, present: DataFrame) -> DataFrame:
-    """Attach to a topic that is kept in files at its newest end, skipping the `present` messages.
+def follow_from_newest(spark: SparkSession, folder: str) -> DataFrame:
+    """Attach to a topic that is kept in files at its newest end, skipping the messages it holds.
 
     `Kafka.subscribe` does the same by itself.
     """
     partition = ["topic", "partition_no"]
+    present = read_parquet(spark, folder, RAW_MESSAGE)
     ends = checkpoint(present.groupBy(*partition).agg(F.max("msg_offset").alias("last_present")))
     return (
-        stream.join(broadcast_if_small(ends), partition, "left")
+        stream_parquet(spark, folder, RAW_MESSAGE)
+        .join(broadcast_if_small(ends), partition, "left")
         .where("last_present IS NULL OR msg_offset > last_present")
         .drop("last_present")
     )

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from threading import Event
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,11 @@ from logweir.sources.tables import MICROSECOND_TIMES
 
 Sinks = dict[str, DataStreamWriter]
 
-# Counters that never expire outgrow the heap, so state is kept on disk.
 _STREAM_SETTINGS = {
     **MICROSECOND_TIMES,
+    # A stop during the very first batch can leave a temporary file, which must not bar a restart.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
+    # Counters that never expire outgrow the heap, so state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -28,7 +31,8 @@ class StreamJob(ABC):
     """A job that keeps its tables and checkpoints in one output folder.
 
     A job made again over the same folder goes on where the last one stopped, without losing or
-    repeating a row. It can also be made just to read the tables.
+    repeating a row. It can also be made just to read the tables. Used in a `with` statement,
+    a started job stops at the end of the block.
     """
 
     default_interval = "5 seconds"
@@ -39,6 +43,15 @@ class StreamJob(ABC):
         self._stream: DataFrame | None = None
         self._queries: dict[str, StreamingQuery] = {}
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if failure:
+            self._halt()
+        else:
+            self.stop()
+
     @abstractmethod
     def sinks(self, stream: DataFrame) -> Sinks:
         """The job's queries over the stream, each under the name of its checkpoint."""
@@ -60,9 +73,9 @@ class StreamJob(ABC):
         for query in self._queries.values():
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until the job ends. If one of its queries fails, stop the others and raise."""
-        self._wait_for(*self._queries)
+    def wait(self, until: Event | None = None) -> None:
+        """Block until the job ends or the event is set. If a query fails, stop all and raise."""
+        self._wait_for(*self._queries, until=until)
 
     def stop(self) -> None:
         """Stop a started job, and write what has arrived since its last batch."""
@@ -84,10 +97,10 @@ class StreamJob(ABC):
             self._halt()
             raise
 
-    def _wait_for(self, *names: str) -> None:
+    def _wait_for(self, *names: str, until: Event | None = None) -> None:
         active = [self._queries[name] for name in names]
         try:
-            while active:
+            while active and not (until and until.is_set()):
                 active = [query for query in active if not query.awaitTermination(1)]
         except BaseException:
             self._halt()

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from logweir.functions.columns import holds
 from logweir.functions.numbers import finite_or_zero
-from logweir.functions.times import MICROS, MINUTE, plus_seconds
+from logweir.functions.times import MICROS, MINUTE, plus_seconds, slot_of, slot_start
 from logweir.functions.windows import counted_fields
 from logweir.operators.facets import split_facets
 from logweir.operators.ranking import most_frequent
 from logweir.plans import windows
-from logweir.plans.estimates import PERCENTILE_ACCURACY, client_sketch
-from logweir.plans.snapshots import SNAPSHOT_SECONDS
+from logweir.plans.estimates import client_sketch
+from logweir.plans.snapshots import SNAPSHOT_SECONDS, panes_per_window
 from logweir.plans.windows import WINDOW_SECONDS, window_start
 from logweir.schemas import TABLES, WINDOW_STATS
 from logweir.sources.batch_tables import AppendTable, MergeTable, SnapshotTable, keep_greatest
@@ -20,6 +20,9 @@ from logweir.streaming.runtime import Sinks, StreamJob, aggregate_marking_new, e
 
 _KEY = ["window_start"]
 
+# A KLL sketch of this size keeps about 3,000 values and errs by about 0.3% in rank.
+_TIME_SKETCH_SIZE = 1_000
+
 
 class TumblingWindows(StreamJob):
     """Keeps the table `windows` current; every record counts in its own window, however late.
@@ -144,7 +147,8 @@ class ClosedWindows(StreamJob):
         self._clock.write(readings.agg(F.max("micros").alias("micros")), batch_id)
         before, now = clock.scalar(), self._clock.read_batch(batch_id).scalar()
 
-        deadline = F.unix_micros("window_start") + (self.window_seconds + self.wait_seconds) * MICROS
+        lifetime = (self.window_seconds + self.wait_seconds) * MICROS
+        deadline = F.unix_micros("window_start") + lifetime
         in_time = holds(F.greatest(received, before) < deadline)
         rows = batch.select("*", window_start(self.window_seconds))
         self.set_aside.write(rows.where(~in_time), batch_id)
@@ -159,9 +163,10 @@ class ClosedWindows(StreamJob):
 
 
 class SlidingEstimates(StreamJob):
-    """Keeps `windows` current for sliding windows of arrival time, in bounded state per window.
+    """Keeps sliding windows of arrival time, with estimated distinct clients and 95th percentile.
 
-    The request count is exact; distinct clients and the 95th percentile come from sketches.
+    The state, and the table `panes`, hold an exact count and two sketches of bounded size per
+    slide. A record thus updates one row, and a window is merged from its panes when it is read.
     """
 
     def __init__(
@@ -172,24 +177,29 @@ class SlidingEstimates(StreamJob):
         slide_seconds: int = MINUTE,
     ):
         super().__init__(spark, output)
-        self._window = F.window(
-            "received_at", f"{window_seconds} seconds", f"{slide_seconds} seconds"
+        self.slide_seconds = slide_seconds
+        self._reach = panes_per_window(window_seconds, slide_seconds) - 1
+        columns = {"pane": "bigint", "n": "bigint", "clients": "binary", "times": "binary"}
+        self._panes = MergeTable(spark, f"{output}/panes", columns, keep_greatest(["pane"], "n"))
+
+    def windows(self) -> DataFrame:
+        """The figures of every non-empty window so far, open ones included."""
+        slots = F.sequence(F.col("pane") - self._reach, "pane")
+        times = F.kll_merge_agg_double("times", _TIME_SKETCH_SIZE)
+        return (
+            self._panes.read()
+            .withColumn("slot", F.explode(slots))
+            .groupBy(slot_start(F.col("slot"), self.slide_seconds).alias("window_start"))
+            .agg(
+                F.sum("n").alias("total_requests"),
+                F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_ips"),
+                F.kll_sketch_get_quantile_double(times, F.lit(0.95)).alias("approx_p95_rt"),
+            )
         )
-        columns = {
-            "window_start": "timestamp",
-            "total_requests": "bigint",
-            "approx_ips": "bigint",
-            "approx_p95_rt": "double",
-        }
-        merge = keep_greatest(_KEY, "total_requests")
-        self.windows = MergeTable(spark, f"{output}/windows", columns, merge)
 
     def sinks(self, stream: DataFrame) -> Sinks:
-        tail = F.percentile_approx(finite_or_zero("response_time"), 0.95, PERCENTILE_ACCURACY)
-        estimates = stream.groupBy(self._window).agg(
-            F.col("window.start").alias("window_start"),
-            F.count("*").alias("total_requests"),
-            F.hll_sketch_estimate(client_sketch()).alias("approx_ips"),
-            tail.alias("approx_p95_rt"),
+        times = F.kll_sketch_agg_double(finite_or_zero("response_time"), _TIME_SKETCH_SIZE)
+        panes = stream.groupBy(slot_of("received_at", self.slide_seconds).alias("pane")).agg(
+            F.count("*").alias("n"), client_sketch().alias("clients"), times.alias("times")
         )
-        return {"windows": each_batch(estimates, self.windows.write)}
+        return {"panes": each_batch(panes, self._panes.write)}

@@ -2,16 +2,21 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from operator import itemgetter
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.schemas import TABLES, ddl
+from logweir.sources.tables import save_parquet, stream_parquet
 
 Record = dict[str, Any]
 
@@ -61,6 +66,74 @@ def table(spark: SparkSession, name: str, records: Iterable[Mapping[str, Any]])
     return spark.createDataFrame([[row[key] for key in columns] for row in records], ddl(columns))
 
 
+def write_tables(spark: SparkSession, folder: Path, tables: Mapping[str, Iterable[Record]]) -> str:
+    """Store input tables the way the queries expect them, and return their folder."""
+    for name, records in tables.items():
+        save_parquet(table(spark, name, records), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+class Feed:
+    """A folder to which a test adds rows of an input table, for a stream to pick up."""
+
+    def __init__(self, spark: SparkSession, name: str, parent: Path):
+        self._spark = spark
+        self._name = name
+        self.folder = str(parent / name)
+        Path(self.folder).mkdir()
+
+    def add(self, records: Iterable[Record]) -> DataFrame:
+        """Deliver the records as one file, and return the stream."""
+        table(self._spark, self._name, records).coalesce(1).write.parquet(self.folder, "append")
+        return self.stream()
+
+    def stream(self) -> DataFrame:
+        """The stream of all deliveries, past and future."""
+        return stream_parquet(self._spark, self.folder, TABLES[self._name])
+
+
+def log_rows(tables: str, *filled: str) -> list[Record]:
+    """The rows of a stored access log in which the named fields are not null."""
+    log = pq.read_table(f"{tables}/access_log.parquet").to_pylist()
+    return [row for row in log if all(row[name] is not None for name in filled)]
+
+
+def path_of(row: Record) -> str:
+    """The path of a record by the lenient rule."""
+    tokens = (row["request"] or "").split()
+    return tokens[1] if len(tokens) > 1 else "/"
+
+
+def has_plausible_status(row: Record) -> bool:
+    """Whether the status is 100-599."""
+    return row["status"] is not None and 100 <= row["status"] <= 599
+
+
+def has_plausible_time(row: Record) -> bool:
+    """Whether the response time is 0-60 seconds."""
+    return row["response_time"] is not None and 0 <= row["response_time"] <= 60
+
+
+def grouped(records: Iterable[Record], key: Callable[[Record], Any]) -> dict[Any, list[Record]]:
+    """The records under each value of the key."""
+    groups: dict[Any, list[Record]] = {}
+    for row in records:
+        groups.setdefault(key(row), []).append(row)
+    return groups
+
+
+def values(result: DataFrame | Iterable[Record], *names: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    return sorted(map(itemgetter(*names), rows(result)))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def rows(result: DataFrame | pa.Table | Iterable[Record]) -> list[Record]:
     """A result as plain dictionaries, with instants that know their time zone."""
     if isinstance(result, DataFrame):
