@@ -16,8 +16,6 @@ Sinks = dict[str, DataStreamWriter]
 
 _STREAM_SETTINGS = {
     **MICROSECOND_TIMES,
-    # A stop during the very first batch can leave a temporary file, which must not bar a restart.
-    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # Counters that never expire outgrow the heap, so state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -88,6 +86,9 @@ class StreamJob(ABC):
         self._start_sinks(self.sinks(stream), **trigger)
 
     def _start_sinks(self, sinks: Sinks, **trigger: str | bool) -> None:
+        # A stop during the very first batch can leave a temporary file, which must not bar a
+        # restart. Queries read this setting after they have started, so it has to stay.
+        self.spark.conf.set("spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false")
         try:
             with settings(self.spark, _STREAM_SETTINGS):
                 for name, sink in sinks.items():
