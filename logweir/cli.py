@@ -38,7 +38,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "tables": {"help": "the folder that holds the input tables"},
     "output": {"help": "the folder for the job's tables and checkpoints"},
     "save_to": {"help": "store the whole result in this folder, under the query's name"},
-    "fill_from": {"help": "first replace the archive with this access log"},
+    "add_from": {"help": "first add the rows of this access log to the archive"},
     "name": {"help": "one of: %(choices)s", "choices": sorted(named_queries()), "metavar": "name"},
     "statement": {"help": "Spark SQL"},
     "strict_octets": {"help": "reject address groups over 255", "action": "store_true"},

@@ -68,12 +68,12 @@ def archive(spark: SparkSession, access_log: str, output: str, day: date | None
 
 
 def expire(
-    spark: SparkSession, output: str, keep_hours: int = KEEP_HOURS, fill_from: str | None = None
+    spark: SparkSession, output: str, keep_hours: int = KEEP_HOURS, add_from: str | None = None
 ) -> None:
     """Mask the addresses of the older rows in an archive of raw rows."""
     rows = ExpiringArchive(spark, output)
-    if fill_from:
-        rows.write(_read_log(spark, fill_from))
+    if add_from:
+        rows.add(_read_log(spark, add_from))
     rows.expire_addresses(keep_hours)
 
 

@@ -7,7 +7,7 @@ from logweir.functions.addresses import mask_address
 from logweir.functions.times import HOUR, MICROS, utc_date
 from logweir.schemas import TABLES
 from logweir.sources import folders
-from logweir.sources.tables import read_parquet, replace_partitions, save_parquet, store_parquet
+from logweir.sources.tables import append_parquet, read_parquet, replace_partitions, store_parquet
 
 KEEP_HOURS = 48
 
@@ -23,10 +23,11 @@ class ExpiringArchive:
         self.path = f"{output}/rows"
         self._staging = f"{output}/staging"
 
-    def write(self, log: DataFrame) -> None:
-        """Fill the archive with the log, addresses intact."""
+    def add(self, log: DataFrame) -> None:
+        """Add rows to the archive, addresses intact."""
+        self._restore_torn_days()
         rows = log.withColumns({"expired": F.lit(False), _DAY: utc_date("received_at")})
-        save_parquet(rows.select(*_COLUMNS), self.path, _DAY)
+        append_parquet(rows.select(*_COLUMNS), self.path, _DAY)
 
     def read(self) -> DataFrame:
         """The stored rows."""

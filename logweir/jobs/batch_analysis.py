@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class BatchAnalysis:
-    """What one run counted, the two tables it stored, and the reports over the stored records."""
+    """What one run counted, the tables it stored, and the class report over its records."""
 
     rows_loaded: int
     duplicates_dropped: int
@@ -30,7 +30,7 @@ class BatchAnalysis:
 
 
 def analyze_logs(spark: SparkSession, input_path: str, output: str) -> BatchAnalysis:
-    """Run the job, replacing the tables `records` and `quarantine` in the output folder.
+    """Run the job, replacing the output tables `records`, `quarantine` and `by_status`.
 
     The quarantine holds each file's distinct lines that are no record, with their number of
     copies. A missing input path fails before anything is replaced.
@@ -50,6 +50,5 @@ def analyze_logs(spark: SparkSession, input_path: str, output: str) -> BatchAnal
 
     counts = (audit.rows_before, audit.duplicates, audit.rows_final)
     logger.info("Loaded %d rows, dropped %d duplicates, kept %d rows", *counts)
-    return BatchAnalysis(
-        *counts, records, quarantine, status_summary(records), status_class_report(records)
-    )
+    by_status = store_parquet(status_summary(records), f"{output}/by_status").orderBy("status")
+    return BatchAnalysis(*counts, records, quarantine, by_status, status_class_report(records))

@@ -5,7 +5,7 @@ with numbers blanked, and its file extension. Identifiers show by their variety:
 takes many different values holds identifiers, whether they are numbers, hashes or words.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.paths import join_segments, lenient_path, path_segments, route_of
@@ -20,13 +20,14 @@ PLACEHOLDER = "{id}"
 # A word that is this many times more popular than the mean of its place is a page of its own.
 _OWN_PAGE_FACTOR = 5
 
+_PLACE = ("position", "length", "parent", "extension")
 _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
 
 def traffic_by_template(log: DataFrame, min_variety: int = 20) -> DataFrame:
     """Per learned template, its paths, requests, server errors, mean time and busiest path."""
     time = F.when(is_plausible_time(), F.col("response_time"))
-    paths = log.groupBy(path_segments(lenient_path()).alias("segments")).agg(
+    paths = log.groupBy(join_segments(path_segments(lenient_path())).alias("path")).agg(
         F.count("*").alias("requests"),
         F.count_if(is_server_error()).alias("errors"),
         F.sum(time).alias("time_sum"),
@@ -34,7 +35,6 @@ def traffic_by_template(log: DataFrame, min_variety: int = 20) -> DataFrame:
     )
     return (
         with_template(paths, min_variety)
-        .withColumn("path", join_segments("segments"))
         .groupBy("template")
         .agg(
             F.count("*").alias("path_count"),
@@ -47,53 +47,51 @@ def traffic_by_template(log: DataFrame, min_variety: int = 20) -> DataFrame:
 
 
 def with_template(paths: DataFrame, min_variety: int = 20) -> DataFrame:
-    """Add `template` to distinct paths, given as `segments` with their number of `requests`."""
+    """Add `template` to a table with one row per `path` and its number of `requests`."""
     paths = checkpoint(paths)
-    pieces = _pieces(paths)
+    pieces = checkpoint(_pieces(paths))
     stems = checkpoint(_judge_stems(pieces, min_variety))
-    identifiers = (
-        join_hot_keys_apart(pieces, stems, ["place", "stem"], "paths")
-        .where("is_identifier")
-        .groupBy("segments")
-        .agg(F.map_from_entries(F.collect_list(F.struct("place.position", "place.extension"))))
-        .toDF("segments", "extensions")
-    )
-
-    def generalize(segment: Column, position: Column) -> Column:
-        return F.coalesce(F.concat(F.lit(PLACEHOLDER), F.col("extensions")[position]), segment)
-
-    template = join_segments(F.transform("segments", generalize))
-    return paths.join(identifiers, "segments", "left").select(
-        *paths.columns, template.alias("template")
+    stem = F.when(F.col("is_identifier"), PLACEHOLDER).otherwise(F.col("stem"))
+    piece = F.struct("position", F.concat(stem, "extension").alias("segment"))
+    templates = (
+        join_hot_keys_apart(pieces, stems, [*_PLACE, "stem"], "paths")
+        .groupBy("path")
+        .agg(join_segments(F.sort_array(F.collect_list(piece))["segment"]).alias("template"))
     )
+    return paths.join(templates, "path", "left").fillna({"template": "/"})
 
 
 def _pieces(paths: DataFrame) -> DataFrame:
-    """One row per segment of each path, with its `place` and its `stem` before the extension."""
-    place = F.struct(
-        "position",
-        F.size("segments").alias("length"),
-        route_of(F.get("segments", F.col("position") - 1)).alias("parent"),
-        F.regexp_extract("segment", _EXTENSION, 0).alias("extension"),
+    """One row per segment of each path, with its place and its `stem` before the extension."""
+    return (
+        paths.withColumn("segments", path_segments("path"))
+        .select("*", F.posexplode("segments").alias("position", "segment"))
+        .select(
+            "path",
+            "requests",
+            "position",
+            F.size("segments").alias("length"),
+            route_of(F.expr("nvl(get(segments, position - 1), '')")).alias("parent"),
+            F.regexp_extract("segment", _EXTENSION, 0).alias("extension"),
+            F.regexp_replace("segment", _EXTENSION, "").alias("stem"),
+        )
     )
-    stem = F.regexp_replace("segment", _EXTENSION, "")
-    return paths.select(
-        "segments", "requests", F.posexplode("segments").alias("position", "segment")
-    ).select("segments", "requests", place.alias("place"), stem.alias("stem"))
 
 
 def _judge_stems(pieces: DataFrame, min_variety: int) -> DataFrame:
     """For each place and stem, its number of `paths` and whether it `is_identifier`."""
-    stems = pieces.groupBy("place", "stem").agg(
-        F.count("*").alias("paths"), F.sum("requests").alias("requests")
+    stems = checkpoint(
+        pieces.groupBy(*_PLACE, "stem").agg(
+            F.count("*").alias("paths"), F.sum("requests").alias("requests")
+        )
     )
-    places = stems.groupBy("place").agg(
+    places = stems.groupBy(*_PLACE).agg(
         F.count("*").alias("variety"), F.avg("requests").alias("mean_requests")
     )
     is_own_page = ~F.col("stem").rlike(r"\d") & (
         F.col("requests") > _OWN_PAGE_FACTOR * F.col("mean_requests")
     )
     is_identifier = (F.col("variety") >= min_variety) & ~is_own_page
-    return join_hot_keys_apart(stems, places, ["place"], "variety").select(
-        "place", "stem", "paths", is_identifier.alias("is_identifier")
+    return join_hot_keys_apart(stems, places, _PLACE, "variety").select(
+        *_PLACE, "stem", "paths", is_identifier.alias("is_identifier")
     )

@@ -16,12 +16,15 @@ from logweir.operators.ordered import trailing_sums
 from logweir.sources.tables import read_parquet, save_parquet
 from logweir.sources.workspace import checkpoint
 
-_ROUTES = {"route": "string", "route_requests": "bigint", "route_errors": "bigint"}
+_ROUTES = {"route": "string", "route_requests": "double", "route_errors": "double"}
 
 # For each look back, in minutes, the requests' worth of base rate that its rate is blended with.
 _LOOK_BACKS = {1: 20, 5: 50, 30: 200}
 _ROUTE_PRIOR = 200
 
+# In training, no minute weighs more than this many times the median minute.
+_HEAVIEST_MINUTE = 20
+
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -39,11 +42,13 @@ class ServerErrorModel:
     @classmethod
     def fit(cls, log: DataFrame) -> Self:
         """Learn from rows that have a time and a status."""
-        cells = checkpoint(_count(_with_keys(log), "minute", "route"))
+        counts = checkpoint(_count(_with_keys(log), "minute", "route"))
+        minutes = checkpoint(_recent_counts(counts))
+        cells = _damp_floods(look_up(counts, minutes, ["minute"]), minutes)
         routes = checkpoint(cells.groupBy("route").sum("requests", "errors").toDF(*_ROUTES))
         # A cell's own outcomes are left out of its route's rate, as they will be when predicting.
         known = (
-            _with_history(cells, _recent_counts(cells), routes)
+            look_up(cells, routes, ["route"])
             .withColumn("route_requests", F.col("route_requests") - F.col("requests"))
             .withColumn("route_errors", F.col("route_errors") - F.col("errors"))
         )
@@ -71,8 +76,11 @@ class ServerErrorModel:
         keyed = _with_keys(requests)
         asked = keyed.selectExpr("minute", "0L AS requests", "0L AS errors")
         recent = _recent_counts(_count(_with_keys(traffic), "minute").unionByName(asked))
-        known = _with_history(keyed, recent, self.routes)
-        examples = known.withColumn("features", _features(_base_rate(self.routes)))
+        examples = (
+            look_up(look_up(keyed, checkpoint(recent), ["minute"]), self.routes, ["route"])
+            .fillna(0, ["route_requests", "route_errors"])
+            .withColumn("features", _features(_base_rate(self.routes)))
+        )
         chance = vector_to_array(F.col("probability"))[1]
         bounded = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * chance
         scored = self.regression.transform(examples)
@@ -90,18 +98,20 @@ def _count(keyed: DataFrame, *keys: str) -> DataFrame:
 
 
 def _recent_counts(counts: DataFrame) -> DataFrame:
-    """Per minute, the requests and errors in each look back, which ends before that minute."""
+    """Per minute, its `load`, and the requests and errors in each look back before it."""
     names = ("requests", "errors")
     minutes = counts.groupBy("minute").sum(*names).toDF("minute", *names)
     sums = {f"{name}_{length}": (name, length + 1) for name in names for length in _LOOK_BACKS}
     earlier = [(F.col(total) - F.col(name)).alias(total) for total, (name, _) in sums.items()]
-    return trailing_sums(minutes, "minute", **sums).select("minute", *earlier)
+    load = F.col("requests").alias("load")
+    return trailing_sums(minutes, "minute", **sums).select("minute", load, *earlier)
 
 
-def _with_history(keyed: DataFrame, recent: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add the counts of each row's look backs and of its route, which are 0 if it is new."""
-    known = look_up(look_up(keyed, checkpoint(recent), ["minute"]), routes, ["route"])
-    return known.fillna(0, ["route_requests", "route_errors"])
+def _damp_floods(cells: DataFrame, minutes: DataFrame) -> DataFrame:
+    """Scale down the counts of flooded minutes, so that one flood cannot decide the whole fit."""
+    usual = minutes.agg(F.percentile_approx("load", 0.5)).first()[0] or 1
+    scale = F.least(F.lit(1.0), _HEAVIEST_MINUTE * usual / F.col("load"))
+    return cells.withColumns({name: F.col(name) * scale for name in ("requests", "errors")})
 
 
 def _base_rate(routes: DataFrame) -> float:

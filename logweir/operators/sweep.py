@@ -7,13 +7,15 @@ import pyarrow.compute as pc
 PERCENT = 95
 
 
-def sweep_slice(events: pa.Table, residents: pa.Table) -> pa.Table:
+def sweep_slice(rows: pa.Table) -> pa.Table:
     """The snapshot at each record that enters in this slice.
 
-    With the slice's records in arrival order, frame `i` is `records[start[i]:stop[i]]` plus all
-    of the slice's residents.
+    The rows with a `tick` are the slice's events, and the others summarize its residents. With
+    the records in arrival order, frame `i` is `records[start[i]:stop[i]]` plus all residents.
     """
-    events = events.sort_by([("tick", "ascending"), ("entry_id", "ascending")])
+    is_event = rows["tick"].is_valid().to_numpy()
+    residents = rows.filter(~is_event)
+    events = rows.filter(is_event).sort_by([("tick", "ascending"), ("entry_id", "ascending")])
     enters = events["enters"].to_numpy()
     entering, leaving = events.filter(enters), events.filter(~enters)
     earlier = leaving.filter(pc.invert(pc.is_in(leaving["entry_id"], entering["entry_id"])))

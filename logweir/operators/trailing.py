@@ -63,11 +63,11 @@ def trailing_snapshots(
         spark.sparkContext.defaultParallelism, math.ceil(2 * records.count() / slice_events)
     )
     events = into_slices(frame_events(fields, seconds * MICROS), EVENT_ORDER, count)
-    residents = _summarize_residents(events)
     return (
-        events.repartitionById(count, SLICE)
+        events.unionByName(_summarize_residents(events), allowMissingColumns=True)
+        .drop("received_at")
+        .repartitionById(count, SLICE)
         .groupBy(SLICE)
-        .cogroup(residents.repartitionById(count, SLICE).groupBy(SLICE))
         .applyInArrow(sweep.sweep_slice, ddl({"entry_id": "bigint", **SNAPSHOT}))
     )
 

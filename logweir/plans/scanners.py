@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.columns import holds
 from logweir.functions.paths import lenient_path
 from logweir.operators.components import connected_components
 from logweir.operators.joins import join_hot_keys_apart
@@ -30,20 +31,24 @@ def scanner_groups(log: DataFrame) -> DataFrame:
 
 def _probes(log: DataFrame) -> DataFrame:
     """One row per dead path and address that requested it, with the path's smallest address."""
+    is_served = holds(F.col("status").between(200, 399))
+    # Served requests forget their address, so that those of a path collapse into one row.
+    visitor = F.when(~is_served, F.col("remote_addr")).alias("remote_addr")
     visits = checkpoint(
-        log.groupBy(lenient_path().alias("path"), "remote_addr").agg(
+        log.groupBy(lenient_path().alias("path"), visitor).agg(
             F.count_if(F.col("status") == 404).alias("missing"),
-            F.count_if(F.col("status").between(200, 399)).alias("served"),
+            F.count_if(is_served).alias("served"),
         )
     )
-    paths = visits.groupBy("path").agg(
-        F.expr("sum(missing) > 0 AND sum(served) = 0").alias("is_dead"),
-        F.min("remote_addr").alias("first_addr"),
-        F.count_if(F.col("served") == 0).alias("unserved_visits"),
+    paths = checkpoint(
+        visits.groupBy("path").agg(
+            F.expr("sum(missing) > 0 AND sum(served) = 0").alias("is_dead"),
+            F.min("remote_addr").alias("first_addr"),
+            F.count("remote_addr").alias("visitors"),
+        )
     )
-    unserved = visits.where("served = 0 AND remote_addr IS NOT NULL")
     return (
-        join_hot_keys_apart(unserved, paths, ["path"], "unserved_visits")
+        join_hot_keys_apart(visits.where(F.isnotnull("remote_addr")), paths, ["path"], "visitors")
         .where("is_dead")
         .select("remote_addr", "first_addr")
     )

@@ -64,7 +64,7 @@ def daily_parquet_archive(spark: SparkSession, tables: str) -> DataFrame:
 def archive_address_expiry(spark: SparkSession, tables: str) -> DataFrame:
     """The addresses in the stored log once those older than 48 hours have been masked."""
     archive = ExpiringArchive(spark, new_folder(spark, "expiry"))
-    archive.write(read_table(spark, tables, "access_log"))
+    archive.add(read_table(spark, tables, "access_log"))
     archive.expire_addresses()
     stored = archive.read().withColumnRenamed("remote_addr", "stored_addr")
     return stored.select("entry_id", "received_at", "expired", "stored_addr")

@@ -12,14 +12,28 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One batch of a streaming job can generate more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plans many times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On a local disk the default manager starts a process for every checkpoint file that it renames.
-_LOCAL_CHECKPOINT_FILES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+_SINGLE_MACHINE = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+    # Spread even a few megabytes over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A local disk is listed faster than a job is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Let planning, tasks and streams share their compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # On a local disk the default manager starts a process for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,17 +46,12 @@ def local_session(
     cores: int, memory: str = "8g", overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session sized for a single machine."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_FILES,
-            **(overrides or {}),
-        }
-    )
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**_SINGLE_MACHINE, **sizing, **(overrides or {})})
 
 
 @contextmanager

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.sources import folders
+from logweir.sources.tables import append_parquet
 
 
 class Replay:
@@ -27,5 +28,5 @@ class Replay:
         length = (last - first) // parts + 1
         for start in range(first, last + 1, length):
             part = self._rows.where(self._micros.between(start, start + length - 1))
-            part.write.mode("append").parquet(self.folder)
+            append_parquet(part, self.folder)
             yield

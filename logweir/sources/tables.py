@@ -40,7 +40,12 @@ def stream_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFram
 
 def save_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the table at `path` with the rows, creating missing folders."""
-    _overwrite(rows, path, partition_by, "static")
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
+
+
+def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Add the rows to the table at `path`, creating it if need be."""
+    _write(rows, path, partition_by, "append")
 
 
 def store_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -51,7 +56,7 @@ def store_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace only those partitions of the table at `path` that the rows fall in."""
-    _overwrite(rows, path, partition_by, "dynamic")
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")
 
 
 def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -60,7 +65,8 @@ def empty_table(spark: SparkSession, columns: Columns) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-def _overwrite(rows: DataFrame, path: str, partition_by: tuple[str, ...], scope: str) -> None:
+def _write(
+    rows: DataFrame, path: str, partition_by: tuple[str, ...], mode: str, **options: str
+) -> None:
     with settings(rows.sparkSession, MICROSECOND_TIMES):
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.options(**options).parquet(path, mode, partitionBy=list(partition_by) or None)

@@ -1,9 +1,10 @@
 """Intermediate data in the shared folder, where it outlives the executor that wrote it."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a new temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="logweir-")
+    if folder is None and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    folder = folder or _temporary_folder().name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -43,3 +44,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@cache
+def _temporary_folder() -> TemporaryDirectory:
+    return TemporaryDirectory(prefix="logweir-", ignore_cleanup_errors=True)

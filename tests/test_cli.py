@@ -58,7 +58,7 @@ def test_batch_commands_write_their_tables(spark, run, log, output):
     run("validate", log, output, "--strict-octets")
     run("anonymize", log, output)
     run("archive", log, output, "--day", "2025-03-29")
-    run("expire", output, "--fill-from", log, "--keep-hours", 1)
+    run("expire", output, "--add-from", log, "--keep-hours", 1)
     run("backfill", log, output, "--sizes", 60, "--period", "2025-03-29", "2025-03-29T01:00")
     assert stored("quarantine", "entry_id") == [2]
     assert stored("anonymized", "entry_id") == [1, 2, 3]

@@ -158,7 +158,7 @@ def test_rebuilding_a_day_leaves_the_other_days_untouched(spark, log, output):
 def aging_archive(spark, log, output) -> ExpiringArchive:
     hours = {"1.1.1.1": 0, "2.2.2.2": 29, "3.3.3.3": 30, "4.4.4.4": 78}
     archive = ExpiringArchive(spark, output)
-    archive.write(log(*[entry(h, h * HOUR, remote_addr=address) for address, h in hours.items()]))
+    archive.add(log(*[entry(h, h * HOUR, remote_addr=address) for address, h in hours.items()]))
     return archive
 
 

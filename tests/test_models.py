@@ -150,6 +150,14 @@ def test_a_saved_error_model_is_never_certain_after_one_sided_training(spark, ou
     assert (chances[0] > 0.5) == (status == 500)
 
 
+def test_one_flood_of_errors_does_not_make_errors_seem_usual(spark):
+    calm = [entry(n, 30 * n) for n in range(2_000)]
+    training = table(spark, "access_log", calm + [entry(0, 6_000, status=500)] * 1_000)
+    asked = table(spark, "access_log", [entry(0, DAY)])
+    [predicted] = rows(ServerErrorModel.fit(training).predict(asked, traffic=training))
+    assert predicted["error_probability"] < 0.1
+
+
 def test_clients_lie_nearest_to_the_mean_of_their_own_segment(spark, tables):
     found = rows(estimates.client_segments(spark, tables))
     clients = grouped(log_rows(tables, "remote_addr"), lambda row: row["remote_addr"])
