@@ -48,11 +48,12 @@ def connected_components(edges: DataFrame, partitions: int | None = None) -> Dat
 def _contract(edges: DataFrame, seed: int, partitions: int | None) -> DataFrame:
     """Each node with every `root` that a task gave it, and the least of them as `component`."""
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
-    # Ranges keep a node's edges together, yet split those of a node that has very many.
+    # Ranges keep a node's edges together, yet split those of a node that has very many. The full
+    # sort makes a task that is run again give the same roots.
     ranges = [partitions, "node", "other"] if partitions else ["node", "other"]
     return (
         both_ways.repartitionByRange(*ranges)
-        .sortWithinPartitions("node")
+        .sortWithinPartitions("node", "other")
         .withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
         .mapInArrow(_merge_task, "node string, root string")
         .distinct()

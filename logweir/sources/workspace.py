@@ -8,6 +8,8 @@ from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.session import settings
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -39,7 +41,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several actions in the block read, and free them afterwards."""
-    rows.persist()
+    # Otherwise even a few rows keep all shuffle partitions, and are written as that many files.
+    coalescing = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with settings(rows.sparkSession, coalescing):
+        rows.persist()
     try:
         yield rows
     finally:

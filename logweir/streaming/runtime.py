@@ -89,8 +89,10 @@ class StreamJob(ABC):
         # A stop during the very first batch can leave a temporary file, which must not bar a
         # restart. Queries read this setting after they have started, so it has to stay.
         self.spark.conf.set("spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false")
+        # Every partition opens a state store in each batch, so by default there is one per core.
+        stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
         try:
-            with settings(self.spark, _STREAM_SETTINGS):
+            with settings(self.spark, _STREAM_SETTINGS | stores):
                 for name, sink in sinks.items():
                     location = f"{self.output}/checkpoints/{name}"
                     self._queries[name] = sink.trigger(**trigger).start(checkpointLocation=location)

@@ -3,6 +3,7 @@
 The torn lines are made up for the tests.
 """
 
+import gzip
 import json
 import shutil
 from datetime import date
@@ -88,7 +89,7 @@ def test_reconciling_names_the_side_that_lacks_a_record(spark, output):
 
 def test_a_load_reads_only_new_files_and_survives_a_crash(spark, incoming, output, monkeypatch):
     loader, write = IncrementalLog(spark, output), AppendTable.write
-    (incoming / "b.jsonl").write_text(line())
+    (incoming / "b.jsonl.gz").write_bytes(gzip.compress(line().encode()))
     assert loader.load_new_files(str(incoming)) == 1
 
     def write_all_but_the_list(stored: AppendTable, *arguments) -> None:
@@ -96,7 +97,7 @@ def test_a_load_reads_only_new_files_and_survives_a_crash(spark, incoming, outpu
             raise OSError("made-up failure")
         write(stored, *arguments)
 
-    (incoming / "b.jsonl").write_text(line("changed after loading"))
+    (incoming / "b.jsonl.gz").write_text("no longer gzip, so reading it again would fail")
     (incoming / "a.jsonl").write_text(f"{line()}\n{TORN}")
     (incoming / "c.jsonl").write_text(line("3.3.3.3"))
     with monkeypatch.context() as patch:
@@ -109,7 +110,7 @@ def test_a_load_reads_only_new_files_and_survives_a_crash(spark, incoming, outpu
     assert loader.load_new_files(str(incoming)) == 0
     assert values(loader.records(), "copies", "first_file") == [(1, "c.jsonl"), (2, "a.jsonl")]
     assert values(loader.quarantine(), "file_name", "raw_line") == [("a.jsonl", TORN)]
-    assert values(loader.loaded_files(), "file_name") == ["a.jsonl", "b.jsonl", "c.jsonl"]
+    assert values(loader.loaded_files(), "file_name") == ["a.jsonl", "b.jsonl.gz", "c.jsonl"]
 
 
 def test_the_gate_stores_each_row_once_and_no_valid_raw_address(log, output):
