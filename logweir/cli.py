@@ -49,7 +49,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "window_seconds": {"help": "the length of a window", "type": int},
     "slide_seconds": {"help": "the time from one window's start to the next", "type": int},
     "wait_seconds": {"help": "how long an ended window waits for late records", "type": int},
-    "lateness": {"help": "free the state of windows older than this, such as '2 days'"},
+    "lateness": {"help": "bound the state by dropping records later than this, such as '2 days'"},
     "topic": {"help": "the topic of log entries"},
     "stats_topic": {"help": "the topic of window statistics"},
     "min_requests": {"help": "the fewest requests that can raise an alert", "type": int},

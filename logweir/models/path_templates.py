@@ -1,8 +1,9 @@
 """Learning route templates, such as `/shop/sku/{id}/reviews`, from the requested paths.
 
 A segment's *place* is its position, the number of segments in its path, the segment before it
-with numbers blanked, and its file extension. Identifiers show by their variety: a place that
-takes many different values holds identifiers, whether they are numbers, hashes or words.
+with numbers blanked, its file extension and its form: a number, a code with digits, a slug of
+several words, or one word. Numbers are identifiers. Others show by their variety: a place that
+takes many different values holds identifiers, whether they are hashes, slugs or user names.
 """
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,7 @@ PLACEHOLDER = "{id}"
 # A word that is this many times more popular than the mean of its place is a page of its own.
 _OWN_PAGE_FACTOR = 5
 
-_PLACE = ("position", "length", "parent", "extension")
+_PLACE = ("position", "length", "parent", "extension", "form")
 _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
 
@@ -63,6 +64,13 @@ def with_template(paths: DataFrame, min_variety: int = 20) -> DataFrame:
 
 def _pieces(paths: DataFrame) -> DataFrame:
     """One row per segment of each path, with its place and its `stem` before the extension."""
+    stem = F.col("stem")
+    form = (
+        F.when(stem.rlike(r"\A\d+\z"), "number")
+        .when(stem.rlike(r"\d"), "code")
+        .when(stem.rlike("[-_]"), "slug")
+        .otherwise("word")
+    )
     return (
         paths.withColumn("segments", path_segments("path"))
         .select("*", F.posexplode("segments").alias("position", "segment"))
@@ -75,6 +83,7 @@ def _pieces(paths: DataFrame) -> DataFrame:
             F.regexp_extract("segment", _EXTENSION, 0).alias("extension"),
             F.regexp_replace("segment", _EXTENSION, "").alias("stem"),
         )
+        .withColumn("form", form)
     )
 
 
@@ -88,10 +97,8 @@ def _judge_stems(pieces: DataFrame, min_variety: int) -> DataFrame:
     places = stems.groupBy(*_PLACE).agg(
         F.count("*").alias("variety"), F.avg("requests").alias("mean_requests")
     )
-    is_own_page = ~F.col("stem").rlike(r"\d") & (
-        F.col("requests") > _OWN_PAGE_FACTOR * F.col("mean_requests")
-    )
-    is_identifier = (F.col("variety") >= min_variety) & ~is_own_page
+    is_own_page = F.expr(f"form = 'word' AND requests > {_OWN_PAGE_FACTOR} * mean_requests")
+    is_identifier = (F.col("form") == "number") | (F.col("variety") >= min_variety) & ~is_own_page
     return join_hot_keys_apart(stems, places, _PLACE, "variety").select(
         *_PLACE, "stem", "paths", is_identifier.alias("is_identifier")
     )

@@ -96,7 +96,7 @@ def running_in_slices(
         F.coalesce(F.lag(SLICE).over(across), F.lead(SLICE).over(across)).alias("_neighbour"),
         *[spec.over(across, name).alias(f"_carried_{name}") for name, spec in columns.items()],
     ).where(F.isnotnull("_neighbour"))
-    local = task_per_slice(sliced).select(
+    local = deal_slices(sliced).select(
         "*", *[spec.over(within, spec.value).alias(name) for name, spec in columns.items()]
     )
     return join_nulls_equal(local, F.broadcast(carried), [SLICE, *keys], "left").select(
@@ -108,8 +108,8 @@ def running_in_slices(
     )
 
 
-def task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Give each slice a task of its own, where hashing would pile some of them up."""
+def deal_slices(sliced: DataFrame) -> DataFrame:
+    """Deal the slices out to the tasks in turn, where hashing would pile some of them up."""
     partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sliced.repartitionById(partitions, SLICE)
 

@@ -10,7 +10,6 @@ slice, its *residents*, are therefore summarized by Spark to just what the sweep
 - their response times near the percentile, which moves by at most one rank per event.
 """
 
-import math
 from functools import reduce
 
 from pyspark import cloudpickle
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 from logweir.functions.times import MICROS
 from logweir.operators import spans, sweep
 from logweir.operators.facets import split_facets
-from logweir.operators.ordered import SLICE, into_slices
+from logweir.operators.joins import broadcast_if_small
+from logweir.operators.ordered import SLICE, deal_slices
 from logweir.schemas import ARRIVAL_ORDER, SNAPSHOT, ddl
 from logweir.sources.tables import empty_table
 from logweir.sources.workspace import checkpoint
@@ -57,21 +57,35 @@ def trailing_snapshots(
     `records` has a unique `entry_id` and a non-null `received_at`, `status`, `path` and finite
     `response_time`. Arrival order is `received_at`, then `entry_id`.
     """
-    spark = records.sparkSession
     fields = records.select(*ARRIVAL_ORDER, "status", "path", "response_time")
-    count = max(
-        spark.sparkContext.defaultParallelism, math.ceil(2 * records.count() / slice_events)
-    )
-    events = into_slices(frame_events(fields, seconds * MICROS), EVENT_ORDER, count)
+    events, outline = _slice_events(frame_events(fields, seconds * MICROS), slice_events)
+    rows = events.unionByName(_summarize_residents(events, outline), allowMissingColumns=True)
     return (
-        events.unionByName(_summarize_residents(events), allowMissingColumns=True)
-        .drop("received_at")
-        .repartitionById(count, SLICE)
+        deal_slices(rows.drop("received_at"))
         .groupBy(SLICE)
         .applyInArrow(sweep.sweep_slice, ddl({"entry_id": "bigint", **SNAPSHOT}))
     )
 
 
+def _slice_events(events: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+    """The events in consecutive slices of at most `size`, and an outline of those slices.
+
+    The outline has a row for the entries and one for the departures of each slice, with their
+    number `n` and the earliest arrival among them, `since`.
+    """
+    in_order = events.repartitionByRange(*EVENT_ORDER).sortWithinPartitions(*EVENT_ORDER)
+    chunked = checkpoint(
+        in_order.withColumn("chunk", F.expr(f"monotonically_increasing_id() div {size}"))
+    )
+    outline = checkpoint(
+        chunked.groupBy("chunk", "enters")
+        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("since"), F.count("*").alias("n"))
+        .withColumn(SLICE, F.dense_rank().over(Window.orderBy("chunk")))
+    )
+    numbers = broadcast_if_small(outline.select("chunk", "enters", SLICE))
+    return chunked.join(numbers, ["chunk", "enters"]).drop("chunk"), outline
+
+
 def _resident_cohorts(outline: DataFrame) -> DataFrame:
     """Stretches of the arrival order that enter in one slice and outlast the next.
 
@@ -87,22 +101,19 @@ def _resident_cohorts(outline: DataFrame) -> DataFrame:
     ).where("first_slot <= last_slot")
 
 
-def _summarize_residents(events: DataFrame) -> DataFrame:
+def _summarize_residents(events: DataFrame, outline: DataFrame) -> DataFrame:
     """What each slice must know of its residents, as rows that fill only their own columns."""
-    arrival = F.struct(*ARRIVAL_ORDER)
-    outline = checkpoint(
-        events.groupBy(SLICE, "enters").agg(F.min(arrival).alias("since"), F.count("*").alias("n"))
-    )
     cohorts = _resident_cohorts(outline)
     if cohorts.isEmpty():
         return empty_table(events.sparkSession, _RESIDENTS)
 
+    arrival = F.struct(*ARRIVAL_ORDER)
     in_cohort = [
         F.col(SLICE) + 1 == F.col("first_slot"),
         arrival >= F.col("since"),
         F.isnull("until") | (arrival < F.col("until")),
     ]
-    residents = events.where("enters").join(F.broadcast(cohorts), in_cohort)
+    residents = events.where("enters").join(broadcast_if_small(cohorts), in_cohort)
     facets = split_facets(residents, spans.SPAN, ["status"], ["path"], ["response_time"])
     tallies = checkpoint(facets.groupBy(*facets.columns).agg(F.count("*").alias("n")))
 

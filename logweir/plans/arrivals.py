@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import MICROS, MINUTE, plus_seconds, slot_of
+from logweir.functions.times import HOUR, MICROS, MINUTE, floor_time, plus_seconds, slot_of
 from logweir.operators import percentiles
 from logweir.operators.ordered import max_before, running, sum_before, trailing_sums
+from logweir.operators.ranking import most_frequent
 from logweir.operators.trailing import EVENT_ORDER, frame_events
 from logweir.plans.windows import WINDOW_SECONDS, window_start
 from logweir.schemas import ARRIVAL_ORDER
@@ -65,6 +66,21 @@ def arrival_delay_profile(log: DataFrame) -> DataFrame:
     )
 
 
+def collector_throughput(log: DataFrame) -> DataFrame:
+    """Per collector and hour of arrival, its records per second: the mean, and the first peak."""
+    return (
+        log.groupBy("collector", floor_time("received_at", 1).alias("second"))
+        .count()
+        .groupBy("collector", floor_time("second", HOUR).alias("hour_start"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            (F.sum("count") / HOUR).alias("mean_per_second"),
+            F.max("count").alias("peak_per_second"),
+            most_frequent("second", "count").alias("peak_at"),
+        )
+    )
+
+
 def collector_silences(log: DataFrame, min_seconds: int = 5 * MINUTE) -> DataFrame:
     """The pauses longer than `min_seconds` in what a collector receives.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import HOUR, floor_time
+from logweir.functions.times import HOUR, MICROS, floor_time
 from logweir.operators.ordered import max_before, running
 from logweir.schemas import MESSAGE_POSITION, RECORD
 
@@ -28,6 +28,31 @@ def delivery_audit(messages: DataFrame) -> DataFrame:
     )
 
 
+def retries_by_hour(messages: DataFrame) -> DataFrame:
+    """Per topic and hour of first sending, the values that came again under a new offset.
+
+    Consumers can tell a redelivery by its offset, but they count such a retry twice.
+    """
+    copies = F.col("copies")
+    delay = (F.unix_micros("last_sent") - F.unix_micros("first_sent")) / MICROS
+    return (
+        messages.where(F.isnotnull("msg_value"))
+        .groupBy("topic", "msg_value")
+        .agg(
+            F.count_distinct("partition_no", "msg_offset").alias("copies"),
+            F.min("sent_at").alias("first_sent"),
+            F.max("sent_at").alias("last_sent"),
+        )
+        .groupBy("topic", floor_time("first_sent", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("distinct_values"),
+            F.count_if(copies > 1).alias("retried_values"),
+            F.sum(copies - 1).alias("surplus_messages"),
+            F.max(delay).alias("longest_delay_seconds"),
+        )
+    )
+
+
 def match_records(from_files: DataFrame, from_topic: DataFrame) -> DataFrame:
     """The distinct records of both sides; `missing_from` is `files`, `topic` or null."""
     sides = from_files.select(*RECORD, F.lit(True).alias("in_files")).unionByName(

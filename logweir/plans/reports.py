@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import finite_or_null
-from logweir.functions.times import HOUR, floor_time
+from logweir.functions.times import HOUR, MICROS, floor_time
+from logweir.operators.ordered import max_before, running
 from logweir.schemas import CLASS_COUNTS, Columns
 
 TIMES = ("avg_response_time", "max_response_time", "min_response_time")
@@ -60,6 +61,23 @@ def hourly_rollup(reports: DataFrame) -> DataFrame:
     return merged.select("hour_start", *counts, *TIMES, "unique_ips_low", "unique_ips_high")
 
 
+def report_gaps(reports: DataFrame) -> DataFrame:
+    """The periods between a collector's first and last window that none of its reports covers."""
+    window = ["window_start", "window_end"]
+    covered = reports.where("window_start < window_end").select("collector", *window).distinct()
+    seconds = (F.unix_micros("window_start") - F.unix_micros("gap_start")) / MICROS
+    return (
+        running(covered, ["collector"], window, gap_start=max_before("window_end"))
+        .where("gap_start < window_start")
+        .select(
+            "collector",
+            "gap_start",
+            F.col("window_start").alias("gap_end"),
+            seconds.alias("gap_seconds"),
+        )
+    )
+
+
 def report_problems(reports: DataFrame) -> DataFrame:
     """The distinct reports whose figures are missing or contradict each other, with the reasons."""
     mean, greatest, least = times = [finite_or_null(name) for name in TIMES]

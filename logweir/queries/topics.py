@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.jobs.file_checks import reconcile
-from logweir.plans.delivery import delivery_audit
+from logweir.plans.delivery import delivery_audit, retries_by_hour
 from logweir.sources.kafka import Kafka
 from logweir.sources.messages import encode_entries, encode_stats
 from logweir.sources.replay import Replay
@@ -33,6 +33,11 @@ def topic_delivery_audit(spark: SparkSession, tables: str) -> DataFrame:
     return delivery_audit(read_table(spark, tables, "topic_messages"))
 
 
+def topic_retries(spark: SparkSession, tables: str) -> DataFrame:
+    """Per topic and hour, the values sent again under a new offset, which inflate counts."""
+    return retries_by_hour(read_table(spark, tables, "topic_messages"))
+
+
 def file_topic_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """Per hour, the records that reached the files, the topic, or both."""
     lines = read_table(spark, tables, "log_lines")

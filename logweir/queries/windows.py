@@ -38,6 +38,11 @@ def window_report_checks(spark: SparkSession, tables: str) -> DataFrame:
     return reports.report_problems(read_table(spark, tables, "window_reports"))
 
 
+def window_report_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods for which a collector sent no report, and which its rollups therefore miss."""
+    return reports.report_gaps(read_table(spark, tables, "window_reports"))
+
+
 def late_record_audit(spark: SparkSession, tables: str) -> DataFrame:
     """The records that arrive after a newer window has opened."""
     return arrivals.late_records(read_table(spark, tables, "access_log"))
@@ -48,6 +53,11 @@ def arrival_delay_profile(spark: SparkSession, tables: str) -> DataFrame:
     return arrivals.arrival_delay_profile(read_table(spark, tables, "access_log"))
 
 
+def collector_throughput(spark: SparkSession, tables: str) -> DataFrame:
+    """Each collector's mean and peak records per second, hour by hour, to size the collectors."""
+    return arrivals.collector_throughput(read_table(spark, tables, "access_log"))
+
+
 def collector_silences(spark: SparkSession, tables: str) -> DataFrame:
     """The periods of over five minutes in which a collector received nothing."""
     return arrivals.collector_silences(read_table(spark, tables, "access_log"))

@@ -29,8 +29,8 @@ class DailyStatusBoard(RecordCleaner):
     clients and paths of each day and status keeps the distinct counts exact.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
+    def __init__(self, spark: SparkSession, output: str, lateness: str | None = None):
+        super().__init__(spark, output, lateness)
         counts = dict.fromkeys(["request_count", "unique_ips", "unique_paths"], "bigint")
         figures = {**_GROUP, **counts, "time_sum": "double"}
         self._figures = MergeTable(spark, f"{output}/daily_status", figures, add_up(list(_GROUP)))
@@ -73,9 +73,15 @@ class Chain(TumblingWindows):
     as JSON messages in the folder `messages`. The second stage, `board`, follows that folder.
     """
 
-    def __init__(self, spark: SparkSession, output: str, window_seconds: int = WINDOW_SECONDS):
-        super().__init__(spark, output, window_seconds)
-        self.board = DailyStatusBoard(spark, output)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        window_seconds: int = WINDOW_SECONDS,
+        lateness: str | None = None,
+    ):
+        super().__init__(spark, output, window_seconds, lateness)
+        self.board = DailyStatusBoard(spark, output, lateness)
 
     def quarantine(self) -> DataFrame:
         """The rows that failed validation, with their errors."""

@@ -12,15 +12,19 @@ from logweir.streaming.runtime import Sinks, StreamJob, aggregate_marking_new, e
 class RecordCleaner(StreamJob):
     """Appends each usable record of a stream to `records` once, when it is first seen.
 
-    Copies may be any time apart, so the state store keeps every record as a key.
+    Copies may be any time apart, so the state store keeps every record as a key. A `lateness`,
+    such as `"2 days"`, bounds it: records with an older `ts` are forgotten, and no longer taken.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, lateness: str | None = None):
         super().__init__(spark, output)
+        self.lateness = lateness
         self.records = AppendTable(spark, f"{output}/records", RECORD)
 
     def sinks(self, stream: DataFrame) -> Sinks:
         usable = usable_rows(stream, ESSENTIAL_FIELDS)
+        if self.lateness:
+            usable = usable.withWatermark("ts", self.lateness)
         first_copies = aggregate_marking_new(usable, list(RECORD)).where("is_new")
         return {"records": each_batch(first_copies, self._store)}
 
@@ -35,8 +39,14 @@ class TopicCleaner(RecordCleaner):
     redeliveries.
     """
 
-    def __init__(self, spark: SparkSession, output: str, topic: str = ENTRY_TOPIC):
-        super().__init__(spark, output)
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        topic: str = ENTRY_TOPIC,
+        lateness: str | None = None,
+    ):
+        super().__init__(spark, output, lateness)
         self.topic = topic
 
     def sinks(self, stream: DataFrame) -> Sinks:

@@ -80,28 +80,35 @@ class TumblingWindows(StreamJob):
             most_frequent("path", "n").alias("challenger"),
             F.expr("max(IF(path IS NULL, 0, n))").alias("challenger_count"),
         )
-        stored = self._windows.read(before=batch_id).select(
-            *_KEY, "unique_ips", "top_path", "top_path_count"
-        )
-        stays_on_top = F.expr(
-            "top_path_count > challenger_count"
-            " OR top_path_count = challenger_count AND top_path < challenger"
-        )
-        updated = changed.join(stored, _KEY, "left").withColumns(
-            {
-                "window_end": plus_seconds("window_start", self.window_seconds),
-                "unique_ips": F.expr("nvl(unique_ips, 0) + new_ips"),
-                "top_path": F.when(stays_on_top, F.col("top_path")).otherwise(F.col("challenger")),
-                "top_path_count": F.greatest("top_path_count", "challenger_count"),
-            }
-        )
-        with cached(updated):
+        with cached(changed):
+            stored = self._windows.read(before=batch_id)
+            if batch_id > 0:
+                oldest = changed.agg(F.min(F.unix_micros("window_start"))).first()[0] or 0
+                stored = stored.where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
+            window_end = plus_seconds("window_start", self.window_seconds)
+            updated = _with_stored_totals(changed, stored).withColumn("window_end", window_end)
             self._windows.write(updated, batch_id)
             self._publish(updated, batch_id)
 
 
+def _with_stored_totals(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add a window's new clients to its known ones, and let its top path meet the challenger."""
+    known = stored.select(*_KEY, "unique_ips", "top_path", "top_path_count")
+    stays_on_top = F.expr(
+        "top_path_count > challenger_count"
+        " OR top_path_count = challenger_count AND top_path < challenger"
+    )
+    return changed.join(known, _KEY, "left").withColumns(
+        {
+            "unique_ips": F.expr("nvl(unique_ips, 0) + new_ips"),
+            "top_path": F.when(stays_on_top, F.col("top_path")).otherwise(F.col("challenger")),
+            "top_path_count": F.greatest("top_path_count", "challenger_count"),
+        }
+    )
+
+
 class WindowUpdates(TumblingWindows):
-    """Also appends to `updates`, at every interval, the totals so far of each changed window."""
+    """Appends to `updates`, at every interval, the totals so far of each changed window."""
 
     def __init__(self, spark: SparkSession, output: str, window_seconds: int = WINDOW_SECONDS):
         super().__init__(spark, output, window_seconds)

@@ -21,7 +21,9 @@ from logweir.jobs.daily_archive import DailyArchive
 from logweir.jobs.incremental_load import IncrementalLog
 from logweir.jobs.quality_gate import run_quality_gate
 from logweir.jobs.window_backfill import backfill_window_stats
+from logweir.plans.statuses import status_class_report
 from logweir.sources.batch_tables import AppendTable
+from logweir.sources.tables import read_table
 from tests.support import assert_same_rows, at, entry, message, rows, table, values
 
 TORN = '{"remote_addr": "1.1'
@@ -140,6 +142,21 @@ def test_the_clean_log_is_offered_to_sql_with_microsecond_times(spark, log, outp
     assert pq.read_table(f"{output}/records").schema.field("ts").type.unit == "us"
 
 
+def test_spark_sql_over_the_offered_log_agrees_with_the_class_report(spark, awkward_tables, output):
+    records = publishing.publish_clean_log(read_table(spark, awkward_tables, "access_log"), output)
+    statement = """
+        SELECT
+            IF(status >= 200, concat(status div 100, 'xx'), NULL) AS status_group,
+            count(*) AS request_count,
+            avg(response_time) AS avg_response_time,
+            percentile_cont(0.5) WITHIN GROUP (ORDER BY response_time) AS median_rt,
+            count(DISTINCT remote_addr) AS unique_ips
+        FROM clean_logs
+        GROUP BY status_group
+    """
+    assert_same_rows(status_class_report(records), spark.sql(statement))
+
+
 def test_rebuilding_a_day_leaves_the_other_days_untouched(spark, log, output):
     def files_of_first_day() -> set[Path]:
         return set(Path(archive.path, "log_date=2025-03-29").iterdir())

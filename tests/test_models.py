@@ -1,6 +1,7 @@
 """The models against simple yardsticks on a held-out day, and on cases with a planted answer."""
 
 import math
+import string
 from collections import Counter
 from random import Random
 from statistics import fmean, median
@@ -240,6 +241,14 @@ def test_templates_replace_identifiers_and_keep_fixed_pages(spark):
     }
 
 
+def test_a_popular_slug_and_a_lone_number_are_identifiers_but_a_rare_word_is_not(spark):
+    paths = [f"/news/story-{letter}" for letter in string.ascii_lowercase] + ["/news/story-a"] * 90
+    paths += ["/news/archive", "/order/7"]
+    log = table(spark, "access_log", [entry(0, request=f"GET {path}") for path in paths])
+    templates = values(traffic_by_template(log), "template")
+    assert templates == ["/news/archive", "/news/{id}", "/order/{id}"]
+
+
 def test_templates_account_for_every_request(spark, tables):
     templates = rows(estimates.path_templates(spark, tables))
     assert sum(values(templates, "request_count")) == len(log_rows(tables))

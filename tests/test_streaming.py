@@ -17,12 +17,13 @@ from logweir.sources.kafka import Kafka
 from logweir.sources.tables import read_table, stream_table
 from logweir.streaming import consumers
 from logweir.streaming.chain import Chain
+from logweir.streaming.cleaning import TopicCleaner
 from logweir.streaming.collector import Collector, FileCollector, ShardedCollector
 from logweir.streaming.counters import ShardAlerts
 from logweir.streaming.dashboard import Dashboard
 from logweir.streaming.monitor import LiveTail, Monitor, follow_from_newest
 from logweir.streaming.windows import ClosedWindows, TumblingWindows, WindowUpdates
-from tests.support import Feed, assert_same_rows, at, entry, message, rows, table, values
+from tests.support import Feed, assert_same_rows, at, entry, message, path_of, rows, table, values
 
 
 @dataclass(frozen=True)
@@ -98,6 +99,19 @@ def test_a_lateness_limit_freezes_old_windows(spark, log, output):
     assert totals == [(at(0), 1), (at(50), 1), (at(100), 2)]
 
 
+def test_a_cleaner_with_a_lateness_limit_still_stores_nothing_twice(spark, topic, output):
+    old, new = (request_for("/a", timestamp=at(seconds).isoformat()) for seconds in (0, 100))
+    untimed, too_late = request_for("/untimed"), request_for("/late", timestamp=at(0).isoformat())
+    job = TopicCleaner(spark, output, lateness="1 minute")
+    for delivery in ([old, new, untimed], [new], [old, new, untimed, too_late]):
+        job.drain(topic.add([message(0, value) for value in delivery]))
+    assert [path_of(row) for row in rows(job.records.read().orderBy("request"))] == [
+        "/a",
+        "/a",
+        "/untimed",
+    ]
+
+
 def test_an_open_window_is_published_with_its_totals_so_far(spark, log, output):
     with WindowUpdates(spark, output).start(log.stream(), "100 milliseconds") as job:
         for delivery in ([entry(1, 0)], [entry(2, 1, remote_addr="other"), entry(3, 5)]):
