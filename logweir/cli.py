@@ -123,19 +123,20 @@ def _run_stream(
     once: bool,
     **options: Any,
 ) -> None:
-    """Drain the source once, or follow it until SIGINT or SIGTERM and then flush."""
+    """Drain the source once, or follow it until SIGINT or SIGTERM; then show the main table."""
     if "shards" in options:
         options["shards"] = read_parquet(spark, options["shards"], TABLES["path_shards"])
     job = job_class(spark, **options)
     stream = _open_source(job, table, source)
     if once:
         job.drain(stream)
-        return
-    stopping = Event()
-    for number in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(number, lambda *_: stopping.set())
-    with job.start(stream, interval):
-        job.wait(until=stopping)
+    else:
+        stopping = Event()
+        for number in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(number, lambda *_: stopping.set())
+        with job.start(stream, interval):
+            job.wait(until=stopping)
+    commands.show(job.result())
 
 
 def _open_source(job: StreamJob, table: str, source: str) -> DataFrame:

@@ -32,13 +32,13 @@ def analyze(spark: SparkSession, log_files: str, output: str) -> None:
         f"Loaded {result.rows_loaded} rows, dropped {result.duplicates_dropped} duplicates, "
         f"kept {result.rows_kept} rows"
     )
-    _show(result.by_status)
-    _show(result.by_class)
+    show(result.by_status)
+    show(result.by_class)
 
 
 def profile(spark: SparkSession, log_files: str) -> None:
     """Show five records of JSON-lines logs, and the type and nulls of each column."""
-    _show(profile_logs(spark, log_files))
+    show(profile_logs(spark, log_files))
 
 
 def load(spark: SparkSession, log_files: str, output: str) -> None:
@@ -50,7 +50,7 @@ def validate(
     spark: SparkSession, access_log: str, output: str, strict_octets: bool = False
 ) -> None:
     """Split a log into valid rows with masked addresses and a quarantine with reasons."""
-    _show(run_quality_gate(_read_log(spark, access_log), output, strict_octets).error_counts)
+    show(run_quality_gate(_read_log(spark, access_log), output, strict_octets).error_counts)
 
 
 def anonymize(spark: SparkSession, access_log: str, output: str) -> None:
@@ -91,13 +91,13 @@ def backfill(
 def sql(spark: SparkSession, table: str, statement: str) -> None:
     """Run a SQL statement over a stored Parquet table, which it knows as `logs`."""
     spark.read.parquet(table).createOrReplaceTempView("logs")
-    _show(spark.sql(statement))
+    show(spark.sql(statement))
 
 
 def query(spark: SparkSession, name: str, tables: str, save_to: str | None = None) -> None:
     """Run one of the ready-made queries and show its first rows."""
     result = named_queries()[name](spark, tables)
-    _show(store_parquet(result, f"{save_to}/{name}") if save_to else result)
+    show(store_parquet(result, f"{save_to}/{name}") if save_to else result)
 
 
 BATCH_COMMANDS = (
@@ -142,9 +142,10 @@ STREAM_JOBS = {
 }
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, TABLES["access_log"])
+def show(rows: DataFrame) -> None:
+    """Print the first rows of a result."""
+    rows.show(_SHOWN_ROWS, truncate=60)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=60)
+def _read_log(spark: SparkSession, path: str) -> DataFrame:
+    return read_parquet(spark, path, TABLES["access_log"])

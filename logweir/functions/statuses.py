@@ -46,7 +46,7 @@ def is_error(status: ColumnOrName = "status") -> Column:
 
 
 def is_failing(requests: str, errors: str, min_requests: int, min_share: float) -> Column:
-    """Whether counted requests are enough to judge, and at least that share of them are errors."""
+    """Whether there are enough requests, and at least that share of them are errors."""
     return (F.col(requests) >= min_requests) & (F.try_divide(errors, requests) >= min_share)
 
 

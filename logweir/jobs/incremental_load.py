@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans.cleaning import usable_rows
-from logweir.schemas import ESSENTIAL_FIELDS, RECORD
+from logweir.schemas import ESSENTIAL_FIELDS, RECORD, RECORD_KEY
 from logweir.sources.batch_tables import AppendTable, MergeTable, keep_all
 from logweir.sources.jsonl import list_files, parse_lines, read_lines
 from logweir.sources.workspace import cached
@@ -65,6 +65,6 @@ class IncrementalLog:
 
 
 def _merge_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*RECORD).agg(
+    return rows.groupBy(*RECORD_KEY).agg(
         F.sum("copies").alias("copies"), F.min("first_file").alias("first_file")
     )

@@ -1,4 +1,4 @@
-"""Splitting a log by time, so that a model is judged on a day it has never seen."""
+"""Splitting a log by time, so that a model is tested on a day it has never seen."""
 
 from typing import NamedTuple
 

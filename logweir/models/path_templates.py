@@ -51,7 +51,7 @@ def with_template(paths: DataFrame, min_variety: int = 20) -> DataFrame:
     """Add `template` to a table with one row per `path` and its number of `requests`."""
     paths = checkpoint(paths)
     pieces = checkpoint(_pieces(paths))
-    stems = checkpoint(_judge_stems(pieces, min_variety))
+    stems = checkpoint(_classify_stems(pieces, min_variety))
     stem = F.when(F.col("is_identifier"), PLACEHOLDER).otherwise(F.col("stem"))
     piece = F.struct("position", F.concat(stem, "extension").alias("segment"))
     templates = (
@@ -87,7 +87,7 @@ def _pieces(paths: DataFrame) -> DataFrame:
     )
 
 
-def _judge_stems(pieces: DataFrame, min_variety: int) -> DataFrame:
+def _classify_stems(pieces: DataFrame, min_variety: int) -> DataFrame:
     """For each place and stem, its number of `paths` and whether it `is_identifier`."""
     stems = checkpoint(
         pieces.groupBy(*_PLACE, "stem").agg(

@@ -29,7 +29,9 @@ from logweir.sources.workspace import checkpoint
 cloudpickle.register_pickle_by_value(sweep)
 
 EVENT_ORDER = ("tick", "entry_id")
-SLICE_EVENTS = 500_000
+
+# Sweeping this many events takes a few hundred megabytes.
+SLICE_EVENTS = 200_000
 
 _RESIDENTS = {
     SLICE: "int",

@@ -7,7 +7,7 @@ from logweir.functions.addresses import has_address_shape, has_valid_octets, mas
 from logweir.functions.paths import is_valid_path, lenient_path, strict_path, without_query
 from logweir.functions.times import HOUR, floor_time
 from logweir.functions.validation import is_valid_record, rule_checks, validation_errors
-from logweir.schemas import ARRIVAL_ORDER, RECORD
+from logweir.schemas import ARRIVAL_ORDER, RECORD_KEY
 
 
 def split_valid(log: DataFrame, strict_octets: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +86,7 @@ def collector_quality_by_hour(log: DataFrame) -> DataFrame:
         F.count_if(~is_valid_record()).alias("invalid_rows"),
     )
     originals = (
-        log.groupBy(*RECORD)
+        log.groupBy(*RECORD_KEY)
         .agg(F.min(F.struct(*ARRIVAL_ORDER, "collector")).alias("first"))
         .select("first.*")
         .groupBy(*keys)

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         *,
         coalesce(
@@ -21,5 +21,5 @@ SELECT
         || if(has_times AND NOT is_ordered, ['time_order'], [])
         || if(unique_ips < 1 OR unique_ips > total_requests, ['client_count'], [])
         AS problems
-FROM judged
+FROM checked
 WHERE problems != []

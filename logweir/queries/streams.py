@@ -17,7 +17,7 @@ from logweir.streaming.windows import ClosedWindows, SlidingEstimates, WindowUpd
 def stream_collector(spark: SparkSession, tables: str) -> DataFrame:
     """The five-second windows of the collector, which also writes JSON lines and messages."""
     job = Collector(spark, new_folder(spark, "collector"))
-    return job.drain(stream_table(spark, tables, "access_log")).windows()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def stream_jsonl_sink(spark: SparkSession, tables: str) -> DataFrame:
@@ -26,26 +26,26 @@ def stream_jsonl_sink(spark: SparkSession, tables: str) -> DataFrame:
     replay = Replay(log, "received_at", f"{folder}/incoming")
     for _ in replay.deliver(parts=2):
         FileCollector(spark, folder).drain(replay.stream())
-    return FileCollector(spark, folder).records()
+    return FileCollector(spark, folder).result()
 
 
 def sharded_collection(spark: SparkSession, tables: str) -> DataFrame:
     """What each shard's folder holds after every record was routed by its path."""
     shards = read_table(spark, tables, "path_shards")
     job = ShardedCollector(spark, new_folder(spark, "shards"), shards)
-    return job.drain(stream_table(spark, tables, "access_log")).contents()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def dashboard_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The dashboard's headline: request rate, top status, distinct paths and top ten paths."""
     job = Dashboard(spark, new_folder(spark, "dashboard"))
-    return job.drain(stream_table(spark, tables, "access_log")).headline.read()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def collect_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
     """The daily status table at the end of the whole chain of jobs."""
     job = Chain(spark, new_folder(spark, "chain"))
-    return job.drain(stream_table(spark, tables, "access_log")).board.daily_status()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
     replay = Replay(log, "received_at", f"{folder}/incoming")
     for _ in replay.deliver(parts=2):
         ClosedWindows(spark, folder).drain(replay.stream())
-    closed = ClosedWindows(spark, folder).windows.read()
+    closed = ClosedWindows(spark, folder).result()
     return closed.select("window_start", "total_requests", "unique_ips", "top_path")
 
 
@@ -65,35 +65,35 @@ def stream_partial_window_updates(spark: SparkSession, tables: str) -> DataFrame
     with WindowUpdates(spark, folder, HOUR).start(replay.stream(), "200 milliseconds") as job:
         for _ in replay.deliver(parts=2):
             job.catch_up()
-    return job.updates.read()
+    return job.result()
 
 
 def stream_approx_sliding_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Sliding five-minute windows with estimated distinct clients and 95th percentile."""
     job = SlidingEstimates(spark, new_folder(spark, "estimates"))
-    return job.drain(stream_table(spark, tables, "access_log")).windows()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def stream_path_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Lifetime request counters for every path."""
     job = PathCounter(spark, new_folder(spark, "paths"))
-    return job.drain(stream_table(spark, tables, "access_log")).counts.read()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def stream_client_registry(spark: SparkSession, tables: str) -> DataFrame:
     """One current row per client, with its request count and its latest request."""
     job = ClientRegistry(spark, new_folder(spark, "clients"))
-    return job.drain(stream_table(spark, tables, "access_log")).clients.read()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def stream_shard_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The five-minute windows in which a shard has a high share of server errors."""
     shards = read_table(spark, tables, "path_shards")
     job = ShardAlerts(spark, new_folder(spark, "alerts"), shards)
-    return job.drain(stream_table(spark, tables, "access_log")).alerts.read()
+    return job.drain(stream_table(spark, tables, "access_log")).result()
 
 
 def stream_window_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """One current row per window, merged from the partial reports of all collectors."""
     job = ReportMerger(spark, new_folder(spark, "reports"))
-    return job.drain(stream_table(spark, tables, "window_reports")).windows()
+    return job.drain(stream_table(spark, tables, "window_reports")).result()

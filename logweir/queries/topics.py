@@ -48,43 +48,43 @@ def file_topic_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
 def topic_entry_decode(spark: SparkSession, tables: str) -> DataFrame:
     """The entry topic as typed records, with the consumers' defaults for missing fields."""
     job = consumers.EntryDecoder(spark, new_folder(spark, "entries"))
-    return job.drain(stream_table(spark, tables, "topic_messages")).entries.read().drop("topic")
+    return job.drain(stream_table(spark, tables, "topic_messages")).result().drop("topic")
 
 
 def topic_demux(spark: SparkSession, tables: str) -> DataFrame:
     """Each message as an entry, statistics or junk, and whether it is on the wrong topic."""
     job = consumers.Demultiplexer(spark, new_folder(spark, "demux"))
-    return job.drain(stream_table(spark, tables, "topic_messages")).routing()
+    return job.drain(stream_table(spark, tables, "topic_messages")).result()
 
 
 def window_stats_export(spark: SparkSession, tables: str) -> DataFrame:
     """The statistics messages of all topics as a typed columnar table."""
     job = consumers.StatsExport(spark, new_folder(spark, "export"))
-    return job.drain(stream_table(spark, tables, "topic_messages")).window_stats.read()
+    return job.drain(stream_table(spark, tables, "topic_messages")).result()
 
 
 def stream_status_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Lifetime request counters per status code, from the entry topic."""
     job = consumers.StatusCounter(spark, new_folder(spark, "statuses"))
-    return job.drain(stream_table(spark, tables, "topic_messages")).counts.read()
+    return job.drain(stream_table(spark, tables, "topic_messages")).result()
 
 
 def stream_quality_gate(spark: SparkSession, tables: str) -> DataFrame:
     """Validation failures per minute on the entry topic."""
     job = consumers.EntryValidator(spark, new_folder(spark, "validator"))
-    return job.drain(stream_table(spark, tables, "topic_messages")).by_minute.read()
+    return job.drain(stream_table(spark, tables, "topic_messages")).result()
 
 
 def stream_clean_log(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned log that is kept from the entry topic, free of retries and redeliveries."""
     job = TopicCleaner(spark, new_folder(spark, "cleaner"))
-    return job.drain(stream_table(spark, tables, "topic_messages")).records.read()
+    return job.drain(stream_table(spark, tables, "topic_messages")).result()
 
 
 def stream_monitor(spark: SparkSession, tables: str) -> DataFrame:
     """The snapshot of every five minutes of the entry topic, sliding by ten seconds."""
     job = Monitor(spark, new_folder(spark, "monitor"))
-    return job.drain(stream_table(spark, tables, "topic_messages")).snapshots.read()
+    return job.drain(stream_table(spark, tables, "topic_messages")).result()
 
 
 def live_topic_tail(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,4 +94,4 @@ def live_topic_tail(spark: SparkSession, tables: str) -> DataFrame:
     job, stream = LiveTail(spark, folder), follow_from_newest(spark, topic.folder)
     for _ in topic.deliver(parts=2):
         job.drain(stream)
-    return job.reports.read()
+    return job.result()

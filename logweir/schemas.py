@@ -13,6 +13,9 @@ RECORD: Columns = {
     "ts": "timestamp",
 }
 
+# The record's fields as a grouping key. Times rarely tie, so sorting by them first is fastest.
+RECORD_KEY = tuple(reversed(RECORD))
+
 # A record means nothing without these; some writers leave out the user agent or the time.
 ESSENTIAL_FIELDS = ("remote_addr", "request", "status", "response_time")
 

@@ -54,6 +54,11 @@ def local_session(
     return build_session({**_SINGLE_MACHINE, **sizing, **(overrides or {})})
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the SQL settings that the user has not chosen, until the block ends."""

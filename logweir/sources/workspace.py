@@ -8,7 +8,7 @@ from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.session import settings
+from logweir.session import is_local, settings
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None and not context.master.startswith("local"):
+    if folder is None and not is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     folder = folder or _temporary_folder().name
     if context.getCheckpointDir() is None:

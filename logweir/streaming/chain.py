@@ -38,7 +38,7 @@ class DailyStatusBoard(RecordCleaner):
         day = F.unix_date("log_date").cast("bigint")
         self._members = Ledger(spark, f"{output}/daily_members", members, day)
 
-    def daily_status(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """Requests, mean time and distinct clients and paths per day and status."""
         mean = "time_sum / request_count AS avg_rt"
         figures = self._figures.read()
@@ -83,6 +83,10 @@ class Chain(TumblingWindows):
         super().__init__(spark, output, window_seconds, lateness)
         self.board = DailyStatusBoard(spark, output, lateness)
 
+    def result(self) -> DataFrame:
+        """The daily status table."""
+        return self.board.result()
+
     def quarantine(self) -> DataFrame:
         """The rows that failed validation, with their errors."""
         columns = {**TABLES["access_log"], "errors": "array<string>"}

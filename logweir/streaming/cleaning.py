@@ -21,6 +21,10 @@ class RecordCleaner(StreamJob):
         self.lateness = lateness
         self.records = AppendTable(spark, f"{output}/records", RECORD)
 
+    def result(self) -> DataFrame:
+        """The distinct records so far."""
+        return self.records.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         usable = usable_rows(stream, ESSENTIAL_FIELDS)
         if self.lateness:

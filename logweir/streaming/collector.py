@@ -18,7 +18,7 @@ class FileCollector(StreamJob):
     def sinks(self, stream: DataFrame) -> Sinks:
         return {"lines": record_sink(stream, f"{self.output}/lines")}
 
-    def records(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The records in the written files."""
         return read_written_records(self.spark, f"{self.output}/lines")
 
@@ -72,7 +72,7 @@ class ShardedCollector(StreamJob):
         routed = with_shard(stream, self.shards).withColumn("route", _route())
         return {"lines": record_sink(routed, f"{self.output}/lines", "route")}
 
-    def contents(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """What the folders hold: lines and time range per shard, and for records of no shard."""
         written = (
             read_written_records(self.spark, f"{self.output}/lines", "route")

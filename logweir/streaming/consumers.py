@@ -63,6 +63,10 @@ class EntryDecoder(Consumer):
         self.entries = AppendTable(spark, f"{output}/entries", _DECODED_ENTRY)
         self.quarantine = AppendTable(spark, f"{output}/quarantine", RAW_MESSAGE)
 
+    def result(self) -> DataFrame:
+        """The decoded entries."""
+        return self.entries.read()
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         self.entries.write(messages.with_consumer_defaults(of_kind(decoded, ENTRY)), batch_id)
         self.quarantine.write(of_kind(decoded, JUNK), batch_id)
@@ -77,6 +81,10 @@ class StatsExport(Consumer):
         super().__init__(spark, output)
         self.window_stats = AppendTable(spark, f"{output}/window_stats", _DECODED_STATS)
 
+    def result(self) -> DataFrame:
+        """The exported statistics."""
+        return self.window_stats.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         return super().sinks(messages.possible_stats(stream))
 
@@ -103,7 +111,7 @@ class Demultiplexer(Consumer):
         self.window_stats.write(stats, batch_id)
         self.quarantine.write(of_kind(decoded, JUNK), batch_id)
 
-    def routing(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The `kind` under which each message is stored, and whether it came on the wrong topic."""
 
         def stored_as(table: AppendTable, kind: str, misrouted: Column) -> DataFrame:
@@ -132,6 +140,10 @@ class StatusCounter(Consumer):
         }
         self.counts = MergeTable(spark, f"{output}/counts", columns, self._merge)
 
+    def result(self) -> DataFrame:
+        """The counters, one row per status."""
+        return self.counts.read()
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         single = of_kind(decoded, ENTRY).selectExpr(
             "nvl(status, 0) AS status",
@@ -169,6 +181,10 @@ class EntryValidator(Consumer):
             spark, f"{output}/by_minute", per_minute, add_up(["minute_start"])
         )
 
+    def result(self) -> DataFrame:
+        """The entries and failures of each minute."""
+        return self.by_minute.read()
+
     def needs_raw_value(self) -> Column:
         return ~is_valid_record()
 

@@ -27,6 +27,10 @@ class PathCounter(StreamJob):
         merge = keep_greatest(["path"], "request_count")
         self.counts = MergeTable(spark, f"{output}/counts", columns, merge)
 
+    def result(self) -> DataFrame:
+        """The counters, one row per path."""
+        return self.counts.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         counts = stream.groupBy(lenient_path().alias("path")).agg(
             F.count("*").alias("request_count"),
@@ -53,6 +57,10 @@ class ClientRegistry(StreamJob):
         merge = keep_greatest(["remote_addr"], "request_count")
         self.clients = MergeTable(spark, f"{output}/clients", columns, merge)
 
+    def result(self) -> DataFrame:
+        """The current row of each client."""
+        return self.clients.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         latest = F.max(F.struct("ts", "entry_id", "request", "status", "user_agent"))
         reported = ("ts", "request", "status", "user_agent")
@@ -96,6 +104,10 @@ class ShardAlerts(StreamJob):
         }
         self.alerts = SnapshotTable(spark, f"{output}/alerts", columns)
 
+    def result(self) -> DataFrame:
+        """The alerts that stand."""
+        return self.alerts.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         counts = (
             with_shard(stream.where(F.isnotnull("ts")), self.shards)
@@ -105,9 +117,9 @@ class ShardAlerts(StreamJob):
                 F.count_if(is_server_error()).alias("server_errors"),
             )
         )
-        return {"alerts": each_batch(counts, self._judge)}
+        return {"alerts": each_batch(counts, self._refresh)}
 
-    def _judge(self, changed: DataFrame, batch_id: int) -> None:
+    def _refresh(self, changed: DataFrame, batch_id: int) -> None:
         known = changed.unionByName(self.alerts.read(before=batch_id).drop("worker_id"))
         current = keep_greatest(["window_start", "shard_id"], "request_count")(known)
         workers = self.shards.select("shard_id", "worker_id")

@@ -43,6 +43,10 @@ class Dashboard(StreamJob):
         self.top_paths = SnapshotTable(spark, f"{output}/top_paths", {"path": "string", **_COUNTER})
         self._latest = SnapshotTable(spark, f"{output}/latest", {"received_at": "timestamp"})
 
+    def result(self) -> DataFrame:
+        """The one headline row; none before the first record."""
+        return self.headline.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         fields = stream.select(*ARRIVAL_ORDER, *monitored_fields())
         counters = aggregate_marking_new(

@@ -53,6 +53,10 @@ class Monitor(Consumer):
             spark, f"{output}/panes", {"period": "bigint", **TALLY}, file_by_period
         )
 
+    def result(self) -> DataFrame:
+        """The snapshot of every non-empty window."""
+        return self.snapshots.read()
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         self.quarantine.write(of_kind(decoded, JUNK), batch_id)
         pane = slot_of("sent_at", self.slide_seconds)
@@ -96,6 +100,10 @@ class LiveTail(Consumer):
         )
         self._recent = SnapshotTable(spark, f"{output}/recent", {"read_at": "double", **TALLY})
 
+    def result(self) -> DataFrame:
+        """All reports so far."""
+        return self.reports.read()
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         now = self._clock()
         arrived = snapshots.tally(of_kind(decoded, ENTRY)).withColumn("read_at", F.lit(now))

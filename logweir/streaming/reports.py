@@ -29,7 +29,7 @@ class ReportMerger(StreamJob):
         period = slot_of("published_at", MINUTE)
         self._ledger = Ledger(spark, f"{output}/delivered", {"report_id": "bigint"}, period)
 
-    def windows(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The merged figures; `leading_path` is the top path of the window's largest report."""
         return self._windows.read().select(
             *_WINDOW,

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 from threading import Event
 from typing import Self
 
@@ -9,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.session import settings
+from logweir.session import is_local, settings
 from logweir.sources.tables import MICROSECOND_TIMES
 
 Sinks = dict[str, DataStreamWriter]
 
 _STREAM_SETTINGS = {
     **MICROSECOND_TIMES,
+    # A stop during the very first batch can leave a temporary file, which must not bar a restart.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
     # Counters that never expire outgrow the heap, so state is kept on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -40,6 +43,7 @@ class StreamJob(ABC):
         self.output = output
         self._stream: DataFrame | None = None
         self._queries: dict[str, StreamingQuery] = {}
+        self._settings = ExitStack()
 
     def __enter__(self) -> Self:
         return self
@@ -54,6 +58,10 @@ class StreamJob(ABC):
     def sinks(self, stream: DataFrame) -> Sinks:
         """The job's queries over the stream, each under the name of its checkpoint."""
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's main table as it is stored now."""
+
     def start(self, stream: DataFrame, interval: str | None = None) -> Self:
         """Follow the stream in the background, updating the outputs once per interval."""
         self._launch(stream, processingTime=interval or self.default_interval)
@@ -64,6 +72,7 @@ class StreamJob(ABC):
         """Process all that the stream holds now, and return."""
         self._launch(stream, availableNow=True)
         self.wait()
+        self._settings.close()
         return self
 
     def catch_up(self) -> None:
@@ -86,16 +95,11 @@ class StreamJob(ABC):
         self._start_sinks(self.sinks(stream), **trigger)
 
     def _start_sinks(self, sinks: Sinks, **trigger: str | bool) -> None:
-        # A stop during the very first batch can leave a temporary file, which must not bar a
-        # restart. Queries read this setting after they have started, so it has to stay.
-        self.spark.conf.set("spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart", "false")
-        # Every partition opens a state store in each batch, so by default there is one per core.
-        stores = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        self._settings.enter_context(settings(self.spark, _stream_settings(self.spark)))
         try:
-            with settings(self.spark, _STREAM_SETTINGS | stores):
-                for name, sink in sinks.items():
-                    location = f"{self.output}/checkpoints/{name}"
-                    self._queries[name] = sink.trigger(**trigger).start(checkpointLocation=location)
+            for name, sink in sinks.items():
+                location = f"{self.output}/checkpoints/{name}"
+                self._queries[name] = sink.trigger(**trigger).start(checkpointLocation=location)
         except BaseException:
             self._halt()
             raise
@@ -112,6 +116,7 @@ class StreamJob(ABC):
     def _halt(self) -> None:
         for query in self._queries.values():
             query.stop()
+        self._settings.close()
 
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
@@ -128,3 +133,9 @@ def aggregate_marking_new(stream: DataFrame, keys: list[str], *aggregates: Colum
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
+
+
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # Every partition opens a state store in each batch, so a single machine keeps one per core.
+    stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STREAM_SETTINGS | stores if is_local(spark) else _STREAM_SETTINGS

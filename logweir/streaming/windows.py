@@ -52,6 +52,10 @@ class TumblingWindows(StreamJob):
             keep_greatest(_KEY, "total_requests"),
         )
 
+    def result(self) -> DataFrame:
+        """The current `windows`."""
+        return self.windows()
+
     def windows(self) -> DataFrame:
         """The statistics of every non-empty window so far, open ones included."""
         return self._windows.read().select(*WINDOW_STATS)
@@ -108,16 +112,27 @@ def _with_stored_totals(changed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 class WindowUpdates(TumblingWindows):
-    """Appends to `updates`, at every interval, the totals so far of each changed window."""
+    """Appends to `updates`, at every interval, the totals so far of each changed window.
+
+    `is_open` marks the interim ones: those of the newest window, which is still filling.
+    """
 
     def __init__(self, spark: SparkSession, output: str, window_seconds: int = WINDOW_SECONDS):
         super().__init__(spark, output, window_seconds)
-        columns = {"update_no": "bigint", **WINDOW_STATS}
+        columns = {"update_no": "bigint", "is_open": "boolean", **WINDOW_STATS}
         self.updates = AppendTable(spark, f"{output}/updates", columns)
 
+    def result(self) -> DataFrame:
+        """All updates so far; the last one of a window holds its current totals."""
+        return self.updates.read()
+
     def _publish(self, updated: DataFrame, batch_id: int) -> None:
-        numbered = updated.withColumn("update_no", F.lit(batch_id).cast("bigint"))
-        self.updates.write(numbered, batch_id)
+        newest = self.windows().agg(F.max("window_start")).scalar()
+        labels = {
+            "update_no": F.lit(batch_id).cast("bigint"),
+            "is_open": F.col("window_start") == newest,
+        }
+        self.updates.write(updated.withColumns(labels), batch_id)
 
 
 class ClosedWindows(StreamJob):
@@ -144,6 +159,10 @@ class ClosedWindows(StreamJob):
         self._open = SnapshotTable(spark, f"{output}/open_windows", tally)
         self._clock = SnapshotTable(spark, f"{output}/clock", {"micros": "bigint"})
 
+    def result(self) -> DataFrame:
+        """The statistics of the closed windows."""
+        return self.windows.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         return {"windows": each_batch(stream, self._advance)}
 
@@ -189,7 +208,7 @@ class SlidingEstimates(StreamJob):
         columns = {"pane": "bigint", "n": "bigint", "clients": "binary", "times": "binary"}
         self._panes = MergeTable(spark, f"{output}/panes", columns, keep_greatest(["pane"], "n"))
 
-    def windows(self) -> DataFrame:
+    def result(self) -> DataFrame:
         """The figures of every non-empty window so far, open ones included."""
         slots = F.sequence(F.col("pane") - self._reach, "pane")
         times = F.kll_merge_agg_double("times", _TIME_SKETCH_SIZE)

@@ -94,7 +94,7 @@ def test_a_termination_signal_flushes_and_ends_a_job(spark, run, log, output):
     finally:
         for number, handler in handlers.items():
             signal.signal(number, handler)
-    assert FileCollector(spark, output).records().count() == 3
+    assert FileCollector(spark, output).result().count() == 3
     assert not spark.streams.active
 
 

@@ -130,4 +130,4 @@ def test_sliding_estimates_of_full_sketches_across_a_restart(spark, tmp_path, ou
     feed = Feed(spark, "access_log", tmp_path)
     SlidingEstimates(spark, output).drain(feed.add(log[: count // 2]))
     job = SlidingEstimates(spark, output).drain(feed.add(log[count // 2 :]))
-    assert_sliding_windows_near(rows(job.windows()), log)
+    assert_sliding_windows_near(rows(job.result()), log)

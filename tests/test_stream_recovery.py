@@ -4,15 +4,13 @@ Each job gets the awkward tables in three deliveries and is made anew for each.
 delivery is processed twice, as after a crash between writing a batch and committing it.
 """
 
-from collections.abc import Callable
 from pathlib import Path
 from random import Random
-from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
 
+from logweir.commands import STREAM_JOBS
 from logweir.queries.catalog import sql_statements
 from logweir.sources.batch_tables import AppendTable
 from logweir.sources.tables import read_table
@@ -22,49 +20,39 @@ from logweir.streaming.cleaning import TopicCleaner
 from logweir.streaming.dashboard import Dashboard
 from logweir.streaming.monitor import Monitor
 from logweir.streaming.reports import ReportMerger
+from logweir.streaming.runtime import StreamJob
 from logweir.streaming.windows import ClosedWindows
 from tests import awkward
-from tests.support import Feed, assert_same_rows, entry, run_sql
-
-LOG, MESSAGES = "access_log", "topic_messages"
-
-
-class Case(NamedTuple):
-    source: str
-    job_class: type
-    result: Callable[..., DataFrame]
-    needs_shards: bool = False
-
-
-CASES = {
-    "stream_collector": Case(LOG, collector.Collector, lambda job: job.windows()),
-    "stream_jsonl_sink": Case(LOG, collector.FileCollector, lambda job: job.records()),
-    "sharded_collection": Case(LOG, collector.ShardedCollector, lambda job: job.contents(), True),
-    "dashboard_tables": Case(LOG, Dashboard, lambda job: job.headline.read()),
-    "collect_to_dashboard": Case(LOG, Chain, lambda job: job.board.daily_status()),
-    "stream_closed_windows": Case(LOG, ClosedWindows, lambda job: job.windows.read()),
-    "stream_path_counts": Case(LOG, counters.PathCounter, lambda job: job.counts.read()),
-    "stream_client_registry": Case(LOG, counters.ClientRegistry, lambda job: job.clients.read()),
-    "stream_shard_alerts": Case(LOG, counters.ShardAlerts, lambda job: job.alerts.read(), True),
-    "stream_monitor": Case(MESSAGES, Monitor, lambda job: job.snapshots.read()),
-    "stream_clean_log": Case(MESSAGES, TopicCleaner, lambda job: job.records.read()),
-    "stream_status_counts": Case(MESSAGES, consumers.StatusCounter, lambda job: job.counts.read()),
-    "stream_quality_gate": Case(
-        MESSAGES, consumers.EntryValidator, lambda job: job.by_minute.read()
-    ),
-    "topic_demux": Case(MESSAGES, consumers.Demultiplexer, lambda job: job.routing()),
-    "topic_entry_decode": Case(MESSAGES, consumers.EntryDecoder, lambda job: job.entries.read()),
-    "window_stats_export": Case(
-        MESSAGES, consumers.StatsExport, lambda job: job.window_stats.read()
-    ),
-    "stream_window_upsert": Case("window_reports", ReportMerger, lambda job: job.windows()),
+from tests.support import Feed, Record, assert_same_rows, entry, run_sql
+
+# Each job under the name of the statement that its result must equal.
+JOBS = {
+    "stream_collector": collector.Collector,
+    "stream_jsonl_sink": collector.FileCollector,
+    "sharded_collection": collector.ShardedCollector,
+    "dashboard_tables": Dashboard,
+    "collect_to_dashboard": Chain,
+    "stream_closed_windows": ClosedWindows,
+    "stream_path_counts": counters.PathCounter,
+    "stream_client_registry": counters.ClientRegistry,
+    "stream_shard_alerts": counters.ShardAlerts,
+    "stream_monitor": Monitor,
+    "stream_clean_log": TopicCleaner,
+    "stream_status_counts": consumers.StatusCounter,
+    "stream_quality_gate": consumers.EntryValidator,
+    "topic_demux": consumers.Demultiplexer,
+    "topic_entry_decode": consumers.EntryDecoder,
+    "window_stats_export": consumers.StatsExport,
+    "stream_window_upsert": ReportMerger,
 }
+SOURCES = {job: source for source, jobs in STREAM_JOBS.items() for job in jobs.values()}
+NEED_SHARDS = (collector.ShardedCollector, counters.ShardAlerts)
 
 
-def thirds(case: Case) -> list[list[dict]]:
-    records = awkward.tables()[case.source]
+def thirds(job_class: type[StreamJob]) -> list[list[Record]]:
+    records = awkward.tables()[SOURCES[job_class]]
     Random(6).shuffle(records)
-    if case.job_class is ClosedWindows:
+    if job_class is ClosedWindows:
         records.sort(key=lambda row: row["received_at"])
     size = len(records) // 3 + 1
     return [records[start : start + size] for start in range(0, len(records), size)]
@@ -78,29 +66,31 @@ def forget_commits(output: str, batch_id: int) -> None:
         commit.with_name(f".{batch_id}.crc").unlink(missing_ok=True)
 
 
-def assert_equals_sql(result: DataFrame, name: str, tables: str) -> None:
+def assert_equals_sql(job: StreamJob, name: str, tables: str) -> None:
     expected = run_sql(sql_statements()[name], tables)
-    assert_same_rows(result.select(*expected.column_names), expected)
+    assert_same_rows(job.result().select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", JOBS)
 def test_batches_restarts_and_repeats_change_nothing(spark, awkward_tables, tmp_path, output, name):
-    case = CASES[name]
-    shards = [read_table(spark, awkward_tables, "path_shards")] if case.needs_shards else []
-    feed = Feed(spark, case.source, tmp_path)
-    for batch_id, delivery in enumerate(thirds(case)):
-        job = case.job_class(spark, output, *shards).drain(feed.add(delivery))
+    job_class = JOBS[name]
+    shards = read_table(spark, awkward_tables, "path_shards")
+    arguments = [shards] if job_class in NEED_SHARDS else []
+    feed = Feed(spark, SOURCES[job_class], tmp_path)
+    for batch_id, delivery in enumerate(thirds(job_class)):
+        job = job_class(spark, output, *arguments).drain(feed.add(delivery))
         if batch_id == 1:
             forget_commits(output, batch_id)
-    assert_equals_sql(case.result(job), name, awkward_tables)
+    assert_equals_sql(job, name, awkward_tables)
 
 
 def test_a_job_that_stopped_while_planning_its_first_batch_can_restart(spark, tmp_path, output):
     offsets = Path(output, "checkpoints", "lines", "offsets")
     offsets.mkdir(parents=True)
     (offsets / ".0.unfinished.tmp").touch()
-    job = collector.FileCollector(spark, output).drain(Feed(spark, LOG, tmp_path).add([entry(1)]))
-    assert job.records().count() == 1
+    stream = Feed(spark, "access_log", tmp_path).add([entry(1)])
+    job = collector.FileCollector(spark, output).drain(stream)
+    assert job.result().count() == 1
 
 
 @pytest.mark.parametrize(
@@ -114,19 +104,19 @@ def test_a_job_that_stopped_while_planning_its_first_batch_can_restart(spark, tm
 def test_a_batch_that_fails_halfway_is_redone(
     spark, awkward_tables, tmp_path, output, monkeypatch, name, failing_table
 ):
-    case, write = CASES[name], AppendTable.write
+    job_class, write = JOBS[name], AppendTable.write
 
     def write_or_fail(table: AppendTable, *arguments) -> None:
         if table.path.endswith(failing_table):
             raise OSError("made-up failure")
         write(table, *arguments)
 
-    first, second, third = thirds(case)
-    feed = Feed(spark, case.source, tmp_path)
-    case.job_class(spark, output).drain(feed.add(first))
+    first, second, third = thirds(job_class)
+    feed = Feed(spark, SOURCES[job_class], tmp_path)
+    job_class(spark, output).drain(feed.add(first))
     with monkeypatch.context() as patch:
         patch.setattr(AppendTable, "write", write_or_fail)
         with pytest.raises(StreamingQueryException, match="made-up failure"):
-            case.job_class(spark, output).drain(feed.add(second + third))
-    job = case.job_class(spark, output).drain(feed.stream())
-    assert_equals_sql(case.result(job), name, awkward_tables)
+            job_class(spark, output).drain(feed.add(second + third))
+    job = job_class(spark, output).drain(feed.stream())
+    assert_equals_sql(job, name, awkward_tables)

@@ -62,7 +62,7 @@ def test_the_collector_fans_out_and_flushes_when_it_stops(spark, log, output):
     with job.start(log.stream(), interval="1 hour"):
         log.add([entry(1, 1), entry(2, 4, remote_addr=None), entry(3, 5), entry(4, ts=None)])
 
-    assert job.files.records().count() == 4
+    assert job.files.result().count() == 4
     assert values(job.windows(), "window_start", "total_requests") == [(at(0), 2), (at(5), 1)]
     assert values(broker.sent, "topic", "msg_key") == [
         *[("aggregated", "/shop")] * 2,
@@ -84,7 +84,7 @@ def test_each_shard_gets_a_folder_whatever_its_id(spark, log, tmp_path):
     shards = [{"shard_id": name, "paths": [f"/{name}"], "worker_id": None} for name in ids]
     records = [entry(n, request=f"GET /{name} x") for n, name in enumerate([*ids, "else"])]
     job = ShardedCollector(spark, str(tmp_path), table(spark, "path_shards", shards))
-    contents = rows(job.drain(log.add(records)).contents())
+    contents = rows(job.drain(log.add(records)).result())
     assert {row["shard_id"]: row["line_count"] for row in contents} == dict.fromkeys(
         [*ids, None], 1
     )
@@ -117,13 +117,13 @@ def test_an_open_window_is_published_with_its_totals_so_far(spark, log, output):
         for delivery in ([entry(1, 0)], [entry(2, 1, remote_addr="other"), entry(3, 5)]):
             log.add(delivery)
             job.catch_up()
-    updates = values(job.updates.read(), "update_no", "window_start", "unique_ips")
-    assert updates == [(0, at(0), 1), (1, at(0), 2), (1, at(5), 1)]
+    updates = values(job.updates.read(), "update_no", "window_start", "unique_ips", "is_open")
+    assert updates == [(0, at(0), 1, True), (1, at(0), 2, False), (1, at(5), 1, True)]
 
 
 def test_the_last_update_of_each_window_holds_its_final_totals(spark, tables):
     updates = streams.stream_partial_window_updates(spark, tables)
-    latest = keep_greatest(["window_start"], "update_no")(updates).drop("update_no")
+    latest = keep_greatest(["window_start"], "update_no")(updates).drop("update_no", "is_open")
     expected = window_stats(read_table(spark, tables, "access_log"), [3_600])
     assert_same_rows(latest, expected.drop("window_seconds"))
 
@@ -166,7 +166,7 @@ def test_a_running_chain_keeps_all_its_tables(spark, log, output):
     assert values(job.windows(), "total_requests") == [3]
     assert values(job.quarantine(), "entry_id", "errors") == [(3, ["Invalid status: 999"])]
     assert job.board.records.read().count() == 1
-    assert values(job.board.daily_status(), "status", "request_count") == [(200, 1)]
+    assert values(job.result(), "status", "request_count") == [(200, 1)]
 
 
 @pytest.mark.parametrize("job_class", [consumers.EntryDecoder, consumers.Demultiplexer, Monitor])
