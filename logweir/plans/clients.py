@@ -96,7 +96,8 @@ def client_sessions(log: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame
     """Each client's visits: runs of requests with no pause longer than `gap_seconds`.
 
     Time is cut into slots as long as the gap. No visit can end inside a slot, so visits are found
-    from one row per client and slot, however many requests the client sends.
+    from one row per client and slot, however many requests the client sends. The join back takes
+    one row per distinct path of a slot, and adaptive execution splits a slot that has very many.
     """
     requests = timed_client_rows(log).withColumn("slot", slot_of("ts", gap_seconds))
     moment = F.struct("ts", "entry_id")

@@ -1,5 +1,6 @@
 """Starting, draining and stopping a job that is made of one or more streaming queries."""
 
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from contextlib import ExitStack
@@ -85,7 +86,9 @@ class StreamJob(ABC):
         self._wait_for(*self._queries, until=until)
 
     def stop(self) -> None:
-        """Stop a started job, and write what has arrived since its last batch."""
+        """Let a started job finish its batch, stop it, and write what has arrived since."""
+        for query in self._queries.values():
+            _stop_between_batches(query)
         self._halt()
         stream, self._stream = self._stream, None
         if stream is not None:
@@ -135,6 +138,16 @@ def aggregate_marking_new(stream: DataFrame, keys: list[str], *aggregates: Colum
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
 
 
+def _stop_between_batches(query: StreamingQuery) -> None:
+    def last_report() -> str | None:
+        return (query.lastProgress or {}).get("timestamp")
+
+    before = last_report()
+    while query.isActive and query.status["isTriggerActive"] and last_report() == before:
+        time.sleep(0.01)
+    query.stop()
+
+
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
     # Every partition opens a state store in each batch, so a single machine keeps one per core.
     stores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}

@@ -4,6 +4,7 @@ The undecodable messages are made up for the tests.
 """
 
 import json
+import time
 from dataclasses import dataclass, field
 
 import pytest
@@ -60,6 +61,8 @@ def test_the_collector_fans_out_and_flushes_when_it_stops(spark, log, output):
     broker = RecordingKafka("broker.invalid:9092")
     job = Collector(spark, output, topic="raw", kafka=broker)
     with job.start(log.stream(), interval="1 hour"):
+        while not all(query.lastProgress for query in spark.streams.active):
+            time.sleep(0.05)
         log.add([entry(1, 1), entry(2, 4, remote_addr=None), entry(3, 5), entry(4, ts=None)])
 
     assert job.files.result().count() == 4
