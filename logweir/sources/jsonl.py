@@ -33,9 +33,11 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Unpack a table of `file_name` and `raw_line` into log files, added to those in `path`."""
-    named = lines.select(F.url_encode("file_name").alias("file_name"), "raw_line")
-    named.hint("rebalance", "file_name").write.mode("append").partitionBy("file_name").text(path)
+    """Unpack a table like `log_lines` into log files, added to those in `path`."""
+    # Ranges keep a small file in one part, and spread a large one over many tasks.
+    parts = lines.repartitionByRange("file_name", "line_id")
+    named = parts.select(F.url_encode("file_name").alias("file_name"), "raw_line")
+    named.write.mode("append").partitionBy("file_name").text(path)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,33 @@ def test_only_one_whole_strict_object_is_a_record(spark):
     assert [row["text"] for row in decoded if row["is_object"]] == objects
 
 
+def test_randomly_damaged_lines_decode_as_they_do_in_python(spark):
+    random = Random(9)
+    record = {"request": 'caf\xe9 "a"', "status": 200, "x": [{}, None], "response_time": -1.5e-7}
+    pieces = [*'{}[]",:\\ \t01.eE-+', "", "", "null", "true", '"status":7,', '"request":{},']
+    types = {"request": [str], "status": [int], "response_time": [int, float]}
+
+    def damage(text: str) -> str:
+        for _ in range(random.randint(1, 3)):
+            cut = random.randrange(len(text) + 1)
+            text = text[:cut] + random.choice(pieces) + text[cut + random.randrange(3) :]
+        return text
+
+    def in_python(text: str) -> Record:
+        try:
+            parsed = json.loads(text)
+        except ValueError:
+            parsed = None
+        members = parsed if isinstance(parsed, dict) else {}
+        typed = {key: value for key, value in members.items() if type(value) in types.get(key, [])}
+        return {"is_object": isinstance(parsed, dict)} | dict.fromkeys(types) | typed
+
+    decoded = decode(spark, [damage(json.dumps(record)) for _ in range(10_000)])
+    assert sum(row["is_object"] for row in decoded) > 1_000
+    for row in decoded:
+        assert row == row | in_python(row["text"])
+
+
 def test_a_status_is_a_32_bit_integer_literal(spark):
     mistyped = ['"200"', "200.0", "2e2", "2147483648", "1" + "0" * 50, "true", "null", "[200]"]
     check_field(spark, "status", {"200": 200, "-2147483648": -(2**31)} | dict.fromkeys(mistyped))
