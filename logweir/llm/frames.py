@@ -13,11 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logweir.llm.arrays import bounds_of, run_heads
+from logweir.operators.joins import HOT_KEYS
 from logweir.operators.ordered import Running, running, sum_before
 from logweir.sources.workspace import checkpoint
 
 CHUNK_BYTES = 2**19
 
+_ROWS_PER_SALT = 100
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if the name has dots or backticks."""
@@ -85,3 +88,22 @@ def ranked(
     stored = checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id()))
     counted = running(stored, keys, [*order, "_tie"], rank=sum_before(F.lit(1)), **further)
     return counted.drop("_tie")
+
+
+def salted_join(
+    rows: DataFrame, others: DataFrame, key: str, salt_by: str, counted: DataFrame
+) -> DataFrame:
+    """An inner join that deals the rows of a hot key over many tasks, by a hash of `salt_by`.
+
+    The keys are counted in `counted`, a stored table with one row for each of the rows. Only the
+    `HOT_KEYS` heaviest are broadcast; each of the rest has less than one in so many of the rows.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = counted.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("count") / _ROWS_PER_SALT), F.lit(tasks)).alias("_salts")
+    hot = F.broadcast(sizes.orderBy(F.desc("count"), key).limit(HOT_KEYS).select(key, salts))
+    ways = F.coalesce("_salts", F.lit(1))
+    dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(salt_by), ways))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), ways - 1))
+    copied = others.join(hot, key, "left").withColumn("_salt", every_salt)
+    return dealt.drop("_salts").join(copied.drop("_salts"), [key, "_salt"]).drop("_salt")

@@ -12,6 +12,7 @@ from logweir.llm.frames import text_of
 from logweir.llm.hash_ring import assign_shards
 from logweir.llm.importance import fit_log_ratios, gumbel_top_k, weigh
 from logweir.llm.language_id import fit_language_filters, identify_language
+from logweir.llm.near_duplicates import Similarity, find_near_duplicates
 from logweir.llm.packing import pack
 from logweir.llm.repeats import remove_repeats
 from logweir.llm.secret_scan import PLAIN_KINDS, scan_secrets
@@ -85,6 +86,11 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     return pack(pieces, SEQUENCE_TOKENS)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are linked by 85% of their five-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, folder), Similarity(percent=85))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to repeated runs of 35, and a digest of the others."""
     cleaned = remove_repeats(read_corpus_table(spark, folder).select("doc_id", "text"))
