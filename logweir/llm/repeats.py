@@ -106,11 +106,9 @@ def _count_seeds(rows: pa.RecordBatch, lengths: list[int], window: int) -> pa.Re
         leftwards = np.maximum(places + shorter - longer, starts)
         places = np.where(places + longer <= starts + window, places, leftwards)
 
-    # All windows between the first and the last that a seed serves contain it too.
-    order = np.argsort(places, kind="stable")
-    heads = np.flatnonzero(run_heads(places[order]))
-    first, last = starts[order][heads], np.maximum.reduceat(starts[order], heads)
-    places = places[order][heads]
+    # Consecutive windows with the same seed use it once, together.
+    runs = np.flatnonzero(run_heads(places, starts - np.arange(len(starts))))
+    places, first, count = places[runs], starts[runs], np.diff(runs, append=len(starts))
 
     seed_hashes, checks = window_hashes(hashes, lengths[-1])[places], np.zeros_like(places)
     if lengths[-1] == window:
@@ -118,7 +116,7 @@ def _count_seeds(rows: pa.RecordBatch, lengths: list[int], window: int) -> pa.Re
     order = np.argsort(seed_hashes)
     heads = np.flatnonzero(run_heads(seed_hashes[order], checks[order]))
     chosen = order[heads]
-    first, count = first[chosen], (last - first + 1)[chosen]
+    first, count = first[chosen], count[chosen]
     owners = np.searchsorted(words.bounds, first, "right") - 1
     counted = {
         "hash": seed_hashes[chosen].view(np.int64),
