@@ -7,6 +7,9 @@ are no secrets, and are not reported.
 
 import json
 import re
+from contextlib import suppress
+
+Bytes = bytes | memoryview
 
 # DER tags, the bit of those that hold further elements, and how deep real keys nest them.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
@@ -26,8 +29,9 @@ _DER_OUTLINES = {
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
-# OpenPGP: the tag of a secret key packet, its versions, and the public-key algorithms.
+# OpenPGP: the tags of a secret key and of the packets that go with it, its versions and algorithms.
 _PGP_SECRET_KEY = 5
+_PGP_FOLLOWERS = {2, 7, 12, 13, 14, 17}
 _PGP_VERSIONS = {4, 5, 6}
 _PGP_ALGORITHMS = {1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28}
 
@@ -44,10 +48,10 @@ _SIGNATURE_BYTES = {
 } | {f"{padding}S{bits}": range(64, 1025) for padding in "RP" for bits in (256, 384, 512)}
 
 
-def leading_key(data: bytes) -> tuple[str, int] | None:
+def leading_key(data: Bytes) -> tuple[str, int] | None:
     """The kind and the size in bytes of the private key that the data starts with, if any."""
     try:
-        if data.startswith(_OPENSSH_MAGIC):
+        if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC:
             return _openssh_key(data)
         return _der_key(data) if data[0] == _SEQUENCE else _pgp_key(data)
     except (IndexError, ValueError):
@@ -69,13 +73,13 @@ def token_kind(parts: list[bytes]) -> str | None:
     return None
 
 
-def _der_key(data: bytes) -> tuple[str, int] | None:
+def _der_key(data: Bytes) -> tuple[str, int] | None:
     outline, end = _der_outline(data, 0, len(data), 0)
     kinds = (kind for kind, pattern in _DER_OUTLINES.items() if pattern.fullmatch(outline))
     return next(((kind, end) for kind in kinds), None)
 
 
-def _der_outline(data: bytes, at: int, limit: int, depth: int) -> tuple[str, int]:
+def _der_outline(data: Bytes, at: int, limit: int, depth: int) -> tuple[str, int]:
     """The outline and the end of an element whose nested lengths all add up."""
     tag, length, start = data[at], data[at + 1], at + 2
     if length > 0x7F:
@@ -95,7 +99,7 @@ def _der_outline(data: bytes, at: int, limit: int, depth: int) -> tuple[str, int
     return {_INTEGER: "i", _OCTETS: "o", _OBJECT_ID: "d"}.get(tag, "?"), end
 
 
-def _openssh_key(data: bytes) -> tuple[str, int]:
+def _openssh_key(data: Bytes) -> tuple[str, int]:
     def after_strings(at: int, count: int) -> int:
         for _ in range(count):
             at += 4 + int.from_bytes(data[at : at + 4])
@@ -108,17 +112,20 @@ def _openssh_key(data: bytes) -> tuple[str, int]:
     return "openssh_key", after_strings(at + 4, int.from_bytes(data[at : at + 4]) + 1)
 
 
-def _pgp_key(data: bytes) -> tuple[str, int] | None:
+def _pgp_key(data: Bytes) -> tuple[str, int] | None:
     tag, start, end = _pgp_packet(data, 0)
     version, algorithm = data[start], data[start + 5]
     if tag != _PGP_SECRET_KEY or version not in _PGP_VERSIONS or algorithm not in _PGP_ALGORITHMS:
         return None
-    while end < len(data):
-        _, _, end = _pgp_packet(data, end)
-    return ("pgp_key", end) if end == len(data) else None
+    packets = 1
+    with suppress(IndexError, ValueError):
+        while (packet := _pgp_packet(data, end))[0] in _PGP_FOLLOWERS and packet[2] <= len(data):
+            packets, end = packets + 1, packet[2]
+    # One header alone is too little evidence, unless its length is exactly that of the data.
+    return ("pgp_key", end) if packets > 1 or end == len(data) else None
 
 
-def _pgp_packet(data: bytes, at: int) -> tuple[int, int, int]:
+def _pgp_packet(data: Bytes, at: int) -> tuple[int, int, int]:
     """The tag of a packet, and where its body starts and ends."""
     head, length = data[at], data[at + 1]
     if head < 0x80:

@@ -7,8 +7,12 @@ identifiers stay. The scan is one pass without a shuffle.
 """
 
 import base64
+import math
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,11 +36,38 @@ PLAIN_KINDS = tuple(_PLAIN)
 # Whatever is reported matches this too, so that most texts need only one fast automaton.
 _SUSPECT = rf"""(?i:{_NAMES})["']? *[:=]|[\w+/-]{{20}}|(?:[0-9A-Fa-f]{{2}}:){{8}}"""
 
+
+class _Encoding(NamedTuple):
+    """Runs of digits, the lines of a run, and how many digits of how many bits make whole bytes."""
+
+    run: re.Pattern
+    line: re.Pattern
+    group: int
+    bits: int
+    decode: Callable[[str], bytes]
+
+
+def _from_hex(digits: str) -> bytes:
+    return bytes.fromhex(digits[: len(digits) // 2 * 2])
+
+
+def _from_base64(digits: str) -> bytes:
+    """Decode either alphabet without padding; a last digit that makes no byte is left out."""
+    whole = len(digits) - (len(digits) % 4 == 1)
+    return base64.b64decode(digits[:whole].replace("-", "+").replace("_", "/") + "==")
+
+
+# A line break, also one that is written out inside a JSON string.
 _BREAK = r"(?:[ \t]*+(?:\r?\n|(?:\\r)?\\n)[ \t]*+)"
-_BASE64 = re.compile(rf"(?a)[\w+/-]{{40,}}+(?:(?:{_BREAK}| )[A-Za-z0-9+/]++)*+={{0,2}}")
-_BASE64_LINE = re.compile(r"(?a)(?:\\[rn])*+([\w+/-]+)")
 _HEX = re.compile(rf"(?:[0-9A-Fa-f]{{2}}:?{_BREAK}?){{32,}}+")
-_HEX_LINE = re.compile("([0-9A-Fa-f]+)")
+_BASE64 = re.compile(rf"(?a)(?<!\\)[\w+/-]{{40,}}+(?:(?:{_BREAK}| )[\w+/-]++)*+")
+_ENCODINGS = (
+    _Encoding(_HEX, re.compile("[0-9A-Fa-f]+"), 2, 4, _from_hex),
+    _Encoding(_BASE64, re.compile(r"(?a)(?<!\\)[\w+/-]+"), 4, 6, _from_base64),
+)
+
+_TEXT = re.compile(rb"[^\x00-\x08\x0e-\x1f]*")
+_PADDING = re.compile("={0,2}")
 _DOTTED = re.compile(r"(?a)(?<![\w-])e[wy][\w-]{8,}+(?:\.[\w-]*+){2,4}")
 _ARMOR_BEFORE = re.compile(r"-----BEGIN [A-Z0-9 ]+-----(?:\s|\\[rn]|\w+: [^\n]*\n)*+\Z")
 _ARMOR_AFTER = re.compile(r"(?:\s|\\[rn]|=[A-Za-z0-9+/]{4})*+-----END [A-Z0-9 ]+-----")
@@ -87,62 +118,47 @@ def _confirmed(text: str, depth: int) -> Iterator[Span]:
                 yield kind, match.start(), match.start() + len(".".join(parts))
                 break
 
-    for match in _HEX.finditer(text):
-        lines = list(_HEX_LINE.finditer(text, *match.span()))
-        data = bytes.fromhex("".join(line[1] for line in lines))
-        if found := _secret_in(data, depth):
-            yield found[0], match.start(), _end_of_digits(lines, 2 * found[1])
-
-    # Blanked, since the dashes of armor lines are also digits of the URL-safe alphabet.
-    for lines in _base64_blocks(text.replace("-----", "     ")):
-        if found := _secret_in(_from_base64("".join(line[1] for line in lines)), depth):
-            kind, size = found
-            start, end = lines[0].start(1), _end_of_digits(lines, -(-4 * size // 3))
-            end += len(re.match("=*", text[end : end + 2])[0])
-            before = _ARMOR_BEFORE.search(text, max(0, start - _ARMOR_REACH), start)
-            after = _ARMOR_AFTER.match(text, end)
-            yield kind, before.start() if before else start, after.end() if after else end
-
-
-def _base64_blocks(text: str) -> Iterator[list[re.Match]]:
-    """Runs of base64 as their lines: long ones of one width, and perhaps a shorter last one."""
-    for match in _BASE64.finditer(text):
-        # The run may have begun inside a written-out line break.
-        escaped = match.start() > 0 and text.startswith("\\n", match.start() - 1)
-        block: list[re.Match] = []
-        for line in _BASE64_LINE.finditer(text, match.start() + escaped, match.end()):
-            if block and len(line[1]) != len(block[0][1]):
-                yield [*block, line] if len(line[1]) < len(block[0][1]) else block
-                block = []
-            if len(line[1]) >= _LEAST_LINE:
-                block.append(line)
-        if block:
-            yield block
-
-
-def _secret_in(data: bytes, depth: int) -> tuple[str, int] | None:
-    """The kind and the size of the key that the bytes are, or of the text that wraps one."""
-    if key := leading_key(data):
-        return key
-    if depth < _DEEPEST_WRAPPING and data[:_LEAST_LINE].isascii():
-        for kind, _, _ in _confirmed(data.decode("latin-1"), depth + 1):
-            return f"wrapped_{kind.removeprefix('wrapped_')}", len(data)
-    return None
-
-
-def _from_base64(digits: str) -> bytes:
-    """Decode either alphabet without padding; a last digit that makes no byte is left out."""
-    whole = len(digits) - (len(digits) % 4 == 1)
-    return base64.b64decode(digits[:whole].replace("-", "+").replace("_", "/") + "==")
-
-
-def _end_of_digits(lines: list[re.Match], count: int) -> int:
-    """The place in the text after so many digits of the lines."""
-    for line in lines:
-        if count <= len(line[1]):
-            break
-        count -= len(line[1])
-    return line.start(1) + count
+    # The dashes of armor lines would pass for digits of the URL-safe alphabet.
+    unarmored = text.replace("-----", ".....")
+    for encoding in _ENCODINGS:
+        for run in encoding.run.finditer(unarmored):
+            lines = list(encoding.line.finditer(unarmored, *run.span()))
+            for kind, start, end in _decoded_secrets(lines, encoding, depth):
+                end = _PADDING.match(text, end).end()
+                before = _ARMOR_BEFORE.search(text, max(0, start - _ARMOR_REACH), start)
+                after = _ARMOR_AFTER.match(text, end)
+                yield kind, before.start() if before else start, after.end() if after else end
+
+
+def _decoded_secrets(lines: list[re.Match], encoding: _Encoding, depth: int) -> Iterator[Span]:
+    """The secrets that start at a run's first line or at a long one, and end where they say."""
+    digits = "".join(line[0] for line in lines)
+    bounds = [0, *accumulate(len(line[0]) for line in lines)]
+    # One decoding per alignment serves all starts, which keeps the time linear.
+    decodings = [memoryview(encoding.decode(digits[shift:])) for shift in range(encoding.group)]
+
+    done = 0
+    for line, first in zip(lines, bounds):
+        if first < done or first and len(line[0]) < _LEAST_LINE:
+            continue
+        shift = first % encoding.group
+        data = decodings[shift][(first - shift) * encoding.bits // 8 :]
+        if key := leading_key(data):
+            kind, done = key[0], first + math.ceil(8 * key[1] / encoding.bits)
+        else:
+            # Text states no length, so it ends with the last line that holds nothing else.
+            text = _TEXT.match(data)[0]
+            reach = first + math.ceil(8 * len(text) / encoding.bits)
+            done = bounds[bisect_right(bounds, reach) - 1]
+            kind = done > first and _wrapped_kind(text.decode("latin-1"), depth + 1)
+        if kind:
+            last = bisect_left(bounds, done) - 1
+            yield kind, line.start(), lines[last].start() + done - bounds[last]
+
+
+def _wrapped_kind(text: str, depth: int) -> str | None:
+    inner = next(_confirmed(text, depth), None) if depth <= _DEEPEST_WRAPPING else None
+    return inner and f"wrapped_{inner[0].removeprefix('wrapped_')}"
 
 
 def _redact(text: str, spans: list[Span], placeholder: str) -> str:
