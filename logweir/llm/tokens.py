@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,13 @@ from logweir.llm.words import Words
 
 MAX_TOKENIZER_BYTES = 2**26
 
-_CACHE_BYTES = 2**26
-_BYTES_PER_ENTRY = 130
+# The words of this much text share one vocabulary, which takes a few times that in memory.
+_VOCABULARY_BYTES = 40 * 2**20
+_TEXTS_PER_CALL = 256
+_CLOSING_MARKS = "([A-Za-z])([.,;:!?]+)$"
+
+# Ids one after the other, and the bounds of each text among them.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 def tokenizer_file(name: str) -> str:
@@ -58,20 +64,18 @@ def cut_into_pieces(
     the ids as little-endian 32-bit numbers. Every row counts, also under a repeated or null id.
 
     `wordwise` encodes each distinct word once, which is several times faster. It gives the same
-    ids for tokenizers that split at white space and drop it, and must not be used with others.
+    ids for tokenizers that drop white space and split there and between letters and punctuation,
+    and must not be used with others.
     """
     shared = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in batches:
-            encoder = encoder or _Encoder(load_tokenizer(shared))
-            encode = encoder.by_word if wordwise else encoder.whole
-            for chunk in chunks(batch["text"]):
-                ids, bounds = encode(batch["text"][chunk])
-                ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
-                pieces = _pieces(batch["doc_id"][chunk], ids, sizes, capacity)
-                yield pieces if with_ids else pieces.drop_columns("ids")
+        encode = _encode_by_word if wordwise else _encode_whole
+        rows = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
+        for doc_ids, (ids, bounds) in encode(rows, load_tokenizer(shared)):
+            ended = np.insert(ids, bounds[1:], end_id)
+            pieces = _pieces(doc_ids, ended, np.diff(bounds) + 1, capacity)
+            yield pieces if with_ids else pieces.drop_columns("ids")
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long"
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
@@ -95,36 +99,50 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
-class _Encoder:
-    """Gives the ids of some texts one after the other, and the bounds of each text among them."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
-
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._joined(self._encode(texts.to_pylist()))
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._cached_bytes > _CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words = Words(texts)
-        codes, vocabulary = words.encoded()
-        distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._cache]
-        for word, packed in zip(new, self._encode(new)):
-            self._cache[word] = packed
-            self._cached_bytes += _BYTES_PER_ENTRY + len(word) + len(packed)
-        ids, bounds = self._joined([self._cache[word] for word in distinct])
-        lengths = np.diff(bounds)[codes]
-        return ids[spread(bounds[codes], lengths)], bounds_of(lengths)[words.bounds]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<i4").tobytes() for encoding in encodings]
-
-    @staticmethod
-    def _joined(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed))
-        return np.frombuffer(b"".join(packed), "<i4"), bounds_of(sizes // 4)
+def _encode_whole(
+    rows: Iterator[pa.RecordBatch], tokenizer: Tokenizer
+) -> Iterator[tuple[pa.Array, Encoded]]:
+    return ((chunk["doc_id"], _encode(chunk["text"], tokenizer)) for chunk in rows)
+
+
+def _encode_by_word(
+    rows: Iterator[pa.RecordBatch], tokenizer: Tokenizer
+) -> Iterator[tuple[pa.Array, Encoded]]:
+    while held := list(_split_into_words(rows, _VOCABULARY_BYTES)):
+        merged = pa.chunked_array([vocabulary for *_, vocabulary in held]).dictionary_encode()
+        merged = merged.combine_chunks()
+        # Many words differ only in a closing mark, which is encoded apart.
+        parts = Words(pc.replace_substring_regex(merged.dictionary, _CLOSING_MARKS, r"\1 \2"))
+        codes, vocabulary = parts.encoded()
+        words = _looked_up(_encode(vocabulary, tokenizer), codes, parts.bounds)
+
+        places, done = merged.indices.to_numpy(), 0
+        for doc_ids, bounds, codes, vocabulary in held:
+            yield doc_ids, _looked_up(words, places[done + codes], bounds)
+            done += len(vocabulary)
+
+
+def _looked_up(vocabulary: Encoded, codes: np.ndarray, text_bounds: np.ndarray) -> Encoded:
+    """The ids of texts that are given as the codes of their words."""
+    ids, bounds = vocabulary
+    starts = bounds[codes]
+    lengths = bounds[codes + 1] - starts
+    return ids[spread(starts, lengths)], bounds_of(lengths)[text_bounds]
+
+
+def _split_into_words(rows: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[tuple]:
+    """Take chunks until they hold that much text: their ids, word bounds, codes and vocabulary."""
+    while text_bytes > 0 and (chunk := next(rows, None)) is not None:
+        words = Words(chunk["text"])
+        yield chunk["doc_id"], words.bounds, *words.encoded()
+        text_bytes -= chunk.nbytes
+
+
+def _encode(texts: pa.Array, tokenizer: Tokenizer) -> Encoded:
+    encoded = [pa.array([], pa.list_(pa.int32()))]
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        encoded.append(pa.array([encoding.ids for encoding in encodings], encoded[0].type))
+    lists = pa.concat_arrays(encoded)
+    return lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
