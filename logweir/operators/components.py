@@ -25,15 +25,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A task merges this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
+# Once the graph has shrunk to so many edges, one task finishes it in a single pass.
+_LAST_EDGES = 100_000
 
-def connected_components(edges: DataFrame, partitions: int | None = None) -> DataFrame:
+
+def connected_components(edges: DataFrame, last_edges: int = _LAST_EDGES) -> DataFrame:
     """Label each `node` of the undirected edges (`node`, `other`) with its `component`.
 
     Nodes are non-null strings. The label is an arbitrary member of the component.
     """
     levels: list[DataFrame] = []
-    while not levels or not edges.isEmpty():
-        merged = checkpoint(_contract(edges, len(levels), partitions))
+    edges = checkpoint(edges)
+    while (count := edges.count()) or not levels:
+        merged = checkpoint(_contract(edges, len(levels), count <= last_edges))
         levels.append(merged.where("root = component").select("node", "component"))
         edges = merged.where("root != component").selectExpr("root AS node", "component AS other")
 
@@ -45,15 +49,14 @@ def connected_components(edges: DataFrame, partitions: int | None = None) -> Dat
     return labels
 
 
-def _contract(edges: DataFrame, seed: int, partitions: int | None) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, is_last: bool) -> DataFrame:
     """Each node with every `root` that a task gave it, and the least of them as `component`."""
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)").distinct()
     # Ranges keep a node's edges together, yet split those of a node that has very many. The full
     # sort makes a task that is run again give the same roots.
-    ranges = [partitions, "node", "other"] if partitions else ["node", "other"]
+    dealt = both_ways.repartition(1) if is_last else both_ways.repartitionByRange("node", "other")
     return (
-        both_ways.repartitionByRange(*ranges)
-        .sortWithinPartitions("node", "other")
+        dealt.sortWithinPartitions("node", "other")
         .withColumns({f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("node", "other")})
         .mapInArrow(_merge_task, "node string, root string")
         .distinct()
