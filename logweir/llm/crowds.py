@@ -13,9 +13,8 @@ until all are covered, and most shingles are settled before their second band.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.llm.frames import salted_join
+from logweir.llm.frames import salted_join, stored
 from logweir.operators.joins import join_hot_keys_apart
-from logweir.sources.workspace import checkpoint
 
 _BAND_GROWTH = 16.0
 
@@ -27,9 +26,9 @@ def post_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     posting has a `band`, and the one with the greatest share left is the `hub` of its shingle.
     """
     uses = sets.selectExpr("node", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
-    shared = checkpoint(uses.groupBy("shingle").count().where("count > 1"))
+    shared = stored(uses.groupBy("shingle").count().where("count > 1"))
     from_common = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    postings = checkpoint(
+    postings = stored(
         join_hot_keys_apart(uses, shared, ["shingle"], "count")
         .withColumn("rest", F.row_number().over(from_common).cast("long"))
         .where(f"100 * rest >= {percent} * size")
@@ -46,9 +45,9 @@ def post_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         F.min(F.when(can_lead, F.col("size"))).alias("other_size"),
         F.max(F.when(can_lead, F.col("reach"))).alias("other_reach"),
     )
-    open_shingles = checkpoint(shingles.where("members > 1 AND leaders > 0"))
+    open_shingles = stored(shingles.where("members > 1 AND leaders > 0"))
     band = F.floor(F.log(_BAND_GROWTH, 1 + F.pmod(F.xxhash64("node"), F.col("leaders"))))
-    return checkpoint(
+    return stored(
         join_hot_keys_apart(postings, open_shingles, ["shingle"], "members")
         .where(_within_reach())
         .select(*postings.columns, "hub", F.when(can_lead, band).alias("band"))
@@ -71,8 +70,8 @@ def unsettled(labelled: DataFrame) -> DataFrame:
         F.max(F.when(F.col("node") == F.col("hub"), F.col("component"))).alias("inner"),
         (F.min("component") < F.max("component")).alias("mixed"),
     )
-    return checkpoint(
-        join_hot_keys_apart(labelled, checkpoint(shingles.where("mixed")), ["shingle"], "members")
+    return stored(
+        join_hot_keys_apart(labelled, stored(shingles.where("mixed")), ["shingle"], "members")
         .withColumn("outside", F.col("component") != F.col("inner"))
         .drop("members", "inner", "mixed")
     )

@@ -77,6 +77,14 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
     return rows.select(*columns_except(rows, names), F.inline(F.array(struct)))
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Checkpoint a table that is far smaller than the corpus, and read it with one task per core.
+
+    With as many tasks as the corpus needs, every later shuffle would consist of tiny files.
+    """
+    return checkpoint(rows).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def ranked(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **further: Running
 ) -> DataFrame:
@@ -85,8 +93,8 @@ def ranked(
     A group is spread over many tasks, even if all its rows tie: they are numbered first, and
     stored so that a task which is run again sees the same numbers.
     """
-    stored = checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id()))
-    counted = running(stored, keys, [*order, "_tie"], rank=sum_before(F.lit(1)), **further)
+    numbered = checkpoint(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    counted = running(numbered, keys, [*order, "_tie"], rank=sum_before(F.lit(1)), **further)
     return counted.drop("_tie")
 
 

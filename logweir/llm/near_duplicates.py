@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import crowds
-from logweir.llm.frames import column, salted_join
+from logweir.llm.frames import column, salted_join, stored
 from logweir.llm.lsh_forest import forest_neighbours, starting_depth
 from logweir.llm.minhash import with_shingles, with_signature
 from logweir.operators.components import connected_components
-from logweir.operators.joins import join_hot_keys_apart, look_up
+from logweir.operators.joins import broadcast_if_small, join_hot_keys_apart, look_up
 from logweir.sources.workspace import checkpoint
 
 
@@ -52,7 +52,7 @@ def find_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one whole row of each component: one with its least id, also if rows repeat."""
     grouped = _components(documents, similarity).where("members > 1")
-    verdicts = checkpoint(grouped.select("key", "component", "kept").distinct())
+    verdicts = stored(grouped.select("key", "component", "kept").distinct())
     rows = documents.select(_row_key(), F.struct(*map(column, documents.columns)).alias("row"))
     judged = look_up(rows, verdicts, ["key"])
     winners = judged.where("kept").dropDuplicates(["component"])
@@ -73,7 +73,7 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
         .withColumn("digest", F.expr("IF(size > 0, digest, binary(string(node)))"))
     )
-    classes = checkpoint(
+    classes = stored(
         signed.groupBy("digest").agg(
             F.min("node").alias("node"),
             F.min("key.doc_id").alias("least_id"),
@@ -81,29 +81,27 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     nodes = signed.where("size > 0").join(classes, "node", "left_semi")
-    neighbours = checkpoint(
+    neighbours = stored(
         forest_neighbours(nodes, similarity.percent, similarity.trees, depth, similarity.region_size)
     )
 
-    proposed = neighbours.selectExpr("explode(array(node, other)) AS node").dropna()
-    wanted = checkpoint(signed.select("key", "node").join(proposed, "node", "left_semi"))
+    wanted = stored(signed.select("key", "node").join(_nodes_of(neighbours), "node", "left_semi"))
     chosen = look_up(texts, wanted, ["key"]).where("node IS NOT NULL")
     sets = with_shingles(chosen, similarity.shingle_words).select("node", "shingles")
-    labels = _link(neighbours, checkpoint(sets.dropDuplicates(["node"])), similarity.percent)
+    labels = _link(neighbours, stored(sets.dropDuplicates(["node"])), similarity.percent)
 
-    labelled = checkpoint(_labelled(classes, labels))
+    labelled = stored(_labelled(classes, labels))
     groups = labelled.groupBy("component").agg(
         F.min("least_id").alias("component_id"), F.sum("copies").alias("members")
     )
-    named = checkpoint(join_hot_keys_apart(labelled, checkpoint(groups), ["component"], "members"))
+    named = stored(join_hot_keys_apart(labelled, stored(groups), ["component"], "members"))
     rows = join_hot_keys_apart(signed.select("key", "size", "digest"), named, ["digest"], "copies")
     return rows.withColumn("kept", F.col("key.doc_id").eqNullSafe(F.col("component_id")))
 
 
 def _link(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The `component` of every `node` that has a link."""
-    crowded = sets.join(neighbours.where("other IS NULL"), "node", "left_semi")
-    postings = crowds.post_prefixes(crowded, percent)
+    postings = crowds.post_prefixes(_sets_of(neighbours.where("other IS NULL"), sets), percent)
     likeliest = (
         neighbours.where("other IS NOT NULL")
         .groupBy("node")
@@ -114,7 +112,7 @@ def _link(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     required = _labelled(neighbours.where("required"), labels).withColumnRenamed("component", "own")
     apart = _labelled(required, labels, "other").where("own != component").select("node", "other")
     for band in count():
-        postings = crowds.unsettled(checkpoint(_labelled(postings, labels)))
+        postings = crowds.unsettled(stored(_labelled(postings, labels)))
         pairs = crowds.band_pairs(postings, band)
         links = _confirmed(pairs if band else pairs.union(apart), sets, percent)
         if not links.isEmpty():
@@ -125,17 +123,27 @@ def _link(neighbours: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (`node`, `other`) whose full sets are similar enough; `other` may be a hub."""
-    pairs = checkpoint(pairs.distinct())
+    pairs = stored(pairs.distinct())
+    sets = _sets_of(pairs, sets)
     others = sets.selectExpr("node AS other", "shingles AS other_shingles")
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     both = F.size("shingles").cast("long") + F.size("other_shingles")
-    return checkpoint(
+    return stored(
         salted_join(pairs.join(sets, "node"), others, "other", "node", pairs)
         .where((100 + percent) * shared >= percent * both)
         .select("node", "other")
     )
 
 
+def _nodes_of(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("explode(array(node, other)) AS node").dropna()
+
+
+def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that stored pairs name. For a few pairs, the other sets are not even shuffled."""
+    return sets.join(broadcast_if_small(_nodes_of(pairs)), "node", "left_semi")
+
+
 def _connected(links: DataFrame) -> DataFrame:
     edges = links.selectExpr("string(node) AS node", "string(other) AS other")
     labels = connected_components(edges)
