@@ -49,10 +49,10 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn filters of `2 ** row_bits` rows from the rows that have both a `text` and a `lang`.
 
-    Of a language with more than `examples_per_language` distinct texts, about that many are drawn
-    by their hash. A language contains an n-gram if it uses it at least `least_relative_rate` times
-    as often as the language that uses it most, so that quotations and wrong labels do not put
-    every n-gram into every filter. More than `MAX_LANGUAGES` labels are an error.
+    Copies count once. Of a language with more than `examples_per_language` texts, about that many
+    are drawn by their hash. A language contains an n-gram if it uses it at least
+    `least_relative_rate` times as often as the language that uses it most, so that quotations and
+    wrong labels do not put every n-gram into every filter. Over `MAX_LANGUAGES` labels are an error.
     """
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
     sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))
@@ -66,7 +66,7 @@ def fit_language_filters(
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
     draw = F.pmod(F.xxhash64("text"), F.lit([row.texts for row in known])[number])
-    sample = examples.where(draw < examples_per_language)
+    sample = examples.where(draw < examples_per_language).distinct()
     counts = checkpoint(
         sample.select(text_of().alias("text"), number.alias("language"))
         .mapInArrow(_count_grams, "language int, gram long, uses long")
