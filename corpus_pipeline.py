@@ -13,6 +13,7 @@ from logweir.llm.language_id import fit_language_filters, identify_language
 from logweir.llm.near_duplicates import drop_near_duplicates
 from logweir.llm.queries import packing_plan, read_corpus_table
 from logweir.llm.secret_scan import scan_secrets
+from logweir.sources import folders
 from logweir.sources.tables import save_parquet
 from logweir.sources.workspace import new_folder
 
@@ -73,12 +74,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each is written to the shared folder and read from there."""
-    docs, folder = read_corpus_table(spark, sf_dir), new_folder(spark, "corpus")
+    """Apply all stages to `documents`, and return the last one's table.
+
+    Each stage is written to the shared folder and read from there, so a lost executor costs at
+    most one stage. A stage's table is removed once the next is complete.
+    """
+    docs, folder, previous = read_corpus_table(spark, sf_dir), new_folder(spark, "corpus"), None
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        save_parquet(result, f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        result, path = stage(spark, docs, sf_dir), f"{folder}/{name}"
+        save_parquet(result, path)
+        folders.note_own(path)
+        if previous:
+            folders.remove_if_own(spark, previous)
+        docs, previous = spark.read.schema(result.schema).parquet(path), path
     return docs
 
 
