@@ -1,9 +1,11 @@
 """Cutting and parsing instants. Everything is in UTC, whatever the session's time zone."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.columns import ColumnOrName
+from logweir.functions.columns import ColumnOrName, as_column
 from logweir.functions.numbers import floor_div
 
 MICROS = 1_000_000
@@ -16,7 +18,7 @@ WEEK = 7 * DAY
 YEAR_ONE = -62_135_596_800
 _LAST_SECOND = 253_402_300_799
 
-_RFC_3339 = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+_RFC_3339 = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|([+-](?:[01]\d|2[0-3]):[0-5]\d))\z"
 
 
 def slot_of(time: ColumnOrName, seconds: int) -> Column:
@@ -52,10 +54,27 @@ def from_rfc3339(text: Column) -> Column:
     # The first call of `upper` in a JVM takes seconds to load its Unicode tables.
     for letter in "tz":
         text = F.replace(text, F.lit(letter), F.lit(letter.upper()))
-    return F.try_to_timestamp(F.regexp_extract(text, _RFC_3339, 0))
+    whole, local, offset = (F.regexp_extract(text, _RFC_3339, group) for group in range(3))
+    # Spark's parser refuses offsets beyond 18 hours, so those are subtracted here.
+    as_if_utc = F.try_to_timestamp(F.concat(local, F.lit("Z")))
+    shifted = as_if_utc.cast("decimal(18,6)") - _signed_seconds(offset)
+    return F.coalesce(F.try_to_timestamp(whole), F.timestamp_seconds(shifted))
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
     """Turn decimal epoch seconds into an instant, cut to microseconds; null outside 0001-9999."""
     cut = F.floor(seconds, F.lit(6)).try_cast("decimal(18,6)")
-    return F.when(F.floor(seconds).between(YEAR_ONE, _LAST_SECOND), F.timestamp_seconds(cut))
+    return F.when((cut >= YEAR_ONE) & (cut < _LAST_SECOND + 1), F.timestamp_seconds(cut))
+
+
+def time_then_id(time: ColumnOrName, identifier: ColumnOrName) -> Column:
+    """One number that orders like an instant and then a 64-bit id.
+
+    Spark takes the minimum of numbers in a hash table, but has to sort its input for structs.
+    """
+    micros = F.unix_micros(time).cast("decimal(19,0)")
+    return micros * F.lit(Decimal(2**64)).cast("decimal(20,0)") + as_column(identifier)
+
+
+def _signed_seconds(offset: Column) -> Column:
+    return offset.try_cast("interval hour to minute").cast("bigint") * MINUTE

@@ -12,6 +12,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Of a repeated key in a JSON log line the last value holds.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # One batch of a streaming job can generate more classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plans many times slower to build.
@@ -56,7 +58,7 @@ def local_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on a single machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

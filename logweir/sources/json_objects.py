@@ -16,6 +16,8 @@ from logweir.schemas import EPOCH_KEYS, Columns, ddl, json_key
 
 WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_SECONDS = "decimal(37,25)"
+
 # The JSON type for the first four letters of each type that a variant reports.
 _JSON_TYPES = {
     "STRI": "string",
@@ -65,7 +67,7 @@ def decode_objects(
     parsed = F.col("json_object")
     decoded = F.struct(
         parsed.isNotNull().alias("is_object"),
-        *[_typed(parsed, json_key(name), kind).alias(name) for name, kind in columns.items()],
+        *[_typed(text, json_key(name), kind).alias(name) for name, kind in columns.items()],
         *[_has_value(parsed[key]).alias(f"has_{key}") for key in probes],
     )
     objects = with_json_object(rows, text, f"struct<{ddl(members)}>")
@@ -103,8 +105,8 @@ def encode_object(columns: Columns) -> Column:
     return F.to_json(F.struct(*json_fields(columns)), WRITE_OPTIONS)
 
 
-def _typed(parsed: Column, key: str, kind: str) -> Column:
-    value = parsed[key]
+def _typed(text: str, key: str, kind: str) -> Column:
+    value = F.col("json_object")[key]
     match kind:
         case "string":
             return value.cast(kind)
@@ -114,11 +116,21 @@ def _typed(parsed: Column, key: str, kind: str) -> Column:
             return F.when(_is_number(value), value.try_cast(kind))
         case "timestamp":
             written = from_rfc3339(value.try_cast("binary").cast("string"))
-            epoch = F.when(_is_number(value), from_epoch_seconds(value.try_cast("decimal(37,25)")))
+            epoch = F.when(_is_number(value), from_epoch_seconds(_exact_number(text, key, value)))
             return F.coalesce(written, epoch) if key in EPOCH_KEYS else written
     raise ValueError(f"JSON values cannot be decoded as {kind}")
 
 
+def _exact_number(text: str, key: str, value: Column) -> Column:
+    """A number as a decimal. The parser rounds one with an exponent, so that is read again."""
+    literal = F.regexp_extract(text, rf'(?s)\A.*"{key}"\s*:\s*([-+.\deE]+)', 1)
+    shortened = F.regexp_replace(literal, r"(\.\d{25})\d+", "$1")
+    was_rounded = F.schema_of_variant(value) == "DOUBLE"
+    is_its_text = literal.try_cast("double") == value.try_cast("double")
+    exact = F.when(was_rounded & is_its_text, shortened.try_cast(_SECONDS))
+    return exact.otherwise(value.try_cast(_SECONDS))
+
+
 def _is_number(value: Column) -> Column:
     numeric = [prefix for prefix, name in _JSON_TYPES.items() if name == "number"]
     return F.substring(F.schema_of_variant(value), 1, 4).isin(numeric)

@@ -1,9 +1,11 @@
 """Building small tables, and comparing results whatever their row order."""
 
+import json
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
+from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
 from io import StringIO
 from operator import itemgetter
@@ -16,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.schemas import TABLES, ddl
+from logweir.sources.kafka import Kafka
 from logweir.sources.tables import save_parquet, stream_parquet
 
 Record = dict[str, Any]
@@ -25,6 +28,8 @@ SATURDAY = datetime(2025, 3, 29, tzinfo=UTC)
 
 def sample_tables(name: str) -> str:
     """The folder of one set of sample tables, such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"Set TEST_DATA_DIR to the folder that holds the sample tables {name}.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -60,6 +65,12 @@ def message(offset: int, value: str | None, seconds: float = 0, **fields: Any) -
     } | fields
 
 
+def request_for(path: str, **fields: Any) -> str:
+    """A valid record as JSON text, without a time unless the fields give one."""
+    record = {"remote_addr": "192.0.2.1", "request": f"GET {path} HTTP/1.1", "status": 200}
+    return json.dumps(record | {"response_time": 0.5} | fields)
+
+
 def table(spark: SparkSession, name: str, records: Iterable[Mapping[str, Any]]) -> DataFrame:
     """The records as a DataFrame with the columns of one of the input tables."""
     columns = TABLES[name]
@@ -92,6 +103,25 @@ class Feed:
         return stream_parquet(self._spark, self.folder, TABLES[self._name])
 
 
+@dataclass(frozen=True)
+class RecordingKafka(Kafka):
+    """Keeps what would have been sent to a broker."""
+
+    sent: list[dict] = field(default_factory=list)
+
+    def send(self, messages: DataFrame) -> None:
+        self.sent.extend(rows(messages))
+
+
+def forget_commits(output: str, batch_id: int) -> None:
+    """Make a job's queries repeat a batch, as after a crash between writing and committing it."""
+    commits = list(Path(output).glob(f"checkpoints/*/commits/{batch_id}"))
+    assert commits
+    for commit in commits:
+        commit.unlink()
+        commit.with_name(f".{batch_id}.crc").unlink(missing_ok=True)
+
+
 def log_rows(tables: str, *filled: str) -> list[Record]:
     """The rows of a stored access log in which the named fields are not null."""
     log = pq.read_table(f"{tables}/access_log.parquet").to_pylist()
