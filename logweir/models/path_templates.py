@@ -2,15 +2,20 @@
 
 A segment's *place* is its position, the number of segments in its path, the segment before it
 with numbers blanked, its file extension and its form: a number, a code with digits, a slug of
-several words, or one word. Numbers are identifiers. Others show by their variety: a place that
-takes many different values holds identifiers, whether they are hashes, slugs or user names.
+several words, or one word. Numbers are identifiers. Others show by their long tail: a place with
+many different rare values is *open*, whether they are hashes, slugs or user names. There every
+code and slug is an identifier, but a word is judged by its own evidence, and stays a fixed part
+of the route unless it is rare itself.
+
+Only requests that the site served are evidence about its routes. So scanners can open a place for
+the paths that they make up, but not for real ones.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.paths import join_segments, lenient_path, path_segments, route_of
-from logweir.functions.statuses import is_server_error
+from logweir.functions.statuses import is_client_error, is_server_error
 from logweir.functions.validation import is_plausible_time
 from logweir.operators.joins import join_hot_keys_apart
 from logweir.operators.ranking import most_frequent
@@ -18,8 +23,9 @@ from logweir.sources.workspace import checkpoint
 
 PLACEHOLDER = "{id}"
 
-# A word that is this many times more popular than the mean of its place is a page of its own.
-_OWN_PAGE_FACTOR = 5
+# A value is rare with fewer served requests than this, or with less than this share of its place.
+_LEAST_REQUESTS = 5
+_LEAST_SHARE = 0.001
 
 _PLACE = ("position", "length", "parent", "extension", "form")
 _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
@@ -30,6 +36,7 @@ def traffic_by_template(log: DataFrame, min_variety: int = 20) -> DataFrame:
     time = F.when(is_plausible_time(), F.col("response_time"))
     paths = log.groupBy(join_segments(path_segments(lenient_path())).alias("path")).agg(
         F.count("*").alias("requests"),
+        (F.count("*") - F.count_if(is_client_error())).alias("served"),
         F.count_if(is_server_error()).alias("errors"),
         F.sum(time).alias("time_sum"),
         F.count(time).alias("timed"),
@@ -48,7 +55,10 @@ def traffic_by_template(log: DataFrame, min_variety: int = 20) -> DataFrame:
 
 
 def with_template(paths: DataFrame, min_variety: int = 20) -> DataFrame:
-    """Add `template` to a table with one row per `path` and its number of `requests`."""
+    """Add `template` to a table with one row per `path`, its `requests` and those `served`.
+
+    A place is open once it has `min_variety` rare values.
+    """
     paths = checkpoint(paths)
     pieces = checkpoint(_pieces(paths))
     stems = checkpoint(_classify_stems(pieces, min_variety))
@@ -77,6 +87,7 @@ def _pieces(paths: DataFrame) -> DataFrame:
         .select(
             "path",
             "requests",
+            "served",
             "position",
             F.size("segments").alias("length"),
             route_of(F.expr("nvl(get(segments, position - 1), '')")).alias("parent"),
@@ -91,14 +102,21 @@ def _classify_stems(pieces: DataFrame, min_variety: int) -> DataFrame:
     """For each place and stem, its number of `paths` and whether it `is_identifier`."""
     stems = checkpoint(
         pieces.groupBy(*_PLACE, "stem").agg(
-            F.count("*").alias("paths"), F.sum("requests").alias("requests")
+            F.count("*").alias("paths"),
+            F.sum("served").alias("served"),
+            F.expr("2 * sum(served) > sum(requests) AS is_real"),
         )
     )
-    places = stems.groupBy(*_PLACE).agg(
-        F.count("*").alias("variety"), F.avg("requests").alias("mean_requests")
+    places = stems.groupBy(*_PLACE).agg(F.count("*").alias("stems"), F.sum("served").alias("total"))
+    is_rare = F.expr(f"served < greatest({_LEAST_REQUESTS}, {_LEAST_SHARE} * total)")
+    rated = checkpoint(
+        join_hot_keys_apart(stems, places, _PLACE, "stems").withColumn("is_rare", is_rare)
+    )
+    tails = rated.groupBy(*_PLACE).agg(
+        F.count_if("is_rare").alias("tail"), F.expr("count_if(is_rare AND is_real) AS real_tail")
     )
-    is_own_page = F.expr(f"form = 'word' AND requests > {_OWN_PAGE_FACTOR} * mean_requests")
-    is_identifier = (F.col("form") == "number") | (F.col("variety") >= min_variety) & ~is_own_page
-    return join_hot_keys_apart(stems, places, _PLACE, "variety").select(
-        *_PLACE, "stem", "paths", is_identifier.alias("is_identifier")
+    is_open = f"IF(is_real, real_tail, tail) >= {min_variety}"
+    is_identifier = f"form = 'number' OR {is_open} AND (form != 'word' OR is_rare)"
+    return join_hot_keys_apart(rated, tails, _PLACE, "tail").selectExpr(
+        *_PLACE, "stem", "paths", f"{is_identifier} AS is_identifier"
     )

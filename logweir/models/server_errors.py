@@ -22,9 +22,6 @@ _ROUTES = {"route": "string", "route_requests": "double", "route_errors": "doubl
 _LOOK_BACKS = {1: 20, 5: 50, 30: 200}
 _ROUTE_PRIOR = 200
 
-# In training, no minute weighs more than this many times the median minute.
-_HEAVIEST_MINUTE = 20
-
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -40,11 +37,18 @@ class ServerErrorModel:
     regression: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, log: DataFrame) -> Self:
-        """Learn from rows that have a time and a status."""
+    def fit(cls, log: DataFrame, heaviest_minute: float | None = 20) -> Self:
+        """Learn from rows that have a time and a status.
+
+        So that one flood cannot decide the whole fit, a minute weighs at most `heaviest_minute`
+        times the median minute, in the regression as in the route and base rates. Its rows all
+        count, with less weight each. With None, every row has the same weight.
+        """
         counts = checkpoint(_count(_with_keys(log), "minute", "route"))
         minutes = checkpoint(_recent_counts(counts))
-        cells = _damp_floods(look_up(counts, minutes, ["minute"]), minutes)
+        cells = look_up(counts, minutes, ["minute"])
+        if heaviest_minute is not None:
+            cells = _damp_floods(cells, minutes, heaviest_minute)
         routes = checkpoint(cells.groupBy("route").sum("requests", "errors").toDF(*_ROUTES))
         # A cell's own outcomes are left out of its route's rate, as they will be when predicting.
         known = (
@@ -107,10 +111,9 @@ def _recent_counts(counts: DataFrame) -> DataFrame:
     return trailing_sums(minutes, "minute", **sums).select("minute", load, *earlier)
 
 
-def _damp_floods(cells: DataFrame, minutes: DataFrame) -> DataFrame:
-    """Scale down the counts of flooded minutes, so that one flood cannot decide the whole fit."""
+def _damp_floods(cells: DataFrame, minutes: DataFrame, heaviest_minute: float) -> DataFrame:
     usual = minutes.agg(F.percentile_approx("load", 0.5)).first()[0] or 1
-    scale = F.least(F.lit(1.0), _HEAVIEST_MINUTE * usual / F.col("load"))
+    scale = F.least(F.lit(1.0), heaviest_minute * usual / F.col("load"))
     return cells.withColumns({name: F.col(name) * scale for name in ("requests", "errors")})
 
 

@@ -30,6 +30,7 @@ from tests.support import (
     log_rows,
     path_of,
     rows,
+    sample_tables,
     table,
     values,
 )
@@ -157,6 +158,8 @@ def test_one_flood_of_errors_does_not_make_errors_seem_usual(spark):
     asked = table(spark, "access_log", [entry(0, DAY)])
     [predicted] = rows(ServerErrorModel.fit(training).predict(asked, traffic=training))
     assert predicted["error_probability"] < 0.1
+    undamped = ServerErrorModel.fit(training, heaviest_minute=None)
+    assert values(undamped.routes, "route_requests", "route_errors") == [(3_000, 1_000)]
 
 
 def test_clients_lie_nearest_to_the_mean_of_their_own_segment(spark, tables):
@@ -249,6 +252,32 @@ def test_a_popular_slug_and_a_lone_number_are_identifiers_but_a_rare_word_is_not
     assert templates == ["/news/archive", "/news/{id}", "/order/{id}"]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_the_main_endpoints_keep_their_templates_whatever_scanners_ask_for(spark, scale):
+    endpoints = ["/basket/add", "/member/enter", "/till/pay", "/ops/alive"]
+    endpoints += ["/almanac/{id}", "/shop/sku/{id}"]
+    random = Random(9)
+    words = ["".join(random.choices(string.ascii_lowercase, k=7)) for _ in range(2_000)]
+    probes = [
+        entry(0, request=f"GET {pattern.format(word)} HTTP/1.1", status=random.choice([200, 404]))
+        for word in words
+        for pattern in ("/{0}/add", "/{0}/{0}", "/ops/{0}")
+    ]
+
+    def requests_of(log) -> list[int]:
+        found = dict(values(traffic_by_template(log), "template", "request_count"))
+        return [found[endpoint] for endpoint in endpoints]
+
+    log = read_table(spark, sample_tables(scale), "access_log")
+    assert requests_of(log.unionByName(table(spark, "access_log", probes))) == requests_of(log)
+
+
+def test_many_busy_sections_are_not_taken_for_identifiers(spark):
+    paths = [f"/{letter}/index" for letter in string.ascii_lowercase]
+    log = table(spark, "access_log", [entry(0, request=f"GET {path}") for path in paths * 10])
+    assert values(traffic_by_template(log), "template") == paths
+
+
 def test_templates_account_for_every_request(spark, tables):
     templates = rows(estimates.path_templates(spark, tables))
     assert sum(values(templates, "request_count")) == len(log_rows(tables))
