@@ -14,7 +14,7 @@ HOT_KEYS = 1_000
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or anti join on equally named keys, in which null matches null."""
+    """An inner, left, semi or anti join on equally named keys, in which null matches null."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

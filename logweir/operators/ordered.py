@@ -18,6 +18,7 @@ from logweir.operators.joins import join_nulls_equal
 from logweir.sources.workspace import checkpoint
 
 SLICE = "slice"
+OPENS_SLICE = "opens_slice"
 
 _BLOCK_POSITIONS = 50_000
 
@@ -67,17 +68,21 @@ def running(
 
     Rows that tie in `order` are taken in an arbitrary order.
     """
-    return running_in_slices(into_slices(rows, [*keys, *order]), keys, order, **columns).drop(SLICE)
+    sliced = into_slices(rows, [*keys, *order])
+    return running_in_slices(sliced, keys, order, **columns).drop(SLICE, OPENS_SLICE)
 
 
 def into_slices(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Add `slice`, which numbers consecutive ranges of the order that are about equally large.
 
-    The ranges come from a sample, so the result is checkpointed: every later use, also after
-    the loss of an executor, sees the same slices.
+    `opens_slice` marks the first row of each. The ranges come from a sample, so the result is
+    checkpointed: every later use, also after the loss of an executor, sees the same slices.
     """
     ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
-    return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+    # Spark's serial number counts the rows of a partition in its lowest 33 bits.
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    marks = {SLICE: F.spark_partition_id(), OPENS_SLICE: is_first}
+    return checkpoint(ranged.sortWithinPartitions(*order).withColumns(marks))
 
 
 def running_in_slices(
@@ -86,11 +91,13 @@ def running_in_slices(
     """Like `running`, for rows that `into_slices` has already cut by the keys and the order."""
     across = Window.partitionBy(*keys).orderBy(SLICE)
     within = Window.partitionBy(SLICE, *keys).orderBy(*order)
-    pieces = sliced.groupBy(SLICE, *keys).agg(
+    # Only a group that opens a slice can lie in several, so one row per slice is broadcast.
+    openers = F.broadcast(sliced.where(OPENS_SLICE).select(*keys))
+    crossing = join_nulls_equal(sliced, openers, keys, "semi") if keys else sliced
+    pieces = crossing.groupBy(SLICE, *keys).agg(
         *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
     )
-    # Only the first and the last group of a slice can reach into another one.
-    carried = pieces.select(
+    carried = pieces.coalesce(1).select(
         SLICE,
         *keys,
         F.coalesce(F.lag(SLICE).over(across), F.lead(SLICE).over(across)).alias("_neighbour"),

@@ -2,7 +2,8 @@
 
 The windows are numbered *slots*. A *span* is a row saying that `n` records with some value count
 in all slots from `first_slot` to `last_slot`. Sliding time windows and trailing frames both take
-this form. The work grows with the number of spans, not with spans times overlap.
+this form. A long span is never expanded into its slots, but into a few aligned *blocks* of 1, 2,
+4, ... slots, and a slot adds up the one block of each size that holds it.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,45 +11,41 @@ from pyspark.sql import functions as F
 
 from logweir.operators.ordered import SLICE, into_slices
 from logweir.operators.ranking import most_frequent
+from logweir.sources.workspace import checkpoint
 
 SPAN = ("first_slot", "last_slot")
 
+_BLOCK = ["level", "block"]
+_TOP_LEVEL = 31
+
 
 def each_slot(spans: DataFrame) -> DataFrame:
     """Repeat every row once for each `slot` that it spans."""
     return spans.withColumn("slot", F.explode(F.sequence(*SPAN))).drop(*SPAN)
 
 
-def slot_totals(spans: DataFrame, value: str) -> DataFrame:
-    """Per non-empty `slot`, the number `n` of its records and the `value_sum` over them."""
-    sums = spans.groupBy(*SPAN).agg(
-        F.sum("n").alias("n"), F.sum(F.col(value) * F.col("n")).alias("value_sum")
-    )
-    return (
-        each_slot(sums)
-        .groupBy("slot")
-        .agg(F.sum("n").alias("n"), F.sum("value_sum").alias("value_sum"))
-    )
+def slot_totals(spans: DataFrame, value: str, slots: DataFrame) -> DataFrame:
+    """Add to each non-empty `slot` the number `n` of its records and the `value_sum` over them."""
+    totals = F.sum("n").alias("n"), F.sum("value_sum").alias("value_sum")
+    sums = spans.withColumn("value_sum", F.col(value) * F.col("n")).groupBy(*SPAN).agg(*totals)
+    blocks = _as_blocks(sums).groupBy(*_BLOCK).agg(*totals)
+    return _with_blocks(slots).join(blocks, _BLOCK).groupBy(*slots.columns).agg(*totals)
 
 
-def count_runs(spans: DataFrame, key: str) -> DataFrame:
+def count_runs(spans: DataFrame, *keys: str) -> DataFrame:
     """Add up each key's overlapping spans into disjoint ones, over which its count is constant.
 
-    A key has at most one row per slot in the window, however many records it holds.
+    The spans must be counted already, so that a key has few rows per slot whatever its traffic.
     """
-    changes = spans.selectExpr(key, "stack(2, first_slot, n, last_slot + 1, -n) AS (slot, change)")
-    by_slot = Window.partitionBy(key).orderBy("slot")
-    return (
-        changes.groupBy(key, "slot")
-        .agg(F.sum("change").alias("change"))
-        .select(
-            key,
-            F.col("slot").alias("first_slot"),
-            (F.lead("slot").over(by_slot) - 1).alias("last_slot"),
-            F.sum("change").over(by_slot).alias("n"),
-        )
-        .where("n > 0")
-    )
+    rise_and_fall = "stack(2, first_slot, n, last_slot + 1, -n) AS (slot, change)"
+    changes = spans.selectExpr(*keys, rise_and_fall)
+    by_slot = Window.partitionBy(*keys).orderBy("slot")
+    return changes.select(
+        *keys,
+        F.col("slot").alias("first_slot"),
+        (F.lead("slot").over(by_slot) - 1).alias("last_slot"),
+        F.sum("change").over(by_slot).alias("n"),
+    ).where("n > 0 AND first_slot <= last_slot")
 
 
 def slot_leaders(runs: DataFrame, key: str) -> DataFrame:
@@ -82,22 +79,43 @@ def values_at_ranks(spans: DataFrame, value: str, wanted: DataFrame) -> DataFram
         Window.partitionBy("slot").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
     holds_wanted_rank = "below <= high_rank AND below + n > low_rank"
-    needed = (
+    needed = checkpoint(
         each_slot(count_runs(coarse, SLICE))
         .withColumn("below", F.coalesce(F.sum("n").over(lower_slices), F.lit(0)))
         .join(wanted, "slot")
         .where(holds_wanted_rank)
         .drop("n")
     )
-    covering = coarse.select(*SPAN).distinct().withColumn("slot", F.explode(F.sequence(*SPAN)))
+    # At most one row per slice is broadcast.
+    candidates = sliced.join(F.broadcast(needed.select(SLICE).distinct()), SLICE, "semi")
+    blocks = _as_blocks(candidates).groupBy(*_BLOCK, SLICE, value).agg(F.sum("n").alias("n"))
     lower_values = (
         Window.partitionBy("slot", SLICE).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        sliced.join(needed.join(covering, "slot"), [*SPAN, SLICE])
+        blocks.join(_with_blocks(needed), [*_BLOCK, SLICE])
         .groupBy(*needed.columns, value)
         .agg(F.sum("n").alias("n"))
         .withColumn("below", F.col("below") + F.coalesce(F.sum("n").over(lower_values), F.lit(0)))
         .where(holds_wanted_rank)
         .drop(SLICE, "low_rank", "high_rank")
     )
+
+
+def _as_blocks(spans: DataFrame) -> DataFrame:
+    """Cover each span exactly, with at most two blocks of `2 ** level` slots per level."""
+    top_level = F.expr("length(bin(last_slot - first_slot + 1)) - 1")
+    return (
+        spans.withColumn("level", F.explode(F.sequence(F.lit(0), top_level)))
+        .withColumn("_low", F.expr("shiftright(first_slot - 1, level) + 1"))
+        .withColumn("_high", F.expr("shiftright(last_slot + 1, level) - 1"))
+        .selectExpr("*", "stack(2, _low, _low & 1 = 1, _high, _high & 1 = 0) AS (block, _unpaired)")
+        .where("_low <= _high AND _unpaired")
+        .drop(*SPAN, "_low", "_high", "_unpaired")
+    )
+
+
+def _with_blocks(slots: DataFrame) -> DataFrame:
+    """Repeat each `slot` for the block of every level that holds it."""
+    levels = slots.selectExpr("*", f"explode(sequence(0, {_TOP_LEVEL})) AS level")
+    return levels.withColumn("block", F.expr("shiftright(slot, level)"))

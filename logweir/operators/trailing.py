@@ -123,12 +123,13 @@ def _summarize_residents(events: DataFrame, outline: DataFrame) -> DataFrame:
         return tallies.where(F.isnotnull(field)).select(*spans.SPAN, field, "n")
 
     times = spans_of("response_time")
-    totals = spans.slot_totals(times, "response_time")
+    sizes = outline.groupBy(F.col(SLICE).alias("slot")).agg(F.sum("n").alias("events"))
+    totals = checkpoint(spans.slot_totals(times, "response_time", sizes))
     parts = [
         totals,
         spans.each_slot(spans.count_runs(spans_of("status"), "status")),
         _contending_paths(events, spans_of("path")),
-        spans.values_at_ranks(times, "response_time", _reachable_ranks(outline, totals)),
+        spans.values_at_ranks(times, "response_time", _reachable_ranks(totals)),
     ]
     summary = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return summary.withColumnRenamed("slot", SLICE).select(*_RESIDENTS)
@@ -136,15 +137,14 @@ def _summarize_residents(events: DataFrame, outline: DataFrame) -> DataFrame:
 
 def _contending_paths(events: DataFrame, path_spans: DataFrame) -> DataFrame:
     # A span of no records gives a path a run of its own in each slice where it has an event.
-    touched = events.select(*[F.col(SLICE).alias(end) for end in spans.SPAN], "path")
+    touched = events.select(*[F.col(SLICE).alias(end) for end in spans.SPAN], "path").distinct()
     runs = spans.count_runs(path_spans.unionByName(touched.withColumn("n", F.lit(0))), "path")
     untouched_leaders = spans.slot_leaders(runs.where("first_slot < last_slot"), "path")
     return spans.each_slot(runs.where("first_slot = last_slot")).unionByName(untouched_leaders)
 
 
-def _reachable_ranks(outline: DataFrame, totals: DataFrame) -> DataFrame:
-    sizes = outline.groupBy(F.col(SLICE).alias("slot")).agg(F.sum("n").alias("events"))
+def _reachable_ranks(totals: DataFrame) -> DataFrame:
     rank = f"n * {sweep.PERCENT} div 100"
-    return totals.join(sizes, "slot").selectExpr(
+    return totals.selectExpr(
         "slot", f"{rank} - events AS low_rank", f"{rank} + events AS high_rank"
     )

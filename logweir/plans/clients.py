@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from logweir.functions.addresses import mask_address
 from logweir.functions.paths import lenient_path
 from logweir.functions.statuses import is_client_error, is_error, is_server_error
-from logweir.functions.times import MINUTE, plus_seconds, slot_of
+from logweir.functions.times import MINUTE, plus_seconds, slot_of, time_then_id
 from logweir.functions.validation import mean_plausible_time
+from logweir.operators.joins import join_hot_keys_apart
 from logweir.operators.ordered import running, sum_before
 from logweir.operators.ranking import most_frequent
+from logweir.sources.workspace import checkpoint
 
 
 def timed_client_rows(log: DataFrame) -> DataFrame:
@@ -47,7 +49,9 @@ def top_clients(log: DataFrame, count: int = 100) -> DataFrame:
     known = log.where(F.isnotnull("remote_addr"))
     order = [F.desc("request_count"), "remote_addr"]
     requests = F.count("*").alias("request_count")
-    busiest = known.groupBy("remote_addr").agg(requests).orderBy(*order).limit(count)
+    # The rollup adds the total of all addresses, which sorts first.
+    busiest = checkpoint(known.rollup("remote_addr").agg(requests).orderBy(*order).limit(count + 1))
+    total = busiest.agg(F.max("request_count")).scalar()
     return (
         known.join(F.broadcast(busiest), "remote_addr", "left_semi")
         .groupBy("remote_addr")
@@ -61,7 +65,7 @@ def top_clients(log: DataFrame, count: int = 100) -> DataFrame:
             F.row_number().over(Window.orderBy(*order)).alias("client_rank"),
             "remote_addr",
             "request_count",
-            (F.col("request_count") / known.agg(F.count("*")).scalar()).alias("traffic_share"),
+            (F.col("request_count") / total).alias("traffic_share"),
             "unique_paths",
             "client_errors",
             "server_errors",
@@ -97,21 +101,23 @@ def client_sessions(log: DataFrame, gap_seconds: int = 30 * MINUTE) -> DataFrame
 
     Time is cut into slots as long as the gap. No visit can end inside a slot, so visits are found
     from one row per client and slot, however many requests the client sends. The join back takes
-    one row per distinct path of a slot, and adaptive execution splits a slot that has very many.
+    one row per distinct path of a slot, and those of the busiest slots are joined where they lie.
     """
     requests = timed_client_rows(log).withColumn("slot", slot_of("ts", gap_seconds))
-    moment = F.struct("ts", "entry_id")
+    moment = time_then_id("ts", "entry_id")
     by_path = requests.groupBy("remote_addr", "slot", lenient_path().alias("path")).agg(
         F.count("*").alias("requests"),
         F.count_if(is_error()).alias("errors"),
         F.min(moment).alias("first"),
         F.max(moment).alias("last"),
+        F.max("ts").alias("last_ts"),
     )
+    starts = checkpoint(_session_starts(requests, gap_seconds))
     return (
-        by_path.join(_session_starts(requests, gap_seconds), ["remote_addr", "slot"])
+        join_hot_keys_apart(checkpoint(by_path), starts, ["remote_addr", "slot"], "load")
         .groupBy("remote_addr", "session_start")
         .agg(
-            F.max("last.ts").alias("session_end"),
+            F.max("last_ts").alias("session_end"),
             F.sum("requests").alias("request_count"),
             F.sum("errors").alias("error_count"),
             F.count_distinct("path").alias("unique_paths"),
@@ -126,7 +132,10 @@ def _session_starts(requests: DataFrame, gap_seconds: int) -> DataFrame:
     continues = F.col("first_ts") <= plus_seconds(F.lag("last_ts").over(by_slot), gap_seconds)
     return (
         requests.groupBy("remote_addr", "slot")
-        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+        .agg(
+            F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("load")
+        )
         .withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_ts")))
-        .select("remote_addr", "slot", F.max("opened_at").over(by_slot).alias("session_start"))
+        .withColumn("session_start", F.max("opened_at").over(by_slot))
+        .select("remote_addr", "slot", "load", "session_start")
     )

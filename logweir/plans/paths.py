@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.paths import join_segments, lenient_path, path_segments
 from logweir.functions.statuses import is_error, is_server_error
-from logweir.functions.times import HOUR, floor_time
+from logweir.functions.times import HOUR, floor_time, time_then_id
 from logweir.functions.validation import is_plausible_status
 from logweir.operators.ranking import top_per_group
 from logweir.schemas import ARRIVAL_ORDER
@@ -67,5 +67,5 @@ def path_tree_traffic(log: DataFrame, levels: int = 3) -> DataFrame:
 def _count_paths(log: DataFrame, *also_by: str) -> DataFrame:
     return log.groupBy(*also_by, lenient_path().alias("path")).agg(
         F.count("*").alias("request_count"),
-        F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"),
+        F.min(time_then_id(*ARRIVAL_ORDER)).alias("first_arrival"),
     )

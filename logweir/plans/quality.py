@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.addresses import has_address_shape, has_valid_octets, mask_address
 from logweir.functions.paths import is_valid_path, lenient_path, strict_path, without_query
-from logweir.functions.times import HOUR, floor_time
+from logweir.functions.times import HOUR, floor_time, time_then_id
 from logweir.functions.validation import is_valid_record, rule_checks, validation_errors
 from logweir.schemas import ARRIVAL_ORDER, RECORD_KEY
 
@@ -79,20 +79,25 @@ def collector_quality_by_hour(log: DataFrame) -> DataFrame:
     Every row but the first arrival of its record is a repeat, so repeats are counted as a
     difference. That needs an aggregate per record, not a ranking of its copies.
     """
-    keys = ["collector", floor_time("received_at", HOUR).alias("hour_start")]
-    received = log.groupBy(*keys).agg(
+    hour = floor_time("received_at", HOUR).alias("hour_start")
+    # A hash stands for the collector, since an aggregate that keeps a string has to sort the log.
+    sender = F.xxhash64("collector")
+    received = log.groupBy("collector", hour).agg(
+        sender.alias("sender"),
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("ts")).alias("untimed_rows"),
         F.count_if(~is_valid_record()).alias("invalid_rows"),
     )
     originals = (
         log.groupBy(*RECORD_KEY)
-        .agg(F.min(F.struct(*ARRIVAL_ORDER, "collector")).alias("first"))
-        .select("first.*")
-        .groupBy(*keys)
+        .agg(
+            F.min_by(sender, time_then_id(*ARRIVAL_ORDER)).alias("sender"),
+            F.min("received_at").alias("received_at"),
+        )
+        .groupBy("sender", hour)
         .agg(F.count("*").alias("originals"))
     )
-    return received.join(originals, ["collector", "hour_start"], "left").selectExpr(
+    return received.join(originals, ["sender", "hour_start"], "left").selectExpr(
         "collector",
         "hour_start",
         "row_count",

@@ -3,7 +3,7 @@
 It is taken of a whole table, of sliding windows, or of the trailing frame of every record.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import finite_or_zero
@@ -12,6 +12,7 @@ from logweir.functions.statuses import status_counts
 from logweir.functions.times import MINUTE, slot_start
 from logweir.operators import percentiles, spans
 from logweir.operators.facets import split_facets
+from logweir.operators.ordered import SLICE, into_slices
 from logweir.operators.ranking import most_frequent
 from logweir.operators.trailing import SLICE_EVENTS, trailing_snapshots
 from logweir.schemas import ARRIVAL_ORDER, SNAPSHOT, Columns
@@ -84,37 +85,79 @@ def sliding_snapshots(
 ) -> DataFrame:
     """The snapshot of every non-empty sliding window, or of those whose `slot` is in `only`.
 
-    The tallies are per `pane`. Panes and windows are both numbered by `slot_of(.., slide_seconds)`.
+    The tallies are per `pane`, and should be stored. Panes and windows are both numbered by
+    `slot_of(.., slide_seconds)`. Response times are cut into equally full slices. One pass counts
+    statuses, paths and slices per window, which also tells the slice that holds the percentile;
+    only the times in that slice are then looked up and sorted.
     """
     panes = panes_per_window(seconds, slide_seconds)
+    spanned = tallies.selectExpr(f"pane - {panes - 1} AS first_slot", "pane AS last_slot", *TALLY)
+    is_time = F.isnotnull("response_time")
+    times = into_slices(spanned.where(is_time).drop("status", "path"), ["response_time"])
+
+    counted = spanned.where(~is_time).unionByName(times, allowMissingColumns=True)
+    # Times are summed per pane, since a huge one would linger in a sum that is added up and down.
+    sums = times.selectExpr(*spans.SPAN, "response_time * n AS time_sum")
+    leader = F.min(F.when(F.isnotnull("path"), F.expr("struct(-n AS fewer, path)")))
+    slots = spans.each_slot(
+        spans.count_runs(counted, "status", "path", SLICE)
+        .unionByName(sums, allowMissingColumns=True)
+        .groupBy(*spans.SPAN, "status", SLICE)
+        .agg(F.max("n").alias("n"), F.sum("time_sum").alias("time_sum"), leader.alias("leader"))
+    )
+    summaries = _summarize_slots(slots if only is None else slots.join(only, "slot", "semi"))
+    return _with_percentile(summaries, times, panes).select(
+        slot_start(F.col("slot"), slide_seconds).alias("window_start"),
+        slot_start(F.col("slot") + panes, slide_seconds).alias("window_end"),
+        *SNAPSHOT,
+    )
 
-    def spans_of(field: str) -> DataFrame:
-        return tallies.where(F.isnotnull(field)).selectExpr(
-            f"pane - {panes - 1} AS first_slot", "pane AS last_slot", field, "n"
-        )
 
-    totals = spans.slot_totals(spans_of("response_time"), "response_time")
-    if only is not None:
-        totals = totals.join(only, "slot", "left_semi")
-    statuses = (
-        spans.each_slot(spans.count_runs(spans_of("status"), "status"))
-        .groupBy("slot")
-        .agg(status_counts("n").alias("status_distribution"))
+def _summarize_slots(slots: DataFrame) -> DataFrame:
+    """Per slot its `summary`, the slice that holds its percentile, and the `rank` there."""
+
+    def counts_of(key: str) -> Column:
+        pair = F.expr(f"IF({key} IS NULL, NULL, struct({key}, n AS count))")
+        return F.sort_array(F.collect_list(pair))
+
+    def descend(found: Column, piece: Column) -> Column:
+        inside = F.struct(piece[SLICE].alias(SLICE), found["rank"].alias("rank"))
+        beyond = found.withField("rank", found["rank"] - piece["count"])
+        step = F.when(found["rank"] < piece["count"], inside).otherwise(beyond)
+        return F.when(found[SLICE].isNull(), step).otherwise(found)
+
+    total = F.expr("sum(IF(status IS NULL, 0, n))")
+    rank = F.call_function("div", total * 95, F.lit(100))
+    start = F.struct(F.lit(None).cast("int").alias(SLICE), rank.alias("rank"))
+    summary = F.struct(
+        total.alias("total_requests"),
+        counts_of("status").alias("status_distribution"),
+        F.min("leader")["path"].alias("top_path"),
+        (-F.min("leader")["fewer"]).alias("top_path_count"),
+        (F.sum("time_sum") / total).alias("avg_response_time"),
     )
-    leaders = spans.slot_leaders(spans.count_runs(spans_of("path"), "path"), "path")
-    rank = F.expr("n * 95 div 100")
-    wanted = totals.select("slot", rank.alias("low_rank"), rank.alias("high_rank"))
-    tail = spans.values_at_ranks(spans_of("response_time"), "response_time", wanted)
     return (
-        totals.join(statuses, "slot")
-        .join(leaders.selectExpr("slot", "path AS top_path", "n AS top_path_count"), "slot")
-        .join(tail.selectExpr("slot", "response_time AS p95_response_time"), "slot")
-        .withColumns({"total_requests": F.col("n"), "avg_response_time": F.expr("value_sum / n")})
-        .select(
-            slot_start(F.col("slot"), slide_seconds).alias("window_start"),
-            slot_start(F.col("slot") + panes, slide_seconds).alias("window_end"),
-            *SNAPSHOT,
+        slots.groupBy("slot")
+        .agg(summary.alias("summary"), F.aggregate(counts_of(SLICE), start, descend).alias("place"))
+        .select("slot", "summary", "place.*")
+    )
+
+
+def _with_percentile(summaries: DataFrame, times: DataFrame, panes: int) -> DataFrame:
+    """Let each slot ask its panes for the times of its slice. The summary rides with one pane."""
+    asking = summaries.selectExpr("*", f"explode(sequence(slot, slot + {panes - 1})) AS last_slot")
+    reached = F.sum("n").over(Window.partitionBy("slot").orderBy("response_time"))
+    return (
+        asking.withColumn("summary", F.expr("IF(last_slot = slot, summary, NULL)"))
+        .join(times, ["last_slot", SLICE], "left")
+        .where("n IS NOT NULL OR summary IS NOT NULL")
+        .withColumn("reached", reached)
+        .groupBy("slot")
+        .agg(
+            F.first("summary", ignorenulls=True).alias("summary"),
+            F.expr("min(IF(reached > rank, response_time, NULL)) AS p95_response_time"),
         )
+        .select("slot", "summary.*", "p95_response_time")
     )
 
 

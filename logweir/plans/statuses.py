@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.statuses import listed_class, range_class, status_counts
-from logweir.functions.times import MINUTE, floor_time
+from logweir.functions.times import MINUTE, floor_time, time_then_id
 from logweir.operators import percentiles
 from logweir.operators.joins import join_nulls_equal
 from logweir.operators.ranking import most_frequent
@@ -74,7 +74,7 @@ def status_distribution_by_minute(log: DataFrame) -> DataFrame:
         log.where(F.isnotnull("ts"))
         .fillna({"status": 0})
         .groupBy(floor_time("ts", MINUTE).alias("minute_start"), "status")
-        .agg(F.count("*").alias("n"), F.min(F.struct(*ARRIVAL_ORDER)).alias("first_arrival"))
+        .agg(F.count("*").alias("n"), F.min(time_then_id(*ARRIVAL_ORDER)).alias("first_arrival"))
         .groupBy("minute_start")
         .agg(
             F.sum("n").alias("total_requests"),

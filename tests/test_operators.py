@@ -44,7 +44,7 @@ def test_running_aggregates_equal_a_plain_window(skewed, keys):
         total=ordered.group_sum("value"),
         least=ordered.group_min("value"),
     )
-    assert_same_rows(result.drop(ordered.SLICE), expected)
+    assert_same_rows(result.drop(ordered.SLICE, ordered.OPENS_SLICE), expected)
 
 
 def test_slices_split_a_hot_key_evenly(skewed):
@@ -130,7 +130,7 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark):
         large |= small
         expected |= dict.fromkeys(small, large)
 
-    labels = rows(connected_components(spark.createDataFrame(edges, ["node", "other"]), 6))
+    labels = rows(connected_components(spark.createDataFrame(edges, ["node", "other"]), 5))
     found = defaultdict(set)
     for row in labels:
         found[row["component"]].add(row["node"])
