@@ -17,13 +17,16 @@ from logweir.schemas import TABLES
 from logweir.session import build_session
 from logweir.sources.kafka import Kafka
 from logweir.sources.messages import ENTRY_TOPIC, STATS_TOPIC
-from logweir.sources.tables import read_parquet, stream_parquet
+from logweir.sources.tables import read_input, stream_parquet
+from logweir.streaming.intake import Intake
 from logweir.streaming.monitor import LiveTail, follow_from_newest
 from logweir.streaming.runtime import StreamJob
 
 # The sources that stand for the broker, and the end of the topics at which a new job begins.
 _KAFKA_SOURCES = {"kafka": "latest", "kafka:earliest": "earliest"}
 
+_LIVE_ROWS = 3
+
 
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
@@ -34,6 +37,7 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "log_files": {"help": "a JSON-lines file, or a folder of them"},
     "access_log": {"help": "Parquet with the columns of access_log"},
     "shards": {"help": "Parquet with the columns of path_shards"},
+    "store": {"help": "Parquet with the columns of access_log, in folders log_date=<day>"},
     "table": {"help": "a Parquet file or folder"},
     "tables": {"help": "the folder that holds the input tables"},
     "output": {"help": "the folder for the job's tables and checkpoints"},
@@ -49,7 +53,10 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "window_seconds": {"help": "the length of a window", "type": int},
     "slide_seconds": {"help": "the time from one window's start to the next", "type": int},
     "wait_seconds": {"help": "how long an ended window waits for late records", "type": int},
-    "lateness": {"help": "bound the state by dropping records later than this, such as '2 days'"},
+    "tick_seconds": {"help": "the time between two updates of an open window", "type": int},
+    "rows_per_file": {"help": "the rows that a merged file should hold", "type": int},
+    "max_rows_per_file": {"help": "the rows that a merged file may hold", "type": int},
+    "clean_topic": {"help": "the topic to which valid, distinct records are sent"},
     "topic": {"help": "the topic of log entries"},
     "stats_topic": {"help": "the topic of window statistics"},
     "min_requests": {"help": "the fewest requests that can raise an alert", "type": int},
@@ -84,7 +91,7 @@ def build_parser() -> ArgumentParser:
     for table, jobs in commands.STREAM_JOBS.items():
         for name, job_class in jobs.items():
             command = add_command(name, job_class, partial(_run_stream, job_class, table))
-            _add_stream_arguments(command, table, job_class.default_interval)
+            _add_stream_arguments(command, table, job_class)
             _add_parameters(command, job_class)
     return parser
 
@@ -103,14 +110,18 @@ def _add_parameters(command: ArgumentParser, target: Callable) -> None:
         command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **details)
 
 
-def _add_stream_arguments(command: ArgumentParser, table: str, interval: str) -> None:
+def _add_stream_arguments(command: ArgumentParser, table: str, job_class: type[StreamJob]) -> None:
     sources = [f"Parquet files with the columns of {table}"]
     if table == "topic_messages":
         sources += [f"'{name}' for the broker from its {at}" for name, at in _KAFKA_SOURCES.items()]
-    command.add_argument("source", help=", or ".join(sources))
+    # The intake can do with log files alone.
+    source = "--source" if issubclass(job_class, Intake) else "source"
+    command.add_argument(source, help=", or ".join(sources))
     command.add_argument("--once", action="store_true", help="process what is there, then exit")
     command.add_argument(
-        "--interval", default=interval, help="how often to flush and refresh (default: %(default)s)"
+        "--interval",
+        default=job_class.default_interval,
+        help="how often to flush and refresh (default: %(default)s)",
     )
 
 
@@ -118,16 +129,16 @@ def _run_stream(
     job_class: type[StreamJob],
     table: str,
     spark: SparkSession,
-    source: str,
+    source: str | None,
     interval: str,
     once: bool,
     **options: Any,
 ) -> None:
-    """Drain the source once, or follow it until SIGINT or SIGTERM; then show the main table."""
+    """Drain the source, or follow it with live figures until a signal; then show the main table."""
     if "shards" in options:
-        options["shards"] = read_parquet(spark, options["shards"], TABLES["path_shards"])
+        options["shards"] = read_input(spark, options["shards"], TABLES["path_shards"])
     job = job_class(spark, **options)
-    stream = _open_source(job, table, source)
+    stream = _open_source(job, table, source) if source else None
     if once:
         job.drain(stream)
     else:
@@ -135,7 +146,8 @@ def _run_stream(
         for number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(number, lambda *_: stopping.set())
         with job.start(stream, interval):
-            job.wait(until=stopping)
+            for figures in job.watch(until=stopping):
+                figures.show(_LIVE_ROWS, truncate=60)
     commands.show(job.result())
 
 

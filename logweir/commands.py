@@ -10,16 +10,18 @@ from logweir.jobs.batch_analysis import analyze_logs
 from logweir.jobs.daily_archive import DailyArchive
 from logweir.jobs.file_checks import profile_logs
 from logweir.jobs.incremental_load import IncrementalLog
+from logweir.jobs.log_store import MAX_ROWS_PER_FILE, ROWS_PER_FILE, LogStore
 from logweir.jobs.publishing import publish_anonymized_log
 from logweir.jobs.quality_gate import run_quality_gate
 from logweir.jobs.window_backfill import BACKFILL_SIZES, backfill_window_stats
 from logweir.queries.catalog import named_queries
-from logweir.schemas import TABLES
-from logweir.sources.tables import read_parquet, store_parquet
+from logweir.schemas import RECORD, TABLES, Columns
+from logweir.sources.tables import read_input, store_parquet
 from logweir.streaming import collector, consumers, counters, monitor, windows
 from logweir.streaming.chain import Chain
 from logweir.streaming.cleaning import TopicCleaner
 from logweir.streaming.dashboard import Dashboard
+from logweir.streaming.intake import DashboardFeed, Intake
 from logweir.streaming.reports import ReportMerger
 
 _SHOWN_ROWS = 50
@@ -42,8 +44,8 @@ def profile(spark: SparkSession, log_files: str) -> None:
 
 
 def load(spark: SparkSession, log_files: str, output: str) -> None:
-    """Merge the JSON-lines files that were not loaded before into the cleaned table."""
-    print(f"Loaded {IncrementalLog(spark, output).load_new_files(log_files)} new files")
+    """Merge new JSON-lines files, and the new lines of grown ones, into the cleaned table."""
+    print(f"Loaded {IncrementalLog(spark, output).load_new_files(log_files)} new or grown files")
 
 
 def validate(
@@ -60,7 +62,7 @@ def anonymize(spark: SparkSession, access_log: str, output: str) -> None:
 
 def archive(spark: SparkSession, access_log: str, output: str, day: date | None = None) -> None:
     """Store the cleaned log with one folder per day, or rebuild a single day."""
-    log, days = _read_log(spark, access_log), DailyArchive(spark, output)
+    log, days = _read_log(spark, access_log, RECORD), DailyArchive(spark, output)
     if day:
         days.rebuild_day(log, day)
     else:
@@ -85,7 +87,20 @@ def backfill(
     period: tuple[datetime, datetime] | None = None,
 ) -> None:
     """Recompute window statistics from stored records."""
-    backfill_window_stats(_read_log(spark, access_log), output, sizes, period)
+    backfill_window_stats(_read_log(spark, access_log, RECORD), output, sizes, period)
+
+
+def compact(
+    spark: SparkSession,
+    store: str,
+    rows_per_file: int = ROWS_PER_FILE,
+    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+) -> None:
+    """Merge the small files of a stored log's finished days, and list those that can now go."""
+    log = LogStore(spark, store)
+    log.compact(rows_per_file, max_rows_per_file)
+    for replaced in log.replaced_files().toLocalIterator():
+        print(replaced.path)
 
 
 def sql(spark: SparkSession, table: str, statement: str) -> None:
@@ -109,6 +124,7 @@ BATCH_COMMANDS = (
     archive,
     expire,
     backfill,
+    compact,
     sql,
     query,
 )
@@ -137,6 +153,8 @@ STREAM_JOBS = {
         "count-statuses": consumers.StatusCounter,
         "validate-topic": consumers.EntryValidator,
         "clean-topic": TopicCleaner,
+        "ingest": Intake,
+        "feed-dashboard": DashboardFeed,
     },
     "window_reports": {"merge-reports": ReportMerger},
 }
@@ -147,5 +165,8 @@ def show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
-def _read_log(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, TABLES["access_log"])
+def _read_log(spark: SparkSession, path: str, needed: Columns = TABLES["access_log"]) -> DataFrame:
+    store = LogStore(spark, path)
+    if store.was_compacted():
+        return store.read().select(*needed)
+    return read_input(spark, path, needed)

@@ -53,11 +53,10 @@ class ExpiringArchive:
                 "expired": F.col("expired") | is_due,
             }
         )
-        written = folders.OwnFolders(self.spark)
         staged = store_parquet(masked, self._staging, _DAY)
-        written.add(self._staging)
+        folders.note_own(self._staging)
         replace_partitions(staged, self.path, _DAY)
-        written.remove_all_but()
+        folders.remove_if_own(self.spark, self._staging)
 
     def _restore_torn_days(self) -> None:
         """Masking keeps every row, so a day with fewer rows than its staged copy is torn."""

@@ -4,18 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.plans.delivery import match_records, matches_by_hour
-from logweir.plans.files import column_profile, unusable_lines
+from logweir.plans.files import column_profile
 from logweir.schemas import RECORD
-from logweir.sources.jsonl import line_records, read_lines
+from logweir.sources.jsonl import line_records, parse_lines, read_lines
 from logweir.sources.messages import topic_records
-from logweir.sources.tables import save_parquet, store_parquet
+from logweir.sources.tables import save_parquet, store_parquet, store_split
 from logweir.sources.workspace import cached
 
 
 def import_lines(lines: DataFrame, output: str) -> DataFrame:
-    """Return the typed records, and store all other lines in the output's `quarantine`."""
-    save_parquet(unusable_lines(lines), f"{output}/quarantine")
-    return line_records(lines)
+    """Parse each line once and return the typed records.
+
+    They are stored in `lines/destination=records`, and all other lines, with their text, in
+    `lines/destination=quarantine`.
+    """
+    routed = parse_lines(lines).withColumns(
+        {
+            "raw_line": F.expr("IF(is_object, NULL, raw_line)"),
+            "destination": F.expr("IF(is_object, 'records', 'quarantine')"),
+        }
+    )
+    stored = store_split(routed.drop("is_object"), f"{output}/lines", "destination")
+    return stored.where("destination = 'records'").drop("destination", "raw_line")
 
 
 def profile_logs(spark: SparkSession, input_path: str, preview_rows: int = 5) -> DataFrame:

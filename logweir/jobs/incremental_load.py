@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from logweir.plans.cleaning import usable_rows
 from logweir.schemas import ESSENTIAL_FIELDS, RECORD, RECORD_KEY
-from logweir.sources.batch_tables import AppendTable, MergeTable, keep_all
-from logweir.sources.jsonl import list_files, parse_lines, read_lines
-from logweir.sources.workspace import cached
+from logweir.sources.batch_tables import AppendTable, MergeTable
+from logweir.sources.file_progress import FILES_PER_LOAD, FileProgress
 
 
 class IncrementalLog:
@@ -18,50 +17,38 @@ class IncrementalLog:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
         stored = {**RECORD, "copies": "bigint", "first_file": "string"}
-        named = {"file_name": "string"}
+        rejected = {"file_name": "string", "line_no": "bigint", "raw_line": "string"}
         self._records = MergeTable(spark, f"{output}/records", stored, _merge_copies)
-        self._rejected = AppendTable(spark, f"{output}/quarantine", {**named, "raw_line": "string"})
-        self._files = MergeTable(spark, f"{output}/loaded_files", named, keep_all)
-
-    def load_new_files(self, input_path: str, files_per_load: int = 10_000) -> int:
-        """Load all files under the path whose names are new, and return how many there were."""
-        loaded = 0
-        while True:
-            unseen = list_files(self.spark, input_path).subtract(self.loaded_files())
-            names = [row.file_name for row in unseen.orderBy("file_name").take(files_per_load)]
-            if names:
-                self._load(input_path, names)
-            loaded += len(names)
-            if len(names) < files_per_load:
-                return loaded
+        self._rejected = AppendTable(spark, f"{output}/quarantine", rejected)
+        self._files = FileProgress(spark, f"{output}/loaded_files")
+
+    def load_new_files(self, input_path: str, files_per_load: int = FILES_PER_LOAD) -> int:
+        """Load the new files under a path and the new lines of grown ones; return their number."""
+        loaded, first = 0, self._next_load()
+        for number, load in enumerate(self._files.loads(input_path, first, files_per_load), first):
+            usable = usable_rows(load.lines, ESSENTIAL_FIELDS)
+            copies = usable.selectExpr(*RECORD, "1L AS copies", "file_name AS first_file")
+            self._records.write(_merge_copies(copies), number)
+            self._rejected.write(load.lines.where("NOT is_object"), number)
+            self._files.write(load.progress, number)
+            loaded += load.files
+        return loaded
 
     def records(self) -> DataFrame:
         """Each distinct clean record, with its number of `copies` and its `first_file` by name."""
         return self._records.read(before=self._next_load())
 
     def quarantine(self) -> DataFrame:
-        """The lines of the loaded files that are no record."""
+        """The lines of the loaded files that were no record when they were read."""
         return self._rejected.read(before=self._next_load())
 
     def loaded_files(self) -> DataFrame:
-        """The names of the loaded files."""
-        return self._files.read()
+        """The name of each loaded file, and how many of its `lines` have been read."""
+        return self._files.read().groupBy("file_name").agg(F.sum("lines").alias("lines"))
 
     def _next_load(self) -> int:
-        return max(self._files.batch_ids(), default=-1) + 1
-
-    def _load(self, input_path: str, names: list[str]) -> None:
-        load = self._next_load()
-        lines = read_lines(self.spark, input_path).where(F.col("file_name").isin(names))
-        parsed = parse_lines(lines).withColumn("raw_line", F.expr("IF(is_object, NULL, raw_line)"))
-        with cached(parsed):
-            usable = usable_rows(parsed, ESSENTIAL_FIELDS)
-            copies = usable.selectExpr(*RECORD, "1L AS copies", "file_name AS first_file")
-            self._records.write(_merge_copies(copies), load)
-            self._rejected.write(parsed.where("NOT is_object"), load)
-        self._files.write(self.spark.tvf.explode(F.lit(names)).toDF("file_name"), load)
+        return self._files.last_batch() + 1
 
 
 def _merge_copies(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Publishing tables for others to read: cleaned and masked logs, sketches, Arrow batches."""
+"""Publishing tables for others to read: cleaned and masked logs, sketches and windows."""
 
 from pyspark.sql import DataFrame
 
@@ -7,7 +7,6 @@ from logweir.plans.estimates import hourly_client_sketches
 from logweir.plans.quality import anonymize
 from logweir.plans.windows import WINDOW_SECONDS, window_stats
 from logweir.schemas import RECORD, WINDOW_STATS
-from logweir.sources.arrow import to_ipc_streams
 from logweir.sources.tables import store_parquet
 
 
@@ -28,7 +27,6 @@ def publish_client_sketches(log: DataFrame, output: str) -> DataFrame:
     return store_parquet(hourly_client_sketches(log), f"{output}/client_sketches")
 
 
-def publish_arrow_windows(log: DataFrame, output: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Store the window statistics as Arrow streams, with microsecond times and 64-bit counts."""
-    windows = window_stats(log, [seconds]).select(*WINDOW_STATS)
-    return store_parquet(to_ipc_streams(windows), f"{output}/arrow_windows")
+def publish_windows(log: DataFrame, output: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Store the window statistics with microsecond times and 64-bit counts, for Arrow readers."""
+    return store_parquet(window_stats(log, [seconds]).select(*WINDOW_STATS), f"{output}/windows")

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.addresses import mask_address
-from logweir.functions.validation import ERROR_KINDS, has_error
-from logweir.plans.quality import anonymize, split_valid
-from logweir.sources.tables import store_parquet
+from logweir.functions.validation import ERROR_KINDS, has_error, is_valid_record, validation_errors
+from logweir.sources.tables import store_parquet, store_split
 
 
 @dataclass(frozen=True)
@@ -31,14 +30,23 @@ class GateTables:
 
 
 def run_quality_gate(log: DataFrame, output: str, strict_octets: bool = False) -> GateTables:
-    """Replace the tables `valid`, `quarantine` and `error_counts` in the output folder.
+    """Check each row once, and replace the output folder's tables `checked` and `error_counts`.
 
-    Only the quarantine keeps raw addresses, since they may be what is wrong with a row.
+    `checked` has the folders `destination=valid` and `destination=quarantine`. Only the quarantine
+    keeps raw addresses, since they may be what is wrong with a row.
     """
-    passed, rejected = split_valid(log, strict_octets)
-    valid = store_parquet(anonymize(passed), f"{output}/valid")
-    rejected = rejected.withColumn("masked_addr", mask_address())
-    quarantine = store_parquet(rejected, f"{output}/quarantine")
+    failed = ~F.col("passed")
+    routed = log.withColumn("passed", is_valid_record(strict_octets)).withColumns(
+        {
+            "masked_addr": mask_address(),
+            "remote_addr": F.when(failed, F.col("remote_addr")),
+            "errors": F.when(failed, validation_errors(strict_octets)),
+            "destination": F.when(failed, "quarantine").otherwise("valid"),
+        }
+    )
+    checked = store_split(routed.drop("passed"), f"{output}/checked", "destination")
+    valid = checked.where("destination = 'valid'").drop("destination", "remote_addr", "errors")
+    quarantine = checked.where("destination = 'quarantine'").drop("destination")
     error_counts = store_parquet(_count_errors(quarantine), f"{output}/error_counts")
     return GateTables(valid, quarantine, error_counts)
 

@@ -25,11 +25,6 @@ def file_report(lines: DataFrame) -> DataFrame:
     )
 
 
-def unusable_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are no record: blank, torn, plain text, or JSON that is no object."""
-    return decode_objects(lines, "raw_line", {}).where("NOT is_object").drop("is_object")
-
-
 def column_profile(rows: DataFrame) -> DataFrame:
     """For each column of any table, its type and its number of rows and nulls, in one pass."""
     lines = [

@@ -7,7 +7,7 @@ spreads even one busy window over the cluster; `summarize` reduces the tallies t
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.times import YEAR_ONE, floor_time, plus_seconds
@@ -78,6 +78,37 @@ def summarize(tallies: DataFrame, keys: Sequence[str], *extra: Column) -> DataFr
     )
 
 
+def summarize_so_far(tallies: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
+    """The statistics of each window as they stood after every `step` that added to it.
+
+    Counts only grow, so the top path is the best that any step so far has raised. No tally is
+    repeated for later steps, and the window functions hold one row per step.
+    """
+    of_member = Window.partitionBy(*keys, "path", "client").orderBy(step)
+    members = tallies.withColumns(
+        {"reached": F.sum("n").over(of_member), "is_new": F.row_number().over(of_member) == 1}
+    )
+    is_path = F.isnotnull("path")
+    steps = members.groupBy(*keys, step).agg(
+        F.sum(F.when(is_path, F.col("n"))).alias("total_requests"),
+        F.sum("time_sum").alias("time_sum"),
+        *extremes_and_classes(),
+        F.count_if(F.col("is_new") & ~is_path).alias("unique_ips"),
+        F.min(F.when(is_path, F.expr("struct(-reached AS fewer, path)"))).alias("best"),
+    )
+    so_far = Window.partitionBy(*keys).orderBy(step)
+    counts = ["total_requests", *CLASS_COUNTS, "unique_ips"]
+    return steps.select(
+        *keys,
+        step,
+        *[F.sum(name).over(so_far).alias(name) for name in counts],
+        (F.sum("time_sum").over(so_far) / F.sum(counts[0]).over(so_far)).alias("avg_response_time"),
+        F.max("max_response_time").over(so_far).alias("max_response_time"),
+        F.min("min_response_time").over(so_far).alias("min_response_time"),
+        F.min("best").over(so_far)["path"].alias("top_path"),
+    )
+
+
 def window_stats(log: DataFrame, sizes: Sequence[int] = (WINDOW_SECONDS,)) -> DataFrame:
     """Statistics of the non-empty windows of each size, in seconds, from one pass over the log."""
     finest = math.gcd(*sizes)

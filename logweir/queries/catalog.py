@@ -13,6 +13,8 @@ from logweir.queries import files as file_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_SQL = files(__package__) / "sql"
+
 
 def named_queries() -> dict[str, Query]:
     """Every query, under its function's name."""
@@ -30,21 +32,20 @@ def sql_statements() -> dict[str, str]:
     The statements are as direct as possible and make no attempt to scale. Each gets those of the
     shared views in `sql/views` that it names.
     """
-    folder = files(__package__) / "sql"
-    views = _read_sql(folder / "views")
-    return {name: _with_views(text, views) for name, text in _read_sql(folder).items()}
+    return {name: with_views(text) for name, text in _read_sql(_SQL).items()}
+
+
+def with_views(statement: str) -> str:
+    """A statement together with the shared views that it names."""
+    used = [
+        f"{name} AS (\n{with_views(view)})"
+        for name, view in _read_sql(_SQL / "views").items()
+        if re.search(rf"\b(FROM|JOIN) {name}\b", statement)
+    ]
+    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{statement})\n" if used else statement
 
 
 def _read_sql(folder: Traversable) -> dict[str, str]:
     found = (file for file in folder.iterdir() if file.name.endswith(".sql"))
     texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found}
     return dict(sorted(texts.items()))
-
-
-def _with_views(text: str, views: dict[str, str]) -> str:
-    used = [
-        f"{name} AS (\n{_with_views(view, views)})"
-        for name, view in views.items()
-        if re.search(rf"\b(FROM|JOIN) {name}\b", text)
-    ]
-    return f"WITH {', '.join(used)}\nSELECT * FROM (\n{text})\n" if used else text

@@ -1,5 +1,8 @@
 """Queries over JSON-lines log files, and over the archives that are made from logs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,15 +11,18 @@ from logweir.jobs.address_expiry import ExpiringArchive
 from logweir.jobs.batch_analysis import analyze_logs
 from logweir.jobs.daily_archive import DailyArchive
 from logweir.jobs.incremental_load import IncrementalLog
+from logweir.jobs.log_store import LogStore
 from logweir.plans.files import file_report, observed_fields
 from logweir.sources.jsonl import read_lines, write_lines
-from logweir.sources.tables import read_table
-from logweir.sources.workspace import new_folder
+from logweir.sources.tables import read_table, stream_table
+from logweir.sources.workspace import checkpoint, new_folder, scratch_folder
+from logweir.streaming.intake import DashboardFeed, Intake
 
 
 def batch_log_analysis(spark: SparkSession, tables: str) -> DataFrame:
     """Load, clean and store the log files, and report traffic and latency per status class."""
-    return analyze_logs(spark, _unpacked(spark, tables), new_folder(spark, "analysis")).by_class
+    with _unpacked(spark, tables) as log_files:
+        return analyze_logs(spark, log_files, new_folder(spark, "analysis")).by_class
 
 
 def jsonl_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -27,12 +33,14 @@ def jsonl_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def jsonl_file_report(spark: SparkSession, tables: str) -> DataFrame:
     """Usable lines and time range per log file, to find damaged or stale files."""
-    return file_report(read_lines(spark, _unpacked(spark, tables)))
+    with _unpacked(spark, tables) as log_files:
+        return checkpoint(file_report(read_lines(spark, log_files)))
 
 
 def load_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Rows, types and nulls of the loaded log files; five records are printed as a preview."""
-    return file_checks.profile_logs(spark, _unpacked(spark, tables))
+    with _unpacked(spark, tables) as log_files:
+        return checkpoint(file_checks.profile_logs(spark, log_files))
 
 
 def jsonl_schema_inference(spark: SparkSession, tables: str) -> DataFrame:
@@ -45,12 +53,35 @@ def incremental_log_load(spark: SparkSession, tables: str) -> DataFrame:
     lines, folder = read_table(spark, tables, "log_lines"), new_folder(spark, "incremental")
     loader = IncrementalLog(spark, folder)
     comes_first = F.hash("file_name") < 0
-    for arrived in (comes_first, ~comes_first):
-        write_lines(lines.where(arrived), f"{folder}/incoming")
-        loader.load_new_files(f"{folder}/incoming")
+    with scratch_folder(spark, "files") as incoming:
+        for arrived in (comes_first, ~comes_first):
+            write_lines(lines.where(arrived), incoming)
+            loader.load_new_files(incoming)
     return loader.records()
 
 
+def raw_log_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """The records of the log files and of the entry topic as `access_log` rows with stable ids."""
+    with _unpacked(spark, tables) as log_files:
+        job = Intake(spark, new_folder(spark, "intake"), log_files)
+        return job.drain(stream_table(spark, tables, "topic_messages")).result()
+
+
+def raw_logs_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
+    """The dashboard's counters of the valid records in the files or the topic, each taken once."""
+    with _unpacked(spark, tables) as log_files:
+        job = DashboardFeed(spark, new_folder(spark, "feed"), log_files, strict_octets=True)
+        return job.drain(stream_table(spark, tables, "topic_messages")).result()
+
+
+def log_file_compaction(spark: SparkSession, tables: str) -> DataFrame:
+    """The log and the file of each row, once the hourly files of finished days have been merged."""
+    store = LogStore(spark, new_folder(spark, "store"))
+    store.append(read_table(spark, tables, "access_log"))
+    store.compact()
+    return store.read()
+
+
 def daily_parquet_archive(spark: SparkSession, tables: str) -> DataFrame:
     """What the daily archive holds after a full write and a rebuild of its latest day."""
     log = read_table(spark, tables, "access_log")
@@ -70,8 +101,9 @@ def archive_address_expiry(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select("entry_id", "received_at", "expired", "stored_addr")
 
 
-def _unpacked(spark: SparkSession, tables: str) -> str:
-    """A folder with the files whose lines the table `log_lines` holds."""
-    folder = new_folder(spark, "files")
-    write_lines(read_table(spark, tables, "log_lines"), folder)
-    return folder
+@contextmanager
+def _unpacked(spark: SparkSession, tables: str) -> Iterator[str]:
+    """For the length of a block, a folder with the files whose lines `log_lines` holds."""
+    with scratch_folder(spark, "files") as folder:
+        write_lines(read_table(spark, tables, "log_lines"), folder)
+        yield folder

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.functions.times import HOUR
-from logweir.sources.replay import Replay
+from logweir.sources.replay import replayed
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.workspace import new_folder
 from logweir.streaming.chain import Chain
@@ -23,9 +22,9 @@ def stream_collector(spark: SparkSession, tables: str) -> DataFrame:
 def stream_jsonl_sink(spark: SparkSession, tables: str) -> DataFrame:
     """The records read back from JSON-lines files that were written with a restart midway."""
     log, folder = read_table(spark, tables, "access_log"), new_folder(spark, "lines")
-    replay = Replay(log, "received_at", f"{folder}/incoming")
-    for _ in replay.deliver(parts=2):
-        FileCollector(spark, folder).drain(replay.stream())
+    with replayed(log, "received_at", parts=2) as replay:
+        for _ in replay.deliveries:
+            FileCollector(spark, folder).drain(replay.stream())
     return FileCollector(spark, folder).result()
 
 
@@ -51,20 +50,20 @@ def collect_to_dashboard(spark: SparkSession, tables: str) -> DataFrame:
 def stream_closed_windows(spark: SparkSession, tables: str) -> DataFrame:
     """The windows that are published for good a minute after their end, across a restart."""
     log, folder = read_table(spark, tables, "access_log"), new_folder(spark, "closed")
-    replay = Replay(log, "received_at", f"{folder}/incoming")
-    for _ in replay.deliver(parts=2):
-        ClosedWindows(spark, folder).drain(replay.stream())
+    with replayed(log, "received_at", parts=2) as replay:
+        for _ in replay.deliveries:
+            ClosedWindows(spark, folder).drain(replay.stream())
     closed = ClosedWindows(spark, folder).result()
     return closed.select("window_start", "total_requests", "unique_ips", "top_path")
 
 
 def stream_partial_window_updates(spark: SparkSession, tables: str) -> DataFrame:
-    """The interim totals of hourly windows, as a timer publishes them while the log comes in."""
-    log, folder = read_table(spark, tables, "access_log"), new_folder(spark, "updates")
-    replay = Replay(log, "received_at", f"{folder}/incoming")
-    with WindowUpdates(spark, folder, HOUR).start(replay.stream(), "200 milliseconds") as job:
-        for _ in replay.deliver(parts=2):
-            job.catch_up()
+    """Five-second windows second by second while they are open, and their final totals."""
+    job = WindowUpdates(spark, new_folder(spark, "updates"))
+    with replayed(read_table(spark, tables, "access_log"), "received_at", parts=3) as replay:
+        with job.start(replay.stream(), "200 milliseconds"):
+            for _ in replay.deliveries:
+                job.catch_up()
     return job.result()
 
 

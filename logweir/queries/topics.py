@@ -6,7 +6,7 @@ from logweir.jobs.file_checks import reconcile
 from logweir.plans.delivery import delivery_audit, retries_by_hour
 from logweir.sources.kafka import Kafka
 from logweir.sources.messages import encode_entries, encode_stats
-from logweir.sources.replay import Replay
+from logweir.sources.replay import replayed
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.workspace import new_folder
 from logweir.streaming import consumers
@@ -88,10 +88,11 @@ def stream_monitor(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def live_topic_tail(spark: SparkSession, tables: str) -> DataFrame:
-    """The wall-clock reports of a tail that is attached before the messages come, in two bursts."""
-    folder = new_folder(spark, "tail")
-    topic = Replay(read_table(spark, tables, "topic_messages"), "sent_at", f"{folder}/topic")
-    job, stream = LiveTail(spark, folder), follow_from_newest(spark, topic.folder)
-    for _ in topic.deliver(parts=2):
-        job.drain(stream)
+    """The last five minutes after each of six deliveries, by a tail attached behind a backlog."""
+    job = LiveTail(spark, new_folder(spark, "tail"), clock=None)
+    with replayed(read_table(spark, tables, "topic_messages"), "sent_at", parts=7) as topic:
+        next(topic.deliveries)
+        with job.start(follow_from_newest(spark, topic.folder), "100 milliseconds"):
+            for _ in topic.deliveries:
+                job.catch_up()
     return job.result()

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.jobs.publishing import publish_arrow_windows
+from logweir.jobs.publishing import publish_windows
 from logweir.jobs.window_backfill import backfill_window_stats
 from logweir.plans import arrivals, reports, snapshots, windows
-from logweir.schemas import WINDOW_STATS
-from logweir.sources.arrow import from_ipc_streams
 from logweir.sources.tables import read_table
 from logweir.sources.workspace import new_folder
 
@@ -18,9 +16,9 @@ def window_stats_backfill(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def window_stats_arrow(spark: SparkSession, tables: str) -> DataFrame:
-    """The statistics of five-second windows, published as Arrow streams and read from them."""
+    """The statistics of five-second windows, published as a typed table for Arrow readers."""
     log = read_table(spark, tables, "access_log")
-    return from_ipc_streams(publish_arrow_windows(log, new_folder(spark, "arrow")), WINDOW_STATS)
+    return publish_windows(log, new_folder(spark, "windows"))
 
 
 def collector_window_replay(spark: SparkSession, tables: str) -> DataFrame:

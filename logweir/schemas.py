@@ -76,6 +76,15 @@ TABLES: Mapping[str, Columns] = {
     "path_shards": {"shard_id": "string", "paths": "array<string>", "worker_id": "string"},
 }
 
+# The columns of the input tables that are never null.
+FILLED = {
+    *("entry_id", "collector", "received_at"),
+    *("line_id", "file_name", "raw_line"),
+    *("topic", "partition_no", "msg_offset", "sent_at"),
+    *("report_id", "published_at", "window_start", "window_end", "total_requests"),
+    *("shard_id", "paths"),
+}
+
 
 def ddl(columns: Columns) -> str:
     """The columns as a schema string for Spark's readers."""

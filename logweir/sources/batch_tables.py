@@ -2,26 +2,46 @@
 
 Each batch writes the folder `batch=<number>`, which counts once Spark has marked it complete.
 A batch that is repeated after a failure replaces its own folder and no other, so nothing is lost
-or stored twice, and no table format beyond Parquet is needed.
+or stored twice, and no table format beyond Parquet is needed. Every 16, 256 and 4,096 finished
+batches are folded into one folder `batch=<first>-<last>`, which keeps the number of folders level.
+
+A process removes only folders that it wrote itself. `replaced_folders` names the others.
 """
 
+import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.schemas import Columns, ddl
 from logweir.sources import folders
+from logweir.sources.periods import PERIOD, filed_by_day
 from logweir.sources.tables import empty_table, save_parquet
 
 Merge = Callable[[DataFrame], DataFrame]
 
+_FOLDS = (4096, 256, 16)
+
 # A replaced folder stays for this many batches, for readers that are still at work on it.
-_GRACE_BATCHES = 20
+_GRACE_BATCHES = 16
+
+
+class _Folder(NamedTuple):
+    """A folder, and the first and the last batch that it stands for."""
+
+    first: int
+    last: int
+    path: str
 
 
 class AppendTable:
-    """A table to which every batch adds rows. Any Parquet reader can read its folder."""
+    """A table to which every batch adds rows. Any Parquet reader can read its folder.
+
+    So that such a reader finds no row twice, batches are folded only if their folders can be
+    removed at once. A table with a `period` column is filed as `periods` describes.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns):
         self.spark = spark
@@ -29,93 +49,136 @@ class AppendTable:
         self.columns = columns
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        save_parquet(rows.select(*self.columns), self._folder(batch_id))
+        """Store the rows of one batch, and tidy up the batches before it."""
+        self._save(rows, f"{self.path}/batch={batch_id}")
+        if batch_id >= min(_FOLDS):
+            self._tidy(batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        return self._scan(self.batch_ids(before))
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is now or as it was before a batch, perhaps narrowed to some periods."""
+        return self._scan(self._current(before), where)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows in the folder of one batch."""
-        return self._scan([batch_id])
+        """The rows that one batch wrote, which must not have been folded yet."""
+        return self._scan([_Folder(batch_id, batch_id, f"{self.path}/batch={batch_id}")])
+
+    def read_last_batch(self) -> DataFrame:
+        """The rows that the latest batch wrote, if there is one."""
+        return self._scan(self._current(None)[:1])
+
+    def last_batch(self, before: int | None = None) -> int:
+        """The number of the latest completed batch, or -1."""
+        return next((folder.last for folder in self._list(before) if self._is_complete(folder)), -1)
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that other ones have long replaced, and that are safe to remove."""
+        oldest = self.last_batch() - _GRACE_BATCHES
+        needed = self._current(before=oldest)
+        return [folder.path for folder in self._list(before=oldest) if folder not in needed]
+
+    def _tidy(self, batch_id: int) -> None:
+        for span in _FOLDS:
+            end = batch_id - batch_id % span
+            finished = [folder for folder in self._current(end) if folder.first >= end - span]
+            if len(finished) > 1:
+                self._fold(finished, f"{self.path}/batch={end - span}-{end - 1}")
+
+    def _fold(self, finished: Sequence[_Folder], target: str) -> None:
+        if all(folders.is_own(folder.path) for folder in finished):
+            self._save(self._scan(finished), target)
+            for folder in finished:
+                folders.remove_if_own(self.spark, folder.path)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        if PERIOD in self.columns:
+            save_parquet(filed_by_day(rows.select(*self.columns)), path, "day")
+        else:
+            save_parquet(rows.select(*self.columns), path)
+        folders.note_own(path)
+
+    def _scan(self, chosen: Sequence[_Folder], where: Column | None = None) -> DataFrame:
+        if not chosen:
+            return empty_table(self.spark, self.columns)
+        stored = {**self.columns, "day": "bigint"} if PERIOD in self.columns else self.columns
+        reader = self.spark.read.schema(ddl(stored)).option("basePath", self.path)
+        rows = reader.parquet(*[folder.path for folder in chosen])
+        return (rows if where is None else rows.where(where)).select(*self.columns)
+
+    def _current(self, before: int | None) -> list[_Folder]:
+        """The complete folders that make up the table, newest first."""
+        current: list[_Folder] = []
+        for folder in self._list(before):
+            if (not current or folder.last < current[-1].first) and self._is_complete(folder):
+                current.append(folder)
+        return current
 
-    def batch_ids(self, before: int | None = None) -> list[int]:
-        """The numbers of the completed batches, newest first."""
-        markers = folders.find(self.spark, self.path, "batch=*/_SUCCESS")
-        found = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
-        return sorted((n for n in found if before is None or n < before), reverse=True)
+    def _is_complete(self, folder: _Folder) -> bool:
+        return folders.exists(self.spark, f"{folder.path}/_SUCCESS")
 
-    def _scan(self, batch_ids: Sequence[int]) -> DataFrame:
-        if not batch_ids:
-            return empty_table(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(*map(self._folder, batch_ids))
+    def _list(self, before: int | None) -> list[_Folder]:
+        """All folders, newest first, and a folded one ahead of those that it replaces."""
+        names = folders.names(self.spark, self.path) if before != 0 else []
+        found = [
+            _Folder(int(match[1] or match[2]), int(match[2]), f"{self.path}/{name}")
+            for name in names
+            if (match := re.fullmatch(r"batch=(?:(\d+)-)?(\d+)", name))
+        ]
+        earlier = (folder for folder in found if before is None or folder.last < before)
+        return sorted(earlier, key=lambda folder: (-folder.last, folder.first))
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
 
+class HandOverTable(AppendTable):
+    """A table that another stream follows, and whose files must therefore never be rewritten.
 
-class SnapshotTable(AppendTable):
-    """A small table that every batch replaces. Readers never see it half written."""
+    A batch appears all at once, is not written again when it is repeated, and is never folded.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, *partition_by: str):
         super().__init__(spark, path, columns)
-        self._written = folders.OwnFolders(spark)
+        self._partition_by = partition_by
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch, and now and then clear this run's replaced folders."""
-        super().write(rows, batch_id)
-        self._written.add(self._folder(batch_id))
-        if batch_id > 0 and batch_id % _GRACE_BATCHES == 0:
-            oldest = batch_id - _GRACE_BATCHES
-            needed = [*self._current(before=oldest), *range(oldest, batch_id + 1)]
-            self._written.remove_all_but(*map(self._folder, needed))
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before a batch."""
-        return self._scan(self._current(before))
-
-    def _replaces_from(self, batch_id: int) -> int:
-        """The first of the batches that this batch's folder stands for."""
-        return 0
-
-    def _current(self, before: int | None) -> list[int]:
-        current: list[int] = []
-        for batch_id in self.batch_ids(before):
-            if not current or batch_id < self._replaces_from(current[-1]):
-                current.append(batch_id)
-        return current
+    def _save(self, rows: DataFrame, path: str) -> None:
+        if not folders.exists(self.spark, path):
+            hidden = f"{self.path}/_unfinished/rows"
+            save_parquet(rows.select(*self.columns), hidden, *self._partition_by)
+            folders.publish(self.spark, hidden, path)
+
+    def _tidy(self, batch_id: int) -> None:
+        pass
 
 
-class MergeTable(SnapshotTable):
+class MergeTable(AppendTable):
     """A keyed table of any size, into which every batch inserts and updates rows.
 
     A batch writes only the keys it changes, one row each, and `merge` combines the rows of a key
-    when the table is read. So a batch costs as much as its changes, not as much as the table.
-    Every 16th, 256th and 4096th batch folds that many into its folder, to keep reads short.
+    when the table is read or folded. So a batch costs as much as its changes, not as the table.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: Columns, merge: Merge):
         super().__init__(spark, path, columns)
         self._merge = merge
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Merge the rows of one batch into the table."""
-        first = self._replaces_from(batch_id)
-        if first < batch_id:
-            earlier = self._scan([n for n in self._current(before=batch_id) if n >= first])
-            rows = self._merge(rows.select(*self.columns).unionByName(earlier))
-        super().write(rows, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table, one row per key, as it is now or as it was before a batch."""
-        current = self._current(before)
-        rows = self._scan(current)
-        return self._merge(rows).select(*self.columns) if len(current) > 1 else rows
-
-    def _replaces_from(self, batch_id: int) -> int:
-        count = batch_id + 1
-        return count - max(span for span in (1, 16, 256, 4096) if count % span == 0)
+    def _scan(self, chosen: Sequence[_Folder], where: Column | None = None) -> DataFrame:
+        rows = super()._scan(chosen, where)
+        return self._merge(rows).select(*self.columns) if len(chosen) > 1 else rows
+
+    def _tidy(self, batch_id: int) -> None:
+        super()._tidy(batch_id)
+        for path in self.replaced_folders():
+            folders.remove_if_own(self.spark, path)
+
+    def _fold(self, finished: Sequence[_Folder], target: str) -> None:
+        self._save(self._scan(finished), target)
+
+
+class SnapshotTable(MergeTable):
+    """A small table that every batch replaces. Readers never see it half written."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+        super().__init__(spark, path, columns, keep_all)
+
+    def _list(self, before: int | None) -> list[_Folder]:
+        return [folder._replace(first=0) for folder in super()._list(before)]
 
 
 def keep_greatest(keys: Sequence[str], by: str) -> Merge:

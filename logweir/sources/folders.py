@@ -4,16 +4,27 @@ import re
 
 from pyspark.sql import SparkSession
 
+_GLOB_OPERATOR = r"([\\*?\[\]{}])"
+
+# What this process has written. Nothing else can be removed through this module.
+_OWN: set[str] = set()
+
 
 def glob_escape(path: str) -> str:
     """Protect the characters of a path that a glob pattern would read as operators."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(_GLOB_OPERATOR, r"\\\1", path)
 
 
-def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under a folder that match a glob pattern; none if the folder is missing."""
-    store, location = _locate(spark, f"{glob_escape(folder)}/{pattern}")
-    return [match.getPath().toString() for match in store.globStatus(location) or ()]
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, fetched in one call however many there are; none if it is missing."""
+    store, location = _locate(spark, folder)
+    if not store.exists(location):
+        return []
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
+    if not len(paths):
+        return []
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{listed[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
 
 
 def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
@@ -22,37 +33,67 @@ def contains(spark: SparkSession, folder: str, pattern: str) -> bool:
     return bool(store.globStatus(location))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a file or a folder."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file, rather than a folder or nothing."""
     store, location = _locate(spark, path)
     return store.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as listings give it: absolute, and with the scheme of its store."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How deep the folder lies that a path names, or that holds its file or its pattern."""
+    store, location = _locate(spark, path)
+    absolute = store.makeQualified(location).toUri().getPath().rstrip("/")
+    fixed = re.split(_GLOB_OPERATOR, absolute if store.isFile(location) else f"{absolute}/")[0]
+    return fixed.count("/") - 1
+
+
 def create(spark: SparkSession, folder: str) -> None:
     """Make a folder and its parents, unless they exist."""
     store, location = _locate(spark, folder)
     store.mkdirs(location)
 
 
-class OwnFolders:
-    """The folders that this run has written. Nothing else can be removed through it."""
+def publish(spark: SparkSession, written: str, target: str) -> None:
+    """Give a finished folder its new name, under which readers find all its files at once."""
+    store, location = _locate(spark, written)
+    if exists(spark, target) or not store.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"{written} could not be published as {target}")
+
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._paths: set[str] = set()
+def note_own(path: str) -> None:
+    """Note that this process made the folder."""
+    _OWN.add(path)
 
-    def add(self, path: str) -> None:
-        """Note that this run wrote the folder."""
-        self._paths.add(path)
 
-    def remove_all_but(self, *kept: str) -> None:
-        """Remove the noted folders, except those named."""
-        for path in self._paths.difference(kept):
-            store, location = _locate(self._spark, path)
-            store.delete(location, True)
-            self._paths.remove(path)
+def is_own(path: str) -> bool:
+    """Whether this process made the folder."""
+    return path in _OWN
+
+
+def remove_if_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder if this process made it, and otherwise leave it alone."""
+    if is_own(path):
+        store, location = _locate(spark, path)
+        store.delete(location, True)
+        _OWN.discard(path)
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

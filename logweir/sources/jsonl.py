@@ -1,43 +1,55 @@
 """JSON-lines log files.
 
-A log file is either an ordinary file, or a folder `file_name=<URL-encoded name>` whose parts were
-written in parallel. One input folder holds files of one of the two forms.
+A log file is either an ordinary file, named by its path below the input folder, or a folder
+`file_name=<URL-encoded name>` whose *parts* were written in parallel. An ordinary file is its own
+only part. Subfolders are read too, but as everywhere in Spark no name that begins with `_` or `.`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from logweir.schemas import RECORD, Columns, ddl
+from logweir.schemas import RECORD, ddl
 from logweir.sources import folders
 from logweir.sources.json_objects import WRITE_OPTIONS, decode_objects, json_fields, json_schema
+from logweir.sources.tables import list_files
 
-# The columns of Spark's source of whole files.
-_WHOLE_FILE = {
-    "path": "string",
-    "modificationTime": "timestamp",
-    "length": "bigint",
-    "content": "binary",
-}
+# A part of a log file, and the name under which Spark files an empty one.
+_PARTS_FOLDER = "file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*$"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The `file_name` and `raw_line` of every line under a path, which must exist."""
-    lines = _read_named(spark, path, "text", {"value": "string"})
-    return lines.select("file_name", F.col("value").alias("raw_line"))
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    return _named(lines, path).select("file_name", F.col("value").alias("raw_line"))
+
+
+def list_parts(spark: SparkSession, root: str) -> DataFrame:
+    """Every `part` under a path, which must exist, with its full `path` and its `length`."""
+    return _named(list_files(spark, root), root).select("part", "path", "length")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The distinct `file_name` values under a path, found without opening the files."""
-    return _read_named(spark, path, "binaryFile", _WHOLE_FILE).select("file_name").distinct()
+def read_parts(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """The lines of some parts, with their `part`, its `length` and the `block` that a task read."""
+    lines = spark.read.text(list(map(folders.glob_escape, paths)), recursiveFileLookup=True)
+    return _named(lines, root).selectExpr(
+        "file_name",
+        "part",
+        "_metadata.file_size AS length",
+        "_metadata.file_block_start AS block",
+        "value AS raw_line",
+    )
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Unpack a table like `log_lines` into log files, added to those in `path`."""
     # Ranges keep a small file in one part, and spread a large one over many tasks.
-    parts = lines.repartitionByRange("file_name", "line_id")
-    named = parts.select(F.url_encode("file_name").alias("file_name"), "raw_line")
-    named.write.mode("append").partitionBy("file_name").text(path)
+    order = ["file_name", "line_id"]
+    named = lines.withColumn("file_name", F.url_encode("file_name"))
+    parts = named.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts.select("file_name", "raw_line").write.mode("append").partitionBy("file_name").text(path)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -69,10 +81,14 @@ def read_written_records(spark: SparkSession, path: str, *partition_by: str) ->
     return reader.json(path, mode="FAILFAST").toDF(*RECORD, *partition_by)
 
 
-def _read_named(spark: SparkSession, path: str, source: str, columns: Columns) -> DataFrame:
-    if folders.contains(spark, path, "file_name=*"):
-        columns = {**columns, "file_name": "string"}
-        name = F.url_decode(F.coalesce("file_name", F.lit("")))
-    else:
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.format(source).schema(ddl(columns)).load(path).withColumn("file_name", name)
+def _named(files: DataFrame, root: str) -> DataFrame:
+    """Add `part`, the path below the root, and the `file_name` that it belongs to."""
+    above = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folders.depth(files.sparkSession, root)}}}/"
+    part = _unescaped(F.regexp_replace("_metadata.file_path", above, ""))
+    own_name = F.url_decode(_unescaped(F.regexp_extract("part", _PARTS_FOLDER, 1)))
+    name = F.concat(F.regexp_replace("part", _PARTS_FOLDER, ""), own_name)
+    return files.withColumn("part", part).withColumn("file_name", name)
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

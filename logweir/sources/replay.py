@@ -1,32 +1,46 @@
 """Playing a stored table back in time order, to run a live job over history."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import floor_div
 from logweir.sources import folders
-from logweir.sources.tables import append_parquet
+from logweir.sources.tables import store_split, stream_parquet
+from logweir.sources.workspace import scratch_folder
 
 
 class Replay:
-    """A new folder into which rows are copied in order of their non-null `time`."""
+    """A `folder` that receives the rows in `parts` equally long ranges of their non-null `time`.
 
-    def __init__(self, rows: DataFrame, time: str, folder: str):
-        self.folder = folder
-        self._rows = rows
-        self._micros = F.unix_micros(time)
-        folders.create(rows.sparkSession, folder)
+    The rows are copied once. Each step of `deliveries` then makes one more range appear.
+    """
+
+    def __init__(self, rows: DataFrame, time: str, parts: int, scratch: str):
+        self.folder = f"{scratch}/delivered"
+        self._spark, self._columns = rows.sparkSession, dict(rows.dtypes)
+        micros = F.unix_micros(time)
+        first, last = rows.agg(F.min(micros), F.max(micros)).fillna(0).first()
+        part = floor_div(micros - first, (last - first) // parts + 1)
+        store_split(rows.withColumn("part", part), f"{scratch}/waiting", "part")
+        folders.create(self._spark, self.folder)
+        self.deliveries = self._deliver(f"{scratch}/waiting", parts)
 
     def stream(self) -> DataFrame:
-        """Follow the folder, taking each delivery whole so that the order of time is kept."""
-        return self._rows.sparkSession.readStream.schema(self._rows.schema).parquet(self.folder)
-
-    def deliver(self, parts: int) -> Iterator[None]:
-        """Copy all rows in up to `parts` equally long ranges of time, pausing after each."""
-        first, last = self._rows.agg(F.min(self._micros), F.max(self._micros)).fillna(0).first()
-        length = (last - first) // parts + 1
-        for start in range(first, last + 1, length):
-            part = self._rows.where(self._micros.between(start, start + length - 1))
-            append_parquet(part, self.folder)
+        """Follow the folder."""
+        return stream_parquet(self._spark, self.folder, self._columns)
+
+    def _deliver(self, waiting: str, parts: int) -> Iterator[None]:
+        for number in range(parts):
+            if folders.exists(self._spark, f"{waiting}/part={number}"):
+                folders.publish(self._spark, f"{waiting}/part={number}", f"{self.folder}/{number}")
             yield
+
+
+@contextmanager
+def replayed(rows: DataFrame, time: str, parts: int) -> Iterator[Replay]:
+    """A replay whose copy of the rows is removed when the block ends."""
+    with scratch_folder(rows.sparkSession, "replay") as scratch:
+        yield Replay(rows, time, parts, scratch)

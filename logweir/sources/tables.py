@@ -2,19 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.schemas import TABLES, Columns, ddl
+from logweir.schemas import FILLED, TABLES, Columns, ddl
 from logweir.session import settings
 from logweir.sources import folders
 
 # Spark's default, INT96, has no statistics, so filters on time could not skip any data.
 MICROSECOND_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_BATCH_BYTES_PER_CORE = 256 * 2**20
+# With a file open for each part, rows can be split as they come and need no sorting.
+_UNSORTED_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the declared input tables, stored in `folder` as `<name>.parquet`."""
-    return read_parquet(spark, f"{folder}/{name}.parquet", TABLES[name])
+    return read_input(spark, f"{folder}/{name}.parquet", TABLES[name])
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,25 +23,49 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return stream_parquet(spark, f"{folder}/{name}.parquet", TABLES[name])
 
 
+def read_input(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read the columns of Parquet that someone else wrote; a missing one is an error."""
+    rows = spark.read.parquet(path)
+    if missing := [name for name in columns if name not in rows.columns]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    if rows.dtypes == list(columns.items()):
+        return rows
+    return read_parquet(spark, path, columns).select(*columns)
+
+
 def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Read Parquet with a declared schema, which also works for a table without rows."""
+    """Read the library's own Parquet by its known schema, which also works without any rows."""
     return spark.read.schema(ddl(columns)).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Follow a folder of Parquet files, cutting a backlog into batches that suit the cluster."""
+    """Follow the Parquet files in a folder and its subfolders; a batch takes all that are new.
+
+    Future files cannot be checked ahead, so a job fails when it uses a column that must be filled
+    and finds it null or missing.
+    """
+    in_folder_names = spark.read.schema("_none int").parquet(path).columns
     if folders.is_file(spark, path):
         # The stream source refuses the path of a single file, but takes a pattern that matches it.
         folder, slash, name = folders.glob_escape(path).rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    reader = spark.readStream.schema(ddl(columns)).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(ddl(columns))
+    stream = reader.parquet(path, recursiveFileLookup=columns.keys().isdisjoint(in_folder_names))
+    checked = "coalesce({0}, raise_error('The input lacks the column {0}')) AS {0}"
+    return stream.selectExpr([checked.format(name) if name in FILLED else name for name in columns])
+
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `path` and `length` of all files in a folder and its subfolders, without opening any.
 
-def save_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    As everywhere in Spark, names that begin with `_` or `.` are hidden.
+    """
+    return spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+
+
+def save_parquet(rows: DataFrame, path: str, *partition_by: str, **options: str) -> None:
     """Replace the table at `path` with the rows, creating missing folders."""
-    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static")
+    _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="static", **options)
 
 
 def append_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -54,6 +79,12 @@ def store_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return read_parquet(rows.sparkSession, path, dict(rows.dtypes))
 
 
+def store_split(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Like `store_parquet`, into one folder for each of a column's few values, in a single pass."""
+    with settings(rows.sparkSession, _UNSORTED_PARTS):
+        return store_parquet(rows, path, by)
+
+
 def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace only those partitions of the table at `path` that the rows fall in."""
     _write(rows, path, partition_by, "overwrite", partitionOverwriteMode="dynamic")

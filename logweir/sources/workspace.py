@@ -9,6 +9,7 @@ from tempfile import TemporaryDirectory
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.session import is_local, settings
+from logweir.sources import folders
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +33,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/logweir/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for copies of raw input, which is removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    folders.create(spark, folder)
+    folders.note_own(folder)
+    try:
+        yield folder
+    finally:
+        folders.remove_if_own(spark, folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once, keep them in the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -1,23 +1,26 @@
 """The whole chain in one job: collect, validate, pass on, clean, archive and report."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.paths import strict_path
-from logweir.functions.times import utc_date
+from logweir.functions.times import DAY, utc_date
 from logweir.operators.facets import split_facets
 from logweir.plans.quality import split_valid
 from logweir.plans.windows import WINDOW_SECONDS
 from logweir.schemas import RECORD, TABLES
-from logweir.sources.batch_tables import MergeTable, add_up
+from logweir.sources.batch_tables import MergeTable, add_up, keep_all
 from logweir.sources.json_objects import decode_own_objects
-from logweir.sources.messages import OUTGOING, encode_entries
+from logweir.sources.kafka import Kafka
+from logweir.sources.messages import ENTRY_TOPIC, OUTGOING, STATS_TOPIC, encode_entries
+from logweir.sources.periods import PERIOD, period_of
 from logweir.sources.tables import read_parquet, stream_parquet
-from logweir.sources.workspace import cached
 from logweir.streaming.cleaning import RecordCleaner
-from logweir.streaming.ledger import Ledger
+from logweir.streaming.collector import PublishingWindows
+from logweir.streaming.ledger import not_yet_in
 from logweir.streaming.runtime import Sinks
-from logweir.streaming.windows import TumblingWindows
 
 _GROUP = {"log_date": "date", "status": "int"}
 
@@ -25,18 +28,17 @@ _GROUP = {"log_date": "date", "status": "int"}
 class DailyStatusBoard(RecordCleaner):
     """Archives the distinct records, and keeps their figures per day and status current.
 
-    The figures are brought up to date from the newly stored records alone. A ledger of the
+    The figures are brought up to date from the newly stored records alone. A table of the
     clients and paths of each day and status keeps the distinct counts exact.
     """
 
-    def __init__(self, spark: SparkSession, output: str, lateness: str | None = None):
-        super().__init__(spark, output, lateness)
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         counts = dict.fromkeys(["request_count", "unique_ips", "unique_paths"], "bigint")
         figures = {**_GROUP, **counts, "time_sum": "double"}
         self._figures = MergeTable(spark, f"{output}/daily_status", figures, add_up(list(_GROUP)))
-        members = {**_GROUP, "remote_addr": "string", "path": "string"}
-        day = F.unix_date("log_date").cast("bigint")
-        self._members = Ledger(spark, f"{output}/daily_members", members, day)
+        members = {PERIOD: "bigint", "status": "int", "remote_addr": "string", "path": "string"}
+        self._members = MergeTable(spark, f"{output}/daily_members", members, keep_all)
 
     def result(self) -> DataFrame:
         """Requests, mean time and distinct clients and paths per day and status."""
@@ -47,30 +49,30 @@ class DailyStatusBoard(RecordCleaner):
     def _store(self, records: DataFrame, batch_id: int) -> None:
         super()._store(records, batch_id)
         stored = self.records.read_batch(batch_id).withColumns(
-            {"log_date": utc_date("ts"), "path": strict_path()}
+            {PERIOD: period_of("ts", DAY), "path": strict_path()}
         )
-        members = split_facets(stored, list(_GROUP), ["remote_addr"], ["path"])
-        with cached(self._members.unseen(members, batch_id)) as new_members:
-            increments = (
-                stored.select(*_GROUP, "response_time")
-                .unionByName(new_members, allowMissingColumns=True)
-                .groupBy(*_GROUP)
-                .agg(
-                    F.count("response_time").alias("request_count"),
-                    F.sum("response_time").alias("time_sum"),
-                    F.count("remote_addr").alias("unique_ips"),
-                    F.count("path").alias("unique_paths"),
-                )
+        members = split_facets(stored, [PERIOD, "status"], ["remote_addr"], ["path"]).distinct()
+        self._members.write(not_yet_in(self._members, members, DAY, batch_id), batch_id)
+        increments = (
+            stored.select(PERIOD, "status", "response_time")
+            .unionByName(self._members.read_batch(batch_id), allowMissingColumns=True)
+            .groupBy(utc_date(F.timestamp_seconds(PERIOD)).alias("log_date"), "status")
+            .agg(
+                F.count("response_time").alias("request_count"),
+                F.sum("response_time").alias("time_sum"),
+                F.count("remote_addr").alias("unique_ips"),
+                F.count("path").alias("unique_paths"),
             )
-            self._figures.write(increments, batch_id)
-            self._members.record(new_members, batch_id)
+        )
+        self._figures.write(increments, batch_id)
 
 
-class Chain(TumblingWindows):
+class Chain(PublishingWindows):
     """Runs all stages from the incoming records to the daily status table.
 
     The first stage keeps `windows`, writes invalid rows to `quarantine` and hands valid ones on
-    as JSON messages in the folder `messages`. The second stage, `board`, follows that folder.
+    as JSON messages in the folder `messages`. With a broker, they and the windows are also sent
+    to their topics. The second stage, `board`, follows that folder.
     """
 
     def __init__(
@@ -78,33 +80,36 @@ class Chain(TumblingWindows):
         spark: SparkSession,
         output: str,
         window_seconds: int = WINDOW_SECONDS,
-        lateness: str | None = None,
+        strict_octets: bool = False,
+        topic: str = ENTRY_TOPIC,
+        stats_topic: str = STATS_TOPIC,
+        kafka: Kafka | None = None,
     ):
-        super().__init__(spark, output, window_seconds, lateness)
-        self.board = DailyStatusBoard(spark, output, lateness)
+        super().__init__(spark, output, window_seconds, topic, stats_topic, kafka)
+        self.strict_octets = strict_octets
+        self.board = DailyStatusBoard(spark, output)
 
     def result(self) -> DataFrame:
         """The daily status table."""
         return self.board.result()
 
+    def figures(self) -> DataFrame:
+        return self.result().orderBy(F.desc("log_date"), F.desc("request_count"))
+
     def quarantine(self) -> DataFrame:
         """The rows that failed validation, with their errors."""
         columns = {**TABLES["access_log"], "errors": "array<string>"}
         return read_parquet(self.spark, f"{self.output}/quarantine", columns)
 
     def sinks(self, stream: DataFrame) -> Sinks:
-        valid, rejected = split_valid(stream)
+        valid, rejected = split_valid(stream, self.strict_octets)
         files = {
             name: rows.writeStream.format("parquet").option("path", f"{self.output}/{name}")
             for name, rows in {"messages": encode_entries(valid), "quarantine": rejected}.items()
         }
-        return files | super().sinks(stream)
+        return files | super().sinks(stream) | self.entry_sinks(valid)
 
-    def _launch(self, stream: DataFrame, **trigger: str | bool) -> None:
-        super()._launch(stream, **trigger)
-        if trigger.get("availableNow"):
-            # A drain covers what is there when it starts, so the messages must all be written.
-            self._wait_for("messages")
+    def stages(self, stream: DataFrame) -> Iterator[Sinks]:
+        yield self.sinks(stream)
         messages = stream_parquet(self.spark, f"{self.output}/messages", OUTGOING)
-        records = decode_own_objects(messages, "msg_value", RECORD)
-        self._start_sinks(self.board.sinks(records), **trigger)
+        yield self.board.sinks(decode_own_objects(messages, "msg_value", RECORD))

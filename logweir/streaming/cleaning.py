@@ -2,38 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.times import MINUTE
 from logweir.plans.cleaning import usable_rows
 from logweir.schemas import ESSENTIAL_FIELDS, RECORD
 from logweir.sources.batch_tables import AppendTable
 from logweir.sources.messages import ENTRY_TOPIC, topic_records
-from logweir.streaming.runtime import Sinks, StreamJob, aggregate_marking_new, each_batch
+from logweir.sources.periods import PERIOD, period_of
+from logweir.streaming.ledger import not_yet_in
+from logweir.streaming.runtime import Sinks, StreamJob, each_batch
 
 
 class RecordCleaner(StreamJob):
     """Appends each usable record of a stream to `records` once, when it is first seen.
 
-    Copies may be any time apart, so the state store keeps every record as a key. A `lateness`,
-    such as `"2 days"`, bounds it: records with an older `ts` are forgotten, and no longer taken.
+    Copies may come any time apart, but they share their `ts`. So a batch is compared with the
+    stored records of its own minutes, and nothing but the table itself has to remember them.
     """
 
-    def __init__(self, spark: SparkSession, output: str, lateness: str | None = None):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.lateness = lateness
-        self.records = AppendTable(spark, f"{output}/records", RECORD)
+        self.records = AppendTable(spark, f"{output}/records", {**RECORD, PERIOD: "bigint"})
 
     def result(self) -> DataFrame:
         """The distinct records so far."""
-        return self.records.read()
+        return self.records.read().drop(PERIOD)
 
     def sinks(self, stream: DataFrame) -> Sinks:
-        usable = usable_rows(stream, ESSENTIAL_FIELDS)
-        if self.lateness:
-            usable = usable.withWatermark("ts", self.lateness)
-        first_copies = aggregate_marking_new(usable, list(RECORD)).where("is_new")
-        return {"records": each_batch(first_copies, self._store)}
+        usable = usable_rows(stream, ESSENTIAL_FIELDS).select(*RECORD)
+        return {"records": each_batch(usable, self._store)}
+
+    def new_ones(self, distinct: DataFrame, batch_id: int) -> DataFrame:
+        """Those of a batch's distinct records that are not stored yet, ready to be written."""
+        filed = distinct.select("*", period_of("ts", MINUTE))
+        return not_yet_in(self.records, filed, MINUTE, batch_id)
 
     def _store(self, records: DataFrame, batch_id: int) -> None:
-        self.records.write(records, batch_id)
+        self.records.write(self.new_ones(records.distinct(), batch_id), batch_id)
 
 
 class TopicCleaner(RecordCleaner):
@@ -43,14 +47,8 @@ class TopicCleaner(RecordCleaner):
     redeliveries.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        topic: str = ENTRY_TOPIC,
-        lateness: str | None = None,
-    ):
-        super().__init__(spark, output, lateness)
+    def __init__(self, spark: SparkSession, output: str, topic: str = ENTRY_TOPIC):
+        super().__init__(spark, output)
         self.topic = topic
 
     def sinks(self, stream: DataFrame) -> Sinks:

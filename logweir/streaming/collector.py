@@ -23,8 +23,8 @@ class FileCollector(StreamJob):
         return read_written_records(self.spark, f"{self.output}/lines")
 
 
-class Collector(TumblingWindows):
-    """Fans the records out to the folder `lines`, the entry topic and the window statistics.
+class PublishingWindows(TumblingWindows):
+    """Tumbling windows that also send messages to a broker.
 
     Each change of a window is sent to the statistics topic with the window's totals so far, so
     the message with the most requests supersedes the others. The broker comes from the
@@ -36,26 +36,42 @@ class Collector(TumblingWindows):
         spark: SparkSession,
         output: str,
         window_seconds: int = WINDOW_SECONDS,
-        lateness: str | None = None,
         topic: str = ENTRY_TOPIC,
         stats_topic: str = STATS_TOPIC,
         kafka: Kafka | None = None,
     ):
-        super().__init__(spark, output, window_seconds, lateness)
+        super().__init__(spark, output, window_seconds)
         self.topic = topic
         self.stats_topic = stats_topic
         self.kafka = kafka or Kafka.from_environment()
-        self.files = FileCollector(spark, output)
 
-    def sinks(self, stream: DataFrame) -> Sinks:
-        sinks = super().sinks(stream) | self.files.sinks(stream)
+    def entry_sinks(self, records: DataFrame) -> Sinks:
+        """The query that sends the records to the entry topic, if there is a broker."""
+        if not self.kafka.enabled:
+            return {}
+        entries = encode_entries(records, topic=self.topic)
+        return {"entries": each_batch(entries, lambda batch, _: self.kafka.send(batch))}
+
+    def _update(self, counted: DataFrame, batch_id: int) -> None:
+        super()._update(counted, batch_id)
         if self.kafka.enabled:
-            entries = encode_entries(stream, topic=self.topic)
-            sinks["entries"] = each_batch(entries, lambda batch, _: self.kafka.send(batch))
-        return sinks
+            updated = self._windows.read_batch(batch_id)
+            self.kafka.send(encode_stats(updated, topic=self.stats_topic))
+
+
+class Collector(PublishingWindows):
+    """Fans the records out to the folder `lines`, the entry topic and the window statistics.
+
+    Without a broker in the environment, sending is off and the rest runs as usual.
+    """
 
-    def _publish(self, updated: DataFrame, batch_id: int) -> None:
-        self.kafka.send(encode_stats(updated, topic=self.stats_topic))
+    @property
+    def files(self) -> FileCollector:
+        """The part of the job that writes JSON lines."""
+        return FileCollector(self.spark, self.output)
+
+    def sinks(self, stream: DataFrame) -> Sinks:
+        return super().sinks(stream) | self.files.sinks(stream) | self.entry_sinks(stream)
 
 
 class ShardedCollector(StreamJob):

@@ -5,7 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import MINUTE, floor_time, slot_of
+from logweir.functions.times import MINUTE, floor_time
 from logweir.functions.validation import is_valid_record, rule_checks
 from logweir.plans.quality import split_valid
 from logweir.schemas import MESSAGE_POSITION, RECORD, TABLES, WINDOW_STATS, Columns
@@ -18,6 +18,8 @@ from logweir.streaming.ledger import Ledger
 from logweir.streaming.runtime import Sinks, StreamJob, each_batch
 
 RAW_MESSAGE = TABLES["topic_messages"]
+NOT_AN_OBJECT = "Not a JSON object"
+
 _RAW_FIELDS = ("msg_key", "msg_value")
 _DECODED_ENTRY = {**MESSAGE_POSITION, "sent_at": "timestamp", **RECORD}
 _DECODED_STATS = {**MESSAGE_POSITION, **WINDOW_STATS}
@@ -31,8 +33,7 @@ class Consumer(StreamJob):
     def __init__(self, spark: SparkSession, output: str, topic: str | None = None):
         super().__init__(spark, output)
         self.topic = topic
-        period = slot_of("sent_at", MINUTE)
-        self._ledger = Ledger(spark, f"{output}/delivered", MESSAGE_POSITION, period)
+        self._ledger = Ledger(spark, f"{output}/delivered", MESSAGE_POSITION, "sent_at")
 
     @abstractmethod
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
@@ -47,12 +48,12 @@ class Consumer(StreamJob):
         return {"messages": each_batch(wanted, self._deliver)}
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
-        unseen = self._ledger.unseen(batch, batch_id)
+        # Decoding comes first, so that the raw texts of good messages are never shuffled.
         raw = {name: F.when(self.needs_raw_value(), F.col(name)) for name in _RAW_FIELDS}
-        decoded = messages.decode_messages(unseen, self.decoded_columns).withColumns(raw)
-        with cached(decoded):
-            self.consume(decoded, batch_id)
-            self._ledger.record(decoded, batch_id)
+        decoded = messages.decode_messages(batch, self.decoded_columns).withColumns(raw)
+        with cached(self._ledger.unseen(decoded, batch, batch_id)) as unseen:
+            self.consume(unseen, batch_id)
+            self._ledger.record(unseen, batch_id)
 
 
 class EntryDecoder(Consumer):
@@ -170,8 +171,15 @@ class EntryValidator(Consumer):
 
     _FAILURES = ("ip_errors", "path_errors", "status_errors", "time_errors")
 
-    def __init__(self, spark: SparkSession, output: str, topic: str = ENTRY_TOPIC):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        topic: str = ENTRY_TOPIC,
+        strict_octets: bool = False,
+    ):
         super().__init__(spark, output, topic)
+        self.strict_octets = strict_octets
         rejected = {**RAW_MESSAGE, "errors": "array<string>"}
         counts = dict.fromkeys(["entry_count", "valid_count", *self._FAILURES], "bigint")
         per_minute = {"minute_start": "timestamp", **counts}
@@ -186,19 +194,19 @@ class EntryValidator(Consumer):
         return self.by_minute.read()
 
     def needs_raw_value(self) -> Column:
-        return ~is_valid_record()
+        return ~is_valid_record(self.strict_octets)
 
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         entries = of_kind(decoded, ENTRY)
-        junk = of_kind(decoded, JUNK).withColumn("errors", F.lit(["Not a JSON object"]))
-        valid, rejected = split_valid(entries)
+        junk = of_kind(decoded, JUNK).withColumn("errors", F.lit([NOT_AN_OBJECT]))
+        valid, rejected = split_valid(entries, self.strict_octets)
         self.valid.write(valid, batch_id)
         self.quarantine.write(rejected.unionByName(junk), batch_id)
 
-        checks = zip(self._FAILURES, rule_checks().values(), strict=True)
+        checks = zip(self._FAILURES, rule_checks(self.strict_octets).values(), strict=True)
         counts = entries.groupBy(floor_time("sent_at", MINUTE).alias("minute_start")).agg(
             F.count("*").alias("entry_count"),
-            F.count_if(is_valid_record()).alias("valid_count"),
+            F.count_if(is_valid_record(self.strict_octets)).alias("valid_count"),
             *[F.count_if(~check).alias(name) for name, check in checks],
         )
         self.by_minute.write(counts, batch_id)

@@ -9,7 +9,7 @@ from logweir.operators.ranking import most_frequent
 from logweir.plans.arrivals import RATE_POINTS
 from logweir.plans.snapshots import monitored_fields
 from logweir.schemas import ARRIVAL_ORDER
-from logweir.sources.batch_tables import SnapshotTable, keep_greatest
+from logweir.sources.batch_tables import MergeTable, SnapshotTable, keep_greatest
 from logweir.sources.workspace import cached
 from logweir.streaming.runtime import Sinks, StreamJob, aggregate_marking_new, each_batch
 
@@ -47,6 +47,9 @@ class Dashboard(StreamJob):
         """The one headline row; none before the first record."""
         return self.headline.read()
 
+    def figures(self) -> DataFrame:
+        return self.headline.read()
+
     def sinks(self, stream: DataFrame) -> Sinks:
         fields = stream.select(*ARRIVAL_ORDER, *monitored_fields())
         counters = aggregate_marking_new(
@@ -74,6 +77,10 @@ class Dashboard(StreamJob):
             latest = with_stored(self._latest, "received_at").orderBy(F.desc("received_at"))
             self._latest.write(latest.limit(2 * RATE_POINTS - 1), batch_id)
             self.headline.write(self._headline(changes, batch_id), batch_id)
+            self._keep_paths(changes.where(F.isnotnull("path")), batch_id)
+
+    def _keep_paths(self, changed: DataFrame, batch_id: int) -> None:
+        """Called with the path counters that a batch has changed, for subclasses to store."""
 
     def _headline(self, changes: DataFrame, batch_id: int) -> DataFrame:
         new_paths = changes.where("is_new AND path IS NOT NULL").selectExpr("1L AS unique_paths")
@@ -97,6 +104,26 @@ class Dashboard(StreamJob):
         )
 
 
+class CountingDashboard(Dashboard):
+    """A dashboard that also keeps the counters of all paths, in the table `paths`."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        columns = {"path": "string", "count": "bigint"}
+        self.paths = MergeTable(spark, f"{output}/paths", columns, keep_greatest(["path"], "count"))
+
+    def counters(self) -> DataFrame:
+        """The `request_count` under every `label` of the panels `status` and `path`."""
+        statuses, paths = (
+            table.read().selectExpr(f"'{key}' AS panel", f"string({key}) AS label", "count")
+            for key, table in {"status": self.statuses, "path": self.paths}.items()
+        )
+        return statuses.union(paths).withColumnRenamed("count", "request_count")
+
+    def _keep_paths(self, changed: DataFrame, batch_id: int) -> None:
+        self.paths.write(changed, batch_id)
+
+
 def _rates(latest: DataFrame) -> DataFrame:
     """The rate at the newest of the latest arrivals, and the sum of the newest rates."""
     by_time = Window.orderBy(F.unix_micros("received_at"))

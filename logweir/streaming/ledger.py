@@ -1,49 +1,64 @@
-"""Remembering what a stream has already delivered, for good and without state in memory."""
+"""Remembering what a stream has already delivered, for good and without any stream state.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+All copies of a row share a time, so a batch is compared only with what is stored for its own
+periods. The cost of that stays level as the history grows, and yet a copy is recognized however
+late it comes.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import join_nulls_equal
+from logweir.functions.times import MINUTE
+from logweir.operators.joins import broadcast_if_small, join_nulls_equal
 from logweir.schemas import Columns
-from logweir.sources.batch_tables import MergeTable
-
-_MAX_LISTED_PERIODS = 1_000
+from logweir.sources.batch_tables import AppendTable, MergeTable
+from logweir.sources.periods import PERIOD, Periods, period_of
+from logweir.sources.workspace import checkpoint
 
 
 class Ledger:
-    """A stored set of keys, filed by a `period` number that all copies of a row share.
+    """A stored set of `positions`, whose last column is a serial number such as an offset.
 
-    A batch is compared only with the keys of its own periods. The cost of that stays level as the
-    ledger grows, and yet a copy is recognized however late it comes.
+    One row holds a range of 64 numbers as bits, so gaps between them cost nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Columns, period: Column):
-        self._keys = list(keys)
-        self._period = period
-        self._table = MergeTable(spark, path, {**keys, "period": "bigint"}, file_by_period)
+    def __init__(self, spark: SparkSession, path: str, positions: Columns, time: str):
+        *series, number = positions
+        self._keys = [PERIOD, *series, "range_no"]
+        self._filing = {
+            PERIOD: period_of(time, MINUTE),
+            "range_no": F.shiftright(number, 6),
+            "bit": F.expr(f"shiftleft(1L, int({number} & 63))"),
+        }
+        columns = {name: positions.get(name, "bigint") for name in [*self._keys, "bits"]}
+        self._table = MergeTable(spark, path, columns, self._merge)
 
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The distinct rows of the batch whose keys no earlier batch has recorded."""
-        rows = batch.distinct()
-        if not self._table.batch_ids(before=batch_id):
-            return rows
-        seen = in_periods(self._table.read(before=batch_id), batch.select(self._period))
-        return join_nulls_equal(rows, seen, self._keys, "left_anti")
+    def unseen(self, rows: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct rows, made from the batch, whose positions no earlier batch has recorded."""
+        if batch_id == 0:
+            return rows.distinct()
+        touched = Periods.of(batch.select(self._filing[PERIOD]), MINUTE)
+        seen = self._table.read(before=batch_id, where=touched.nearby())
+        compared = rows.distinct().withColumns(self._filing).join(seen, self._keys, "left")
+        return compared.where("nvl(bits, 0) & bit = 0").select(rows.columns)
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
-        """Note the keys of the rows as delivered in this batch."""
-        self._table.write(rows.withColumn("period", self._period), batch_id)
+        """Note the positions of the rows as delivered in this batch."""
+        single = rows.withColumns(self._filing).withColumnRenamed("bit", "bits")
+        self._table.write(self._merge(single), batch_id)
 
+    def _merge(self, ranges: DataFrame) -> DataFrame:
+        return ranges.groupBy(*self._keys).agg(F.bit_or("bits").alias("bits"))
 
-def file_by_period(rows: DataFrame) -> DataFrame:
-    """Keep stored rows of a `period` together, so that Parquet statistics can skip the others."""
-    return rows.sortWithinPartitions("period")
 
+def not_yet_in(table: AppendTable, rows: DataFrame, seconds: int, batch_id: int) -> DataFrame:
+    """The rows whose values in a table's columns no earlier batch has stored there.
 
-def in_periods(stored: DataFrame, periods: DataFrame) -> DataFrame:
-    """Narrow a scan to the periods in a one-column table, unless there are too many to list."""
-    listed = [row[0] for row in periods.distinct().take(_MAX_LISTED_PERIODS + 1)]
-    if len(listed) > _MAX_LISTED_PERIODS:
-        return stored
-    wanted = F.col("period").isin([period for period in listed if period is not None])
-    return stored.where(wanted | F.isnull("period") if None in listed else wanted)
+    The table is filed by periods of `seconds`. It is not shuffled if the rows fit a broadcast.
+    """
+    if batch_id == 0:
+        return rows
+    rows, keys = checkpoint(rows), list(table.columns)
+    nearby = table.read(before=batch_id, where=Periods.of(rows, seconds).nearby())
+    known = join_nulls_equal(nearby, broadcast_if_small(rows.select(keys)), keys, "semi")
+    return join_nulls_equal(rows, known, keys, "anti")

@@ -6,17 +6,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import slot_of
+from logweir.functions.times import plus_seconds
 from logweir.operators.joins import broadcast_if_small
 from logweir.plans import snapshots
 from logweir.plans.snapshots import SNAPSHOT_SECONDS, TALLY
-from logweir.schemas import RECORD, SNAPSHOT
-from logweir.sources.batch_tables import AppendTable, MergeTable, SnapshotTable, keep_greatest
+from logweir.schemas import RECORD, SNAPSHOT, ddl
+from logweir.sources.batch_tables import (
+    AppendTable,
+    MergeTable,
+    SnapshotTable,
+    keep_all,
+    keep_greatest,
+)
 from logweir.sources.messages import ENTRY, ENTRY_TOPIC, JUNK, of_kind
-from logweir.sources.tables import read_parquet, stream_parquet
+from logweir.sources.periods import PERIOD, Periods, period_of
+from logweir.sources.tables import stream_parquet
 from logweir.sources.workspace import checkpoint
 from logweir.streaming.consumers import RAW_MESSAGE, Consumer
-from logweir.streaming.ledger import file_by_period, in_periods
 
 _MONITORED = {name: RECORD[name] for name in ("request", "status", "response_time")}
 
@@ -49,27 +55,30 @@ class Monitor(Consumer):
             keep_greatest(["window_start"], "total_requests"),
         )
         self.quarantine = AppendTable(spark, f"{output}/quarantine", RAW_MESSAGE)
-        self._panes = MergeTable(
-            spark, f"{output}/panes", {"period": "bigint", **TALLY}, file_by_period
-        )
+        self._panes = MergeTable(spark, f"{output}/panes", {PERIOD: "bigint", **TALLY}, keep_all)
 
     def result(self) -> DataFrame:
         """The snapshot of every non-empty window."""
         return self.snapshots.read()
 
+    def figures(self) -> DataFrame:
+        # The newest windows have only begun; the one that ends with the newest pane is complete.
+        return self.snapshots.read_last_batch().orderBy(F.desc("window_start")).offset(self._reach)
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
         self.quarantine.write(of_kind(decoded, JUNK), batch_id)
-        pane = slot_of("sent_at", self.slide_seconds)
-        entries = of_kind(decoded, ENTRY).withColumn("period", pane)
-        self._panes.write(snapshots.tally(entries, "period"), batch_id)
+        entries = of_kind(decoded, ENTRY).select("*", period_of("sent_at", self.slide_seconds))
+        self._panes.write(snapshots.tally(entries, PERIOD), batch_id)
 
-        tallies, touched = self._panes.read(before=batch_id + 1), None
+        slot = F.expr(f"{PERIOD} div {self.slide_seconds}")
+        tallies, touched = self._panes.read_batch(batch_id), None
         if batch_id > 0:
-            added = entries.select("period").distinct()
-            first, last = F.col("period") - self._reach, F.col("period") + self._reach
-            touched = added.select(F.explode(F.sequence(first, "period")).alias("slot"))
-            tallies = in_periods(tallies, added.select(F.explode(F.sequence(first, last))))
-        panes = tallies.withColumnRenamed("period", "pane")
+            added = Periods.of(tallies, self.slide_seconds)
+            touched = added.widened(self._reach, 0).exactly().select(slot.alias("slot"))
+            needed = added.widened(self._reach, self._reach)
+            nearby = self._panes.read(before=batch_id + 1, where=needed.nearby())
+            tallies = checkpoint(nearby.join(needed.exactly(), PERIOD, "semi"))
+        panes = tallies.withColumn("pane", slot)
         self.snapshots.write(
             snapshots.sliding_snapshots(panes, self.window_seconds, self.slide_seconds, touched),
             batch_id,
@@ -77,9 +86,10 @@ class Monitor(Consumer):
 
 
 class LiveTail(Consumer):
-    """Appends to `reports`, with each batch, a snapshot of the last minutes by the wall clock.
+    """Appends to `reports`, with each batch of entries, a snapshot of the last wall-clock minutes.
 
-    Messages count by when this job read them, whatever time they carry.
+    Messages count by when this job read them, whatever time they carry. To replay a stored topic,
+    pass no `clock`: each message is then read at its `sent_at`, and the latest of these is now.
     """
 
     decoded_columns = _MONITORED
@@ -90,7 +100,7 @@ class LiveTail(Consumer):
         output: str,
         topic: str = ENTRY_TOPIC,
         window_seconds: int = SNAPSHOT_SECONDS,
-        clock: Callable[[], float] = time.time,
+        clock: Callable[[], float] | None = time.time,
     ):
         super().__init__(spark, output, topic)
         self.window_seconds = window_seconds
@@ -98,20 +108,29 @@ class LiveTail(Consumer):
         self.reports = AppendTable(
             spark, f"{output}/reports", {"reported_at": "timestamp", **SNAPSHOT}
         )
-        self._recent = SnapshotTable(spark, f"{output}/recent", {"read_at": "double", **TALLY})
+        self._recent = SnapshotTable(spark, f"{output}/recent", {"read_at": "timestamp", **TALLY})
 
     def result(self) -> DataFrame:
         """All reports so far."""
         return self.reports.read()
 
+    def figures(self) -> DataFrame:
+        return self.reports.read_last_batch()
+
     def consume(self, decoded: DataFrame, batch_id: int) -> None:
-        now = self._clock()
-        arrived = snapshots.tally(of_kind(decoded, ENTRY)).withColumn("read_at", F.lit(now))
-        recent = arrived.unionByName(self._recent.read(before=batch_id))
-        self._recent.write(recent.where(F.col("read_at") >= now - self.window_seconds), batch_id)
+        read_at = F.timestamp_seconds(F.lit(self._clock())) if self._clock else F.col("sent_at")
+        entries = of_kind(decoded, ENTRY).withColumn("read_at", read_at)
+        if entries.isEmpty():
+            return
+        earlier = self._recent.read(before=batch_id)
+        times = entries.select("read_at").union(earlier.select("read_at"))
+        now = read_at if self._clock else times.agg(F.max("read_at")).scalar()
+
+        recent = snapshots.tally(entries, "read_at").unionByName(earlier)
+        is_recent = plus_seconds("read_at", self.window_seconds) >= now
+        self._recent.write(recent.where(is_recent), batch_id)
         report = snapshots.overall_snapshot(self._recent.read_batch(batch_id))
-        stamped = report.withColumn("reported_at", F.timestamp_seconds(F.lit(now)))
-        self.reports.write(stamped, batch_id)
+        self.reports.write(report.withColumn("reported_at", now), batch_id)
 
 
 def follow_from_newest(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +139,7 @@ def follow_from_newest(spark: SparkSession, folder: str) -> DataFrame:
     `Kafka.subscribe` does the same by itself.
     """
     partition = ["topic", "partition_no"]
-    present = read_parquet(spark, folder, RAW_MESSAGE)
+    present = spark.read.schema(ddl(RAW_MESSAGE)).parquet(folder, recursiveFileLookup=True)
     ends = checkpoint(present.groupBy(*partition).agg(F.max("msg_offset").alias("last_present")))
     return (
         stream_parquet(spark, folder, RAW_MESSAGE)

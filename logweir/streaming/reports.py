@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import MINUTE, slot_of
 from logweir.plans import reports
 from logweir.schemas import CLASS_COUNTS
 from logweir.sources.batch_tables import MergeTable
@@ -26,8 +25,7 @@ class ReportMerger(StreamJob):
             "leader": "struct<total_requests:bigint,earliness:bigint,top_path:string>",
         }
         self._windows = MergeTable(spark, f"{output}/windows", columns, _merge)
-        period = slot_of("published_at", MINUTE)
-        self._ledger = Ledger(spark, f"{output}/delivered", {"report_id": "bigint"}, period)
+        self._ledger = Ledger(spark, f"{output}/delivered", {"report_id": "bigint"}, "published_at")
 
     def result(self) -> DataFrame:
         """The merged figures; `leading_path` is the top path of the window's largest report."""
@@ -46,7 +44,7 @@ class ReportMerger(StreamJob):
     def _add(self, batch: DataFrame, batch_id: int) -> None:
         # Inverting the bits reverses the order of ids, so that the smallest id wins a tie.
         leader = F.expr("struct(total_requests, ~report_id AS earliness, top_path)")
-        with cached(self._ledger.unseen(batch, batch_id)) as unseen:
+        with cached(self._ledger.unseen(batch, batch, batch_id)) as unseen:
             parts = reports.as_mergeable(unseen).withColumn("leader", leader)
             self._windows.write(_merge(parts), batch_id)
             self._ledger.record(unseen, batch_id)

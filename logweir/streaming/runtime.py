@@ -2,7 +2,7 @@
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from threading import Event
 from typing import Self
@@ -16,6 +16,8 @@ from logweir.sources.tables import MICROSECOND_TIMES
 
 Sinks = dict[str, DataStreamWriter]
 
+_TIMER = "timer"
+
 _STREAM_SETTINGS = {
     **MICROSECOND_TIMES,
     # A stop during the very first batch can leave a temporary file, which must not bar a restart.
@@ -42,7 +44,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
-        self._stream: DataFrame | None = None
+        self._final_drain: Callable[[], object] | None = None
         self._queries: dict[str, StreamingQuery] = {}
         self._settings = ExitStack()
 
@@ -63,39 +65,59 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it is stored now."""
 
+    def stages(self, stream: DataFrame) -> Iterator[Sinks]:
+        """The `sinks`, and then those of any later stages, which follow what earlier ones write."""
+        yield self.sinks(stream)
+
+    def figures(self) -> DataFrame | None:
+        """What to show while the job runs, if it has anything that is cheap to read."""
+        return None
+
     def start(self, stream: DataFrame, interval: str | None = None) -> Self:
         """Follow the stream in the background, updating the outputs once per interval."""
         self._launch(stream, processingTime=interval or self.default_interval)
-        self._stream = stream
+        self._final_drain = lambda: self.drain(stream)
         return self
 
     def drain(self, stream: DataFrame) -> Self:
         """Process all that the stream holds now, and return."""
         self._launch(stream, availableNow=True)
-        self.wait()
         self._settings.close()
         return self
 
     def catch_up(self) -> None:
         """Block until a started job has nothing left to read."""
-        for query in self._queries.values():
-            query.processAllAvailable()
-
-    def wait(self, until: Event | None = None) -> None:
-        """Block until the job ends or the event is set. If a query fails, stop all and raise."""
-        self._wait_for(*self._queries, until=until)
+        for name, query in self._queries.items():
+            if name == _TIMER:
+                _await_whole_batch(query)
+            else:
+                query.processAllAvailable()
+
+    def watch(self, until: Event) -> Iterator[DataFrame]:
+        """Yield the `figures` after new batches until the event is set; raise if a query fails."""
+        followed = [query for name, query in self._queries.items() if name != _TIMER]
+        shown = [-1] * len(followed)
+        while not until.wait(0.2) and self._still_active(*self._queries, seconds=0.01):
+            reached = [_last_batch_with_rows(query) for query in followed]
+            if reached != shown and (figures := self.figures()) is not None:
+                shown = reached
+                yield figures
 
     def stop(self) -> None:
         """Let a started job finish its batch, stop it, and write what has arrived since."""
         for query in self._queries.values():
             _stop_between_batches(query)
         self._halt()
-        stream, self._stream = self._stream, None
-        if stream is not None:
-            self.drain(stream)
+        drain, self._final_drain = self._final_drain, None
+        if drain:
+            drain()
 
     def _launch(self, stream: DataFrame, **trigger: str | bool) -> None:
-        self._start_sinks(self.sinks(stream), **trigger)
+        for sinks in self.stages(stream):
+            self._start_sinks(sinks, **trigger)
+            # A drain covers what is there when it starts, so each stage ends before the next.
+            while trigger.get("availableNow") and self._still_active(*sinks):
+                pass
 
     def _start_sinks(self, sinks: Sinks, **trigger: str | bool) -> None:
         self._settings.enter_context(settings(self.spark, _stream_settings(self.spark)))
@@ -107,11 +129,10 @@ class StreamJob(ABC):
             self._halt()
             raise
 
-    def _wait_for(self, *names: str, until: Event | None = None) -> None:
-        active = [self._queries[name] for name in names]
+    def _still_active(self, *names: str, seconds: float = 1) -> bool:
+        """Whether any of the queries runs after waiting for each; if one failed, stop and raise."""
         try:
-            while active and not (until and until.is_set()):
-                active = [query for query in active if not query.awaitTermination(1)]
+            return not all([self._queries[name].awaitTermination(seconds) for name in names])
         except BaseException:
             self._halt()
             raise
@@ -127,6 +148,12 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
 
+def each_interval(spark: SparkSession, action: Callable[[], object]) -> Sinks:
+    """A query that runs an action once per interval, and once in a drain, for polled input."""
+    ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+    return {_TIMER: each_batch(ticks, lambda *_: action())}
+
+
 def aggregate_marking_new(stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """A streaming aggregate whose changed rows say in `is_new` whether their key is a first.
 
@@ -138,6 +165,20 @@ def aggregate_marking_new(stream: DataFrame, keys: list[str], *aggregates: Colum
     return stamped.groupBy(*keys).agg(is_new.alias("is_new"), *aggregates)
 
 
+def _last_batch_with_rows(query: StreamingQuery) -> int:
+    report = query.lastProgress
+    # A report without work already carries the number of the batch to come.
+    return report.batchId - ("addBatch" not in report.durationMs) if report else -1
+
+
+def _await_whole_batch(query: StreamingQuery) -> None:
+    """Wait for two batches to end, of which the second began after this call."""
+    for _ in range(2):
+        before = _last_batch_with_rows(query)
+        while _last_batch_with_rows(query) == before and not query.awaitTermination(0.05):
+            pass
+
+
 def _stop_between_batches(query: StreamingQuery) -> None:
     def last_report() -> str | None:
         return (query.lastProgress or {}).get("timestamp")

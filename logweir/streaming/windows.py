@@ -1,24 +1,30 @@
 """Statistics over time windows of a record stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import holds
-from logweir.functions.numbers import finite_or_zero
-from logweir.functions.times import MICROS, MINUTE, plus_seconds, slot_of, slot_start
+from logweir.functions.numbers import finite_or_zero, floor_div
+from logweir.functions.times import MICROS, MINUTE, YEAR_ONE, plus_seconds, slot_of, slot_start
 from logweir.functions.windows import counted_fields
-from logweir.operators.facets import split_facets
-from logweir.operators.ranking import most_frequent
 from logweir.plans import windows
 from logweir.plans.estimates import client_sketch
 from logweir.plans.snapshots import SNAPSHOT_SECONDS, panes_per_window
-from logweir.plans.windows import WINDOW_SECONDS, window_start
+from logweir.plans.windows import WINDOW_SECONDS
 from logweir.schemas import TABLES, WINDOW_STATS
-from logweir.sources.batch_tables import AppendTable, MergeTable, SnapshotTable, keep_greatest
-from logweir.sources.workspace import cached
-from logweir.streaming.runtime import Sinks, StreamJob, aggregate_marking_new, each_batch
-
-_KEY = ["window_start"]
+from logweir.sources.batch_tables import (
+    AppendTable,
+    MergeTable,
+    SnapshotTable,
+    keep_all,
+    keep_greatest,
+)
+from logweir.sources.periods import PERIOD, Periods, period_of, periods_after
+from logweir.streaming.runtime import Sinks, StreamJob, each_batch
+
+_TALLY = {PERIOD: "bigint", **windows.TALLY}
 
 # A KLL sketch of this size keeps about 3,000 values and errs by about 0.3% in rank.
 _TIME_SKETCH_SIZE = 1_000
@@ -27,30 +33,16 @@ _TIME_SKETCH_SIZE = 1_000
 class TumblingWindows(StreamJob):
     """Keeps the table `windows` current; every record counts in its own window, however late.
 
-    The state holds one counter per window, per path in it and per client in it, so a busy window
-    is spread over the cluster. Counts only grow. A batch therefore needs only the counters that it
-    changed and the stored rows of their windows, never a window's full set of paths or clients.
-
-    State is kept for good unless `lateness`, such as `"2 days"`, sets a watermark. Windows that
-    are older than that are then frozen, and records for them are dropped.
+    A batch stores its counts per window, path and client as Parquet, and summarizes again just the
+    windows that it added to. There is no stream state, and no cost that grows with the history.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        window_seconds: int = WINDOW_SECONDS,
-        lateness: str | None = None,
-    ):
+    def __init__(self, spark: SparkSession, output: str, window_seconds: int = WINDOW_SECONDS):
         super().__init__(spark, output)
         self.window_seconds = window_seconds
-        self.lateness = lateness
-        self._windows = MergeTable(
-            spark,
-            f"{output}/windows",
-            {**WINDOW_STATS, "top_path_count": "bigint"},
-            keep_greatest(_KEY, "total_requests"),
-        )
+        self._tallies = MergeTable(spark, f"{output}/tallies", _TALLY, keep_all)
+        newest = keep_greatest(["window_start"], "total_requests")
+        self._windows = MergeTable(spark, f"{output}/windows", WINDOW_STATS, newest)
 
     def result(self) -> DataFrame:
         """The current `windows`."""
@@ -58,81 +50,26 @@ class TumblingWindows(StreamJob):
 
     def windows(self) -> DataFrame:
         """The statistics of every non-empty window so far, open ones included."""
-        return self._windows.read().select(*WINDOW_STATS)
-
-    def sinks(self, stream: DataFrame) -> Sinks:
-        counted = stream.where(F.isnotnull("ts")).select(
-            window_start(self.window_seconds), *counted_fields()
-        )
-        if self.lateness:
-            wait = f"{self.lateness} {self.window_seconds} seconds"
-            counted = counted.withWatermark("window_start", wait)
-        facets = split_facets(counted, _KEY, ["status", "response_time"], ["path"], ["client"])
-        counters = aggregate_marking_new(facets, [*_KEY, "path", "client"], *windows.measures())
-        return {"windows": each_batch(counters, self._update)}
-
-    def _publish(self, updated: DataFrame, batch_id: int) -> None:
-        """Called with the windows that a batch has changed, for subclasses that pass them on."""
-
-    def _update(self, counters: DataFrame, batch_id: int) -> None:
-        totals = F.when(F.isnull("path") & F.isnull("client"), F.col("n"))
-        changed = counters.groupBy(*_KEY).agg(
-            F.max(totals).alias("total_requests"),
-            (F.sum("time_sum") / F.max(totals)).alias("avg_response_time"),
-            *windows.extremes_and_classes(),
-            F.count_if(F.col("is_new") & F.isnotnull("client")).alias("new_ips"),
-            most_frequent("path", "n").alias("challenger"),
-            F.expr("max(IF(path IS NULL, 0, n))").alias("challenger_count"),
-        )
-        with cached(changed):
-            stored = self._windows.read(before=batch_id)
-            if batch_id > 0:
-                oldest = changed.agg(F.min(F.unix_micros("window_start"))).first()[0] or 0
-                stored = stored.where(F.col("window_start") >= F.timestamp_micros(F.lit(oldest)))
-            window_end = plus_seconds("window_start", self.window_seconds)
-            updated = _with_stored_totals(changed, stored).withColumn("window_end", window_end)
-            self._windows.write(updated, batch_id)
-            self._publish(updated, batch_id)
-
-
-def _with_stored_totals(changed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add a window's new clients to its known ones, and let its top path meet the challenger."""
-    known = stored.select(*_KEY, "unique_ips", "top_path", "top_path_count")
-    stays_on_top = F.expr(
-        "top_path_count > challenger_count"
-        " OR top_path_count = challenger_count AND top_path < challenger"
-    )
-    return changed.join(known, _KEY, "left").withColumns(
-        {
-            "unique_ips": F.expr("nvl(unique_ips, 0) + new_ips"),
-            "top_path": F.when(stays_on_top, F.col("top_path")).otherwise(F.col("challenger")),
-            "top_path_count": F.greatest("top_path_count", "challenger_count"),
-        }
-    )
-
-
-class WindowUpdates(TumblingWindows):
-    """Appends to `updates`, at every interval, the totals so far of each changed window.
-
-    `is_open` marks the interim ones: those of the newest window, which is still filling.
-    """
+        return self._windows.read()
 
-    def __init__(self, spark: SparkSession, output: str, window_seconds: int = WINDOW_SECONDS):
-        super().__init__(spark, output, window_seconds)
-        columns = {"update_no": "bigint", "is_open": "boolean", **WINDOW_STATS}
-        self.updates = AppendTable(spark, f"{output}/updates", columns)
+    def figures(self) -> DataFrame:
+        return self._windows.read_last_batch().orderBy(F.desc("window_start"))
 
-    def result(self) -> DataFrame:
-        """All updates so far; the last one of a window holds its current totals."""
-        return self.updates.read()
-
-    def _publish(self, updated: DataFrame, batch_id: int) -> None:
-        newest = self.windows().agg(F.max("window_start")).scalar()
-        labels = {
-            "update_no": F.lit(batch_id).cast("bigint"),
-            "is_open": F.col("window_start") == newest,
-        }
-        self.updates.write(updated.withColumns(labels), batch_id)
+    def sinks(self, stream: DataFrame) -> Sinks:
+        window = period_of("ts", self.window_seconds, YEAR_ONE)
+        counted = stream.where(F.isnotnull("ts")).select(window, *counted_fields())
+        return {"windows": each_batch(counted, self._update)}
+
+    def _update(self, counted: DataFrame, batch_id: int) -> None:
+        self._tallies.write(windows.tally(counted, [PERIOD]), batch_id)
+        tallies = self._tallies.read_batch(batch_id)
+        if batch_id > 0:
+            touched = Periods.of(tallies, self.window_seconds)
+            nearby = self._tallies.read(before=batch_id + 1, where=touched.nearby())
+            of_touched = nearby.join(touched.exactly(), PERIOD, "semi")
+            tallies = windows.merge_tallies(of_touched, [PERIOD])
+        updated = _with_bounds(windows.summarize(tallies, [PERIOD]), self.window_seconds)
+        self._windows.write(updated, batch_id)
 
 
 class ClosedWindows(StreamJob):
@@ -141,6 +78,9 @@ class ClosedWindows(StreamJob):
     The clock is the latest `received_at`. Spark's watermark would follow request times instead,
     so one record from the future would close windows early, and late records would vanish. Here
     they are kept in `set_aside`, as are records without a time.
+
+    The clock stands still until a whole backlog has been read. So neither the order of its files
+    nor the number of batches that a source cuts it into changes the windows.
     """
 
     def __init__(
@@ -155,37 +95,125 @@ class ClosedWindows(StreamJob):
         self.wait_seconds = wait_seconds
         self.windows = AppendTable(spark, f"{output}/windows", WINDOW_STATS)
         self.set_aside = AppendTable(spark, f"{output}/set_aside", TABLES["access_log"])
-        tally = {"window_start": "timestamp", **windows.TALLY}
-        self._open = SnapshotTable(spark, f"{output}/open_windows", tally)
+        by_tick = {**_TALLY, "tick": "bigint"}
+        self._tallies = MergeTable(spark, f"{output}/tallies", by_tick, keep_all)
+        self._latest = SnapshotTable(spark, f"{output}/latest_arrival", {"micros": "bigint"})
         self._clock = SnapshotTable(spark, f"{output}/clock", {"micros": "bigint"})
+        self._deadline = (F.col(PERIOD) + window_seconds + wait_seconds) * MICROS
+        self._in_backlog = False
 
     def result(self) -> DataFrame:
         """The statistics of the closed windows."""
         return self.windows.read()
 
+    def figures(self) -> DataFrame:
+        return self.windows.read_last_batch().orderBy(F.desc("window_start"))
+
     def sinks(self, stream: DataFrame) -> Sinks:
-        return {"windows": each_batch(stream, self._advance)}
-
-    def _advance(self, batch: DataFrame, batch_id: int) -> None:
-        received = F.unix_micros("received_at")
-        clock = self._clock.read(before=batch_id)
-        readings = clock.union(batch.select(received))
-        self._clock.write(readings.agg(F.max("micros").alias("micros")), batch_id)
-        before, now = clock.scalar(), self._clock.read_batch(batch_id).scalar()
-
-        lifetime = (self.window_seconds + self.wait_seconds) * MICROS
-        deadline = F.unix_micros("window_start") + lifetime
-        in_time = holds(F.greatest(received, before) < deadline)
-        rows = batch.select("*", window_start(self.window_seconds))
+        return {"windows": each_batch(stream, self._add)}
+
+    def start(self, stream: DataFrame, interval: str | None = None) -> Self:
+        """Work off the backlog, and then follow the stream in the background."""
+        self.drain(stream)
+        return super().start(stream, interval)
+
+    def _launch(self, stream: DataFrame, **trigger: str | bool) -> None:
+        self._in_backlog = "availableNow" in trigger
+        super()._launch(stream, **trigger)
+        if self._in_backlog:
+            self._move_clock(self._latest.last_batch())
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        received = F.greatest(F.unix_micros("received_at"), F.lit(self._reading(before=batch_id)))
+        rows = batch.select("*", period_of("ts", self.window_seconds, YEAR_ONE))
+        in_time = holds(received < self._deadline)
         self.set_aside.write(rows.where(~in_time), batch_id)
+        counted = rows.where(in_time).select(PERIOD, self._tick(received), *counted_fields())
+        self._tallies.write(windows.tally(counted, [PERIOD, "tick"]), batch_id)
+
+        arrivals = self._latest.read(before=batch_id).union(batch.select(received))
+        self._latest.write(arrivals.agg(F.max("micros").alias("micros")), batch_id)
+        if not self._in_backlog:
+            self._move_clock(batch_id)
+
+    def _tick(self, received: Column) -> Column:
+        """The instant in microseconds under which an arrival is counted, for interim totals."""
+        return self._deadline.alias("tick")
+
+    def _move_clock(self, batch_id: int) -> None:
+        # A move is stored before its windows are, so that one which was interrupted is finished.
+        self._finish_move()
+        if self._clock.last_batch() < batch_id:
+            self._clock.write(self._latest.read_batch(batch_id), batch_id)
+            self._finish_move()
+
+    def _finish_move(self) -> None:
+        if self.windows.last_batch() < (batch_id := self._clock.last_batch()):
+            before = self._reading(before=batch_id)
+            were_open = periods_after(before // MICROS - self.window_seconds - self.wait_seconds)
+            tallies = self._tallies.read(before=batch_id + 1, where=were_open)
+            self._publish(tallies, before, self._reading(before=batch_id + 1), batch_id)
+
+    def _publish(self, tallies: DataFrame, before: int, now: int, batch_id: int) -> None:
+        """Write the `windows` that close as the clock moves; subclasses write theirs first."""
+        due = windows.merge_tallies(tallies.where(self._deadline <= now), [PERIOD])
+        closed = windows.summarize(due, [PERIOD])
+        self.windows.write(_with_bounds(closed, self.window_seconds), batch_id)
+
+    def _reading(self, before: int) -> int:
+        stored = self._clock.read(before).dropna().first() if before else None
+        return stored.micros if stored else YEAR_ONE * MICROS
+
+
+class WindowUpdates(ClosedWindows):
+    """Publishes the totals so far of open windows on a timer, and their final totals once.
+
+    The timer ticks every `tick_seconds` on the clock of arrivals, so a replayed log gives the same
+    updates as the live one did. A tick publishes each open window that has changed since the tick
+    before. A window is open until `wait_seconds` after its end, whatever other windows exist.
+    """
+
+    default_interval = "1 second"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        window_seconds: int = WINDOW_SECONDS,
+        wait_seconds: int = MINUTE,
+        tick_seconds: int = 1,
+    ):
+        super().__init__(spark, output, window_seconds, wait_seconds)
+        self.tick_seconds = tick_seconds
+        columns = {"published_at": "timestamp", **WINDOW_STATS}
+        newest = keep_greatest(["published_at", "window_start"], "total_requests")
+        self.interim = MergeTable(spark, f"{output}/interim", columns, newest)
 
-        arrived = windows.tally(rows.where(in_time).select(*_KEY, *counted_fields()), _KEY)
-        still_open = self._open.read(before=batch_id)
-        with cached(windows.merge_tallies(arrived.unionByName(still_open), _KEY)) as tallies:
-            closed = windows.summarize(tallies.where(deadline <= now), _KEY)
-            window_end = plus_seconds("window_start", self.window_seconds)
-            self.windows.write(closed.withColumn("window_end", window_end), batch_id)
-            self._open.write(tallies.where(deadline > now), batch_id)
+    def result(self) -> DataFrame:
+        """All updates so far. Those of a window are `is_open`, but for one last at its deadline."""
+        deadline = plus_seconds("window_end", self.wait_seconds).alias("published_at")
+        final = self.windows.read().select(deadline, F.lit(False).alias("is_open"), *WINDOW_STATS)
+        return final.unionByName(self.interim.read().withColumn("is_open", F.lit(True)))
+
+    def figures(self) -> DataFrame:
+        return self.interim.read_last_batch().orderBy(F.desc("published_at"))
+
+    def _tick(self, received: Column) -> Column:
+        length = self.tick_seconds * MICROS
+        return ((floor_div(received, length) + 1) * length).alias("tick")
+
+    def _publish(self, tallies: DataFrame, before: int, now: int, batch_id: int) -> None:
+        tick = F.col("tick")
+        so_far = windows.summarize_so_far(tallies, [PERIOD], "tick")
+        due = so_far.where((tick > before) & (tick < self._deadline))
+        stamped = due.withColumn("published_at", F.timestamp_micros(tick))
+        self.interim.write(_with_bounds(stamped, self.window_seconds), batch_id)
+        super()._publish(tallies, before, now, batch_id)
+
+
+def _with_bounds(summaries: DataFrame, seconds: int) -> DataFrame:
+    start, end = (F.timestamp_seconds(F.col(PERIOD) + ahead) for ahead in (0, seconds))
+    return summaries.withColumns({"window_start": start, "window_end": end})
 
 
 class SlidingEstimates(StreamJob):

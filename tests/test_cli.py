@@ -8,8 +8,9 @@ from threading import Timer
 import pytest
 
 from logweir import cli, commands
+from logweir.schemas import RECORD
 from logweir.streaming.collector import Collector, FileCollector
-from tests.support import Feed, at, entry, message, values
+from tests.support import Feed, at, entry, message, request_for, values
 
 STREAM_JOBS = {name: job for jobs in commands.STREAM_JOBS.values() for name, job in jobs.items()}
 
@@ -46,7 +47,7 @@ def test_log_files_are_profiled_loaded_analyzed_and_queried(run, tmp_path, outpu
     logs = tmp_path / "logs.jsonl"
     logs.write_text('{"remote_addr": "a", "request": "b", "status": 404, "response_time": 1}\n' * 2)
     assert "null_count" in run("profile", logs)
-    assert "Loaded 1 new files" in run("load", logs, f"{output}/incremental")
+    assert "Loaded 1 new or grown files" in run("load", logs, f"{output}/incremental")
     assert "Loaded 2 rows, dropped 1 duplicates, kept 1 rows" in run("analyze", logs, output)
     assert "405" in run("sql", f"{output}/records", "SELECT max(status) + 1 FROM logs")
 
@@ -60,13 +61,34 @@ def test_batch_commands_write_their_tables(spark, run, log, output):
     run("archive", log, output, "--day", "2025-03-29")
     run("expire", output, "--add-from", log, "--keep-hours", 1)
     run("backfill", log, output, "--sizes", 60, "--period", "2025-03-29", "2025-03-29T01:00")
-    assert stored("quarantine", "entry_id") == [2]
+    assert stored("checked/destination=quarantine", "entry_id") == [2]
     assert stored("anonymized", "entry_id") == [1, 2, 3]
     assert stored("records", "ts") == [at(0), at(59), at(7_200)]
     assert stored("rows", "remote_addr") == ["192.0.0.0", "192.0.2.1", "999.1.0.0"]
     assert stored("window_stats", "total_requests") == [2]
 
 
+def test_only_commands_that_need_no_arrival_columns_take_bare_records(spark, run, log, output):
+    spark.read.parquet(log).select(*RECORD).write.parquet(bare := f"{output}/bare")
+    run("backfill", bare, output)
+    with pytest.raises(ValueError, match="entry_id, collector, received_at"):
+        run("expire", output, "--add-from", bare)
+
+
+def test_ingested_files_can_be_compacted_and_feed_the_other_jobs(spark, run, tmp_path, output):
+    times = [at(seconds).isoformat() for seconds in (0, 1, 90_000)]
+    (logs := tmp_path / "logs.jsonl").write_text(
+        "\n".join(request_for("/a", timestamp=time) for time in times)
+    )
+    run("ingest", output, "--log-files", logs, "--once")
+    run("collect", f"{output}/access_log", f"{output}/collector", "--once")
+    assert values(Collector(spark, f"{output}/collector").windows(), "total_requests") == [1, 2]
+
+    assert "log_date=2025-03-29" in run("compact", f"{output}/access_log")
+    run("anonymize", f"{output}/access_log", output)
+    assert spark.read.parquet(f"{output}/anonymized").count() == 3
+
+
 def test_a_query_is_run_by_name(spark, run, typical_tables, output):
     assert "request_count" in run("query", "top_paths", typical_tables, "--save-to", output)
     assert spark.read.parquet(f"{output}/top_paths").count() == 10

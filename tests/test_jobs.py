@@ -76,7 +76,8 @@ def test_the_analysis_fails_on_a_missing_input_before_writing(spark, tmp_path, o
 def test_importing_quarantines_the_other_lines(spark, output):
     lines = [{"line_id": n, "file_name": "a", "raw_line": x} for n, x in enumerate([line(), TORN])]
     assert file_checks.import_lines(table(spark, "log_lines", lines), output).count() == 1
-    assert rows(spark.read.parquet(f"{output}/quarantine")) == lines[1:]
+    quarantine = spark.read.parquet(f"{output}/lines/destination=quarantine")
+    assert rows(quarantine.select(*lines[1])) == lines[1:]
 
 
 def test_reconciling_names_the_side_that_lacks_a_record(spark, output):
@@ -99,7 +100,8 @@ def test_a_load_reads_only_new_files_and_survives_a_crash(spark, incoming, outpu
             raise OSError("made-up failure")
         write(stored, *arguments)
 
-    (incoming / "b.jsonl.gz").write_text("no longer gzip, so reading it again would fail")
+    # No longer gzip, so reading it again would fail.
+    (incoming / "b.jsonl.gz").write_bytes(b"x" * (incoming / "b.jsonl.gz").stat().st_size)
     (incoming / "a.jsonl").write_text(f"{line()}\n{TORN}")
     (incoming / "c.jsonl").write_text(line("3.3.3.3"))
     with monkeypatch.context() as patch:
@@ -115,6 +117,30 @@ def test_a_load_reads_only_new_files_and_survives_a_crash(spark, incoming, outpu
     assert values(loader.loaded_files(), "file_name") == ["a.jsonl", "b.jsonl.gz", "c.jsonl"]
 
 
+def test_a_load_takes_nested_equally_named_and_grown_files(spark, incoming, output):
+    names = ["h1/logs.jsonl", "h2/deep [1]/logs.jsonl", "logs.jsonl"]
+    loader = IncrementalLog(spark, output)
+    for name in names:
+        (incoming / name).parent.mkdir(parents=True, exist_ok=True)
+        (incoming / name).write_text(f"{line()}\n")
+        assert loader.load_new_files(str(incoming)) == 1
+    (incoming / names[0]).write_text(f"{line()}\n{line()}\n{line('2.2.2.2')}\n")
+    assert loader.load_new_files(str(incoming)) == 1
+    assert values(loader.records(), "copies", "first_file") == [(1, names[0]), (4, names[0])]
+    assert values(loader.loaded_files(), "file_name", "lines") == list(zip(names, [3, 1, 1]))
+
+    (incoming / names[0]).write_text(line())
+    with pytest.raises(ValueError, match="h1/logs.jsonl is shorter"):
+        loader.load_new_files(str(incoming))
+
+
+def test_published_windows_have_the_types_that_arrow_readers_expect(log, output):
+    publishing.publish_windows(log(entry(1)), output)
+    schema = pq.read_table(f"{output}/windows").schema
+    assert schema.field("window_end").type.unit == "us"
+    assert schema.field("unique_ips").type == "int64"
+
+
 def test_the_gate_stores_each_row_once_and_no_valid_raw_address(log, output):
     records = log(entry(1), entry(2, remote_addr="999.1.1.1"), entry(3, status=7))
     assert values(run_quality_gate(records, output).valid, "entry_id") == [1, 2]
@@ -122,7 +148,7 @@ def test_the_gate_stores_each_row_once_and_no_valid_raw_address(log, output):
     strict = run_quality_gate(records, output, strict_octets=True)
     assert values(strict.valid, "entry_id", "masked_addr") == [(1, "192.0.0.0")]
     assert values(strict.quarantine, "entry_id") == [2, 3]
-    assert stored_addresses(f"{output}/valid") == {None}
+    assert stored_addresses(f"{output}/checked/destination=valid") == {None}
     assert dict(values(strict.error_counts, "error_kind", "failed_rows")) == {
         "Invalid IP": 1,
         "Invalid path": 0,

@@ -13,7 +13,7 @@ from logweir.schemas import RECORD, WINDOW_STATS, Columns, json_key
 from logweir.sources import jsonl, kafka, messages
 from logweir.sources.json_objects import decode_objects, decode_own_objects
 from logweir.sources.tables import read_table
-from tests.support import Record, assert_same_rows, at, entry, message, rows, table
+from tests.support import Record, assert_same_rows, at, entry, message, rows, table, values
 
 
 def decode(spark, texts: list[str | None]) -> list[Record]:
@@ -102,11 +102,16 @@ def test_every_notation_of_an_instant_gives_the_same_time(spark):
         '"2025-03-29t00:00:01.123456999z"',
         '"2025-03-29T05:30:01.1234569+05:30"',
         '"2025-03-28T16:00:01.123456-08:00"',
+        '"2025-03-29T19:00:01.123456+19:00"',
+        '"2025-03-28T00:01:01.123456-23:59"',
         "1743206401.123456",
         "1743206401.123456999",
         "1.743206401123456e9",
+        "1.7432064011234569999999999999999999999999e9",
+        "17432064011234569999E-10",
     ]
     unreadable = ['"2025-03-29"', '"2025-03-29T00:00:00"', '"2025-02-30T00:00:00Z"', '"now"']
+    unreadable += ['"2025-03-29T00:00:00+24:00"', '"2025-03-29T00:00:00+01:60"']
     mistyped = ['"1743206401"', '""', "1e30", "true"]
     cases = dict.fromkeys(notations, at(1.123456)) | dict.fromkeys(unreadable + mistyped)
     check_field(spark, "ts", cases | {"1743206400": at(0)})
@@ -163,6 +168,16 @@ def test_lines_keep_the_name_of_their_file(spark, tmp_path):
     assert lines == [{"file_name": "a b+c%41.jsonl", "raw_line": x} for x in ["one", "", "two"]]
 
 
+def test_a_file_is_named_by_its_path_below_the_input(spark, tmp_path):
+    for host in ("h1", "h2"):
+        (tmp_path / host).mkdir()
+        (tmp_path / host / "logs.jsonl").write_text("line")
+    both = ["h1/logs.jsonl", "h2/logs.jsonl"]
+    inputs = {"": both, "/": both, "/h*/*.jsonl": both, "/h1/logs.jsonl": ["logs.jsonl"]}
+    for below, names in inputs.items():
+        assert values(jsonl.read_lines(spark, f"{tmp_path}{below}"), "file_name") == names
+
+
 def test_messages_are_stamped_with_the_sending_time(spark):
     started = datetime.now().astimezone()
     [sent] = rows(messages.encode_entries(table(spark, "access_log", [entry(1)])))

@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from logweir.functions.times import DAY
+from logweir.plans import snapshots
 from logweir.plans.files import observed_fields
-from logweir.queries import quality, traffic, windows
+from logweir.queries import files, quality, traffic, windows
+from logweir.sources.batch_tables import AppendTable
 from logweir.sources.jsonl import line_records
-from logweir.sources.tables import read_table
-from logweir.streaming.ledger import in_periods
-from tests.support import plan_of
+from logweir.sources.periods import Periods
+from logweir.sources.tables import read_table, store_parquet
+from tests.support import plan_of, values
 
 
 def count_operators(plan: str, name: str) -> int:
@@ -62,7 +65,7 @@ def test_the_shard_map_is_joined_without_shuffling_the_log(spark, typical_tables
 @pytest.mark.parametrize("query", [windows.late_record_audit, windows.requests_last_minute])
 def test_no_record_passes_through_a_single_task(spark, typical_tables, query):
     plan = plan_of(query(spark, typical_tables))
-    gathered = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: SinglePartition", plan)
+    gathered = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: (?:SinglePartition|1\n)", plan)
     assert gathered
     assert not any("entry_id" in columns for columns in gathered)
 
@@ -72,7 +75,49 @@ def test_trailing_frames_reach_their_sweep_in_one_shuffle(spark, typical_tables)
     assert count_operators(plan, "Exchange") == 1
 
 
-def test_a_ledger_reads_only_the_periods_of_the_batch(spark, output):
-    spark.range(100).toDF("period").write.parquet(output)
-    narrowed = in_periods(spark.read.parquet(output), spark.range(40, 41))
-    assert "EqualTo(period,40)" in pushed_filters(plan_of(narrowed))
+@pytest.mark.parametrize("count", [1, 5_000])
+def test_only_the_days_and_periods_that_a_batch_touches_are_read(spark, output, count):
+    stored = AppendTable(spark, output, {"period": "bigint"})
+    stored.write(spark.range(0, 30 * DAY, 10, 1).toDF("period"), 0)
+    wanted = range(10 * DAY, 10 * DAY + 50 * count, 50)
+    touched = Periods.of(spark.range(wanted.start, wanted.stop, wanted.step).toDF("period"), 10)
+    nearby = stored.read(where=touched.nearby())
+
+    plan = plan_of(nearby)
+    assert re.search(r"PartitionFilters: .*day#\d+L (= 10|IN \(10,11,12\))", plan)
+    assert f"LessThanOrEqual(period,{wanted[-1]})" in pushed_filters(plan)
+    assert nearby.count() <= 5 * count
+    assert values(nearby.join(touched.exactly(), "period", "semi"), "period") == list(wanted)
+
+
+def test_sliding_snapshots_take_six_shuffles(spark, typical_tables, output):
+    log = read_table(spark, typical_tables, "access_log").selectExpr("*", "entry_id % 99 AS pane")
+    tallies = store_parquet(snapshots.tally(log, "pane"), output)
+    assert count_operators(plan_of(snapshots.sliding_snapshots(tallies, 300, 10)), "Exchange") <= 6
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        traffic.top_paths,
+        traffic.top_paths_by_hour,
+        traffic.status_distribution_by_minute,
+        traffic.client_sessions,
+        quality.collector_quality_by_hour,
+    ],
+)
+def test_the_raw_log_is_aggregated_without_sorting_it(spark, typical_tables, query, monkeypatch):
+    trees = []
+
+    def note_plan(rows):
+        trees.append(plan_of(rows).split("\n\n")[0])
+        return rows
+
+    monkeypatch.setattr("logweir.plans.clients.checkpoint", lambda x: note_plan(x).checkpoint())
+    note_plan(query(spark, typical_tables))
+    steps = " ".join(re.findall(r"- (\w+)", "".join(trees)))
+    assert set(re.findall(r"(\w+) (?:(?:Filter|Project) )*Scan", steps)) == {"HashAggregate"}
+
+
+def test_imported_lines_are_not_parsed_again_for_the_result(spark, typical_tables):
+    assert "parseJson" not in plan_of(files.jsonl_records(spark, typical_tables))

@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from logweir.commands import STREAM_JOBS
 from logweir.queries.catalog import sql_statements
+from logweir.schemas import TABLES, ddl
 from logweir.sources.batch_tables import AppendTable
 from logweir.sources.tables import read_table
 from logweir.streaming import collector, consumers, counters
@@ -21,9 +22,9 @@ from logweir.streaming.dashboard import Dashboard
 from logweir.streaming.monitor import Monitor
 from logweir.streaming.reports import ReportMerger
 from logweir.streaming.runtime import StreamJob
-from logweir.streaming.windows import ClosedWindows
+from logweir.streaming.windows import ClosedWindows, WindowUpdates
 from tests import awkward
-from tests.support import Feed, Record, assert_same_rows, entry, run_sql
+from tests.support import Feed, Record, assert_same_rows, entry, forget_commits, run_sql
 
 # Each job under the name of the statement that its result must equal.
 JOBS = {
@@ -33,6 +34,7 @@ JOBS = {
     "dashboard_tables": Dashboard,
     "collect_to_dashboard": Chain,
     "stream_closed_windows": ClosedWindows,
+    "stream_partial_window_updates": WindowUpdates,
     "stream_path_counts": counters.PathCounter,
     "stream_client_registry": counters.ClientRegistry,
     "stream_shard_alerts": counters.ShardAlerts,
@@ -52,20 +54,12 @@ NEED_SHARDS = (collector.ShardedCollector, counters.ShardAlerts)
 def thirds(job_class: type[StreamJob]) -> list[list[Record]]:
     records = awkward.tables()[SOURCES[job_class]]
     Random(6).shuffle(records)
-    if job_class is ClosedWindows:
+    if issubclass(job_class, ClosedWindows):
         records.sort(key=lambda row: row["received_at"])
     size = len(records) // 3 + 1
     return [records[start : start + size] for start in range(0, len(records), size)]
 
 
-def forget_commits(output: str, batch_id: int) -> None:
-    commits = list(Path(output).glob(f"checkpoints/*/commits/{batch_id}"))
-    assert commits
-    for commit in commits:
-        commit.unlink()
-        commit.with_name(f".{batch_id}.crc").unlink(missing_ok=True)
-
-
 def assert_equals_sql(job: StreamJob, name: str, tables: str) -> None:
     expected = run_sql(sql_statements()[name], tables)
     assert_same_rows(job.result().select(*expected.column_names), expected)
@@ -84,6 +78,36 @@ def test_batches_restarts_and_repeats_change_nothing(spark, awkward_tables, tmp_
     assert_equals_sql(job, name, awkward_tables)
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 5])
+def test_closed_windows_do_not_depend_on_how_an_unordered_backlog_is_cut(
+    spark, awkward_tables, tmp_path, output, files_per_batch
+):
+    feed = Feed(spark, "access_log", tmp_path)
+    for part in range(5):
+        feed.add(awkward.tables()["access_log"][part::5])
+    reader = spark.readStream.schema(ddl(TABLES["access_log"]))
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(feed.folder)
+    job = ClosedWindows(spark, output).drain(stream)
+    assert job.set_aside.last_batch() + 1 == 5 // files_per_batch
+    assert_equals_sql(job, "stream_closed_windows", awkward_tables)
+
+
+def test_windows_that_were_being_closed_at_a_crash_are_published_once(
+    spark, awkward_tables, tmp_path, output, monkeypatch
+):
+    def fail(*_) -> None:
+        raise OSError("made-up failure")
+
+    first, second, third = thirds(ClosedWindows)
+    feed = Feed(spark, "access_log", tmp_path)
+    with monkeypatch.context() as patch:
+        patch.setattr(ClosedWindows, "_publish", fail)
+        with pytest.raises(OSError, match="made-up failure"):
+            ClosedWindows(spark, output).drain(feed.add(first))
+    job = ClosedWindows(spark, output).drain(feed.add(second + third))
+    assert_equals_sql(job, "stream_closed_windows", awkward_tables)
+
+
 def test_a_job_that_stopped_while_planning_its_first_batch_can_restart(spark, tmp_path, output):
     offsets = Path(output, "checkpoints", "lines", "offsets")
     offsets.mkdir(parents=True)
@@ -97,7 +121,7 @@ def test_a_job_that_stopped_while_planning_its_first_batch_can_restart(spark, tm
     ("name", "failing_table"),
     [
         ("dashboard_tables", "headline"),
-        ("stream_closed_windows", "open_windows"),
+        ("stream_closed_windows", "latest_arrival"),
         ("stream_status_counts", "delivered"),
     ],
 )

@@ -5,17 +5,15 @@ The undecodable messages are made up for the tests.
 
 import json
 import time
-from dataclasses import dataclass, field
+from pathlib import Path
+from threading import Event
 
 import pytest
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
-
-from logweir.plans.windows import window_stats
-from logweir.queries import streams, topics
-from logweir.sources.batch_tables import keep_greatest
-from logweir.sources.kafka import Kafka
-from logweir.sources.tables import read_table, stream_table
+from pyspark.errors import AnalysisException, StreamingQueryException
+
+from logweir.functions.times import DAY, HOUR
+from logweir.queries import topics
+from logweir.sources.tables import stream_table
 from logweir.streaming import consumers
 from logweir.streaming.chain import Chain
 from logweir.streaming.cleaning import TopicCleaner
@@ -24,17 +22,19 @@ from logweir.streaming.counters import ShardAlerts
 from logweir.streaming.dashboard import Dashboard
 from logweir.streaming.monitor import LiveTail, Monitor, follow_from_newest
 from logweir.streaming.windows import ClosedWindows, TumblingWindows, WindowUpdates
-from tests.support import Feed, assert_same_rows, at, entry, message, path_of, rows, table, values
-
-
-@dataclass(frozen=True)
-class RecordingKafka(Kafka):
-    """Keeps what would have been sent to a broker."""
-
-    sent: list[dict] = field(default_factory=list)
-
-    def send(self, messages: DataFrame) -> None:
-        self.sent.extend(rows(messages))
+from tests.support import (
+    Feed,
+    RecordingKafka,
+    at,
+    entry,
+    message,
+    path_of,
+    request_for,
+    rows,
+    table,
+    values,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -47,11 +47,6 @@ def topic(spark, tmp_path) -> Feed:
     return Feed(spark, "topic_messages", tmp_path)
 
 
-def request_for(path: str, **fields) -> str:
-    record = {"remote_addr": "192.0.2.1", "request": f"GET {path} HTTP/1.1", "status": 200}
-    return json.dumps(record | {"response_time": 0.5} | fields)
-
-
 def test_streaming_a_missing_table_fails(spark, output):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, output, "access_log")
@@ -94,41 +89,68 @@ def test_each_shard_gets_a_folder_whatever_its_id(spark, log, tmp_path):
     assert len(list(tmp_path.glob("lines/route=*"))) == 5
 
 
-def test_a_lateness_limit_freezes_old_windows(spark, log, output):
-    job = TumblingWindows(spark, output, lateness="1 minute")
-    for delivery in ([entry(1, 0), entry(2, 100)], [entry(3, 100)], [entry(4, 0), entry(5, 50)]):
-        job.drain(log.add(delivery))
-    totals = values(job.windows(), "window_start", "total_requests")
-    assert totals == [(at(0), 1), (at(50), 1), (at(100), 2)]
-
-
-def test_a_cleaner_with_a_lateness_limit_still_stores_nothing_twice(spark, topic, output):
-    old, new = (request_for("/a", timestamp=at(seconds).isoformat()) for seconds in (0, 100))
-    untimed, too_late = request_for("/untimed"), request_for("/late", timestamp=at(0).isoformat())
-    job = TopicCleaner(spark, output, lateness="1 minute")
-    for delivery in ([old, new, untimed], [new], [old, new, untimed, too_late]):
-        job.drain(topic.add([message(0, value) for value in delivery]))
-    assert [path_of(row) for row in rows(job.records.read().orderBy("request"))] == [
-        "/a",
-        "/a",
-        "/untimed",
+def test_a_stream_without_a_column_that_the_job_needs_fails(spark, log, output):
+    table(spark, "access_log", [entry(1)]).drop("received_at").write.parquet(log.folder, "append")
+    with pytest.raises(StreamingQueryException, match="lacks the column received_at"):
+        ClosedWindows(spark, output).drain(log.stream())
+
+
+def test_fifty_restarts_leave_no_state_and_level_folders_and_count_a_late_record_once(
+    spark, log, output
+):
+    folder_counts = []
+    for number in range(50):
+        delivery = [entry(number, 2 * HOUR * number)]
+        if number == 48:
+            delivery.append(entry(100, 4 * DAY, ts=at(1), remote_addr="192.0.2.2"))
+        job = TumblingWindows(spark, output).drain(log.add(delivery))
+        folder_counts.append(len(list(Path(output).glob("*/batch=*"))))
+
+    assert not list(Path(output).glob("checkpoints/*/state"))
+    # In each of the two tables, sixteen more batches are one more folder.
+    assert folder_counts[49] == folder_counts[33] + 2
+    first, *others = values(job.windows(), "window_start", "total_requests", "unique_ips")
+    assert first == (at(0), 2, 2)
+    assert others == [(at(2 * HOUR * number), 1, 1) for number in range(1, 50)]
+
+
+def test_the_cleaner_needs_no_state_to_know_a_copy_days_later(spark, topic, output):
+    old, new = (request_for("/a", timestamp=at(seconds).isoformat()) for seconds in (0, 4 * DAY))
+    untimed, late = request_for("/untimed"), request_for("/late", timestamp=at(0).isoformat())
+    for delivery in ([old, untimed], [new], [old, new, untimed, late]):
+        job = TopicCleaner(spark, output).drain(topic.add([message(0, text) for text in delivery]))
+    assert sorted(map(path_of, rows(job.result()))) == ["/a", "/a", "/late", "/untimed"]
+    assert not list(Path(output).glob("checkpoints/*/state"))
+
+
+def test_windows_are_open_until_their_deadline_despite_a_record_from_the_future(spark, log, output):
+    deliveries = [
+        [entry(1, 0), entry(2, 0.5, ts=at(600))],
+        [entry(3, 1.9), entry(4, 2, remote_addr="other"), entry(5, 5)],
+        [entry(6, 8.5, ts=at(4)), entry(7, 9, ts=at(4))],
     ]
-
-
-def test_an_open_window_is_published_with_its_totals_so_far(spark, log, output):
-    with WindowUpdates(spark, output).start(log.stream(), "100 milliseconds") as job:
-        for delivery in ([entry(1, 0)], [entry(2, 1, remote_addr="other"), entry(3, 5)]):
+    job = WindowUpdates(spark, output, wait_seconds=4, tick_seconds=2)
+    with job.start(log.stream(), "100 milliseconds"):
+        for delivery in deliveries:
             log.add(delivery)
             job.catch_up()
-    updates = values(job.updates.read(), "update_no", "window_start", "unique_ips", "is_open")
-    assert updates == [(0, at(0), 1, True), (1, at(0), 2, False), (1, at(5), 1, True)]
+    columns = ("window_start", "published_at", "is_open", "total_requests", "unique_ips")
+    assert values(job.result(), *columns) == [
+        (at(0), at(2), True, 2, 1),
+        (at(0), at(4), True, 3, 2),
+        (at(0), at(9), False, 4, 2),
+        (at(5), at(6), True, 1, 1),
+        (at(600), at(2), True, 1, 1),
+    ]
+    assert values(job.set_aside.read(), "entry_id") == [7]
 
 
-def test_the_last_update_of_each_window_holds_its_final_totals(spark, tables):
-    updates = streams.stream_partial_window_updates(spark, tables)
-    latest = keep_greatest(["window_start"], "update_no")(updates).drop("update_no", "is_open")
-    expected = window_stats(read_table(spark, tables, "access_log"), [3_600])
-    assert_same_rows(latest, expected.drop("window_seconds"))
+def test_a_running_job_shows_its_figures_after_each_batch(spark, log, output):
+    with TumblingWindows(spark, output).start(log.stream(), "100 milliseconds") as job:
+        shown = job.watch(until=Event())
+        for number in range(2):
+            log.add([entry(number, 5 * number)])
+            assert values(next(shown), "window_start") == [at(5 * number)]
 
 
 def test_a_window_closes_at_its_deadline_and_is_never_revised(spark, log, output):
@@ -163,13 +185,17 @@ def test_a_path_can_climb_into_the_dashboard_from_outside_its_top_ten(spark, log
     assert values(job.statuses.read(), "status", "count") == [(0, 12), (200, 1)]
 
 
-def test_a_running_chain_keeps_all_its_tables(spark, log, output):
-    with Chain(spark, output).start(log.stream(), "100 milliseconds") as job:
-        log.add([entry(1), entry(2), entry(3, status=999)])
-    assert values(job.windows(), "total_requests") == [3]
-    assert values(job.quarantine(), "entry_id", "errors") == [(3, ["Invalid status: 999"])]
+def test_a_running_chain_keeps_all_its_tables_and_sends_to_the_broker(spark, log, output):
+    broker = RecordingKafka("broker.invalid:9092")
+    job = Chain(spark, output, strict_octets=True, kafka=broker)
+    with job.start(log.stream(), "100 milliseconds"):
+        log.add([entry(1), entry(2), entry(3, status=999), entry(4, remote_addr="999.1.1.1")])
+    assert values(job.windows(), "total_requests") == [4]
+    rejected = values(job.quarantine(), "entry_id", "errors")
+    assert rejected == [(3, ["Invalid status: 999"]), (4, ["Invalid IP"])]
     assert job.board.records.read().count() == 1
     assert values(job.result(), "status", "request_count") == [(200, 1)]
+    assert values(broker.sent, "topic") == ["aggregated", "logs", "logs"]
 
 
 @pytest.mark.parametrize("job_class", [consumers.EntryDecoder, consumers.Demultiplexer, Monitor])
@@ -187,20 +213,20 @@ def test_the_demultiplexer_decodes_each_kind(spark, topic, output):
 
 
 def test_invalid_entries_are_quarantined_with_their_errors(spark, topic, output):
-    invalid = request_for("/a?b", status=99)
-    job = consumers.EntryValidator(spark, output)
+    invalid = request_for("/a?b", status=99, remote_addr="999.1.1.1")
+    job = consumers.EntryValidator(spark, output, strict_octets=True)
     job.drain(topic.add([message(1, request_for("/a")), message(2, invalid), message(3, "junk")]))
     assert values(job.valid.read(), "msg_offset") == [1]
     assert values(job.quarantine.read(), "msg_value", "errors") == [
         ("junk", ["Not a JSON object"]),
-        (invalid, ["Invalid path", "Invalid status: 99"]),
+        (invalid, ["Invalid IP", "Invalid path", "Invalid status: 99"]),
     ]
 
 
 def test_an_export_hands_over_only_new_messages(spark, topic, output):
     first, second = (message(offset, '{"total_requests": 1}') for offset in (1, 2))
     job = consumers.StatsExport(spark, output).drain(topic.add([first])).drain(topic.stream())
-    assert job.window_stats.batch_ids() == [0]
+    assert job.window_stats.last_batch() == 0
     job.drain(topic.add([first, second]))
     assert values(job.window_stats.read_batch(1), "msg_offset") == [2]
 
@@ -221,6 +247,14 @@ def test_the_tail_skips_the_backlog_and_forgets_by_the_wall_clock(spark, topic,
     assert reports == [(1, "/a"), (2, "/a"), (2, "/b")]
 
 
-def test_the_tail_of_a_replayed_topic_sees_every_entry(spark, tables):
-    reported = values(topics.live_topic_tail(spark, tables), "total_requests")
-    assert max(reported, default=0) == topics.topic_entry_decode(spark, tables).count()
+def test_the_tail_of_a_replayed_topic_skips_the_backlog_and_evicts(spark, tmp_path):
+    # The seven deliveries are 100 seconds long, and the first is the backlog.
+    sent = {0: "/old", 99: "/old", 110: "/a", 150: "/b", 410: "/b", 699: "/c"}
+    topic = [message(time, request_for(path), time) for time, path in sent.items()]
+    tables = write_tables(spark, tmp_path, {"topic_messages": topic})
+    reports = topics.live_topic_tail(spark, tables)
+    assert values(reports, "reported_at", "total_requests", "top_path", "top_path_count") == [
+        (at(150), 2, "/a", 1),
+        (at(410), 3, "/b", 2),
+        (at(699), 2, "/b", 1),
+    ]

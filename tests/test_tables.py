@@ -6,9 +6,17 @@ from types import SimpleNamespace
 import pytest
 
 from logweir.session import settings
-from logweir.sources.batch_tables import AppendTable, MergeTable, SnapshotTable, add_up
-from logweir.sources.workspace import checkpoint, new_folder, shared_folder
-from tests.support import values
+from logweir.sources import folders
+from logweir.sources.batch_tables import (
+    AppendTable,
+    HandOverTable,
+    MergeTable,
+    SnapshotTable,
+    add_up,
+)
+from logweir.sources.tables import read_table, save_parquet
+from logweir.sources.workspace import checkpoint, new_folder, scratch_folder, shared_folder
+from tests.support import table, values
 
 COLUMNS = {"key": "bigint", "n": "bigint"}
 
@@ -36,14 +44,54 @@ def test_a_snapshot_table_shows_its_latest_batch(spark, one, output):
     assert values(stored.read(before=2), "key") == [1]
 
 
-def test_folding_keeps_totals_and_removes_only_folders_of_the_same_run(spark, one, output):
-    MergeTable(spark, output, COLUMNS, add_up(["key"])).write(one(0), 0)
+def batch_folders(path: str) -> set[str]:
+    return {folder.name.removeprefix("batch=") for folder in Path(path).glob("batch=*")}
+
+
+def write_in_another_process(stored: AppendTable, rows, batch_id: int, monkeypatch) -> None:
+    with monkeypatch.context() as patch:
+        patch.setattr(folders, "note_own", lambda path: None)
+        stored.write(rows, batch_id)
+
+
+def test_folding_keeps_totals_and_removes_only_own_folders(spark, one, output, monkeypatch):
     stored = MergeTable(spark, output, COLUMNS, add_up(["key"]))
-    for batch_id in [*range(1, 16), *range(15, 41)]:
+    write_in_another_process(stored, one(0), 0, monkeypatch)
+    for batch_id in [*range(1, 17), *range(16, 34)]:
         stored.write(one(batch_id % 2), batch_id)
-    assert values(stored.read(), "key", "n") == [(0, 21), (1, 20)]
+    assert values(stored.read(), "key", "n") == [(0, 17), (1, 17)]
     assert values(stored.read(before=31), "key", "n") == [(0, 16), (1, 15)]
-    assert sorted(stored.batch_ids()) == [0, *range(15, 41)]
+    assert batch_folders(output) == {"0", "0-15", "16-31", *map(str, range(16, 34))}
+    assert stored.replaced_folders() == [f"{output}/batch=0"]
+
+
+def test_a_folded_append_table_stays_right_for_any_reader(spark, one, output, monkeypatch):
+    stored = AppendTable(spark, output, COLUMNS)
+    write_in_another_process(stored, one(0), 0, monkeypatch)
+    for batch_id in (15, 16, 20, 31, 33, 33):
+        stored.write(one(batch_id), batch_id)
+    assert batch_folders(output) == {"0", "15", "16-31", "33"}
+    for read in (stored.read(), spark.read.parquet(output)):
+        assert values(read, "key") == [0, 15, 16, 20, 31, 33]
+
+
+def test_a_table_that_is_followed_never_rewrites_a_batch(spark, one, output):
+    stored = HandOverTable(spark, output, COLUMNS)
+    for key, batch_id in [(10, 0), (11, 0), (12, 1), (13, 16)]:
+        stored.write(one(key), batch_id)
+    assert values(spark.read.parquet(output), "key", "batch") == [(10, 0), (12, 1), (13, 16)]
+
+
+def test_an_input_table_without_a_declared_column_is_refused(spark, output):
+    save_parquet(table(spark, "access_log", []).drop("received_at"), f"{output}/access_log.parquet")
+    with pytest.raises(ValueError, match="lacks the columns received_at"):
+        read_table(spark, output, "access_log")
+
+
+def test_a_scratch_folder_goes_when_its_block_ends(spark, one):
+    with scratch_folder(spark, "copy") as folder:
+        save_parquet(one(1), f"{folder}/rows")
+    assert not Path(folder).exists()
 
 
 def test_intermediate_data_goes_to_the_configured_folder(spark):
