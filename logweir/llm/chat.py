@@ -119,7 +119,10 @@ def _in_segments(turns: DataFrame, length: int, history_turns: int) -> DataFrame
     Only conversations of more than one segment need their turns ranked for that.
     """
     rows = turns.select(
-        F.col("conv_id").cast("long"), "turn", text_of("role").alias("role"), text_of().alias("text")
+        F.col("conv_id").cast("long"),
+        "turn",
+        text_of("role").alias("role"),
+        text_of().alias("text"),
     ).withColumn("key", F.struct("conv_id"))
     long_ones = rows.groupBy("key").agg(F.count("*").alias("turns")).where(F.col("turns") > length)
     sized = look_up(rows, checkpoint(long_ones), ["key"]).drop("key")

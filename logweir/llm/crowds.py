@@ -32,7 +32,8 @@ def post_prefixes(sets: DataFrame, percent: int) -> DataFrame:
         join_hot_keys_apart(uses, shared, ["shingle"], "count")
         .withColumn("rest", F.row_number().over(from_common).cast("long"))
         .where(f"100 * rest >= {percent} * size")
-        .selectExpr("shingle", "node", "size", f"rest * {100 + percent} div {percent} - size AS reach")
+        .withColumn("reach", F.expr(f"rest * {100 + percent} div {percent} - size"))
+        .select("shingle", "node", "size", "reach")
     )
 
     # `reach` is the size of the largest partner that the rest is enough for.

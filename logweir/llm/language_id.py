@@ -52,7 +52,8 @@ def fit_language_filters(
     Copies count once. Of a language with more than `examples_per_language` texts, about that many
     are drawn by their hash. A language contains an n-gram if it uses it at least
     `least_relative_rate` times as often as the language that uses it most, so that quotations and
-    wrong labels do not put every n-gram into every filter. Over `MAX_LANGUAGES` labels are an error.
+    wrong labels do not put every n-gram into every filter. More than `MAX_LANGUAGES` labels are an
+    error.
     """
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
     sizes = examples.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"))

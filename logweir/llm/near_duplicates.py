@@ -82,7 +82,9 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     nodes = signed.where("size > 0").join(classes, "node", "left_semi")
     neighbours = stored(
-        forest_neighbours(nodes, similarity.percent, similarity.trees, depth, similarity.region_size)
+        forest_neighbours(
+            nodes, similarity.percent, similarity.trees, depth, similarity.region_size
+        )
     )
 
     wanted = stored(signed.select("key", "node").join(_nodes_of(neighbours), "node", "left_semi"))

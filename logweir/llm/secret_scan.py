@@ -34,7 +34,9 @@ _PLAIN = {
 PLAIN_KINDS = tuple(_PLAIN)
 
 # Whatever is reported matches this too, so that most texts need only one fast automaton.
-_SUSPECT = rf"""(?i:{_NAMES})["']? *[:=]|[\w+/-]{{20}}|(?:[0-9A-Fa-f]{{2}}(?:[:\s]|\\[rn])*){{16}}"""
+_SUSPECT = "|".join(
+    [rf"""(?i:{_NAMES})["']? *[:=]""", r"[\w+/-]{20}", r"(?:[0-9A-Fa-f]{2}(?:[:\s]|\\[rn])*){16}"]
+)
 
 
 class _Encoding(NamedTuple):

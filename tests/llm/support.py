@@ -30,7 +30,7 @@ def documents(spark: SparkSession, rows: Iterable[Row]) -> DataFrame:
 
 
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
-    """Add the named columns, and others with names that operators use inside or that need quotes."""
+    """Add the named columns, and some whose names operators use inside or must quote."""
     inner = ("row", "key", "rank", "position", "item", "size", "_tie", "odd.`name`")
     return rows.select("*", *[F.lit("extra").alias(name) for name in (*inner, *names)])
 

@@ -43,7 +43,11 @@ def conversations() -> dict:
 
 @pytest.fixture(scope="module")
 def windows(spark, vocabulary, conversations) -> dict:
-    turns = [(key, 10 * n, *turn) for key, own in conversations.items() for n, turn in enumerate(own)]
+    turns = [
+        (key, 10 * number, *turn)
+        for key, own in conversations.items()
+        for number, turn in enumerate(own)
+    ]
     Random(7).shuffle(turns)
     table = with_clashes(spark.createDataFrame(turns, TURNS), "segment", "turns")
     formatted = format_chats(table, vocabulary, BUDGET, segment_turns=16).orderBy("first_turn")
@@ -98,7 +102,7 @@ def test_ties_repeats_and_an_empty_table(spark, vocabulary):
     turns = [(1, 0, "user", "b"), (1, None, "user", "z"), *[(1, 0, "user", "a")] * 7]
     table = spark.createDataFrame(turns, TURNS)
     formatted = format_chats(table, vocabulary, history_turns=0, segment_turns=4)
-    read = [turn for row in rows(formatted.orderBy("first_turn")) for turn in parse_turns(row["text"])]
+    read = parse_turns("".join(row["text"] for row in rows(formatted.orderBy("first_turn"))))
     assert "".join(text for _, text in read) == "zaaaaaaab"
     assert rows(format_chats(table.limit(0), vocabulary)) == []
 

@@ -34,7 +34,9 @@ def test_the_wavelet_tree_reads_and_ranks():
 
 
 @settings(deadline=None, database=None, max_examples=50)
-@given(st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(-1, 4), min_size=1, max_size=3))
+@given(
+    st.lists(st.integers(1, 3), max_size=150), st.lists(st.integers(-1, 4), min_size=1, max_size=3)
+)
 def test_every_occurrence_is_located(text, phrase):
     index = FmIndex(np.array(text, int), sample_step=5)
     (row,), (count,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
@@ -99,7 +101,8 @@ def test_empty_tables_and_clashing_columns(spark):
 
 def test_the_corpus_is_searched_once_and_not_shuffled(spark, typical_tables):
     corpus, benchmark = (
-        spark.read.parquet(f"{typical_tables}/{name}.parquet") for name in ("documents", "benchmark")
+        spark.read.parquet(f"{typical_tables}/{name}.parquet")
+        for name in ("documents", "benchmark")
     )
     plan = plan_of(find_contamination(corpus, benchmark).where("n_hit = 0").select("doc_id"))
     assert "Exchange" not in plan

@@ -20,7 +20,7 @@ def ngrams(text: str | None) -> list:
 def test_weights_equal_the_likelihood_ratio_of_unhashed_models(spark):
     good = ["the cat sat.", "the dog sat."]
     texts = [*good, *good, "buy buy now!!! go go", "the cat!!!", *ODD_TEXTS]
-    target, raw = (Counter(gram for text in part for gram in ngrams(text)) for part in (good, texts))
+    target, raw = (Counter(sum(map(ngrams, part), [])) for part in (good, texts))
     scale = {
         gram: (target[gram] + 1) / (uses * target.total() / raw.total() + 1)
         for gram, uses in raw.items()
@@ -49,7 +49,8 @@ def test_unlabelled_prose_is_chosen_over_junk(spark):
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
     weighted = spark.range(60_000).selectExpr("id AS doc_id", "ln(1 + 2 * (id % 2)) AS log_weight")
     first, second = (
-        set(values(gumbel_top_k(weighted, 2_000, seed).where("selected"), "doc_id")) for seed in (0, 1)
+        set(values(gumbel_top_k(weighted, 2_000, seed).where("selected"), "doc_id"))
+        for seed in (0, 1)
     )
     assert len(first) == len(second) == 2_000
     assert sum(doc_id % 2 for doc_id in first) / 2_000 == pytest.approx(0.75, abs=0.04)
@@ -58,8 +59,8 @@ def test_rows_are_drawn_in_proportion_to_their_weights(spark):
 
 def test_repeats_and_nulls_are_ranked_without_gaps(spark):
     weights = [*[(1, 0.0)] * 5, (None, 900.0), (2, None)]
-    table = with_clashes(spark.createDataFrame(weights, "doc_id long, log_weight double"), "priority")
-    drawn = rows(gumbel_top_k(table, 3).orderBy("rank"))
+    table = spark.createDataFrame(weights, "doc_id long, log_weight double")
+    drawn = rows(gumbel_top_k(with_clashes(table, "priority"), 3).orderBy("rank"))
     assert [(row["rank"], row["doc_id"]) for row in drawn] == [*enumerate([None, 1, 1, 1, 1, 1, 2])]
     assert [row["selected"] for row in drawn] == [True] * 3 + [False] * 4
 

@@ -39,8 +39,8 @@ def versions(spark, *pairs):
 
 def test_roots_equal_plain_hashing_and_differ_for_different_texts(spark):
     texts = [*ODD_TEXTS, "a. b", "a.\nb", "a.  b", "a. b\n", "\n", "\n\n", "\n".join(lines(20_000))]
-    table = with_clashes(documents(spark, [(None, text) for text in texts * 2]), "tree", "fingerprint")
-    found = rows(fingerprint(table).drop("tree"))
+    table = documents(spark, [(None, text) for text in texts * 2])
+    found = rows(fingerprint(with_clashes(table, "tree", "fingerprint")).drop("tree"))
     assert len(found) == 2 * len(texts)
     assert all(row["fingerprint"] == root_of(row["text"] or "") for row in found)
     assert len({row["fingerprint"] for row in found}) == len(texts) - 1
@@ -69,10 +69,12 @@ def test_likeness_is_the_shared_share_of_distinct_sentences(spark):
 
 def test_differing_branches_lead_to_the_edited_sentences(spark):
     old = "\n".join(["Caf\xe9 \U0001f600?", *lines(40)])
-    texts = {"old": old, "new": old.replace("Line 7!", "Seven.").replace("Line 30!", "Line 30! Too")}
+    new = old.replace("Line 7!", "Seven.").replace("Line 30!", "Line 30! Too")
+    texts = {"old": old, "new": new}
     table = versions(spark, (None, *texts.values()), (None, *texts.values()), (2, old, old))
     edits = rows(locate_edits(with_clashes(table, "side", "node")))
-    assert sorted((row["side"], texts[row["side"]][row["start"] : row["end"]]) for row in edits) == [
+    changed = [(row["side"], texts[row["side"]][row["start"] : row["end"]]) for row in edits]
+    assert sorted(changed) == [
         ("new", "Seven."),
         ("new", "Too"),
         ("old", "Line 7!"),

@@ -58,7 +58,9 @@ KEYS = {
     "ec_key": sequence(der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8)))),
     "pkcs8_key": sequence(der(2, b"\0"), ALGORITHM, der(4, der(4, noise(32)))),
     "encrypted_key": sequence(sequence(der(6, noise(9)), ALGORITHM), der(4, noise(64))),
-    "pkcs12_store": sequence(der(2, b"\3"), sequence(der(6, noise(9)), der(0xA0, der(4, noise(90))))),
+    "pkcs12_store": sequence(
+        der(2, b"\3"), sequence(der(6, noise(9)), der(0xA0, der(4, noise(90))))
+    ),
     "openssh_key": b"openssh-key-v1\0"
     + ssh_strings(b"none", b"none", b"")
     + (1).to_bytes(4)
