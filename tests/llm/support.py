@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "word",
     "12345 !!!",
     "a\0b \0",
-    "Caf\xe9 café \U0001f600 中文\xa0  İK",
+    "Caf\xe9 cafe\u0301 \U0001f600 \u4e2d\u6587\xa0\u2028 \u0130\u212a",
     "x" * 100_000,
 ]
 

@@ -38,7 +38,7 @@ def count_valid_sequences(placed: list[dict], capacity: int) -> int:
 )
 def test_pieces_hold_the_ids_of_the_whole_text(spark, vocabulary, wordwise):
     random = Random(3)
-    tricky = "a'sSΣ \t\n\xa0\x85\x1ćİ가1."
+    tricky = "a'sS\u03a3 \t\n\xa0\x85\x1c\u0301\u0130\u1100\u11611."
     texts = [*ODD_TEXTS[:-1], "x" * 3_000, "it 's <|endoftext|>done", "a " * 15, "a " * 16]
     texts += ["".join(random.choices(tricky, k=40)) for _ in range(200)]
     corpus = [*enumerate(texts), (3, texts[3]), (None, " ".join(prose(random, 5_000)))]

@@ -26,7 +26,7 @@ def planted(spark, tmp_path_factory) -> str:
         26: " ".join(prose(random, 4_000)),
     }
     corpus = [(key, text, "one", None, text and len(text)) for key, text in texts.items()]
-    corpus += [corpus[2], (27, "дом кот", None, "web", 7)]
+    corpus += [corpus[2], (27, "\u0434\u043e\u043c \u043a\u043e\u0442", None, "web", 7)]
     spark.createDataFrame(corpus, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")

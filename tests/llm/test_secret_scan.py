@@ -144,7 +144,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 def test_the_scan_equals_the_plain_patterns(spark):
     random = Random(9)
-    pieces = ["Token", "api_KEY", "toKen", "passwd", "=", ": ", " ", "'", "AKIA", "\U0001f600"]
+    pieces = ["Token", "api_KEY", "to\u212aen", "passwd", "=", ": ", " ", "'", "AKIA", "\U0001f600"]
     pieces += ["Q" * 8, "abc123" * 2, "f" * 11, "x.y", "\n"]
     texts = ["".join(random.choices(pieces, k=25)) for _ in range(600)] + ODD_TEXTS
     scanned = rows(scan_secrets(documents(spark, enumerate(texts))))
