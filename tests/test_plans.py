@@ -115,8 +115,8 @@ def test_the_raw_log_is_aggregated_without_sorting_it(spark, typical_tables, que
 
     monkeypatch.setattr("logweir.plans.clients.checkpoint", lambda x: note_plan(x).checkpoint())
     note_plan(query(spark, typical_tables))
-    steps = " ".join(re.findall(r"- (\w+)", "".join(trees)))
-    assert set(re.findall(r"(\w+) (?:(?:Filter|Project) )*Scan", steps)) == {"HashAggregate"}
+    steps = " ".join(re.findall(r"- (?:Scan )?(\w+)", "".join(trees)))
+    assert set(re.findall(r"(\w+) (?:(?:Filter|Project) )*parquet", steps)) == {"HashAggregate"}
 
 
 def test_imported_lines_are_not_parsed_again_for_the_result(spark, typical_tables):
