@@ -138,7 +138,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _nodes_of(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr("explode(array(node, other)) AS node").dropna()
+    return pairs.selectExpr("explode(array(node, other)) AS node").dropna().distinct()
 
 
 def _sets_of(pairs: DataFrame, sets: DataFrame) -> DataFrame:
