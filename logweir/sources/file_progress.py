@@ -61,26 +61,38 @@ class FileProgress(MergeTable):
         changed = checkpoint(listed.where("length != nvl(known_length, 0)").orderBy("part"))
         if shrunk := changed.where("length < known_length").first():
             raise ValueError(f"{shrunk.path} is shorter than when it was read.")
-        paths = (row.path for row in changed.select("path").toLocalIterator())
-        while some := list(islice(paths, files_per_load)):
-            lines, progress = _new_lines(read_parts(self.spark, root, some), self.read(before))
-            yield Load(lines, progress, len(some))
+        waiting = changed.select("part", "path").toLocalIterator()
+        while page := list(islice(waiting, files_per_load)):
+            parsed = _parse_once(read_parts(self.spark, root, [row.path for row in page]))
+            blocks = checkpoint(_place_blocks(parsed, self.read(before)))
+            parts = changed.where(F.col("part").between(page[0].part, page[-1].part))
+            yield Load(_new_lines(parsed, blocks), _progress(blocks, parts), len(page))
             before += 1
 
 
-def _new_lines(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number lines within the blocks that tasks read, so that no task needs a whole file."""
-    parsed = checkpoint(
-        parse_lines(lines.withColumn("serial", F.monotonically_increasing_id()))
-        .withColumn("raw_line", F.expr("IF(is_object, NULL, raw_line)"))
-    )
-    blocks = checkpoint(_place_blocks(parsed, known))
-    progress = blocks.groupBy("part", "file_name", "length").agg(
-        F.sum("n").alias("lines"),
-        F.max("latest").alias("latest"),
-        F.max_by("last_line", "block").alias("open_line"),
+def _parse_once(lines: DataFrame) -> DataFrame:
+    """Store what one reading found, since a second might find more. `serial` keeps the order."""
+    parsed = parse_lines(lines.withColumn("serial", F.monotonically_increasing_id()))
+    return checkpoint(parsed.withColumn("raw_line", F.expr("IF(is_object, NULL, raw_line)")))
+
+
+def _progress(blocks: DataFrame, parts: DataFrame) -> DataFrame:
+    """A row for each listed part, also for a compressed one that turned out to have no lines."""
+    listed = parts.selectExpr("part", "file_name", "length", "0L AS n")
+    return (
+        blocks.unionByName(listed, allowMissingColumns=True)
+        .groupBy("part", "file_name")
+        .agg(
+            F.max("length").alias("length"),
+            F.sum("n").alias("lines"),
+            F.max("latest").alias("latest"),
+            F.max_by("last_line", "block").alias("open_line"),
+        )
     )
 
+
+def _new_lines(parsed: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Number lines within the blocks that tasks read, so that no task needs a whole file."""
     places = blocks.select(*_BLOCK, "first_new", "lines_before", "latest_before", "open_line")
     in_block = Window.partitionBy("part", "block").orderBy("serial")
     completed = "serial = first_new - 1 AND open_line IS NOT NULL AND NOT raw_line <=> open_line"
@@ -90,7 +102,7 @@ def _new_lines(lines: DataFrame, known: DataFrame) -> tuple[DataFrame, DataFrame
         .withColumn("line_no", F.expr("lines_before + serial - first_new + 1"))
         .withColumn("latest", F.greatest("latest_before", F.max("ts").over(in_block)))
     )
-    return new.select("file_name", "line_no", "is_object", *RECORD, "raw_line", "latest"), progress
+    return new.select("file_name", "line_no", "is_object", *RECORD, "raw_line", "latest")
 
 
 def _place_blocks(parsed: DataFrame, known: DataFrame) -> DataFrame:

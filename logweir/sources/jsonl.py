@@ -27,8 +27,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_parts(spark: SparkSession, root: str) -> DataFrame:
-    """Every `part` under a path, which must exist, with its full `path` and its `length`."""
-    return _named(list_files(spark, root), root).select("part", "path", "length")
+    """Every `part` under a path, which must exist, with its `file_name`, `path` and `length`."""
+    return _named(list_files(spark, root), root).select("part", "file_name", "path", "length")
 
 
 def read_parts(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:

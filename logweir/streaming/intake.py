@@ -15,7 +15,7 @@ from logweir.sources.jsonl import list_parts
 from logweir.sources.kafka import Kafka
 from logweir.sources.messages import ENTRY, ENTRY_TOPIC, JUNK, encode_entries, of_kind
 from logweir.sources.tables import stream_parquet
-from logweir.sources.workspace import cached, checkpoint
+from logweir.sources.workspace import checkpoint
 from logweir.streaming.cleaning import RecordCleaner
 from logweir.streaming.consumers import NOT_AN_OBJECT, Consumer
 from logweir.streaming.dashboard import CountingDashboard
@@ -173,7 +173,7 @@ class DashboardFeed(Intake):
         valid, rejected = split_valid(batch, self.strict_octets)
         self.quarantine.write(rejected, batch_id)
         firsts = valid.groupBy(*RECORD).agg(*[F.min(name).alias(name) for name in ARRIVAL_ORDER])
-        with cached(self.cleaner.new_ones(firsts, batch_id)) as new:
-            self.cleaner.records.write(new, batch_id)
-            self._kept.write(new, batch_id)
-            self.kafka.send(encode_entries(new, topic=self.clean_topic))
+        new = checkpoint(self.cleaner.new_ones(firsts, batch_id))
+        self.cleaner.records.write(new, batch_id)
+        self._kept.write(new, batch_id)
+        self.kafka.send(encode_entries(new, topic=self.clean_topic))

@@ -129,6 +129,8 @@ def test_a_load_takes_nested_equally_named_and_grown_files(spark, incoming, outp
     assert values(loader.records(), "copies", "first_file") == [(1, names[0]), (4, names[0])]
     assert values(loader.loaded_files(), "file_name", "lines") == list(zip(names, [3, 1, 1]))
 
+    (incoming / "empty.jsonl.gz").write_bytes(gzip.compress(b""))
+    assert [loader.load_new_files(str(incoming)) for _ in range(2)] == [1, 0]
     (incoming / names[0]).write_text(line())
     with pytest.raises(ValueError, match="h1/logs.jsonl is shorter"):
         loader.load_new_files(str(incoming))
