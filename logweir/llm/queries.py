@@ -17,6 +17,7 @@ from logweir.llm.packing import pack
 from logweir.llm.repeats import remove_repeats
 from logweir.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from logweir.llm.tokens import cut_into_pieces, tokenizer_file
+from logweir.sources.workspace import checkpoint
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
@@ -83,7 +84,8 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     """The pieces of any documents with their checksums and places, without the ids themselves."""
     vocabulary = tokenizer_file(PACKING_VOCABULARY)
     pieces = cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, wordwise=True, with_ids=False)
-    return pack(pieces, SEQUENCE_TOKENS)
+    # The pieces are small, and storing them spares every task a second Python worker.
+    return pack(checkpoint(pieces), SEQUENCE_TOKENS)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -109,19 +109,25 @@ def _encode_by_word(
     rows: Iterator[pa.RecordBatch], tokenizer: Tokenizer
 ) -> Iterator[tuple[pa.Array, Encoded]]:
     while held := list(_split_into_words(rows, _VOCABULARY_BYTES)):
-        merged = pa.chunked_array([vocabulary for *_, vocabulary in held]).dictionary_encode()
-        merged = merged.combine_chunks()
+        places, distinct = _merged([vocabulary for *_, vocabulary in held])
         # Many words differ only in a closing mark, which is encoded apart.
-        parts = Words(pc.replace_substring_regex(merged.dictionary, _CLOSING_MARKS, r"\1 \2"))
+        parts = Words(pc.replace_substring_regex(distinct, _CLOSING_MARKS, r"\1 \2"))
         codes, vocabulary = parts.encoded()
-        words = _looked_up(_encode(vocabulary, tokenizer), codes, parts.bounds)
-
-        places, done = merged.indices.to_numpy(), 0
-        for doc_ids, bounds, codes, vocabulary in held:
+        # The allocator would keep the memory of the hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        words, done = _looked_up(_encode(vocabulary, tokenizer), codes, parts.bounds), 0
+        while held:
+            doc_ids, bounds, codes, vocabulary = held.pop(0)
             yield doc_ids, _looked_up(words, places[done + codes], bounds)
             done += len(vocabulary)
 
 
+def _merged(vocabularies: list[pa.Array]) -> tuple[np.ndarray, pa.Array]:
+    """The place of each of their words, one vocabulary after the other, among the distinct ones."""
+    merged = pa.chunked_array(vocabularies).dictionary_encode().combine_chunks()
+    return merged.indices.to_numpy(), merged.dictionary
+
+
 def _looked_up(vocabulary: Encoded, codes: np.ndarray, text_bounds: np.ndarray) -> Encoded:
     """The ids of texts that are given as the codes of their words."""
     ids, bounds = vocabulary
