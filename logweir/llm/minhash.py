@@ -39,7 +39,9 @@ def with_signature(documents: DataFrame, width: int, trees: int) -> DataFrame:
         minima = np.array([np.minimum.reduceat(values * odd, starts) for odd in multipliers])
         labels = np.zeros((len(texts), trees, LABEL_BYTES), np.uint8)
         labels[:, :, 0] = np.arange(trees)
-        labels[sizes > 0, :, 1:] = minima.T.reshape(len(starts), trees, LABEL_DIGITS)
+        # The top byte of a product depends on all bits of the minimum, unlike its own bytes.
+        digits = minima.T * multipliers >> 24
+        labels[sizes > 0, :, 1:] = digits.reshape(len(starts), trees, LABEL_DIGITS)
         return {
             "size": sizes,
             "digest": [xxhash.xxh3_128_digest(shingles[at:end]) for at, end in pairwise(bounds)],
