@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 from logweir.llm.arrays import bounds_of, run_heads
 from logweir.operators.joins import HOT_KEYS
 from logweir.operators.ordered import Running, running, sum_before
+from logweir.session import settings
 from logweir.sources.workspace import checkpoint
 
 CHUNK_BYTES = 2**19
 
 _ROWS_PER_SALT = 100
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * CHUNK_BYTES)}
 
 
 def column(name: str) -> Column:
@@ -63,8 +65,8 @@ def annotate(
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunks(batch.field(0), chunk_bytes):
-                computed = compute(*batch[chunk].flatten())
-                yield pa.RecordBatch.from_pydict(computed, arrow_schema).to_struct_array()
+                columns = compute(*batch[chunk].flatten())
+                yield pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array()
 
     return with_fields(documents, over_chunks(F.struct(text_of(), *inputs)), results.names)
 
@@ -77,6 +79,15 @@ def with_fields(rows: DataFrame, struct: Column, names: Iterable[str]) -> DataFr
     return rows.select(*columns_except(rows, names), F.inline(F.array(struct)))
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """Checkpoint the result of array code, which gets its texts a few megabytes at a time.
+
+    Spark's usual batches are held several times over, in the executor and in the Python worker.
+    """
+    with settings(rows.sparkSession, _SMALL_BATCHES):
+        return checkpoint(rows)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Checkpoint a table that is far smaller than the corpus, and read it with one task per core.
 

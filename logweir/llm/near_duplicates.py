@@ -13,12 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import crowds
-from logweir.llm.frames import column, salted_join, stored
+from logweir.llm.frames import column, computed, salted_join, stored
 from logweir.llm.lsh_forest import forest_neighbours, starting_depth
 from logweir.llm.minhash import with_shingles, with_signature
 from logweir.operators.components import connected_components
 from logweir.operators.joins import broadcast_if_small, join_hot_keys_apart, look_up
-from logweir.sources.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,7 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's `key` and `size`, its `component` with `members` rows, and the verdict."""
     depth = starting_depth(similarity.percent, similarity.trees, similarity.miss)
     texts = documents.select(_row_key(), "text")
-    signed = checkpoint(
+    signed = computed(
         with_signature(texts, similarity.shingle_words, similarity.trees)
         .drop("text")
         .withColumn("node", F.monotonically_increasing_id())

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm.decontamination import find_contamination
-from logweir.llm.frames import text_of
+from logweir.llm.frames import computed, text_of
 from logweir.llm.hash_ring import assign_shards
 from logweir.llm.importance import fit_log_ratios, gumbel_top_k, weigh
 from logweir.llm.language_id import fit_language_filters, identify_language
@@ -17,7 +17,6 @@ from logweir.llm.packing import pack
 from logweir.llm.repeats import remove_repeats
 from logweir.llm.secret_scan import PLAIN_KINDS, scan_secrets
 from logweir.llm.tokens import cut_into_pieces, tokenizer_file
-from logweir.sources.workspace import checkpoint
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
@@ -85,7 +84,7 @@ def packing_plan(documents: DataFrame) -> DataFrame:
     vocabulary = tokenizer_file(PACKING_VOCABULARY)
     pieces = cut_into_pieces(documents, vocabulary, SEQUENCE_TOKENS, wordwise=True, with_ids=False)
     # The pieces are small, and storing them spares every task a second Python worker.
-    return pack(checkpoint(pieces), SEQUENCE_TOKENS)
+    return pack(computed(pieces), SEQUENCE_TOKENS)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,13 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,9 @@ MAX_TOKENIZER_BYTES = 2**26
 # The words of this much text share one vocabulary, which takes a few times that in memory.
 _VOCABULARY_BYTES = 40 * 2**20
 _TEXTS_PER_CALL = 256
-_CLOSING_MARKS = "([A-Za-z])([.,;:!?]+)$"
+
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_CLOSING_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 # Ids one after the other, and the bounds of each text among them.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -110,12 +112,9 @@ def _encode_by_word(
 ) -> Iterator[tuple[pa.Array, Encoded]]:
     while held := list(_split_into_words(rows, _VOCABULARY_BYTES)):
         places, distinct = _merged([vocabulary for *_, vocabulary in held])
-        # Many words differ only in a closing mark, which is encoded apart.
-        parts = Words(pc.replace_substring_regex(distinct, _CLOSING_MARKS, r"\1 \2"))
-        codes, vocabulary = parts.encoded()
-        # The allocator would keep the memory of the hash tables for as long as the worker lives.
+        # The allocator would keep the memory of the hash table for as long as the worker lives.
         pa.default_memory_pool().release_unused()
-        words, done = _looked_up(_encode(vocabulary, tokenizer), codes, parts.bounds), 0
+        words, done = _encode(distinct, tokenizer), 0
         while held:
             doc_ids, bounds, codes, vocabulary = held.pop(0)
             yield doc_ids, _looked_up(words, places[done + codes], bounds)
@@ -139,11 +138,23 @@ def _looked_up(vocabulary: Encoded, codes: np.ndarray, text_bounds: np.ndarray)
 def _split_into_words(rows: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[tuple]:
     """Take chunks until they hold that much text: their ids, word bounds, codes and vocabulary."""
     while text_bytes > 0 and (chunk := next(rows, None)) is not None:
-        words = Words(chunk["text"])
+        words = Words(_with_marks_apart(chunk["text"]))
         yield chunk["doc_id"], words.bounds, *words.encoded()
         text_bytes -= chunk.nbytes
 
 
+def _with_marks_apart(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a closing mark, so that fewer words are distinct."""
+    _, offsets, data = pa.concat_arrays([texts.cast(pa.string())]).buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    content = np.frombuffer(data, np.uint8, bounds[-1])
+    marks = np.flatnonzero(_IS_CLOSING_MARK.take(content[1:])) + 1
+    cuts = marks[_IS_LETTER[content[marks - 1]]]
+    moved = (bounds + np.searchsorted(cuts, bounds)).astype(np.int32)
+    spaced = np.insert(content, cuts, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
+
+
 def _encode(texts: pa.Array, tokenizer: Tokenizer) -> Encoded:
     encoded = [pa.array([], pa.list_(pa.int32()))]
     for start in range(0, len(texts), _TEXTS_PER_CALL):
