@@ -47,7 +47,8 @@ def test_new_texts_get_their_language_in_any_case(spark, filters):
 
 
 def test_texts_without_letters_are_undetermined_and_foreign_ones_score_low(spark, filters):
-    found = predictions(spark, filters, [*ODD_TEXTS, "\u0301", "\u0434\u043e\u043c \u043a\u043e\u0442"])
+    lone_accent, cyrillic = "\u0301", "\u0434\u043e\u043c \u043a\u043e\u0442"
+    found = predictions(spark, filters, [*ODD_TEXTS, lone_accent, cyrillic])
     assert [at for at, row in enumerate(found) if row == ("und", 0)] == [0, 1, 2, 4, 8]
     assert all(language in filters.languages for language, _ in found if language != "und")
     assert found[-1][1] < 0.1
@@ -66,8 +67,8 @@ def test_the_correction_keeps_a_crowded_filter_from_winning(spark):
     crowded = fit_language_filters(spark.createDataFrame(examples, LABELLED), row_bits=14)
     assert dict(zip(crowded.languages, crowded.false_positive_rates()))["wide"] > 0.6
 
-    greek = "".join(random.choices("\u03b1\u03b2\u03b3\u03b4\u03b5\u03b6\u03b7\u03b8\u03b9 ", k=2_000))
-    (language, score), = predictions(spark, crowded, [texts_of(random, 1, 1, 330)[0][1] + greek])
+    greek = "".join(random.choices([" ", *map(chr, range(0x3B1, 0x3BA))], k=2_000))
+    [(language, score)] = predictions(spark, crowded, [texts_of(random, 1, 1, 330)[0][1] + greek])
     assert (language, score) == ("l00", pytest.approx(0.5, abs=0.06))
 
 
