@@ -67,10 +67,12 @@ def decode_objects(
     parsed = F.col("json_object")
     decoded = F.struct(
         parsed.isNotNull().alias("is_object"),
-        *[_typed(text, json_key(name), kind).alias(name) for name, kind in columns.items()],
+        *[_typed(parsed, json_key(name), kind).alias(name) for name, kind in columns.items()],
         *[_has_value(parsed[key]).alias(f"has_{key}") for key in probes],
     )
     objects = with_json_object(rows, text, f"struct<{ddl(members)}>")
+    for key in EPOCH_KEYS.intersection(members):
+        objects = objects.withColumn(f"_{key}_seconds", _exact_number(text, key, parsed[key]))
     # A generator keeps later filters from being pushed below it, each parsing the text again.
     return objects.select(*rows.columns, F.inline(F.array(decoded)))
 
@@ -105,8 +107,8 @@ def encode_object(columns: Columns) -> Column:
     return F.to_json(F.struct(*json_fields(columns)), WRITE_OPTIONS)
 
 
-def _typed(text: str, key: str, kind: str) -> Column:
-    value = F.col("json_object")[key]
+def _typed(parsed: Column, key: str, kind: str) -> Column:
+    value = parsed[key]
     match kind:
         case "string":
             return value.cast(kind)
@@ -116,19 +118,22 @@ def _typed(text: str, key: str, kind: str) -> Column:
             return F.when(_is_number(value), value.try_cast(kind))
         case "timestamp":
             written = from_rfc3339(value.try_cast("binary").cast("string"))
-            epoch = F.when(_is_number(value), from_epoch_seconds(_exact_number(text, key, value)))
+            epoch = from_epoch_seconds(F.col(f"_{key}_seconds"))
             return F.coalesce(written, epoch) if key in EPOCH_KEYS else written
     raise ValueError(f"JSON values cannot be decoded as {kind}")
 
 
 def _exact_number(text: str, key: str, value: Column) -> Column:
-    """A number as a decimal. The parser rounds one with an exponent, so that is read again."""
+    """A number as a decimal, else null. The parser rounds exponents, so those are read again."""
     literal = F.regexp_extract(text, rf'(?s)\A.*"{key}"\s*:\s*([-+.\deE]+)', 1)
     shortened = F.regexp_replace(literal, r"(\.\d{25})\d+", "$1")
     was_rounded = F.schema_of_variant(value) == "DOUBLE"
     is_its_text = literal.try_cast("double") == value.try_cast("double")
-    exact = F.when(was_rounded & is_its_text, shortened.try_cast(_SECONDS))
-    return exact.otherwise(value.try_cast(_SECONDS))
+    return (
+        F.when(value.try_cast("binary").isNotNull(), None)
+        .when(was_rounded & is_its_text, shortened.try_cast(_SECONDS))
+        .when(_is_number(value), value.try_cast(_SECONDS))
+    )
 
 
 def _is_number(value: Column) -> Column:

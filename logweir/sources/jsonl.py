@@ -16,8 +16,9 @@ from logweir.sources import folders
 from logweir.sources.json_objects import WRITE_OPTIONS, decode_objects, json_fields, json_schema
 from logweir.sources.tables import list_files
 
-# A part of a log file, and the name under which Spark files an empty one.
-_PARTS_FOLDER = "file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*$"
+_PARTS_FOLDER = "file_name="
+# The name under which Spark files an empty value.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -83,10 +84,17 @@ def read_written_records(spark: SparkSession, path: str, *partition_by: str) ->
 
 def _named(files: DataFrame, root: str) -> DataFrame:
     """Add `part`, the path below the root, and the `file_name` that it belongs to."""
-    above = f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{folders.depth(files.sparkSession, root)}}}/"
-    part = _unescaped(F.regexp_replace("_metadata.file_path", above, ""))
-    own_name = F.url_decode(_unescaped(F.regexp_extract("part", _PARTS_FOLDER, 1)))
-    name = F.concat(F.regexp_replace("part", _PARTS_FOLDER, ""), own_name)
+    path = F.col("_metadata.file_path")
+    depth = folders.depth(files.sparkSession, root)
+    above = F.when(path.contains("://"), F.substring_index(path, "/", depth + 3)).otherwise(
+        F.substring_index(path, "/", depth + 1)
+    )
+    folder = F.substring_index(F.substring_index("part", "/", -2), "/", 1)
+    encoded = F.replace(F.substring_index(folder, _PARTS_FOLDER, -1), F.lit(_EMPTY_NAME))
+    parents = F.substring_index("part", _PARTS_FOLDER, 1)
+    packed = F.concat(parents, F.url_decode(_unescaped(encoded)))
+    name = F.when(folder.startswith(_PARTS_FOLDER), packed).otherwise(F.col("part"))
+    part = _unescaped(F.substr(path, F.length(above) + 2))
     return files.withColumn("part", part).withColumn("file_name", name)
 
 
