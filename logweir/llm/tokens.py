@@ -3,11 +3,12 @@
 import os
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 def _encode_whole(
     rows: Iterator[pa.RecordBatch], tokenizer: Tokenizer
 ) -> Iterator[tuple[pa.Array, Encoded]]:
-    return ((chunk["doc_id"], _encode(chunk["text"], tokenizer)) for chunk in rows)
+    return ((chunk["doc_id"], _flat(_encode(chunk["text"], tokenizer))) for chunk in rows)
 
 
 def _encode_by_word(
@@ -114,7 +115,7 @@ def _encode_by_word(
         places, distinct = _merged([vocabulary for *_, vocabulary in held])
         # The allocator would keep the memory of the hash table for as long as the worker lives.
         pa.default_memory_pool().release_unused()
-        words, done = _encode(distinct, tokenizer), 0
+        words, done = _flat(_encode_words(distinct, tokenizer)), 0
         while held:
             doc_ids, bounds, codes, vocabulary = held.pop(0)
             yield doc_ids, _looked_up(words, places[done + codes], bounds)
@@ -155,11 +156,45 @@ def _with_marks_apart(texts: pa.Array) -> pa.Array:
     return pa.StringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(spaced))
 
 
-def _encode(texts: pa.Array, tokenizer: Tokenizer) -> Encoded:
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    """Words of a-z go straight to the tokenizer's model, if nothing before it would touch them."""
+
+    def by_model(some: list[str]) -> list[list[int]]:
+        tokenize = tokenizer.model.tokenize
+        return [[token.id for token in tokenize(word)] for word in some]
+
+    plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False)
+    plain &= _leaves_letters_alone(tokenizer)
+    both = [_encode(words.filter(~plain), tokenizer), _in_calls(words.filter(plain), by_model)]
+    places = np.where(plain, len(both[0]) + np.cumsum(plain), np.cumsum(~plain)) - 1
+    return pa.concat_arrays(both).take(places)
+
+
+def _leaves_letters_alone(tokenizer: Tokenizer) -> bool:
+    letters = string.ascii_lowercase
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return (
+        (normalizer is None or normalizer.normalize_str(letters) == letters)
+        and (splitter is None or splitter.pre_tokenize_str(letters)[0][0] == letters)
+        and not any(map(str.isalpha, added))
+    )
+
+
+def _encode(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
+    def whole_way(some: list[str]) -> list[list[int]]:
+        return [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+    return _in_calls(texts, whole_way)
+
+
+def _in_calls(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
     encoded = [pa.array([], pa.list_(pa.int32()))]
     for start in range(0, len(texts), _TEXTS_PER_CALL):
         some = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-        encoded.append(pa.array([encoding.ids for encoding in encodings], encoded[0].type))
-    lists = pa.concat_arrays(encoded)
+        encoded.append(pa.array(encode(some), encoded[0].type))
+    return pa.concat_arrays(encoded)
+
+
+def _flat(lists: pa.ListArray) -> Encoded:
     return lists.values.to_numpy().astype("<i4", copy=False), lists.offsets.to_numpy()
