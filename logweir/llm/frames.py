@@ -19,9 +19,9 @@ from logweir.session import settings
 from logweir.sources.workspace import checkpoint
 
 CHUNK_BYTES = 2**19
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * CHUNK_BYTES)}
 
 _ROWS_PER_SALT = 100
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * CHUNK_BYTES)}
 
 
 def column(name: str) -> Column:
@@ -84,7 +84,7 @@ def computed(rows: DataFrame) -> DataFrame:
 
     Spark's usual batches are held several times over, in the executor and in the Python worker.
     """
-    with settings(rows.sparkSession, _SMALL_BATCHES):
+    with settings(rows.sparkSession, SMALL_BATCHES):
         return checkpoint(rows)
 
 
