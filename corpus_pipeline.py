@@ -1,14 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input
-tables. All but the last return rows with the columns of `documents`.
+tables. All but the last return rows with the columns of `documents`. Unless the session has a
+size for Arrow batches, the stages give it a small one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm.decontamination import find_contamination
-from logweir.llm.frames import column
+from logweir.llm.frames import SMALL_BATCHES, column
 from logweir.llm.language_id import fit_language_filters, identify_language
 from logweir.llm.near_duplicates import drop_near_duplicates
 from logweir.llm.queries import packing_plan, read_corpus_table
@@ -26,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter always go. If no row has a language to learn from, only
     those go.
     """
+    _use_small_batches(spark)
     filters = fit_language_filters(docs)
     if not filters.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -47,12 +49,14 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The whole document goes, since the text around a test question tends to give its answer. Null
     texts stay, and an empty benchmark drops nothing.
     """
+    _use_small_batches(spark)
     found = find_contamination(_sealed(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return found.where("n_hit = 0").select("row.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a placeholder and recount `n_chars`; other rows stay as they are."""
+    _use_small_batches(spark)
     changed = F.size("secrets") > 0
     n_chars = F.when(changed, F.length("redacted_text")).otherwise(F.col("row.n_chars"))
     row = F.col("row").withField("text", F.col("redacted_text")).withField("n_chars", n_chars)
@@ -90,6 +94,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Save executor memory. The setting has to stay, since a stage is computed after it returns."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def _sealed(docs: DataFrame) -> DataFrame:
     """The text, and the whole `row` where no result column can replace one of its own."""
     return docs.select("text", F.struct(*map(column, docs.columns)).alias("row"))
