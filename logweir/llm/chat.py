@@ -6,7 +6,7 @@ the one window where it is new, and is masked wherever it is repeated.
 """
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from logweir.llm.chat_template import END, START, escape, role_line
 from logweir.llm.frames import ranked, text_of
-from logweir.llm.tokens import load_tokenizer, share_tokenizer
+from logweir.llm.tokens import load_tokenizer, share_tokenizer, text_encoder
 from logweir.operators.joins import look_up
 from logweir.sources.workspace import checkpoint
 
@@ -73,12 +73,12 @@ def format_chats(
     arrow_schema = to_arrow_schema(schema)
 
     def windows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        tokenizer = None
+        encode = None
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for (conv_id, segment), members in groupby(rows, itemgetter("conv_id", "segment")):
-            tokenizer = tokenizer or _with_markers(load_tokenizer(shared))
+            encode = encode or _turn_encoder(load_tokenizer(shared))
             first_turn = segment * segment_turns
-            for window in _segment_windows(list(members), tokenizer, budget, history_turns):
+            for window in _segment_windows(list(members), encode, budget, history_turns):
                 yield window | {"conv_id": conv_id, "first_turn": first_turn}
                 first_turn += window["n_new"]
 
@@ -141,9 +141,9 @@ def _in_segments(turns: DataFrame, length: int, history_turns: int) -> DataFrame
 
 
 def _segment_windows(
-    rows: list[dict], tokenizer: Tokenizer, budget: int, history_turns: int
+    rows: list[dict], encode: Callable[[str, str], _Turn], budget: int, history_turns: int
 ) -> Iterator[dict]:
-    turns = [_encode(row["role"], row["text"], tokenizer) for row in rows]
+    turns = [encode(row["role"], row["text"]) for row in rows]
     opening = rows[0]["purpose"] == _OWN and rows[0]["segment"] == 0 and turns[0].role == "system"
     system = [turns.pop(0)] if opening or rows[0]["purpose"] == _RETAINED else []
     spans = choose_spans(
@@ -174,17 +174,16 @@ def _render(turns: list[_Turn], n_context: int) -> dict:
     return counts | {"text": "".join(pieces), "loss_spans": spans, "ids": ids, "loss_mask": mask}
 
 
-def _encode(role: str, text: str, tokenizer: Tokenizer) -> _Turn:
-    head, body, foot = role_line(role), escape(text), "\n"
-    encodings = tokenizer.encode_batch_fast([head, body, foot], add_special_tokens=False)
-    head_ids, body_ids, foot_ids = (encoding.ids for encoding in encodings)
-    start, end = tokenizer.token_to_id(START), tokenizer.token_to_id(END)
-    texts = START + head, body, END + foot
-    return _Turn(role, texts, ([start, *head_ids], body_ids, [end, *foot_ids]))
-
-
-def _with_markers(tokenizer: Tokenizer) -> Tokenizer:
+def _turn_encoder(tokenizer: Tokenizer) -> Callable[[str, str], _Turn]:
     tokenizer.add_special_tokens([START, END])
     # Whatever other special strings the vocabulary has are then ordinary text.
     tokenizer.encode_special_tokens = True
-    return tokenizer
+    ids_of, (start, end) = text_encoder(tokenizer), map(tokenizer.token_to_id, (START, END))
+
+    def encode(role: str, text: str) -> _Turn:
+        head, body = role_line(role), escape(text)
+        head_ids, body_ids, foot_ids = [start, *ids_of(head)], ids_of(body), ids_of("\n")
+        texts, ids = (body, END + "\n"), (body_ids, [end, *foot_ids])
+        return _Turn(role, (START + head, *texts), (head_ids, *ids))
+
+    return encode

@@ -1,9 +1,11 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from logweir.llm.arrays import as_lists, bounds_of, spread
 from logweir.llm.frames import chunks, text_of
@@ -24,6 +27,12 @@ MAX_TOKENIZER_BYTES = 2**26
 _VOCABULARY_BYTES = 40 * 2**20
 _TEXTS_PER_CALL = 256
 
+_REMEMBERED_WORDS = 2**17
+_REMEMBERED_CHARS = 32
+_SPACED_WORD = re.compile(rf" ([A-Za-z]{{1,{_REMEMBERED_CHARS}}}+)(?![A-Za-z\x80-\U0010ffff])")
+# How byte-level vocabularies spell a space.
+_SPACE_SYMBOL = "\u0120"
+
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_CLOSING_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
@@ -52,6 +61,36 @@ def load_tokenizer(shared: Broadcast) -> Tokenizer:
     return tokenizer
 
 
+def text_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """A function from a text to the ids that the tokenizer gives it, without special ones added.
+
+    To a byte-level tokenizer, a space and the plain word after it are one unit wherever they
+    stand. Such words go straight to its model, and the latest are remembered.
+    """
+
+    def whole_way(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    if not _keeps_spaced_words_apart(tokenizer):
+        return whole_way
+    tokenize, remembered = tokenizer.model.tokenize, lru_cache(_REMEMBERED_WORDS)(whole_way)
+
+    @lru_cache(_REMEMBERED_WORDS)
+    def word_ids(word: str) -> list[int]:
+        return [token.id for token in tokenize(_SPACE_SYMBOL + word)]
+
+    def by_word(text: str) -> list[int]:
+        ids = []
+        for place, part in enumerate(_SPACED_WORD.split(text)):
+            if place % 2:
+                ids += word_ids(part)
+            elif part:
+                ids += remembered(part) if len(part) <= _REMEMBERED_CHARS else whole_way(part)
+        return ids
+
+    return by_word
+
+
 def cut_into_pieces(
     documents: DataFrame,
     tokenizer_path: str,
@@ -181,6 +220,17 @@ def _leaves_letters_alone(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _keeps_spaced_words_apart(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and all(token.special and tokenizer.encode_special_tokens for token in added)
+    )
+
+
 def _encode(texts: pa.Array, tokenizer: Tokenizer) -> pa.ListArray:
     def whole_way(some: list[str]) -> list[list[int]]:
         return [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]

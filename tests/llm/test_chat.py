@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from logweir.llm.chat import choose_spans, format_chats
 from logweir.llm.chat_template import END, START, escape, parse_turns, unescape
-from logweir.llm.tokens import tokenizer_file
+from logweir.llm.tokens import text_encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, prose, with_clashes
 from tests.support import grouped, rows
 
@@ -107,6 +107,19 @@ def test_ties_repeats_and_an_empty_table(spark, vocabulary):
     assert rows(format_chats(table.limit(0), vocabulary)) == []
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("added", [[], ["the the"]])
+def test_remembered_words_get_the_ids_of_the_whole_text(name, added):
+    tokenizer, random = Tokenizer.from_file(tokenizer_file(name)), Random(8)
+    tokenizer.add_tokens(added)
+    tokenizer.encode_special_tokens = True
+    parts = [*"   \n\t\xa0\x1f\x85\xe9\u0301\u4e2d'.7sZ", " the", "ll", "x" * 31, "<|endoftext|>"]
+    texts = ["".join(random.choices(parts, k=random.randint(1, 14))) for _ in range(5_000)]
+    encode = text_encoder(tokenizer)
+    for text in [*ODD_TEXTS[1:-1], *texts]:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_spans_fill_the_room_exactly_and_prefer_to_end_with_an_answer():
     answers = [False, True] * 3
     assert list(choose_spans([5] * 6, answers, 0, 20, 1)) == [(0, 0, 4), (3, 4, 6)]
