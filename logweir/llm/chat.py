@@ -37,7 +37,7 @@ _RETAINED, _HISTORY, _OWN = range(3)
 
 
 class _Turn(NamedTuple):
-    """A turn as three pieces of text, of which the middle one is what was said, and their ids."""
+    """A turn as three pieces of text, of which the middle one can be a target, and their ids."""
 
     role: str
     texts: tuple[str, str, str]
@@ -50,6 +50,7 @@ def format_chats(
     budget: int = 2048,
     history_turns: int = 2,
     segment_turns: int = SEGMENT_TURNS,
+    train_end_marker: bool = False,
 ) -> DataFrame:
     """Turn rows of `conv_id`, `turn`, `role` and `text` into one row per window.
 
@@ -57,7 +58,8 @@ def format_chats(
     number `first_turn` of its conversation. It comes as `text` with `loss_spans` in code points,
     and as `ids` with a `loss_mask`; the two markers get new ids unless the vocabulary has them.
     History gives way to new turns. No turn is ever cut: one that does not fit beside the system
-    turn gets a window that is marked `over_budget`.
+    turn gets a window that is marked `over_budget`. With `train_end_marker`, the marker that closes
+    an answer is part of its target, so that a model learns where to stop.
 
     Turns are ordered by `turn`, null first, then by role and text, and repeated rows are separate
     turns. Null roles and texts are empty, and rows without an id are one conversation. Only a
@@ -76,7 +78,7 @@ def format_chats(
         encode = None
         rows = chain.from_iterable(batch.to_pylist() for batch in batches)
         for (conv_id, segment), members in groupby(rows, itemgetter("conv_id", "segment")):
-            encode = encode or _turn_encoder(load_tokenizer(shared))
+            encode = encode or _turn_encoder(load_tokenizer(shared), train_end_marker)
             first_turn = segment * segment_turns
             for window in _segment_windows(list(members), encode, budget, history_turns):
                 yield window | {"conv_id": conv_id, "first_turn": first_turn}
@@ -174,7 +176,7 @@ def _render(turns: list[_Turn], n_context: int) -> dict:
     return counts | {"text": "".join(pieces), "loss_spans": spans, "ids": ids, "loss_mask": mask}
 
 
-def _turn_encoder(tokenizer: Tokenizer) -> Callable[[str, str], _Turn]:
+def _turn_encoder(tokenizer: Tokenizer, train_end_marker: bool) -> Callable[[str, str], _Turn]:
     tokenizer.add_special_tokens([START, END])
     # Whatever other special strings the vocabulary has are then ordinary text.
     tokenizer.encode_special_tokens = True
@@ -183,7 +185,10 @@ def _turn_encoder(tokenizer: Tokenizer) -> Callable[[str, str], _Turn]:
     def encode(role: str, text: str) -> _Turn:
         head, body = role_line(role), escape(text)
         head_ids, body_ids, foot_ids = [start, *ids_of(head)], ids_of(body), ids_of("\n")
-        texts, ids = (body, END + "\n"), (body_ids, [end, *foot_ids])
+        if train_end_marker:
+            texts, ids = (body + END, "\n"), ([*body_ids, end], foot_ids)
+        else:
+            texts, ids = (body, END + "\n"), (body_ids, [end, *foot_ids])
         return _Turn(role, (START + head, *texts), (head_ids, *ids))
 
     return encode

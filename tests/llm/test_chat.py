@@ -107,6 +107,15 @@ def test_ties_repeats_and_an_empty_table(spark, vocabulary):
     assert rows(format_chats(table.limit(0), vocabulary)) == []
 
 
+def test_the_end_marker_of_an_answer_can_be_a_target(spark, vocabulary):
+    table = spark.createDataFrame([(1, 0, "user", "Well?"), (1, 1, "assistant", "Yes.")], TURNS)
+    (plain,) = rows(format_chats(table, vocabulary))
+    (ended,) = rows(format_chats(table, vocabulary, train_end_marker=True))
+    assert (ended["text"], ended["ids"]) == (plain["text"], plain["ids"])
+    assert [ended["text"][at["start"] : at["end"]] for at in ended["loss_spans"]] == [f"Yes.{END}"]
+    assert ended["loss_mask"] == [*plain["loss_mask"][:-2], True, False]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 @pytest.mark.parametrize("added", [[], ["the the"]])
 def test_remembered_words_get_the_ids_of_the_whole_text(name, added):
