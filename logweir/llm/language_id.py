@@ -26,6 +26,8 @@ _LONGEST_GRAM = 4
 _PROBES = 2
 _COUNTING_BYTES = 2**21
 _SCORING_BYTES = 2**16
+# The arrays of one block take about a hundred bytes for each of its characters.
+_BLOCK_CHARS = 2**19
 
 
 @dataclass(frozen=True)
@@ -96,7 +98,7 @@ def identify_language(documents: DataFrame, filters: LanguageFilters) -> DataFra
 
     Only the text is read. Of tied languages the one with more training texts wins, then the
     first by name. A null text, a text without a letter, and any text under filters that know no
-    language get `und` and 0.
+    language get `und` and 0. A very long text is read whole, a block at a time.
     """
     shared = documents.sparkSession.sparkContext.broadcast(filters.table)
     names = np.array([*filters.languages, UNDETERMINED], object)
@@ -142,18 +144,24 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length in turn, the text and the hash of every n-gram."""
-    owners, symbols = _symbols(texts)
-    hashes = np.zeros(len(symbols) + 1, np.uint64)
-    for length in range(1, _LONGEST_GRAM + 1):
-        hashes = mix(hashes[:-1] + symbols[length - 1 :] + GOLDEN)
-        first = owners[: len(hashes)]
-        counted = symbols > 0 if length == 1 else first == owners[length - 1 :]
-        yield first[counted], hashes[counted].view(np.int64)
-
-
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case letters and accents with one 0 around each word, and the text that each is in.
+    """The text and the hash of every n-gram, for one block and one length at a time."""
+    owners, symbols = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    for new_owners, new_symbols in _symbols(texts):
+        # The end of the block before is carried over for the n-grams that reach into this one.
+        owners = np.concatenate([owners[1 - _LONGEST_GRAM :], new_owners])
+        symbols = np.concatenate([symbols[1 - _LONGEST_GRAM :], new_symbols])
+        carried = len(symbols) - len(new_symbols)
+        hashes = np.zeros(len(symbols) + 1, np.uint64)
+        for length in range(1, _LONGEST_GRAM + 1):
+            hashes = mix(hashes[:-1] + symbols[length - 1 :] + GOLDEN)
+            first = owners[: len(hashes)]
+            counted = symbols > 0 if length == 1 else first == owners[length - 1 :]
+            counted[: max(carried - length + 1, 0)] = False
+            yield first[counted], hashes[counted].view(np.int64)
+
+
+def _symbols(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In blocks, lower-case letters and accents with one 0 around each word, and the text of each.
 
     Texts without a letter have no symbols.
     """
@@ -161,14 +169,23 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         f"\n{unicodedata.normalize('NFC', text)} " if any(map(str.isalpha, text)) else ""
         for text in texts.to_pylist()
     ]
-    points = np.frombuffer("".join(framed).encode("utf-32-le"), np.uint32)
+    joined, bounds, last = "".join(framed), bounds_of([len(text) for text in framed]), 0
+    for start in range(0, len(joined), _BLOCK_CHARS):
+        symbols = _folded(joined[start : start + _BLOCK_CHARS])
+        places = bounds - start
+        owners = np.repeat(np.arange(len(framed)), np.diff(np.clip(places, 0, len(symbols))))
+        kept = (symbols | np.insert(symbols[:-1], 0, last)) > 0
+        kept[places[(places >= 0) & (places < len(symbols))]] = True
+        last = symbols[-1]
+        yield owners[kept], symbols[kept]
+
+
+def _folded(text: str) -> np.ndarray:
+    """The code point of each letter or accent in lower case, and 0 for any other character."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
     present = np.bincount(points)
     folded = np.zeros(len(present), np.uint64)
     for character in map(chr, np.flatnonzero(present)):
         if unicodedata.category(character)[0] in "LM":
             folded[ord(character)] = ord(character.lower()[0])
-    symbols = folded[points]
-    lengths = np.array([len(text) for text in framed])
-    kept = (symbols | np.roll(symbols, 1)) > 0
-    kept[bounds_of(lengths)[:-1][lengths > 0]] = True
-    return np.repeat(np.arange(len(framed)), lengths)[kept], symbols[kept]
+    return folded[points]

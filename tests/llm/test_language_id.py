@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from logweir.llm import language_id
 from logweir.llm.language_id import MAX_LANGUAGES, fit_language_filters, identify_language
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import rows, values
@@ -54,6 +55,14 @@ def test_texts_without_letters_are_undetermined_and_foreign_ones_score_low(spark
     assert found[-1][1] < 0.1
 
 
+@pytest.mark.parametrize("block_chars", [1, 2, 7])
+def test_no_gram_is_lost_or_doubled_between_blocks(spark, filters, monkeypatch, block_chars):
+    texts = [*ODD_TEXTS[:-1], "a", "kalo ... xq", *dict(texts_of(Random(5), 3, 1, 9)).values()]
+    in_one_block = predictions(spark, filters, texts)
+    monkeypatch.setattr(language_id, "_BLOCK_CHARS", block_chars)
+    assert predictions(spark, filters, texts) == in_one_block
+
+
 def test_a_prediction_depends_on_its_own_text_alone(spark, filters):
     table = documents(spark, [(None, text) for other in ODD_TEXTS for text in (other, "kalo")])
     found = rows(identify_language(with_clashes(table, "lang", "score"), filters))
