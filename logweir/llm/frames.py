@@ -1,6 +1,7 @@
 """Running array code over the rows of a DataFrame, and adding its results to them."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import wraps
 from itertools import pairwise
 from typing import Any
 
@@ -47,6 +48,22 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def releasing(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task's step over batches hand its freed memory back to the system when it ends.
+
+    A Python worker outlives its task. Arrow's allocator and that of numpy would each keep their
+    own peak, and add them up over the operators that the worker runs.
+    """
+
+    @wraps(step)
+    def then_release(batches: Iterator) -> Iterator:
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return then_release
+
+
 def annotate(
     documents: DataFrame,
     compute: Callable[..., Mapping[str, Any]],
@@ -62,6 +79,7 @@ def annotate(
     arrow_schema = to_arrow_schema(results)
 
     @F.arrow_udf(results)
+    @releasing
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for chunk in chunks(batch.field(0), chunk_bytes):

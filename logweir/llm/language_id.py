@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import GOLDEN, bounds_of, mix
-from logweir.llm.frames import annotate, chunks, text_of
+from logweir.llm.frames import annotate, chunks, releasing, text_of
 from logweir.sources.workspace import checkpoint
 
 UNDETERMINED = "und"
@@ -131,6 +131,7 @@ def _popcounts(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return hits.reshape(len(texts), -1), grams
 
 
+@releasing
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         languages = batch["language"].to_numpy()

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.llm.frames import releasing
 from logweir.llm.minhash import LABEL_BYTES, LABEL_DIGITS
 
 MAX_TREES = 256
@@ -41,6 +42,7 @@ def forest_neighbours(
     the node is in a crowded region, where its neighbours need not include all its partners.
     """
 
+    @releasing
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while run := list(islice(batches, _BATCHES_AT_ONCE)):
             yield from _neighbours(pa.concat_batches(run), percent, depth, region_size)

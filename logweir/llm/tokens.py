@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from logweir.llm.arrays import as_lists, bounds_of, spread
-from logweir.llm.frames import chunks, text_of
+from logweir.llm.frames import chunks, releasing, text_of
 from logweir.llm.words import Words
 
 MAX_TOKENIZER_BYTES = 2**26
@@ -111,6 +111,7 @@ def cut_into_pieces(
     """
     shared = share_tokenizer(documents.sparkSession, tokenizer_path)
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encode_by_word if wordwise else _encode_whole
         rows = (batch[chunk] for batch in batches for chunk in chunks(batch["text"]))
