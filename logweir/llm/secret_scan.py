@@ -81,10 +81,11 @@ _DEEPEST_WRAPPING = 3
 def scan_secrets(documents: DataFrame, placeholder: str = "[SECRET]") -> DataFrame:
     """Add `secrets`, a list of (kind, start, end), and `redacted_text`.
 
-    Places count code points and exclude the end; of an assignment, the value is the secret. The
-    list is ordered by start, then by `PLAIN_KINDS` with the confirmed kinds last. Spans of
-    different kinds may overlap, and are then redacted as one. A null text has no secrets and
-    stays null. Rows are scanned one by one, so ids, repeats and empty tables need no rule.
+    Places count code points and exclude the end. An assignment's span starts at its name, but
+    only its value is redacted. The list is ordered by start, then by `PLAIN_KINDS` with the
+    confirmed kinds last. Secrets of different kinds may overlap, and are then redacted as one. A
+    null text has no secrets and stays null. Rows are scanned one by one, so ids, repeats and empty
+    tables need no rule.
     """
 
     def scan(texts: pa.Array) -> dict[str, list]:
@@ -103,7 +104,7 @@ def scan_secrets(documents: DataFrame, placeholder: str = "[SECRET]") -> DataFra
 def find_secrets(text: str) -> list[Span]:
     """The secrets of one text, as `scan_secrets` lists them."""
     plain = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in _PLAIN.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -163,9 +164,17 @@ def _wrapped_kind(text: str, depth: int) -> str | None:
     return inner and f"wrapped_{inner[0].removeprefix('wrapped_')}"
 
 
+def _secret_part(text: str, kind: str, start: int, end: int) -> tuple[int, int]:
+    """The place of a plain pattern's group, or all of a confirmed span."""
+    if kind not in _PLAIN:
+        return start, end
+    pattern, _ = _PLAIN[kind]
+    return pattern.match(text, start, end).span(1)
+
+
 def _redact(text: str, spans: list[Span], placeholder: str) -> str:
     pieces, done = [], 0
-    for _, start, end in spans:
+    for start, end in sorted(_secret_part(text, *span) for span in spans):
         if start >= done:
             pieces += [text[done:start], placeholder]
         done = max(done, end)

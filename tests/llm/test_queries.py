@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from logweir.llm import queries
 from logweir.llm.tokens import tokenizer_file
 from tests.llm import test_decontamination, test_near_duplicates, test_repeats
+from tests.llm.support import documents
 from tests.llm.test_packing import count_valid_sequences
 from tests.llm.test_secret_scan import plain_spans
 from tests.support import assert_same_rows, rows, values
@@ -105,6 +106,21 @@ def test_secret_findings(spark, corpus_tables, corpus):
     assert_same_rows(result, expected)
 
 
+def test_the_span_of_an_assignment_starts_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        "\U0001f600 Password = 'bakelomi'": "assign:2:22",
+        f'"api_key": "{"ab" * 12}"': "assign:1:36,hex:12:36",
+        f"token=AKIA{'Q' * 16}": "assign:0:26,access:6:26",
+        "password=short": "",
+    }
+    documents(spark, enumerate(spans)).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.secret_findings(spark, str(tmp_path))
+    assert values(result, "doc_id", "spans", "base_sha256") == [
+        (doc_id, listed, digest(listed)) for doc_id, listed in enumerate(spans.values())
+    ]
+
+
 def test_held_out_documents_get_their_language(spark, corpus_tables):
     result = queries.predicted_languages(spark, corpus_tables)
     assert types(result) == "bigint boolean string double"

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from logweir.llm.key_formats import leading_key
 from logweir.llm.secret_scan import PLAIN_KINDS, find_secrets, scan_secrets
 from tests.llm.support import ODD_TEXTS, documents, with_clashes
-from tests.support import rows
+from tests.support import rows, values
 
 noise = Random(8).randbytes
 
@@ -134,7 +134,7 @@ def plain_spans(text: str) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     patterns = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20)}
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in (patterns | {"hex": ("[0-9a-f]+", 0, 24)}).items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -165,6 +165,13 @@ def test_overlapping_secrets_are_redacted_as_one_and_nothing_else_changes(spark)
     assert rows(scan_secrets(table.limit(0))) == []
 
 
+def test_an_assignment_keeps_its_name_unless_another_secret_covers_it(spark):
+    texts = ["passwd: 'token=abcdef'", f"{'0' * 23}apikey=uvwxyz", f"AKIA{'Q' * 16}TOKEN=uvwxyz"]
+    scanned = scan_secrets(documents(spark, enumerate(texts)))
+    redacted = ["passwd: '[SECRET]'", "[SECRET]pikey=[SECRET]", "[SECRET]=[SECRET]"]
+    assert values(scanned, "doc_id", "redacted_text") == list(enumerate(redacted))
+
+
 @pytest.mark.parametrize("unit", ["a", "ey", "30", "ab:", "MIIB ", "A" * 40 + "\n", "token ", "-"])
 def test_long_hostile_texts_take_linear_time(unit):
     started = time.process_time()
