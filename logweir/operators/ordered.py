@@ -97,7 +97,8 @@ def running_in_slices(
     pieces = crossing.groupBy(SLICE, *keys).agg(
         *[spec.aggregate(spec.value).alias(name) for name, spec in columns.items()]
     )
-    carried = pieces.coalesce(1).select(
+    # Coalescing would pull all work on rows that are already dealt by slice into the one task.
+    carried = pieces.repartition(1).select(
         SLICE,
         *keys,
         F.coalesce(F.lag(SLICE).over(across), F.lead(SLICE).over(across)).alias("_neighbour"),

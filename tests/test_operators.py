@@ -53,6 +53,23 @@ def test_slices_split_a_hot_key_evenly(skewed):
     assert max(row["count"] for row in sizes) < 600
 
 
+def test_chained_running_aggregates_leave_each_slice_in_its_own_task(skewed):
+    sliced = ordered.into_slices(skewed, ["key", "id"], 4)
+    first = ordered.running_in_slices(sliced, ["key"], ["id"], least=ordered.group_min("value"))
+    # Unlike `spark_partition_id`, this tells when one task reads several partitions.
+    task = F.expr("int(reflect('org.apache.spark.TaskContext', 'getPartitionId'))")
+    excess = F.when(task == F.col(ordered.SLICE), F.col("value") - F.col("least"))
+    guarded = first.withColumn("excess", excess.otherwise(F.raise_error("Slices share a task")))
+    result = ordered.running_in_slices(guarded, ["key"], ["id"], sum=ordered.sum_before("excess"))
+
+    group = Window.partitionBy("key")
+    before = group.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = skewed.withColumn("excess", F.col("value") - F.min("value").over(group)).select(
+        "id", F.coalesce(F.sum("excess").over(before), F.lit(0)).alias("sum")
+    )
+    assert_same_rows(result.select("id", "sum"), expected)
+
+
 def test_trailing_sums_reach_across_blocks_and_gaps(spark):
     random = Random(3)
     positions = {edge + random.randint(-60, 60) for edge in (0, 50_000, 10**9) for _ in range(80)}
