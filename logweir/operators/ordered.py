Summarize collector_window_replay's windows inside their slices

Symptom: collector_window_replay shuffled about nine times the size of the log that it read.
Evidence: Over 2 million rows it made four shuffles of 95, 92, 101 and 83 MB; the last two only regrouped windows whose records already lay together in one slice.
Fix: Tally and summarize each window in its slice, and shuffle only those open at a slice's ends, still by path and client; large slices are shared among four tasks to make room for that.
Effect: at 1 GB of input CPU 569 -> 551 s, shuffle 3.81 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 671 -> 495 MB; at 6 GB of input CPU 2157 -> 1741 s, shuffle 24.37 -> 11.14 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 4.62 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 705 -> 495 MB; with hot keys, at 1 GB of input CPU 538 -> 497 s, shuffle 3.65 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 705 -> 495 MB.

@@ -22,22 +22,28 @@ OPENS_SLICE = "opens_slice"
 
 _BLOCK_POSITIONS = 50_000
 
+# Fewer rows fit a single page of Spark's memory, so splitting them would only add tasks.
+_LEAST_SPLIT_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Running:
     """An aggregate, and how to `combine` what is carried into a slice with the slice's own part.
 
     For a `whole_group` aggregate the carried value already covers all slices, its own included.
+    For an `inclusive` one it covers the earlier slices and its own.
     """
 
     value: ColumnOrName
     aggregate: Callable[[ColumnOrName], Column]
     combine: Callable[[Column, Column], Column]
     whole_group: bool = False
+    inclusive: bool = False
 
     def over(self, window: WindowSpec, value: ColumnOrName) -> Column:
-        """Aggregate `value` over the rows before each row of the window, or over all of them."""
-        last = Window.unboundedFollowing if self.whole_group else -1
+        """Aggregate `value` over the window's rows before each row, up to it, or all of them."""
+        so_far = Window.currentRow if self.inclusive else -1
+        last = Window.unboundedFollowing if self.whole_group else so_far
         return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, last))
 
 
@@ -51,6 +57,16 @@ def max_before(value: ColumnOrName) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def max_at_slice_start(value: ColumnOrName) -> Running:
+    """The greatest value in the group's earlier slices; null in its first one."""
+    return Running(value, F.max, _only_carried)
+
+
+def max_at_slice_end(value: ColumnOrName) -> Running:
+    """The greatest value up to the end of the row's slice; null if the group lies in only one."""
+    return Running(value, F.max, _only_carried, inclusive=True)
+
+
 def group_sum(value: ColumnOrName) -> Running:
     """The sum over all rows of the group, with nulls as 0."""
     return Running(F.coalesce(value, F.lit(0)), F.sum, F.coalesce, whole_group=True)
@@ -62,14 +78,26 @@ def group_min(value: ColumnOrName) -> Running:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    split: int = 1,
+    keep_slice: bool = False,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates per group of `keys`; no keys make the table one group.
 
-    Rows that tie in `order` are taken in an arbitrary order.
+    Rows that tie in `order` are taken in an arbitrary order. With `keep_slice` the result also has
+    the column `slice`, and a grouping that includes it needs no further shuffle. To leave room for
+    such work, `split` shares each slice among up to that many tasks.
     """
     sliced = into_slices(rows, [*keys, *order])
-    return running_in_slices(sliced, keys, order, **columns).drop(SLICE, OPENS_SLICE)
+    if split > 1:
+        sliced = _split_slices(sliced, split)
+    tasks = split * shuffle_partitions(rows)
+    result = running_in_slices(sliced, keys, order, tasks=tasks, **columns).drop(OPENS_SLICE)
+    return result if keep_slice else result.drop(SLICE)
 
 
 def into_slices(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
@@ -86,7 +114,12 @@ def into_slices(rows: DataFrame, order: Sequence[str], count: int | None = None)
 
 
 def running_in_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    sliced: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *,
+    tasks: int | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Like `running`, for rows that `into_slices` has already cut by the keys and the order."""
     across = Window.partitionBy(*keys).orderBy(SLICE)
@@ -104,7 +137,7 @@ def running_in_slices(
         F.coalesce(F.lag(SLICE).over(across), F.lead(SLICE).over(across)).alias("_neighbour"),
         *[spec.over(across, name).alias(f"_carried_{name}") for name, spec in columns.items()],
     ).where(F.isnotnull("_neighbour"))
-    local = deal_slices(sliced).select(
+    local = deal_slices(sliced, tasks).select(
         "*", *[spec.over(within, spec.value).alias(name) for name, spec in columns.items()]
     )
     return join_nulls_equal(local, F.broadcast(carried), [SLICE, *keys], "left").select(
@@ -116,10 +149,14 @@ def running_in_slices(
     )
 
 
-def deal_slices(sliced: DataFrame) -> DataFrame:
+def deal_slices(sliced: DataFrame, tasks: int | None = None) -> DataFrame:
     """Deal the slices out to the tasks in turn, where hashing would pile some of them up."""
-    partitions = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(partitions, SLICE)
+    return sliced.repartitionById(tasks or shuffle_partitions(sliced), SLICE)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle of the rows."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def trailing_sums(rows: DataFrame, position: str, **sums: tuple[str, int]) -> DataFrame:
@@ -147,5 +184,21 @@ def trailing_sums(rows: DataFrame, position: str, **sums: tuple[str, int]) -> Da
     return lent.withColumns(columns).where(F.col("_block") == own_block).drop("_block")
 
 
+def _split_slices(sliced: DataFrame, parts: int) -> DataFrame:
+    """Cut each slice, as `into_slices` stored it, into up to `parts` consecutive ones."""
+    size = F.greatest(F.ceil(F.count("*") / parts), F.lit(_LEAST_SPLIT_ROWS))
+    sizes = F.broadcast(sliced.groupBy(SLICE).agg(size.alias("_size")))
+    marks = {
+        SLICE: F.expr(f"int({SLICE} * {parts} + _place div _size)"),
+        OPENS_SLICE: F.expr("_place % _size = 0"),
+    }
+    placed = sliced.withColumn("_place", F.monotonically_increasing_id() % 2**33)
+    return placed.join(sizes, SLICE).withColumns(marks).select(sliced.columns)
+
+
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+
+
+def _only_carried(carried: Column, _own: Column) -> Column:
+    return carried

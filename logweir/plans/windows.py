@@ -10,15 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.columns import holds
 from logweir.functions.times import YEAR_ONE, floor_time, plus_seconds
 from logweir.functions.windows import counted_fields, listed_class_flags
 from logweir.operators.facets import split_facets
-from logweir.operators.ordered import max_before, running
+from logweir.operators.ordered import (
+    SLICE,
+    max_at_slice_end,
+    max_at_slice_start,
+    max_before,
+    running,
+    shuffle_partitions,
+)
 from logweir.operators.ranking import most_frequent
 from logweir.schemas import ARRIVAL_ORDER, CLASS_COUNTS, WINDOW_STATS, Columns
+from logweir.sources.workspace import checkpoint
 
 WINDOW_SECONDS = 5
 
+# A task of the replay holds its rows in two sorts and two hash tables, so it takes fewer of them.
+_REPLAY_SPLIT = 4
+
 TALLY: Columns = {
     "path": "string",
     "client": "string",
@@ -128,19 +140,65 @@ def window_stats(log: DataFrame, sizes: Sequence[int] = (WINDOW_SECONDS,)) -> Da
 
 
 def collector_window_replay(log: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The windows of a collector that keeps only one open, and counts late records into it."""
+    """The windows of a collector that keeps only one open, and counts late records into it.
+
+    Such a window is an unbroken stretch of its collector's arrivals, so it is summarized in the
+    slice that holds it. Only those that are open at either end of a slice are shuffled again.
+    """
     counted = log.where(F.isnotnull("ts")).select(
         "collector", *ARRIVAL_ORDER, window_start(seconds).alias("own"), *counted_fields()
     )
-    assigned = running(counted, ["collector"], ARRIVAL_ORDER, open=max_before("own")).withColumns(
+    assigned = running(
+        counted,
+        ["collector"],
+        ARRIVAL_ORDER,
+        split=_REPLAY_SPLIT,
+        keep_slice=True,
+        open=max_before("own"),
+        open_at_start=max_at_slice_start("own"),
+        open_at_end=max_at_slice_end("own"),
+    ).withColumns(
         {"window_start": F.greatest("own", "open"), "is_late": F.col("own") < F.col("open")}
     )
-    keys = ["collector", "window_start"]
+    is_cut = holds(F.expr("window_start IN (open_at_start, open_at_end)"))
+    pieces = checkpoint(_summarize_in_slices(assigned.withColumn("is_cut", is_cut)))
+    cut = _merge_cut_windows(pieces.where("is_cut"))
+    return cut.union(pieces.where("NOT is_cut").select(cut.columns))
+
+
+def _summarize_in_slices(assigned: DataFrame) -> DataFrame:
+    """A summary per window, or if it `is_cut`, per slice and `cut_path` or `cut_client`."""
+    # Windows rarely tie, so sorting by them first is fastest.
+    keys = ["window_start", "collector", SLICE, "is_cut"]
+    apart = {f"cut_{name}": F.when(F.col("is_cut"), F.col(name)) for name in ("path", "client")}
+    # The order of addition decides the last bit of a mean. A whole window takes its paths in the
+    # order in which a shuffle by path, as for a cut window, would deliver them.
+    turn = F.pmod(F.hash("collector", "window_start", "path"), F.lit(shuffle_partitions(assigned)))
     tallies = (
         split_facets(assigned, keys, ["path", "status", "response_time", "is_late"], ["client"])
         .groupBy(*keys, "path", "client")
-        .agg(*measures(), F.count_if("is_late").alias("late"))
+        .agg(*measures(), F.count_if("is_late").alias("late_requests"))
+        .withColumns(apart)
+        .sortWithinPartitions(*keys, *apart, turn)
+    )
+    sums = [F.sum(name).alias(name) for name in ("late_requests", "time_sum")]
+    return summarize(tallies, [*keys, *apart], *sums).drop(
+        SLICE, "max_response_time", "min_response_time", *CLASS_COUNTS
     )
-    return summarize(tallies, keys, F.sum("late").alias("late_requests")).select(
-        *keys, "total_requests", "late_requests", "avg_response_time", "unique_ips", "top_path"
+
+
+def _merge_cut_windows(pieces: DataFrame) -> DataFrame:
+    """Merge per path and per client first, which spreads even one busy window over the cluster."""
+    keys = ["collector", "window_start"]
+    sums = [F.sum(name).alias(name) for name in ("total_requests", "late_requests")]
+    return (
+        pieces.groupBy(*keys, "cut_path", "cut_client")
+        .agg(*sums, F.sum("time_sum").alias("time_sum"))
+        .groupBy(*keys)
+        .agg(
+            *sums,
+            (F.sum("time_sum") / F.sum("total_requests")).alias("avg_response_time"),
+            F.count("cut_client").alias("unique_ips"),
+            most_frequent("cut_path", "total_requests").alias("top_path"),
+        )
     )
