@@ -7,21 +7,21 @@ import pyarrow.compute as pc
 PERCENT = 95
 
 
-def sweep_slice(rows: pa.Table) -> pa.Table:
-    """The snapshot at each record that enters in this slice.
+def sweep_slice(rows: pa.Table, micros: int) -> pa.Table:
+    """The snapshot at each record that enters in this slice, over the `micros` up to it.
 
-    The rows with a `tick` are the slice's events, and the others summarize its residents. With
-    the records in arrival order, frame `i` is `records[start[i]:stop[i]]` plus all residents.
+    The rows with a `received_at` enter or leave in the slice, and the others summarize its
+    residents. In arrival order, frame `i` is `records[start[i]:stop[i]]` plus all residents.
     """
-    is_event = rows["tick"].is_valid().to_numpy()
-    residents = rows.filter(~is_event)
-    events = rows.filter(is_event).sort_by([("tick", "ascending"), ("entry_id", "ascending")])
-    enters = events["enters"].to_numpy()
-    entering, leaving = events.filter(enters), events.filter(~enters)
-    earlier = leaving.filter(pc.invert(pc.is_in(leaving["entry_id"], entering["entry_id"])))
-    records = pa.concat_tables([earlier, entering])
-    start = np.cumsum(~enters)[enters]
-    stop = len(earlier) + 1 + np.arange(len(entering))
+    is_record = rows["received_at"].is_valid().to_numpy()
+    residents = rows.filter(~is_record)
+    # Of equal records, those that entered in an earlier slice come first.
+    arrival_order = [(name, "ascending") for name in ("received_at", "entry_id", "enters")]
+    records = rows.filter(is_record).sort_by(arrival_order)
+    enters = records["enters"].to_numpy()
+    arrivals = records["received_at"].cast(pa.int64()).to_numpy()
+    start = np.searchsorted(arrivals, arrivals[enters] - micros)
+    stop = np.flatnonzero(enters) + 1
 
     totals, statuses, paths, times = (
         residents.filter(residents[field].is_valid())
@@ -33,7 +33,7 @@ def sweep_slice(rows: pa.Table) -> pa.Table:
     top_path, top_count = _top_path(records, paths, start, stop)
     return pa.table(
         {
-            "entry_id": entering["entry_id"],
+            "entry_id": records["entry_id"].filter(enters),
             "total_requests": size,
             "status_distribution": _status_distribution(records, statuses, start, stop),
             "top_path": top_path,

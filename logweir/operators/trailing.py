@@ -1,13 +1,15 @@
 """Exact statistics over the trailing time frame of every single record.
 
 A record *enters* the frame when it arrives and *leaves* a fixed time later. These events are cut
-into slices of bounded size, and one task sweeps each slice. A busy frame is far larger than a
-slice, so the task cannot be given all of it. The records that stay in the frame for the whole
-slice, its *residents*, are therefore summarized by Spark to just what the sweep can need:
+into slices of bounded size, and one task sweeps each slice. It gets a record only once, even if
+both its events fall in the slice. A busy frame is far larger than a slice, so the task cannot be
+given all of it. The records that stay in the frame for the whole slice, its *residents*, are
+therefore summarized by Spark to just what the sweep can need:
 
 - their count per status;
 - their count for each path that has an event in the slice, and the best of all other paths;
-- their response times near the percentile, which moves by at most one rank per event.
+- their response times near the percentile, which each of the slice's own records moves by at
+  most one rank.
 """
 
 from functools import reduce
@@ -33,6 +35,9 @@ EVENT_ORDER = ("tick", "entry_id")
 # Sweeping this many events takes a few hundred megabytes.
 SLICE_EVENTS = 200_000
 
+# Slices are measured in chunks of records. More chunks fill them better, but lengthen the outline.
+_CHUNKS_PER_SLICE = 8
+
 _RESIDENTS = {
     SLICE: "int",
     "status": "int",
@@ -60,62 +65,85 @@ def trailing_snapshots(
     `response_time`. Arrival order is `received_at`, then `entry_id`.
     """
     fields = records.select(*ARRIVAL_ORDER, "status", "path", "response_time")
-    events, outline = _slice_events(frame_events(fields, seconds * MICROS), slice_events)
+    micros = seconds * MICROS
+    events, outline = _slice_events(fields, micros, slice_events)
     rows = events.unionByName(_summarize_residents(events, outline), allowMissingColumns=True)
+    columns = ddl({"entry_id": "bigint", **SNAPSHOT})
     return (
-        deal_slices(rows.drop("received_at"))
+        deal_slices(rows.drop("enters_in", "leaves_in"))
         .groupBy(SLICE)
-        .applyInArrow(sweep.sweep_slice, ddl({"entry_id": "bigint", **SNAPSHOT}))
+        .applyInArrow(lambda of_slice: sweep.sweep_slice(of_slice, micros), columns)
     )
 
 
-def _slice_events(events: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
-    """The events in consecutive slices of at most `size`, and an outline of those slices.
+def _slice_events(records: DataFrame, micros: int, size: int) -> tuple[DataFrame, DataFrame]:
+    """Each record in the `slice` where it `enters`, and again if it leaves in another one.
 
-    The outline has a row for the entries and one for the departures of each slice, with their
-    number `n` and the earliest arrival among them, `since`.
+    A slice has at most `size` events. The second result is the `_outline` of the slices.
     """
-    in_order = events.repartitionByRange(*EVENT_ORDER).sortWithinPartitions(*EVENT_ORDER)
-    chunked = checkpoint(
-        in_order.withColumn("chunk", F.expr(f"monotonically_increasing_id() div {size}"))
-    )
-    outline = checkpoint(
-        chunked.groupBy("chunk", "enters")
-        .agg(F.min(F.struct(*ARRIVAL_ORDER)).alias("since"), F.count("*").alias("n"))
-        .withColumn(SLICE, F.dense_rank().over(Window.orderBy("chunk")))
+    in_order = records.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    numbered = checkpoint(in_order.withColumn("serial", F.monotonically_increasing_id()))
+    # Besides the chunks that begin in it, a slice holds the rest of one that began before.
+    length = max(size // (_CHUNKS_PER_SLICE + 1), 1)
+    # A chunk is named by its first serial. The lowest 33 bits of one count a partition's rows.
+    chunked = numbered.withColumn("chunk", F.expr(f"serial - serial % {2**33} % {length}"))
+    outline = checkpoint(_outline(chunked.where("serial = chunk"), micros))
+
+    arrival = F.expr("struct(2 * unix_micros(received_at) AS tick, serial)")
+    in_stretch = (arrival >= F.col("since")) & (F.isnull("until") | (arrival < F.col("until")))
+    once_or_twice = F.expr("IF(enters_in = leaves_in, array(true), array(true, false))")
+    events = (
+        chunked.join(broadcast_if_small(outline), "chunk")
+        .where(in_stretch)
+        .select(*records.columns, "enters_in", "leaves_in")
+        .withColumn("enters", F.explode(once_or_twice))
+        .withColumn(SLICE, F.expr("IF(enters, enters_in, leaves_in)"))
     )
-    numbers = broadcast_if_small(outline.select("chunk", "enters", SLICE))
-    return chunked.join(numbers, ["chunk", "enters"]).drop("chunk"), outline
+    return events, outline
 
 
-def _resident_cohorts(outline: DataFrame) -> DataFrame:
-    """Stretches of the arrival order that enter in one slice and outlast the next.
+def _outline(firsts: DataFrame, micros: int) -> DataFrame:
+    """Stretches of each `chunk`, with the slices that they enter in and leave in.
 
-    Records leave in the order in which they entered, so a stretch ends only where a slice begins
-    to take entries or departures: the window holds at most two rows per slice.
+    Only the first records of the chunks are put in event order, and a slice begins at every few of
+    their events. Records leave in the order in which they entered, so each such event parts the
+    arrivals twice: at its own tick by their entries, and a frame before by their departures.
     """
+    number = F.row_number().over(Window.orderBy("tick", "serial")) - 1
+    marks = (
+        frame_events(firsts, micros)
+        .withColumn("number", number)
+        .withColumn(SLICE, F.expr(f"int(number div {_CHUNKS_PER_SLICE})"))
+    )
+    sides = f"stack(2, tick, true, tick - {2 * micros + 1}, false) AS (tick, by_entry)"
+    bounds = (
+        marks.selectExpr("serial", "enters", "number", SLICE, sides)
+        .withColumn("chunk", F.expr("IF(enters AND by_entry, serial, NULL)"))
+        .where(f"chunk IS NOT NULL OR number % {_CHUNKS_PER_SLICE} = 0")
+        .withColumn("since", F.struct("tick", "serial"))
+    )
     by_arrival = Window.orderBy("since")
-    return outline.select(
+    return bounds.select(
         "since",
         F.lead("since").over(by_arrival).alias("until"),
-        F.expr(f"max(IF(enters, {SLICE} + 1, NULL))").over(by_arrival).alias("first_slot"),
-        F.expr(f"max(IF(enters, NULL, {SLICE} - 1))").over(by_arrival).alias("last_slot"),
-    ).where("first_slot <= last_slot")
+        F.max("chunk").over(by_arrival).alias("chunk"),
+        F.expr(f"max(IF(by_entry, {SLICE}, NULL))").over(by_arrival).alias("enters_in"),
+        F.expr(f"max(IF(by_entry, NULL, {SLICE}))").over(by_arrival).alias("leaves_in"),
+    )
+
+
+def _resident_cohorts(placed: DataFrame) -> DataFrame:
+    """The records or stretches that enter in one slice and outlast the next, with their span."""
+    span = {"first_slot": F.col("enters_in") + 1, "last_slot": F.col("leaves_in") - 1}
+    return placed.withColumns(span).where("first_slot <= last_slot")
 
 
 def _summarize_residents(events: DataFrame, outline: DataFrame) -> DataFrame:
     """What each slice must know of its residents, as rows that fill only their own columns."""
-    cohorts = _resident_cohorts(outline)
-    if cohorts.isEmpty():
+    if _resident_cohorts(outline).isEmpty():
         return empty_table(events.sparkSession, _RESIDENTS)
 
-    arrival = F.struct(*ARRIVAL_ORDER)
-    in_cohort = [
-        F.col(SLICE) + 1 == F.col("first_slot"),
-        arrival >= F.col("since"),
-        F.isnull("until") | (arrival < F.col("until")),
-    ]
-    residents = events.where("enters").join(broadcast_if_small(cohorts), in_cohort)
+    residents = _resident_cohorts(events.where("enters"))
     facets = split_facets(residents, spans.SPAN, ["status"], ["path"], ["response_time"])
     tallies = checkpoint(facets.groupBy(*facets.columns).agg(F.count("*").alias("n")))
 
@@ -123,7 +151,7 @@ def _summarize_residents(events: DataFrame, outline: DataFrame) -> DataFrame:
         return tallies.where(F.isnotnull(field)).select(*spans.SPAN, field, "n")
 
     times = spans_of("response_time")
-    sizes = outline.groupBy(F.col(SLICE).alias("slot")).agg(F.sum("n").alias("events"))
+    sizes = events.groupBy(F.col(SLICE).alias("slot")).agg(F.count("*").alias("events"))
     totals = checkpoint(spans.slot_totals(times, "response_time", sizes))
     parts = [
         totals,

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from logweir.operators import joins, ordered, percentiles
+from logweir.operators import joins, ordered, percentiles, trailing
 from logweir.operators.components import connected_components
 from logweir.operators.trailing import trailing_snapshots
-from tests.support import Record, assert_same_rows, at, plan_of, rows
+from logweir.plans.snapshots import trailing_window_stats
+from tests.support import Record, assert_same_rows, at, entry, path_of, plan_of, rows, table
 
 
 @pytest.fixture(scope="module")
@@ -198,3 +199,52 @@ def test_trailing_snapshots_equal_brute_force(spark, seconds, slice_events):
     schema = "entry_id long, received_at timestamp, status int, path string, response_time double"
     result = trailing_snapshots(spark.createDataFrame(records, schema), seconds, slice_events)
     assert_same_rows(result, expected)
+
+
+@pytest.fixture
+def dealt(monkeypatch) -> list:
+    """The tables that `trailing_snapshots` shuffles to its sweeps."""
+    noted = []
+
+    def note(sliced):
+        noted.append(sliced)
+        return ordered.deal_slices(sliced)
+
+    monkeypatch.setattr(trailing, "deal_slices", note)
+    return noted
+
+
+def test_a_record_that_enters_and_leaves_in_one_slice_is_sent_there_once(spark, dealt):
+    log = table(spark, "access_log", [entry(second, second) for second in range(2_000)])
+    trailing_window_stats(log, seconds=5, slice_events=900)
+    assert 2_000 < dealt[0].count() < 2_100
+
+
+def test_slices_stay_bounded_when_a_burst_arrives_and_when_it_leaves(spark, dealt):
+    arrivals = [*[50] * 900, *range(0, 1_000, 10)]
+    log = table(spark, "access_log", [entry(*arrival) for arrival in enumerate(arrivals)])
+    trailing_window_stats(log, slice_events=90)
+    sizes = rows(dealt[0].where("entry_id IS NOT NULL").groupBy(ordered.SLICE).count())
+    assert max(row["count"] for row in sizes) <= 90
+
+
+@pytest.mark.parametrize(("count", "slice_events"), [(0, 20), (80, 20), (80, 10_000)])
+def test_trailing_frames_count_repeated_and_empty_records(spark, count, slice_events):
+    random, log = Random(6), []
+    empty = dict.fromkeys(["request", "status", "response_time"])
+    for entry_id in range(count):
+        filled = {"request": f"GET /{entry_id % 3}", "response_time": random.random()}
+        row = entry(entry_id, entry_id // 8 * 100, **random.choice([empty, filled, filled]))
+        log += [row] * random.choice([1, 1, 2, 7])
+    defaults = [
+        row | {"path": path_of(row), "status": row["status"] or 0}
+        | {"response_time": row["response_time"] or 0.0}
+        for row in log
+    ]
+    expected = []
+    for index, row in enumerate(defaults):
+        oldest = row["received_at"] - timedelta(seconds=300)
+        frame = [other for other in defaults[: index + 1] if other["received_at"] >= oldest]
+        expected.append({"entry_id": row["entry_id"], **snapshot_of(frame)})
+    result = trailing_window_stats(table(spark, "access_log", log), 300, slice_events)
+    assert_same_rows(result, expected)
